@@ -1,0 +1,101 @@
+"""Sets of basket numbers as bitmaps, kept as rows of ``code``, ``word`` and 64 ``bits``.
+
+An item's bitmap is spread over as many rows as it has non-empty words, so no row grows with the
+data.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playledger.runtime import materialize, shuffle_width
+
+# Items are compared in tiles of this many by this many, which bounds a task's memory.
+TILE_SIZE = 2048
+
+
+def to_bitmaps(members: DataFrame) -> DataFrame:
+    """Pack rows of item ``code`` and basket ``number`` into bitmaps."""
+    bit = F.expr("shiftleft(1L, CAST(number % 64 AS int))")
+    word = F.shiftright("number", 6).alias("word")
+    return members.groupBy("code", word).agg(F.bit_or(bit).alias("bits"))
+
+
+def count_shared(sets: DataFrame, codes: Sequence[str], bitmaps: DataFrame) -> DataFrame:
+    """The number of ``baskets`` that hold all ``codes`` of a set, for the sets that have any."""
+    shared = sets.select(*codes).join(bitmaps.withColumnRenamed("code", codes[0]), codes[0])
+    for code in codes[1:]:
+        other = bitmaps.withColumnsRenamed({"code": code, "bits": "other_bits"})
+        common = F.col("bits").bitwiseAND(F.col("other_bits")).alias("bits")
+        shared = shared.join(other, [code, "word"]).select(*codes, "word", common).where("bits != 0")
+    return shared.groupBy(*codes).agg(F.sum(F.bit_count("bits")).alias("baskets"))
+
+
+def overlapping_pairs(
+    bitmaps: DataFrame,
+    items: DataFrame,
+    min_shared: int,
+    closest: int | None = None,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """Pairs of codes ``a < b``, possibly repeated, whose bitmaps share ``min_shared`` bits.
+
+    With ``closest``, each item keeps that many partners per tile: by Jaccard similarity against the
+    ``support`` in ``items``, then by shared bits, then by ``label``. Only the kept pairs ever become
+    rows. A tile's words stream through its task, and tiles without a common word are not formed.
+    """
+    sizes = bitmaps.groupBy("code").agg(F.sum(F.bit_count("bits")).alias("size"))
+    eligible = items.join(sizes.where(F.col("size") >= min_shared), "code", "left_semi")
+    seats = materialize(eligible.orderBy("label").withColumn("seat", F.monotonically_increasing_id()))
+    member = F.array(F.col("seat") % tile_size, "code", "support", "bits")
+    strips = (
+        bitmaps.join(seats, "code")
+        .groupBy("word", F.expr(f"seat div {tile_size}").alias("block"))
+        .agg(F.flatten(F.collect_list(member)).alias("members"))
+    )
+
+    # Each strip is sent to all blocks that share its word, so that a crowded word is not one task's.
+    width = shuffle_width(bitmaps.sparkSession)
+    columns = strips.toDF("word", "column_block", "column_members")
+    tiles = (
+        strips.select("word", "block")
+        .join(columns.select("word", "column_block"), "word")
+        .join(strips, ["word", "block"])
+        .join(columns, ["word", "column_block"])
+        .repartition(width, "block", "column_block")
+    )
+
+    def best_per_row(score: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cut = max(tile_size - closest, 0)
+        bar = np.partition(score, cut, axis=1)[:, [cut]]
+        row, column = np.nonzero((score >= bar) & (score > 0))
+        order = np.lexsort((column, -shared[row, column], -score[row, column], row))
+        row, column = row[order], column[order]
+        is_kept = np.arange(len(row)) - np.searchsorted(row, row) < closest
+        return row[is_kept], column[is_kept]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shared = np.zeros((tile_size, tile_size), np.int64)
+        # Code, support and bits by seat, for the tile's rows and for its columns.
+        sides = np.zeros((2, tile_size, 3), np.int64)
+        codes, supports, bits = sides[..., 0], sides[..., 1], sides[..., 2].view(np.uint64)
+        for batch in batches:
+            for strips_of_word in zip(batch["members"], batch["column_members"], strict=True):
+                bits[:] = 0
+                for side, strip in zip(sides, strips_of_word, strict=True):
+                    members = strip.reshape(-1, 4)
+                    side[members[:, 0]] = members[:, 1:]
+                shared += np.bitwise_count(np.bitwise_and.outer(*bits))
+        qualifies = (shared >= min_shared) & np.not_equal.outer(*codes)
+        if closest is None:
+            row, column = np.nonzero(qualifies)
+        else:
+            either = np.maximum(np.add.outer(*supports) - shared, 1)
+            row, column = best_per_row(qualifies * shared / either, shared)
+        pair = codes[0][row], codes[1][column]
+        yield pd.DataFrame({"a": np.minimum(*pair), "b": np.maximum(*pair)})
+
+    return tiles.groupBy("block", "column_block").applyInPandas(compare, "a bigint, b bigint")

@@ -1,0 +1,105 @@
+"""Pairs of similar sets, found by MinHash banding and then verified exactly."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.operators.keys import join_summary, stack
+from playledger.runtime import materialize, shuffle_width
+
+# Bands are made long enough that sets of this similarity rarely share a bucket.
+BACKGROUND_SIMILARITY = 0.05
+
+# A bucket with more sets than this is cut into parts that different tasks pair up.
+BUCKET_PART = 256
+
+
+def banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands, and of hashes in each, that miss a pair at ``threshold`` so rarely.
+
+    Bands lengthen with the number of sets, so that chance meetings per set and band stay below one.
+    """
+    length = max(3, math.ceil(math.log(max(set_count, 1)) / -math.log(BACKGROUND_SIMILARITY)))
+    agreement = threshold**length
+    return (1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))), length
+
+
+def similar_sets(
+    members: DataFrame, threshold: float, miss_rate: float = 0.01, bucket_part: int = BUCKET_PART
+) -> DataFrame:
+    """Pairs of owners ``a < b`` whose sets have a Jaccard ``similarity`` of ``threshold`` or more.
+
+    ``members`` has rows of ``owner`` and ``element``. ``shared`` and ``similarity`` are exact. A
+    pair right at the threshold is missed with probability ``miss_rate``, closer ones far less
+    often. Owners of the same set are searched as one, and no set is ever gathered into a row.
+    """
+    members = materialize(members.select("owner", "element").distinct())
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in range(2)))
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), fingerprint.alias("print"))
+    leaders = sets.groupBy("print", "size").agg(F.min("owner").alias("leader"))
+    owners = materialize(join_summary(sets, leaders, ["print", "size"]).drop("print"))
+    distinct_sets = owners.where(F.col("owner") == F.col("leader")).drop("leader")
+
+    elements = members.join(distinct_sets, "owner", "left_semi")
+    buckets = _buckets(elements, *banding(distinct_sets.count(), threshold, miss_rate))
+    candidates = _bucket_mates(materialize(buckets), bucket_part).distinct()
+    between_sets = _verified(candidates, members, distinct_sets, threshold)
+    for side in ("a", "b"):
+        followers = owners.select(F.col("leader").alias(side), "owner")
+        between_sets = between_sets.join(followers, side).withColumn(side, F.col("owner")).drop("owner")
+
+    twins = _bucket_mates(owners.select("owner", F.col("leader").alias("bucket")), bucket_part)
+    sizes = owners.select(F.col("owner").alias("a"), F.col("size").alias("shared"))
+    within_sets = twins.join(sizes, "a").withColumn("similarity", F.lit(1.0))
+    return stack([between_sets, within_sets]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "similarity"
+    )
+
+
+def _buckets(elements: DataFrame, bands: int, length: int) -> DataFrame:
+    """Each owner's ``bucket`` in every band."""
+    # Ranges keep an ordinary set in one task, so its minima are final before the next shuffle.
+    hashed = elements.select("owner", F.xxhash64("element").alias("hash"))
+    ranged = hashed.repartitionByRange(shuffle_width(elements.sparkSession), "owner", "hash")
+    minima = (F.min(F.xxhash64("hash", F.col("band") * length + row)) for row in range(length))
+    return (
+        ranged.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .groupBy("owner", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+
+
+def _bucket_mates(buckets: DataFrame, part_size: int) -> DataFrame:
+    """Owners ``a < b`` that share a bucket. A task pairs up two bounded parts of it at a time."""
+    parts = F.ceil(F.count("*") / part_size).cast("int").alias("parts")
+    shared = buckets.groupBy("bucket").agg(parts, F.count("*").alias("size")).where("size > 1")
+    placed = join_summary(buckets, shared, ["bucket"]).select(
+        "bucket",
+        "owner",
+        F.pmod(F.hash("owner"), "parts").alias("own_part"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("met_part"),
+    )
+    left = placed.toDF("bucket", "a", "part_a", "part_b")
+    right = placed.toDF("bucket", "b", "part_b", "part_a")
+    return left.join(right, ["bucket", "part_a", "part_b"]).where("a < b").select("a", "b")
+
+
+def _verified(pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that truly reach the threshold, with their overlap."""
+
+    def jaccard(shared: Column) -> Column:
+        return shared / (F.col("size_a") + F.col("size_b") - shared)
+
+    return (
+        pairs.join(sizes.selectExpr("owner AS a", "size AS size_a"), "a")
+        .join(sizes.selectExpr("owner AS b", "size AS size_b"), "b")
+        .where(jaccard(F.least("size_a", "size_b")) >= threshold)
+        .join(members.withColumnRenamed("owner", "a"), "a")
+        .join(members.withColumnRenamed("owner", "b"), ["b", "element"], "left_semi")
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .select("a", "b", "shared", jaccard(F.col("shared")).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
