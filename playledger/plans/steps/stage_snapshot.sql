@@ -1,0 +1,9 @@
+-- uses: readable_top_lists, fresh_entries
+WITH newest AS (
+    SELECT max_by(response_id, (fetched_at, response_id)) AS response_id
+    FROM readable_top_lists
+    GROUP BY listener_id, time_range
+)
+SELECT listener_id, track_id, rank, time_range, is_current, fetched_at AS valid_from,
+       TIMESTAMP '2099-12-31' AS valid_to, response_id
+FROM fresh_entries SEMI JOIN newest USING (response_id)
