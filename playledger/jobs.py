@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from playledger import streaming
-from playledger.plans import catalog, discovery, feeds, listening, loads, rankings
+from playledger.plans import catalog, discovery, feeds, listening, loads, models, rankings, steps
 
-SUBJECTS = (loads, feeds, streaming, rankings, catalog, listening, discovery)
+SUBJECTS = (loads, feeds, streaming, rankings, catalog, listening, discovery, models, steps)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__

@@ -31,7 +31,7 @@ from playledger.tables import (
 )
 
 
-def open_target(inputs: Inputs, root: str | None) -> Warehouse:
+def open_target(inputs: Inputs, root: str | None = None) -> Warehouse:
     """The warehouse that a job writes to: the one at ``root``, or a new one in the shared folder.
 
     Tables that it does not hold yet start out as they stand in ``inputs``, without being copied.
@@ -61,7 +61,7 @@ def unlogged(warehouse: Warehouse, log: Table, events: DataFrame) -> DataFrame:
 
     Only the partitions that the events fall into are read, however long the log has grown.
     """
-    events = materialize(events)
+    events = materialize(log.conform(events).distinct())
     return absent_rows(events, warehouse.read(log, partitions_of(log, events)), log.key)
 
 
@@ -70,15 +70,15 @@ def quarantine(warehouse: Warehouse, rejected: Iterable[DataFrame]) -> Change:
     return insert_absent(warehouse, QUARANTINE, stack(rejected))
 
 
-def local_plays(parsed_polls: DataFrame, zone: str = LISTENING_ZONE) -> DataFrame:
-    """The distinct plays of overlapping polls, as rows of the play log.
+def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_ZONE) -> Change:
+    """Append each play of parsed, overlapping polls that the play log lacks, however old it is.
 
     Plays are compared on the wall clock, to the second. So two plays of a track within one second
     are one, and so are two that lie exactly an hour apart in the repeated autumn hour.
     """
-    plays = flatten(parsed_polls, PLAY_FEED)
+    plays = flatten(polls, PLAY_FEED)
     localised = plays.withColumn("played_at", utc_to_local(F.col("played_utc"), zone))
-    return localised.select(*PLAYS.columns).distinct()
+    return append(PLAYS, unlogged(warehouse, PLAYS, localised))
 
 
 def flag_stale_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:

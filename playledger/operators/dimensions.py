@@ -4,13 +4,15 @@ Facts name tracks, and a track's description names its first artist and its albu
 described many times over, and its earliest description counts, whole.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from playledger.feeds import ALBUM_FEED, ARTIST_FEED, FEATURE_FEED, Feed
 from playledger.operators.flatten import FETCH_ORDER
 from playledger.operators.keys import distinct_keys, first_per_key, stack
-from playledger.tables import AUDIO_FEATURES, TRACK_DETAILS
+from playledger.tables import ALBUMS, ARTISTS, AUDIO_FEATURES, DIMENSIONS, TRACK_DETAILS, TRACKS, Table
 
 
 def named_tracks(facts: Iterable[DataFrame]) -> DataFrame:
@@ -32,3 +34,18 @@ def attach_features(tracks: DataFrame, feature_entries: DataFrame) -> DataFrame:
     """Track dimension rows: each track with its earliest audio features, or nulls without any."""
     features = earliest_entries(feature_entries, "track_id").select("track_id", *AUDIO_FEATURES)
     return tracks.select("track_id", *TRACK_DETAILS).join(features, "track_id", "left")
+
+
+def offered_rows(
+    table: Table, tracks: DataFrame, entries_of: Callable[[Feed], DataFrame]
+) -> DataFrame:
+    """The rows of one of the three dimensions that the described ``tracks`` call for."""
+    if table is TRACKS:
+        return attach_features(tracks, entries_of(FEATURE_FEED))
+    feed = {ARTISTS: ARTIST_FEED, ALBUMS: ALBUM_FEED}[table]
+    return table.conform(look_up(tracks, entries_of(feed), *table.key))
+
+
+def kind_and_id(kind: str) -> tuple[Column, Column]:
+    """The columns that name a dimension's row in a result that mixes all three dimensions."""
+    return F.lit(kind).alias("kind"), F.col(*DIMENSIONS[kind].key).alias("id")

@@ -11,6 +11,7 @@ from playledger import feeds
 from playledger.feeds import Feed
 from playledger.functions.arrays import first_element
 from playledger.functions.times import parse_instant, parse_release_date, to_utc_second
+from playledger.operators.keys import first_per_key
 from playledger.tables import AUDIO_FEATURES
 
 # The two orders in which one entry comes before another.
@@ -43,6 +44,11 @@ def once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def newest(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The response that was fetched last for each owner, such as a listener and time range."""
+    return first_per_key(responses, list(feed.owner), [F.desc("fetched_at"), F.desc("response_id")])
+
+
 def page(parsed: DataFrame, offset: int, limit: int) -> DataFrame:
     """Keep ``limit`` entries of each response after ``offset``. Positions start again at 1."""
     if offset < 0 or limit < 0:

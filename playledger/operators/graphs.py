@@ -7,10 +7,9 @@ keeps a clique of n nodes at n rows instead of n² edges.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.aggregates import total
 from playledger.operators.keys import first_per_key, join_summary, stack
 from playledger.runtime import cached, materialize, shuffle_width
 
@@ -123,57 +122,59 @@ def page_rank(
     damping: float = 0.85,
     edges_per_lane: int = EDGES_PER_LANE,
 ) -> DataFrame:
-    """Weighted PageRank: each ``node`` with its ``score``, for ``node``, ``target``, ``weight`` edges.
+    """Weighted PageRank: each ``node`` with its ``score``. Reads ``edges`` twice.
 
-    A node without out-edges shares its score among all nodes. The edges are partitioned once and
-    stay in place; only scores move. The edges of a hub are cut into lanes, and its score is sent to
-    each lane. Reads ``edges`` twice.
+    An edge is a ``node``, a ``target`` and a ``weight``. A node without out-edges shares its score
+    among all nodes. So each iteration hands every node the same *base* amount, and a final score is
+    the sum of what reaches the node of each base after the remaining steps. The loop only follows a
+    unit amount along the edges; the bases are worked out afterwards, from the totals per step.
     """
     outgoing = materialize(
         stack([nodes, edges])
         .groupBy("node")
         .agg(
             F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("target") / edges_per_lane).cast("int").alias("lanes"),
+            (F.count("target") / edges_per_lane + 1).cast("int").alias("lanes"),
         )
     )
-    node_count, sink_count = outgoing.agg(F.count("*"), F.count_if(F.col("lanes") == 0)).first()
-    if node_count == 0:
-        return outgoing.select("node", F.lit(0.0).alias("score"))
+    links = _laned_links(edges, outgoing, damping)
+    flows = [outgoing.select("node", "lanes", F.lit(1.0).alias("amount"))]
+    with cached(links):
+        for _ in range(iterations):
+            senders = flows[-1].withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+            received = (
+                links.join(senders, ["node", "lane"])
+                .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
+                .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            )
+            flows.append(materialize(received))
+
+    steps = stack(flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows))
+    totals = dict(steps.groupBy("step").sum("amount").collect())
+    # The newest base comes first. It is whatever brings the sum of all scores back to 1.
+    bases: list[float] = []
+    for _ in flows:
+        in_flight = sum(base * totals.get(step, 0) for step, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - in_flight) / totals.get(0, 1))
+    score = F.sum(F.col("amount") * F.lit(bases)[F.col("step")])
+    return steps.groupBy("node").agg(score.alias("score"))
 
-    place = ["node", "lane"]
-    links = (
+
+def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataFrame:
+    """The edges with their damped ``share``, partitioned once so that only amounts have to move.
+
+    The edges of a hub are cut into lanes, and its amount is sent to each of them.
+    """
+    return (
         edges.join(outgoing, "node")
+        .join(outgoing.selectExpr("node AS target", "lanes AS target_lanes"), "target")
         .select(
             "node",
-            F.pmod(F.hash("target"), "lanes").alias("lane"),
+            (F.pmod(F.hash("target"), "lanes") + 1).alias("lane"),
             "target",
+            "target_lanes",
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
-        .repartition(shuffle_width(edges.sparkSession), *place)
-        .sortWithinPartitions(*place)
+        .repartition(shuffle_width(edges.sparkSession), "node", "lane")
+        .sortWithinPartitions("node", "lane")
     )
-
-    # A score is what the node received over edges plus ``base``, the part that all nodes get.
-    state = idle = outgoing.select("node", "lanes", F.lit(0.0).alias("received"))
-    base, received_by_sinks = 1 / node_count, 0.0
-    with cached(links):
-        for _ in range(iterations):
-            senders = state.where(F.col("lanes") > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-                (F.col("received") + base).alias("score"),
-            )
-            sent = links.join(senders, place).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-            )
-            sinks = Observation()
-            state = materialize(
-                stack([idle, sent])
-                .groupBy("node")
-                .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-                .observe(sinks, total(F.when(F.col("lanes") == 0, F.col("received"))).alias("sum"))
-            )
-            base = (1 - damping + damping * (received_by_sinks + sink_count * base)) / node_count
-            received_by_sinks = sinks.get["sum"]
-    return state.select("node", (F.col("received") + base).alias("score"))

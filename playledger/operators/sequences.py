@@ -6,11 +6,13 @@ slices. A slice expression must never decrease along the order.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.times import epoch_seconds
+from playledger.runtime import materialize
 
 
 def rows_before(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -156,3 +158,21 @@ def with_chain_number(
     starts_chain = reached.isNull() | (low - reached > max_gap)
     chains_so_far = F.count_if(name).over(Window.partitionBy(*group).orderBy("cell"))
     return cells.withColumn(name, starts_chain).withColumn(name, chains_so_far)
+
+
+def with_offsets(rows: DataFrame, order: Sequence[Column | str], **sizes: Column) -> DataFrame:
+    """Add a column per keyword: the sum of that size over all earlier rows of the whole table.
+
+    A size of 1 numbers the rows from 0. The table is cut into ranges of the order, and only one
+    total per range is gathered.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = (F.sum(size).alias(name) for name, size in sizes.items())
+    totals = sorted(ranged.groupBy("_range").agg(*sums).collect())
+    ranges = F.lit([row["_range"] for row in totals]).cast("array<int>")
+    offsets = {}
+    for name, size in sizes.items():
+        starts = list(accumulate((row[name] for row in totals), initial=0))[:-1]
+        start = F.map_from_arrays(ranges, F.lit(starts).cast("array<bigint>"))[F.col("_range")]
+        offsets[name] = start + F.zeroifnull(F.sum(size).over(rows_before(["_range"], order)))
+    return ranged.withColumns(offsets).drop("_range")

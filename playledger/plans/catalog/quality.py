@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.feeds import ALBUM_FEED, DIMENSION_FEEDS
 from playledger.functions.arrays import distinct_elements
 from playledger.functions.text import normal_title
-from playledger.operators.dimensions import earliest_entries
+from playledger.operators.dimensions import earliest_entries, kind_and_id
 from playledger.operators.flatten import FETCH_ORDER
 from playledger.operators.keys import absent_rows, first_per_key, join_summary, stack
 from playledger.operators.sequences import cell_of, with_chain_number
@@ -69,9 +69,7 @@ def catalog_drift(spark: SparkSession, location: str) -> DataFrame:
             for field in fields
         )
         both = inputs.table(table).alias("stored").join(latest.alias("latest"), key)
-        return both.select(
-            F.lit(kind).alias("kind"), F.col(key).alias("id"), F.inline(F.array(*comparisons))
-        )
+        return both.select(*kind_and_id(kind), F.inline(F.array(*comparisons)))
 
     compared = stack(drift(kind, table) for kind, table in DIMENSIONS.items())
     return compared.where(~F.col("stored_value").eqNullSafe(F.col("latest_value")))

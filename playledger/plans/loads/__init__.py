@@ -8,6 +8,7 @@ from playledger.plans.loads.dimensions import (
     album_dimension_load,
     artist_dimension_load,
     dimension_key_exists,
+    refresh_dimensions,
     track_dimension_load,
     track_dimension_upsert,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "ranking_history_with_returns",
     "ranking_snapshot_merge",
     "recent_plays_load",
+    "refresh_dimensions",
     "top_tracks_load",
     "track_dimension_load",
     "track_dimension_upsert",

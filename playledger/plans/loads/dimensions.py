@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from playledger import feeds
 from playledger.functions.arrays import first_element
 from playledger.loading import insert_absent, open_target
-from playledger.operators.dimensions import attach_features, look_up, named_tracks
+from playledger.operators.dimensions import kind_and_id, look_up, named_tracks, offered_rows
 from playledger.operators.flatten import FETCH_ORDER, explode_entries
 from playledger.operators.keys import flag_stored, stack
+from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import replace
+from playledger.sources.warehouse import Warehouse, replace
 from playledger.tables import (
     ALBUMS,
     ARTISTS,
@@ -32,9 +33,14 @@ def described_tracks(landed: Inputs) -> DataFrame:
     return look_up(wanted_tracks(landed), landed.entries(feeds.TRACK_FEED), "track_id")
 
 
-def _load(landed: Inputs, target: str | None, table: Table, rows: DataFrame) -> DataFrame:
+def dimension_rows(landed: Inputs, table: Table) -> DataFrame:
+    """The rows that the landed responses offer one of the three dimensions."""
+    return offered_rows(table, described_tracks(landed), landed.entries)
+
+
+def _load(landed: Inputs, target: str | None, table: Table) -> DataFrame:
     warehouse = open_target(landed, target)
-    warehouse.commit(insert_absent(warehouse, table, rows))
+    warehouse.commit(insert_absent(warehouse, table, dimension_rows(landed, table)))
     return warehouse.read(table)
 
 
@@ -42,27 +48,37 @@ def track_dimension_load(
     spark: SparkSession, location: str, *, target: str | None = None
 ) -> DataFrame:
     """Add newly ranked or played tracks with their audio features, and return the dimension."""
-    landed = Inputs(spark, location)
-    tracks = attach_features(described_tracks(landed), landed.entries(feeds.FEATURE_FEED))
-    return _load(landed, target, TRACKS, tracks)
+    return _load(Inputs(spark, location), target, TRACKS)
 
 
 def artist_dimension_load(
     spark: SparkSession, location: str, *, target: str | None = None
 ) -> DataFrame:
     """Add the first artists of ranked or played tracks, and return the dimension."""
-    landed = Inputs(spark, location)
-    artists = look_up(described_tracks(landed), landed.entries(feeds.ARTIST_FEED), "artist_id")
-    return _load(landed, target, ARTISTS, artists)
+    return _load(Inputs(spark, location), target, ARTISTS)
 
 
 def album_dimension_load(
     spark: SparkSession, location: str, *, target: str | None = None
 ) -> DataFrame:
     """Add the albums of ranked or played tracks, and return the dimension."""
+    return _load(Inputs(spark, location), target, ALBUMS)
+
+
+def refresh_dimensions(
+    spark: SparkSession, location: str, *, target: str | None = None
+) -> DataFrame:
+    """Load all three dimensions in one commit, without any facts, and list what was inserted."""
     landed = Inputs(spark, location)
-    albums = look_up(described_tracks(landed), landed.entries(feeds.ALBUM_FEED), "album_id")
-    return _load(landed, target, ALBUMS, albums)
+    warehouse = open_target(landed, target)
+    before = Warehouse(spark, warehouse.root)
+    tracks = materialize(described_tracks(landed))
+    offers = {table: offered_rows(table, tracks, landed.entries) for table in DIMENSIONS.values()}
+    warehouse.commit(*(insert_absent(warehouse, table, rows) for table, rows in offers.items()))
+    return stack(
+        warehouse.appended_since(before, table).select(*kind_and_id(kind), "name")
+        for kind, table in DIMENSIONS.items()
+    )
 
 
 def dimension_key_exists(spark: SparkSession, location: str) -> DataFrame:
@@ -88,8 +104,7 @@ def dimension_key_exists(spark: SparkSession, location: str) -> DataFrame:
         ]
     )
     stored = stack(
-        inputs.table(table).select(F.lit(kind).alias("kind"), F.col(*table.key).alias("id"))
-        for kind, table in DIMENSIONS.items()
+        inputs.table(table).select(*kind_and_id(kind)) for kind, table in DIMENSIONS.items()
     )
     return flag_stored(mentioned.dropna().distinct(), stored, ["kind", "id"])
 

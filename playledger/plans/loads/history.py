@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from playledger import loading
 from playledger.feeds import TOP_LIST_FEED
-from playledger.operators.flatten import readable
+from playledger.operators.flatten import newest, readable
 from playledger.operators.history import Reentry, find_stays, new_versions, with_version
-from playledger.operators.keys import first_per_key
 from playledger.runtime import cached, materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import replace
-from playledger.tables import LIST_KEY, RANKING_STAGE, RANKINGS, SLOT, Table
+from playledger.tables import RANKING_STAGE, RANKINGS, SLOT, Table
 
 RANKING_VERSIONS = Table(
     "reporting",
@@ -22,12 +21,6 @@ RANKING_VERSIONS = Table(
 )
 
 
-def newest_lists(landed: Inputs) -> DataFrame:
-    """The readable top list fetched last for each listener and time range, even an empty one."""
-    newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    return first_per_key(readable(landed.parsed(TOP_LIST_FEED)), LIST_KEY, newest_first)
-
-
 def ranking_snapshot_merge(
     spark: SparkSession, location: str, *, target: str | None = None
 ) -> DataFrame:
@@ -40,7 +33,8 @@ def ranking_snapshot_merge(
     warehouse = loading.open_target(landed, target)
     history = warehouse.read(RANKINGS)
 
-    lists = loading.fresh_lists(warehouse, newest_lists(landed))
+    snapshot = newest(readable(landed.parsed(TOP_LIST_FEED)), TOP_LIST_FEED)
+    lists = loading.fresh_lists(warehouse, snapshot)
     with cached(lists):
         warehouse.commit(replace(RANKING_STAGE, loading.staged_rows(lists)))
         staged = warehouse.read(RANKING_STAGE)

@@ -1,4 +1,4 @@
--- uses: stage_snapshot
+-- uses: staged_snapshot
 SELECT listener_id, time_range, rank, track_id, entry.valid_from,
        CASE same.is_current WHEN true THEN 'unchanged' WHEN false THEN 'skipped' ELSE 'opened'
        END AS action,
@@ -8,5 +8,5 @@ SELECT listener_id, time_range, rank, track_id, entry.valid_from,
            WHERE other.listener_id = entry.listener_id AND other.time_range = entry.time_range
              AND other.rank = entry.rank AND other.track_id <> entry.track_id AND other.is_current
        ) AS closed_track_id
-FROM stage_snapshot AS entry
+FROM staged_snapshot AS entry
 LEFT JOIN stored_rankings AS same USING (listener_id, time_range, rank, track_id)

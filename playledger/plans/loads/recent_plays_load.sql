@@ -1,2 +1,2 @@
--- uses: stream_plays
-SELECT * FROM stored_plays UNION ALL BY NAME SELECT * FROM stream_plays
+-- uses: pending_plays
+SELECT * FROM stored_plays UNION ALL BY NAME SELECT * FROM pending_plays

@@ -17,7 +17,7 @@ from playledger.operators.keys import stack
 from playledger.plans.rankings.report import publish_top_50
 from playledger.runtime import cached
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Warehouse, append, replace
+from playledger.sources.warehouse import Warehouse, replace
 from playledger.tables import ALBUMS, ARTISTS, CORE_TABLES, PLAYS, RANKING_STAGE, RANKINGS, TRACKS
 
 
@@ -78,8 +78,7 @@ def _commit_facts(
         lists = readable(parsed[feeds.TOP_LIST_FEED])
         changes += loading.merge_rankings(warehouse, warehouse.read(RANKING_STAGE), lists, reentry)
     if feeds.PLAY_FEED in parsed:
-        plays = loading.local_plays(parsed[feeds.PLAY_FEED], zone)
-        changes.append(append(PLAYS, loading.unlogged(warehouse, PLAYS, plays)))
+        changes.append(loading.append_plays(warehouse, parsed[feeds.PLAY_FEED], zone))
     warehouse.commit(*changes)
 
 

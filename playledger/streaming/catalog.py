@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger import loading
 from playledger.feeds import DIMENSION_FEEDS, FEATURE_FEED, TRACK_FEED, Feed
+from playledger.operators.dimensions import kind_and_id
 from playledger.operators.flatten import LANDING_ORDER, flatten, parse
 from playledger.operators.keys import absent_rows, first_per_key, stack
 from playledger.operators.sequences import join_next_within
@@ -64,7 +65,7 @@ def insert_arrivals(warehouse: Warehouse, entries: DataFrame, kind: str) -> list
     table = DIMENSIONS[kind]
     first = first_per_key(entries, table.key, LANDING_ORDER)
     new = materialize(absent_rows(first, warehouse.read(table), table.key))
-    arrivals = new.withColumns({"kind": F.lit(kind), "id": F.col(*table.key)})
+    arrivals = new.select("*", *kind_and_id(kind))
     unknown = {name: F.lit(None) for name in table.columns if name not in new.columns}
     return [append(table, new.withColumns(unknown)), append(DIMENSION_ARRIVALS, arrivals)]
 
@@ -97,8 +98,7 @@ def stream_dimensions(
 def pair_with_features(warehouse: Warehouse, entries: DataFrame) -> list[Change]:
     """Pair the track entries again on all days that a batch of tracks and features can affect."""
     is_feature = F.col("is_feature")
-    features = FEATURE_ENTRIES.conform(entries.where(is_feature)).distinct()
-    new_features = loading.unlogged(warehouse, FEATURE_ENTRIES, features)
+    new_features = loading.unlogged(warehouse, FEATURE_ENTRIES, entries.where(is_feature))
 
     delay = F.make_dt_interval(secs=F.lit(FEATURE_DELAY_SECONDS))
     fetched_at = F.col("fetched_at")

@@ -56,14 +56,13 @@ SESSIONS = Table(
 def log_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_ZONE) -> list[Change]:
     """Append the new plays of parsed polls to the play log, and quarantine what is bad in them."""
     return [
-        append(PLAYS, loading.unlogged(warehouse, PLAYS, loading.local_plays(polls, zone))),
+        loading.append_plays(warehouse, polls, zone),
         loading.quarantine(warehouse, [rejects(find_faults(polls, PLAY_FEED), PLAY_FEED)]),
     ]
 
 
 def _unseen_plays(warehouse: Warehouse, seen: Table, polls: DataFrame) -> DataFrame:
-    plays = flatten(polls, PLAY_FEED).select(*seen.columns).distinct()
-    return materialize(loading.unlogged(warehouse, seen, plays))
+    return materialize(loading.unlogged(warehouse, seen, flatten(polls, PLAY_FEED)))
 
 
 def count_artist_plays(warehouse: Warehouse, polls: DataFrame) -> list[Change]:

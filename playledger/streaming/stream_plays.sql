@@ -1,4 +1,3 @@
--- uses: flatten_recent_plays
-SELECT listener_id, track_id, played_at FROM flatten_recent_plays
-EXCEPT
-SELECT listener_id, track_id, played_at FROM stored_plays
+-- The stream adds exactly the rows that a batch run would.
+-- uses: pending_plays
+SELECT * FROM pending_plays

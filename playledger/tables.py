@@ -1,6 +1,6 @@
 """The warehouse's data model: every table with its columns, key and file layout."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +65,19 @@ class Table:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
 
+    def literal(self, spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+        """A handful of rows, such as a model's coefficients, given in the declared column order."""
+        if not rows:
+            return self.empty(spark)
+        columns = self.columns.items()
+        structs = (
+            F.struct(
+                *(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns, strict=True))
+            )
+            for row in rows
+        )
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop the joins and unions around it."""
         nulls = spark.range(1).selectExpr(*(f"NULL AS `{name}`" for name in self.columns))
