@@ -18,7 +18,7 @@ MILLIS_PER_MINUTE = 60_000
 _EPOCH = "1970-01-01 00:00:00"
 
 # Spark's casts are lenient, so the accepted shapes are checked first. There is no year 0000.
-_ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_ZONED_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 _PARTIAL_DATE = r"\A(?!0000)\d{4}(?:-\d\d){0,2}\z"
 
 
@@ -27,14 +27,17 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def parse_instant(text: Column) -> Column:
-    """ISO 8601 text with ``Z`` or an offset as an instant; null for anything else."""
-    return F.when(text.rlike(_ZONED_TIME), text.try_cast("timestamp_ltz"))
+def parse_instant(text: Column, keep_fraction: bool = False) -> Column:
+    """ISO 8601 text with ``Z`` or an offset as zone-less UTC time; null for anything else.
 
-
-def to_utc_second(instant: Column) -> Column:
-    """An instant as zone-less UTC time, with the fraction of a second cut off, never rounded."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), wall_clock(_EPOCH))
+    The fraction of a second is cut off, never rounded, unless it is asked for.
+    """
+    is_utc = text.endswith("Z")
+    up_to_zone = F.length(text) - F.when(is_utc, len("Z")).otherwise(len("+hh:mm"))
+    length = up_to_zone if keep_fraction else F.lit(len("yyyy-MM-ddTHH:mm:ss"))
+    as_written = F.left(text, length).try_cast("timestamp_ntz")
+    offset = F.right(text, F.lit(len("+hh:mm"))).try_cast("interval hour to minute")
+    return F.when(text.rlike(_ZONED_TIME), F.when(is_utc, as_written).otherwise(as_written - offset))
 
 
 def utc_to_local(utc: Column, zone: str = LISTENING_ZONE) -> Column:

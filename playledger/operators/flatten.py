@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from playledger import feeds
 from playledger.feeds import Feed
 from playledger.functions.arrays import first_element
-from playledger.functions.times import parse_instant, parse_release_date, to_utc_second
+from playledger.functions.times import parse_instant, parse_release_date
 from playledger.operators.keys import first_per_key
-from playledger.tables import AUDIO_FEATURES
+from playledger.tables import AUDIO_FEATURES, LIST_KEY
 
 # The two orders in which one entry comes before another.
 FETCH_ORDER = ("fetched_at", "response_id", "position")
@@ -22,16 +22,27 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``entries``: the feed's array, or null unless the payload is valid JSON that has one."""
+    """Add ``entries``: the feed's array, or null unless the payload is valid JSON that has one.
+
+    The entries of a poll also get ``played_utc``, which is null without a valid time.
+    """
     # Spark's parser ignores text after the first value and takes a lone object for an array.
     # Inside a wrapper it does neither, and it reaches ``whole`` only past a well-formed payload.
     wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}'))
     document = F.from_json(wrapped, f"body {feed.payload_type}, whole boolean", _STRICT_JSON)
-    array = F.col(f"body.{feed.array}" if feed.array else "body")
-    # Filters cannot be pushed below a generator, so they do not each parse the payload again.
-    return responses.select("*", F.inline_outer(F.array(document))).select(
-        *responses.columns, F.when(F.col("whole"), array).alias("entries")
-    )
+    array = F.col(f"document.body.{feed.array}" if feed.array else "document.body")
+    if feed is feeds.PLAY_FEED:
+        array = F.transform(
+            array, lambda entry: entry.withField("played_utc", parse_instant(entry["played_at"]))
+        )
+    entries = F.when(F.col("document.whole"), array)
+    documents = responses.withColumn("document", _evaluated_once(document))
+    return documents.select(*responses.columns, _evaluated_once(entries).alias("entries"))
+
+
+def _evaluated_once(value: Column) -> Column:
+    """``value`` as a generator. The optimizer would copy a plain expression into each filter."""
+    return F.explode_outer(F.array(value))
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -41,7 +52,9 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 def once(responses: DataFrame) -> DataFrame:
     """One copy of each response. Steps whose result ignores repeats skip this shuffle."""
-    return responses.dropDuplicates(["response_id"])
+    # Copies agree in their owner too, and naming it keeps a partitioning by owner usable.
+    owner = [name for name in LIST_KEY if name in responses.columns]
+    return responses.dropDuplicates(["response_id", *owner])
 
 
 def newest(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -65,11 +78,6 @@ def explode_entries(parsed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def play_time(entry: Column) -> Column:
-    """When a poll's entry was played, in UTC and to the second; null without a valid time."""
-    return to_utc_second(parse_instant(entry["played_at"]))
-
-
 def flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per loadable entry, with its response's envelope and its ``position``."""
     fields = [value.alias(name) for name, value in _FIELDS[feed](F.col("entry")).items()]
@@ -107,7 +115,7 @@ def _fault(position: Column, reason: Column) -> Column:
 def _reason_to_reject(entry: Column, feed: Feed) -> Column:
     if feed is feeds.PLAY_FEED:
         no_id = F.when(entry["track"]["id"].isNull(), "no_id")
-        return no_id.when(parse_instant(entry["played_at"]).isNull(), "bad_time")
+        return no_id.when(entry["played_utc"].isNull(), "bad_time")
     return F.when(entry["id"].isNull(), "no_id")
 
 
@@ -120,7 +128,7 @@ def _top_list_fields(entry: Column) -> dict[str, Column]:
 
 
 def _play_fields(entry: Column) -> dict[str, Column]:
-    return {"track_id": entry["track"]["id"], "played_utc": play_time(entry)}
+    return {"track_id": entry["track"]["id"], **_copied(entry, "played_utc")}
 
 
 def _track_fields(entry: Column) -> dict[str, Column]:

@@ -136,17 +136,17 @@ def page_rank(
             F.sum("weight").alias("out_weight"),
             (F.count("target") / edges_per_lane + 1).cast("int").alias("lanes"),
         )
+        .withColumn("number", F.monotonically_increasing_id())
     )
     links = _laned_links(edges, outgoing, damping)
-    flows = [outgoing.select("node", "lanes", F.lit(1.0).alias("amount"))]
+    flows = [outgoing.select("number", "lanes", F.lit(1.0).alias("amount"))]
+    lane = F.explode(F.sequence(F.lit(1), "lanes"))
+    target = F.col("target").alias("number"), F.col("target_lanes").alias("lanes")
+    amount = F.sum(F.col("amount") * F.col("share")).alias("amount")
     with cached(links):
         for _ in range(iterations):
-            senders = flows[-1].withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
-            received = (
-                links.join(senders, ["node", "lane"])
-                .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
-                .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-            )
+            senders = flows[-1].withColumn("lane", lane).hint("shuffle_hash")
+            received = links.join(senders, ["number", "lane"]).groupBy(*target).agg(amount)
             flows.append(materialize(received))
 
     steps = stack(flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows))
@@ -157,7 +157,8 @@ def page_rank(
         in_flight = sum(base * totals.get(step, 0) for step, base in enumerate(bases, start=1))
         bases.insert(0, (1 - in_flight) / totals.get(0, 1))
     score = F.sum(F.col("amount") * F.lit(bases)[F.col("step")])
-    return steps.groupBy("node").agg(score.alias("score"))
+    scores = steps.groupBy("number").agg(score.alias("score"))
+    return outgoing.join(scores, "number").select("node", "score")
 
 
 def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataFrame:
@@ -165,16 +166,16 @@ def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataF
 
     The edges of a hub are cut into lanes, and its amount is sent to each of them.
     """
+    targets = outgoing.selectExpr("node AS target", "number AS target_number", "lanes AS target_lanes")
     return (
         edges.join(outgoing, "node")
-        .join(outgoing.selectExpr("node AS target", "lanes AS target_lanes"), "target")
+        .join(targets, "target")
         .select(
-            "node",
+            "number",
             (F.pmod(F.hash("target"), "lanes") + 1).alias("lane"),
-            "target",
+            F.col("target_number").alias("target"),
             "target_lanes",
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
-        .repartition(shuffle_width(edges.sparkSession), "node", "lane")
-        .sortWithinPartitions("node", "lane")
+        .repartition(shuffle_width(edges.sparkSession), "number", "lane")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.times import epoch_seconds
+from playledger.operators.balance import is_balanced
 from playledger.runtime import materialize
 
 
@@ -82,6 +83,10 @@ def _with_running(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    if is_balanced(rows, group):
+        so_far = aggregate(value).over(rows_before(group, order))
+        return rows.withColumn(name, combine(F.lit(None), so_far))
+
     sliced = rows.withColumn("_slice", slice_by)
     slice_key = [*group, "_slice"]
     earlier_slices = aggregate("_summary").over(rows_before(group, ["_slice"]))

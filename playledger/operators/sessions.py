@@ -4,10 +4,11 @@ A listener's plays are ordered by time and then track id. A play continues the s
 at most the session gap after the one before.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import epoch_seconds, seconds_between
+from playledger.operators.balance import is_balanced
 from playledger.operators.sequences import cell_of, with_chain_number, with_lookahead_slices
 from playledger.tables import PLAYS
 
@@ -37,6 +38,13 @@ def as_spans(plays: DataFrame, time: str) -> DataFrame:
 
 def with_session_number(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add ``session_number``, which counts each listener's sessions from 1."""
+    if is_balanced(plays, ["listener_id"]):
+        in_order = Window.partitionBy("listener_id").orderBy("played_at")
+        reached = F.lag("played_at").over(in_order) + F.make_dt_interval(secs=F.lit(gap_seconds))
+        pauses = F.count_if("after_pause").over(in_order)
+        flagged = plays.withColumn("after_pause", F.col("played_at") > reached)
+        return flagged.select(*plays.columns, (pauses + 1).cast("int").alias("session_number"))
+
     key = ["listener_id", "cell"]
     cells = session_cells(as_spans(plays, "played_at"), gap_seconds)
     located = plays.select("*", cell_of(epoch_seconds(F.col("played_at")), gap_seconds))
@@ -62,12 +70,35 @@ def with_next_plays(
     return sliced.withColumns(following).where(~F.col("is_copy")).drop("slice", "is_copy")
 
 
+def successions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Rows saying that ``plays`` of ``track_id`` had ``next_track_id`` follow after ``seconds``."""
+
+    def succession(track: Column, seconds: Column, count: Column) -> Column:
+        return F.struct(track.alias("next_track_id"), seconds.alias("seconds"), count.alias("plays"))
+
+    if is_balanced(plays, ["listener_id"]):
+        in_order = Window.partitionBy("listener_id").orderBy("played_at", "track_id")
+        seconds = seconds_between(F.col("played_at"), F.lead("played_at").over(in_order))
+        outcomes = [succession(F.lead("track_id").over(in_order), seconds, F.lit(1))]
+    else:
+        plays = with_next_plays(plays, 1, gap_seconds)
+        # All copies of a play but the last are followed at once by the next copy.
+        outcomes = [
+            succession(F.col("track_id"), F.lit(0), F.col("copies") - 1),
+            succession(F.col("next_1.track_id"), F.col("next_1.after_seconds"), F.lit(1)),
+        ]
+    return (
+        plays.withColumn("outcomes", F.array(*outcomes))
+        .select("track_id", F.inline_outer("outcomes"))
+        .where((F.col("seconds") <= gap_seconds) & (F.col("plays") > 0))
+    )
+
+
 def count_transitions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often each ``track_id`` is directly followed by a different ``next_track_id``."""
     return (
-        with_next_plays(plays, 1, gap_seconds)
-        .select("track_id", F.col("next_1.track_id").alias("next_track_id"))
+        successions(plays, gap_seconds)
         .where(F.col("track_id") != F.col("next_track_id"))
         .groupBy("track_id", "next_track_id")
-        .agg(F.count("*").alias("transitions"))
+        .agg(F.sum("plays").alias("transitions"))
     )

@@ -7,7 +7,7 @@ from playledger.feeds import ALL_FEEDS, PLAY_FEED
 from playledger.functions.aggregates import total
 from playledger.functions.times import day_of, seconds_between
 from playledger.loading import open_target, quarantine
-from playledger.operators.flatten import find_faults, play_time, readable, rejects
+from playledger.operators.flatten import find_faults, readable, rejects
 from playledger.operators.sequences import with_max_before
 from playledger.runtime import in_parallel, materialize, scratch_path
 from playledger.sources.inputs import Inputs
@@ -71,16 +71,13 @@ def poll_gaps(spark: SparkSession, location: str, *, poll_size: int = LIST_LENGT
     A poll that is full and does not reach back to anything the listener's earlier polls saw leaves
     a gap: from the newest play seen before to its own oldest, both in UTC.
     """
-    timed = readable(Inputs(spark, location).parsed(PLAY_FEED)).withColumn(
-        "times", F.transform("entries", play_time)
-    )
-    spans = timed.select(
+    spans = readable(Inputs(spark, location).parsed(PLAY_FEED)).select(
         "response_id",
         "listener_id",
         "fetched_at",
-        F.size("times").alias("size"),
-        F.array_min("times").alias("gap_to"),
-        F.array_max("times").alias("newest"),
+        F.size("entries").alias("size"),
+        F.array_min("entries.played_utc").alias("gap_to"),
+        F.array_max("entries.played_utc").alias("newest"),
     )
     polls = with_max_before(
         materialize(spans.distinct()),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.aggregates import total, weighted_mean
 from playledger.functions.times import week_of
 from playledger.operators.keys import flag_stored, join_summary, top_per_group
-from playledger.operators.sessions import SESSION_GAP_SECONDS, with_next_plays
+from playledger.operators.sessions import SESSION_GAP_SECONDS, successions
 from playledger.plans.catalog.credits import album_tracks
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -48,15 +48,8 @@ def track_skip_rates(
     The last play of a session cannot be judged, and neither can a track without a duration.
     """
     inputs = Inputs(spark, location)
-    # All copies of a play but the last are followed at once by the next copy.
-    outcomes = F.array(
-        F.struct(F.lit(0).alias("seconds"), (F.col("copies") - 1).alias("plays")),
-        F.struct(F.col("next_1.after_seconds").alias("seconds"), F.lit(1).alias("plays")),
-    )
     gaps = (
-        with_next_plays(inputs.track_plays(), 1, gap_seconds)
-        .select("track_id", F.inline(outcomes))
-        .where(F.col("seconds").isNotNull() & (F.col("plays") > 0))
+        successions(inputs.track_plays(), gap_seconds)
         .groupBy("track_id", "seconds")
         .agg(F.sum("plays").alias("plays"))
     )

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from playledger.functions.times import month_of
 from playledger.loading import publish
 from playledger.sources.inputs import Inputs
-from playledger.tables import TRACKS, Table
+from playledger.tables import TRACKS, Table, by_month
 
 ARTIST_REACH = Table(
     "reporting",
     "artist_reach",
     {"artist_id": "string", "month_start": "date", "plays": "bigint", "audience": "binary"},
     key=("artist_id", "month_start"),
-    partitioned_by="month_start",
+    partitioned_by=by_month("month_start"),
 )
 
 # HyperLogLog sketches with 2^14 registers: at most 16 KB each, with a standard error of 0.8%.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.aggregates import total
 from playledger.functions.text import normal_genres
 from playledger.functions.times import MILLIS_PER_MINUTE, day_of, month_of
+from playledger.operators.balance import colocate
 from playledger.operators.keys import first_per_key, join_summary, top_per_group
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -100,7 +101,7 @@ def monthly_discovery(spark: SparkSession, location: str) -> DataFrame:
         return month == F.min(month).over(Window.partitionBy("listener_id", of))
 
     by_artist = (
-        inputs.track_plays()
+        colocate(inputs.track_plays(), ["listener_id"])
         .groupBy("listener_id", "track_id", month_of(F.col("played_at")).alias("month_start"))
         .count()
         .withColumn("is_new", is_first_month("track_id"))

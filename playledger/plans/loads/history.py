@@ -68,7 +68,7 @@ def ranking_history_backfill(
     """
     landed = Inputs(spark, location)
     warehouse = loading.open_target(landed, target)
-    lists = landed.distinct_responses(TOP_LIST_FEED)
+    lists = landed.lists_by_owner()
     history = new_versions(RANKINGS.empty(spark), find_stays(loading.staged_rows(lists)), reentry)
     with cached(lists):
         warehouse.commit(replace(RANKINGS, history), loading.mark_applied(lists))
@@ -83,7 +83,7 @@ def ranking_history_with_returns(
     Each slot's rows are numbered by ``version`` and name the track they took over from.
     """
     landed = Inputs(spark, location)
-    staged = loading.staged_rows(landed.distinct_responses(TOP_LIST_FEED))
+    staged = loading.staged_rows(landed.lists_by_owner())
     versions = with_version(materialize(find_stays(staged)))
     rows = versions.withColumnRenamed("previous", "previous_track_id")
     return loading.publish(landed, target, RANKING_VERSIONS, rows)

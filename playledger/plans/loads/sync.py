@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from contextlib import suppress
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,25 @@ from pyspark.sql import functions as F
 from playledger import feeds, loading
 from playledger.feeds import Feed
 from playledger.functions.times import LISTENING_ZONE
+from playledger.operators.balance import colocate
 from playledger.operators.dimensions import attach_features, look_up, named_tracks
 from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
 from playledger.operators.history import Reentry
 from playledger.operators.keys import stack
 from playledger.plans.rankings.report import publish_top_50
-from playledger.runtime import cached
+from playledger.runtime import cached, in_parallel
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Warehouse, replace
-from playledger.tables import ALBUMS, ARTISTS, CORE_TABLES, PLAYS, RANKING_STAGE, RANKINGS, TRACKS
+from playledger.sources.warehouse import Change, Warehouse, replace
+from playledger.tables import (
+    ALBUMS,
+    ARTISTS,
+    CORE_TABLES,
+    LIST_KEY,
+    PLAYS,
+    RANKING_STAGE,
+    RANKINGS,
+    TRACKS,
+)
 
 
 class RunStopped(Exception):
@@ -73,13 +84,14 @@ def sync(
 def _commit_facts(
     warehouse: Warehouse, parsed: dict[Feed, DataFrame], zone: str, reentry: Reentry
 ) -> None:
-    changes = []
-    if feeds.TOP_LIST_FEED in parsed:
-        lists = readable(parsed[feeds.TOP_LIST_FEED])
-        changes += loading.merge_rankings(warehouse, warehouse.read(RANKING_STAGE), lists, reentry)
-    if feeds.PLAY_FEED in parsed:
-        changes.append(loading.append_plays(warehouse, parsed[feeds.PLAY_FEED], zone))
-    warehouse.commit(*changes)
+    def changes_from(feed: Feed) -> list[Change]:
+        if feed is feeds.PLAY_FEED:
+            return [loading.append_plays(warehouse, parsed[feed], zone)]
+        staged = colocate(warehouse.read(RANKING_STAGE), LIST_KEY)
+        return loading.merge_rankings(warehouse, staged, readable(parsed[feed]), reentry)
+
+    fact_feeds = [feed for feed in feeds.FACT_FEEDS if feed in parsed]
+    warehouse.commit(*chain(*in_parallel(warehouse.spark, changes_from, fact_feeds)))
 
 
 def change_report(before: Warehouse, after: Warehouse) -> DataFrame:

@@ -127,8 +127,8 @@ def track_session_embeddings(
     location: str,
     *,
     target: str | None = None,
-    dimensions: int = 24,
-    window: int = 3,
+    dimensions: int = 16,
+    window: int = 2,
 ) -> DataFrame:
     """A vector of length 1 for every played track, close to those of tracks played around it.
 

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from playledger.sources.warehouse import Warehouse, replace
-from playledger.tables import Table
+from playledger.tables import Partitioning, Table
 
 MODELS_FOLDER = "_models"
 
@@ -16,7 +16,7 @@ MODEL_SCORES = Table(
     "scores",
     {"model": "string", "path": "string", "metric": "string", "value": "double"},
     key=("model", "metric"),
-    partitioned_by="model",
+    partitioned_by=Partitioning("model"),
 )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.feeds import TOP_LIST_FEED
 from playledger.functions.arrays import distinct_elements, position_in
 from playledger.functions.times import day_of, epoch_micros, wall_clock
 from playledger.operators.keys import stack
@@ -48,7 +47,7 @@ def rank_movements(spark: SparkSession, location: str) -> DataFrame:
     Each list is compared with the one fetched before it for the same listener and time range. The
     lists travel whole, as arrays, and are only taken apart once they lie side by side.
     """
-    responses = Inputs(spark, location).distinct_responses(TOP_LIST_FEED)
+    responses = Inputs(spark, location).lists_by_owner()
     origin = ("response_id", *LIST_KEY, "fetched_at")
     pairs = with_previous(
         responses.select(*origin, F.col("entries.id").alias("now")),

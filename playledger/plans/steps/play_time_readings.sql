@@ -1,4 +1,4 @@
 -- uses: poll_entries
-SELECT response_id, position, time_text, epoch_us(instant) AS unix_micros
+SELECT response_id, position, time_text, instant
 FROM poll_entries
 WHERE track_id IS NOT NULL

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from playledger import loading
 from playledger.feeds import ALL_FEEDS, PLAY_FEED
-from playledger.functions.times import LISTENING_ZONE, parse_instant, to_utc_second, utc_to_local
+from playledger.functions.times import LISTENING_ZONE, parse_instant, utc_to_local
 from playledger.operators.flatten import explode_entries, flatten, newest, page, readable
 from playledger.operators.keys import stack
 from playledger.sources.inputs import Inputs
-from playledger.tables import LIST_LENGTH, PLAYS
+from playledger.tables import LIST_LENGTH
 
 
 def response_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -34,28 +34,25 @@ def latest_plays(
 
 
 def _timed_entries(polls: DataFrame) -> DataFrame:
-    return explode_entries(polls, PLAY_FEED).withColumns(
-        {"track_id": F.col("entry.track.id"), "instant": parse_instant(F.col("entry.played_at"))}
-    )
+    instant = parse_instant(F.col("entry.played_at"), keep_fraction=True)
+    return explode_entries(polls, PLAY_FEED).withColumn("instant", instant)
 
 
 def play_time_readings(spark: SparkSession, location: str) -> DataFrame:
-    """Each polled play's time as sent, and as read: microseconds since 1970, null if invalid."""
+    """Each polled play's time as sent, and as the UTC instant it is read as; null if invalid."""
     return _timed_entries(Inputs(spark, location).distinct_responses(PLAY_FEED)).select(
         "response_id",
         "position",
         F.col("entry.played_at").alias("time_text"),
-        F.unix_micros("instant").alias("unix_micros"),
+        "instant",
     )
 
 
 def plays_by_second(spark: SparkSession, location: str) -> DataFrame:
     """The polled plays cut to whole UTC seconds, with how many logged instants each stands for."""
     entries = _timed_entries(Inputs(spark, location).parsed(PLAY_FEED)).dropna(subset="instant")
-    second = to_utc_second(F.col("instant")).alias("played_utc")
-    return entries.groupBy("listener_id", "track_id", second).agg(
-        F.count_distinct("instant").alias("instants")
-    )
+    plays = entries.groupBy("listener_id", F.col("entry.track.id").alias("track_id"), "entry.played_utc")
+    return plays.agg(F.count_distinct("instant").alias("instants"))
 
 
 def plays_by_wall_clock(

@@ -27,6 +27,10 @@ class Folder:
         found = self._system.listStatus(self._child(name))
         return sorted(status.getPath().getName() for status in found)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.feeds import Feed
+from playledger.feeds import TOP_LIST_FEED, Feed
+from playledger.operators.balance import colocate
 from playledger.operators.flatten import flatten, once, parse, readable
 from playledger.sources.files import Folder
 from playledger.sources.landing import RAW_TABLE
 from playledger.sources.warehouse import MANIFESTS, MIXED, Layout, Warehouse
-from playledger.tables import PLAYS, RANKINGS, SONG_KEYS, Table, as_ddl
+from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, Table, as_ddl
 
 # The names of the twelve pitch classes, from key 0 to key 11.
 PITCH_CLASSES = ("C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B")
 
+_TRIVIAL_BYTES = 768 * 1024
+_SPLIT_BYTES = 64 * 1024 * 1024
+
 
 class Inputs:
     """The data at one location.
@@ -59,11 +63,16 @@ class Inputs:
     def responses(self, feed: Feed) -> DataFrame:
         """A feed's landed responses, repeats included."""
         reader = self.spark.read.schema(as_ddl(feed.columns))
-        return reader.parquet(self._feed_path(feed)).select(*feed.columns)
+        return reader.parquet(f"{self._folder.path}/{self._feed_name(feed)}").select(*feed.columns)
 
     def parsed(self, feed: Feed) -> DataFrame:
         """A feed's responses with their ``entries``, repeats and unreadable ones included."""
-        return parse(self.responses(feed), feed)
+        return self._parse(self.responses(feed), feed)
+
+    def lists_by_owner(self) -> DataFrame:
+        """Each readable top list once, partitioned by listener and range where that is even."""
+        lists = readable(self.parsed(TOP_LIST_FEED))
+        return once(colocate(lists, LIST_KEY, like=self.responses(TOP_LIST_FEED)))
 
     def distinct_responses(self, feed: Feed) -> DataFrame:
         """Each readable response of a feed once, with its ``entries``."""
@@ -73,16 +82,26 @@ class Inputs:
         """A feed's typed entries. Those of a repeated response are repeated."""
         return flatten(self.parsed(feed), feed)
 
-    def response_stream(self, feed: Feed, max_files_per_batch: int | None = None) -> DataFrame:
-        """A feed's responses as a stream that picks up new files, oldest first."""
+    def parsed_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """A feed's parsed responses as a stream that picks up new files, oldest first."""
         reader = self.spark.readStream.schema(as_ddl(feed.columns))
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may match a single file; a plain path would have to be a folder.
-        parent, _, name = self._feed_path(feed).rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}").select(*feed.columns)
+        pattern = f"{self._folder.path}/{{{self._feed_name(feed)}}}"
+        responses = reader.option("recursiveFileLookup", True).parquet(pattern)
+        return self._parse(responses, feed)
 
-    def _feed_path(self, feed: Feed) -> str:
+    def _feed_name(self, feed: Feed) -> str:
         imported = f"{RAW_TABLE}/feed={feed.name}"
-        name = imported if self._folder.has(imported) else f"{feed.name}.parquet"
-        return f"{self._folder.path}/{name}"
+        return imported if self._folder.has(imported) else f"{feed.name}.parquet"
+
+    def _parse(self, responses: DataFrame, feed: Feed) -> DataFrame:
+        """Parse responses, on all cores even if their files are too small to be split that far.
+
+        Payloads compress tenfold and are costly to parse, so such a feed is worth a shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if _TRIVIAL_BYTES < self._folder.size_of(self._feed_name(feed)) < cores * _SPLIT_BYTES:
+            responses = responses.repartition(cores)
+        return parse(responses, feed)

@@ -130,10 +130,11 @@ class Warehouse:
             dropped.add(MIXED)
 
         folder = f"{table.namespace}/{table.name}/{uuid.uuid4().hex}"
-        # Rebalancing gives files of a good size: small partitions merge and large ones split.
-        by_partition = [PARTITION_COLUMN] if table.partitioned_by else []
-        sized = rows.withColumn(PARTITION_COLUMN, table.partition).hint("rebalance", *by_partition)
-        sized.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
+        rows = rows.withColumn(PARTITION_COLUMN, table.partition)
+        if table.partitioned_by.is_calendar:
+            # Otherwise every task would write a small file to every partition. Large ones split.
+            rows = rows.hint("rebalance", PARTITION_COLUMN)
+        rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
 
         layout = {name: paths for name, paths in stored.items() if name not in dropped}
         for name in self._folder.names_in(folder):

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import DIMENSION_FEEDS, FEATURE_FEED, TRACK_FEED, Feed
 from playledger.operators.dimensions import kind_and_id
-from playledger.operators.flatten import LANDING_ORDER, flatten, parse
+from playledger.operators.flatten import LANDING_ORDER, flatten
 from playledger.operators.keys import absent_rows, first_per_key, stack
 from playledger.operators.sequences import join_next_within
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
 from playledger.streaming.runner import Pace, start_stream, wait_for
-from playledger.tables import AUDIO_FEATURES, DIMENSIONS, Table, by_day
+from playledger.tables import AUDIO_FEATURES, DIMENSIONS, Partitioning, Table, by_day
 
 # Features are asked for within this long after their tracks.
 FEATURE_DELAY_SECONDS = 600
@@ -34,7 +34,7 @@ DIMENSION_ARRIVALS = Table(
         "landed_at": "timestamp_ntz",
     },
     key=("kind", "id"),
-    partitioned_by="kind",
+    partitioned_by=Partitioning("kind"),
 )
 
 _ENTRY = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp_ntz", "track_id": "string"}
@@ -57,7 +57,7 @@ PAIRED_TRACKS = Table(
 
 
 def _entry_stream(landed: Inputs, feed: Feed, pace: Pace) -> DataFrame:
-    return flatten(parse(landed.response_stream(feed, pace.files_per_batch), feed), feed)
+    return flatten(landed.parsed_stream(feed, pace.files_per_batch), feed)
 
 
 def insert_arrivals(warehouse: Warehouse, entries: DataFrame, kind: str) -> list[Change]:

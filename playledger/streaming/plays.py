@@ -14,7 +14,7 @@ from playledger import loading
 from playledger.feeds import PLAY_FEED
 from playledger.functions.aggregates import total
 from playledger.functions.times import LISTENING_ZONE, hour_of
-from playledger.operators.flatten import find_faults, flatten, parse, rejects
+from playledger.operators.flatten import find_faults, flatten, rejects
 from playledger.operators.sessions import SESSION_GAP_SECONDS, as_spans, session_cells
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -114,7 +114,7 @@ def extend_sessions(
 
 
 def _follow_polls(landed: Inputs, root: str, name: str, step: BatchStep, pace: Pace) -> Warehouse:
-    polls = parse(landed.response_stream(PLAY_FEED, pace.files_per_batch), PLAY_FEED)
+    polls = landed.parsed_stream(PLAY_FEED, pace.files_per_batch)
     wait_for(start_stream(name, polls, root, step, pace))
     return Warehouse(landed.spark, root)
 

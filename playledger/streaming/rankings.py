@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import TOP_LIST_FEED
 from playledger.functions.times import hour_of
-from playledger.operators.flatten import find_faults, once, parse, rejects
+from playledger.operators.flatten import find_faults, once, rejects
 from playledger.operators.history import Reentry
 from playledger.operators.sequences import with_max_before
 from playledger.runtime import materialize
@@ -71,6 +71,6 @@ def stream_rankings(
     """
     landed = Inputs(spark, location)
     root = loading.open_target(landed, target).root
-    lists = parse(landed.response_stream(TOP_LIST_FEED, pace.files_per_batch), TOP_LIST_FEED)
+    lists = landed.parsed_stream(TOP_LIST_FEED, pace.files_per_batch)
     wait_for(start_stream("rankings", lists, root, partial(apply_lists, reentry=reentry), pace))
     return Warehouse(spark, root).read(RANKINGS)

@@ -12,35 +12,42 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def by_day(time: str) -> str:
-    """A table layout with one partition per day of a timestamp column, such as ``2024-03-10``."""
-    return f"CAST({time} AS date)"
+@dataclass(frozen=True)
+class Partitioning:
+    """A SQL expression that names a row's partition. A calendar gives many, anything else few."""
 
+    expression: str = "'all'"
+    is_calendar: bool = False
 
-def by_week(time: str) -> str:
-    """A table layout with one partition per week, named by its Monday."""
-    return f"trunc({by_day(time)}, 'week')"
 
+def by_day(time: str) -> Partitioning:
+    """One partition per day of a date or timestamp column, such as ``2024-03-10``."""
+    return Partitioning(f"CAST({time} AS date)", is_calendar=True)
 
-def by_month(time: str) -> str:
-    """A table layout with one partition per month, named by its first day."""
-    return f"trunc({by_day(time)}, 'month')"
+
+def by_week(time: str) -> Partitioning:
+    """One partition per week, named by its Monday."""
+    return Partitioning(f"trunc(CAST({time} AS date), 'week')", is_calendar=True)
+
+
+def by_month(time: str) -> Partitioning:
+    """One partition per month, named by its first day."""
+    return Partitioning(f"trunc(CAST({time} AS date), 'month')", is_calendar=True)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A declared table.
 
-    ``partitioned_by`` is a SQL expression over the columns. Rows with the same value are stored
-    together, and can be read or replaced without touching the rest. ``extract`` is the table's
-    name in a plain folder of Parquet tables.
+    The rows of a partition are stored together, and can be read or replaced without touching the
+    rest. ``extract`` is the table's name in a plain folder of Parquet tables.
     """
 
     namespace: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    partitioned_by: str | None = None
+    partitioned_by: Partitioning = Partitioning()
     extract: str | None = None
 
     @property
@@ -54,7 +61,7 @@ class Table:
     @property
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
-        return F.expr(self.partitioned_by or "'all'").cast("string")
+        return F.expr(self.partitioned_by.expression).cast("string")
 
     def is_array(self, column: str) -> bool:
         return self.columns[column].startswith("array")
@@ -193,7 +200,7 @@ RANKINGS = Table(
         "valid_to": "timestamp_ntz",
     },
     key=(*SLOT, "track_id"),
-    partitioned_by="IF(is_current, 'current', 'closed')",
+    partitioned_by=Partitioning("IF(is_current, 'current', 'closed')"),
     extract="stored_rankings.parquet",
 )
 CURRENT_PARTITION = "current"
@@ -227,7 +234,7 @@ QUARANTINE = Table(
         "payload": "string",
     },
     key=("feed", "response_id", "position"),
-    partitioned_by="feed",
+    partitioned_by=Partitioning("feed"),
 )
 
 DIMENSIONS = {"track": TRACKS, "artist": ARTISTS, "album": ALBUMS}
