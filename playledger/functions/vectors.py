@@ -1,5 +1,7 @@
 """Arithmetic on numeric arrays of a known length, unrolled so that Spark can compile it."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ def dot(left: Column, right: Column, length: int) -> Column:
     return sum((left[axis].cast("double") * right[axis] for axis in range(length)), F.lit(0.0))
 
 
+def matrix_times(matrix: list[list[float]], vector: Column) -> Column:
+    """A small, constant matrix applied to a vector."""
+    rows = F.from_json(F.lit(json.dumps(matrix)), "array<array<double>>")
+    return F.transform(rows, lambda row: dot(row, vector, len(matrix[0])))
+
+
 def distance(left: Column, right: Column, length: int) -> Column:
     """The Euclidean distance between two vectors."""
     return F.sqrt(sum(((left[axis] - right[axis]) ** 2 for axis in range(length)), F.lit(0.0)))

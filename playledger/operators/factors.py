@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.vectors import vector_sum
+from playledger.functions.vectors import dot, matrix_times, vector_sum
 from playledger.operators.sequences import with_offsets
 from playledger.runtime import in_parallel, materialize, shuffle_width
 
@@ -44,8 +45,9 @@ def factorize(
         return Factors(*(side.withColumn("vector", F.array(F.lit(0.0))) for side in keys))
 
     ratings = counts.withColumn("rating", F.log1p("count"))
-    for side, other, numbered in zip(_SIDES, reversed(_SIDES), keys, strict=True):
-        shard = F.col("first_shard") + F.pmod(F.hash(other), "shards")
+    # Hashing both keys gives shards no pattern in common that could be mistaken for a taste.
+    for side, numbered in zip(_SIDES, keys, strict=True):
+        shard = F.col("first_shard") + F.pmod(F.hash(F.lit(side), *_SIDES), "shards")
         joined = ratings.join(numbered.withColumnRenamed("key", side), side)
         ratings = joined.select(*ratings.columns, shard.cast("int").alias(f"{side}_id"))
 
@@ -66,6 +68,29 @@ def factorize(
     return Factors(*(_join_shards(numbered, shards, rank) for numbered, shards in trained))
 
 
+def row_directions(factors: Factors, rank: int) -> DataFrame:
+    """The rows with a ``direction`` of length 1, for comparing rows with each other.
+
+    The axes of a factorisation are arbitrary, and so are angles between raw vectors. These are
+    rescaled so that the dot product of two directions is the cosine of the rows' full estimates.
+    """
+    products = factors.columns.select("vector", F.posexplode("vector").alias("axis", "value"))
+    sums = (F.sum(F.col("value") * F.col("vector")[axis]) for axis in range(rank))
+    gram = np.zeros((rank, rank))
+    for axis, *row in products.groupBy("axis").agg(*sums).collect():
+        gram[axis] = row
+    spread, axes = np.linalg.eigh(gram)
+    root = (axes * np.sqrt(spread.clip(0))) @ axes.T
+
+    scaled = F.col("scaled")
+    unit = F.transform(scaled, lambda value: F.zeroifnull(F.try_divide(value, "length")))
+    return (
+        factors.rows.withColumn("scaled", matrix_times(root.tolist(), F.col("vector")))
+        .withColumn("length", F.sqrt(dot(scaled, scaled, rank)))
+        .select("key", "entries", unit.alias("direction"))
+    )
+
+
 def _number_keys(counts: DataFrame, side: str, counts_per_shard: int) -> DataFrame:
     """Give each key of one side a run of consecutive integer ids, one per shard."""
     keys = counts.groupBy(F.col(side).alias("key")).agg(

@@ -9,9 +9,9 @@ from playledger.functions.aggregates import total
 from playledger.functions.times import month_of
 from playledger.loading import open_target
 from playledger.operators.keys import absent_rows, require_unique_key, stack
-from playledger.runtime import in_parallel
+from playledger.runtime import in_parallel, scratch_path
 from playledger.sources.inputs import Inputs
-from playledger.sources.metastore import declare_table
+from playledger.sources.metastore import declare_tables
 from playledger.sources.warehouse import Warehouse, append, replace
 from playledger.tables import CORE_TABLES, PLAYS, RANKING_STAGE, UNTRACKED_PLAYS, Table
 
@@ -37,11 +37,11 @@ def warehouse_create(spark: SparkSession, location: str, *, target: str | None =
     They are declared in the namespace ``source``, and an empty ranking table in ``staging``.
     """
     inputs = Inputs(spark, location)
-    warehouse = open_target(inputs, target)
+    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
     rows = {table: inputs.table(table) for table in CORE_TABLES.values()}
     fill_tables(warehouse, {**rows, RANKING_STAGE: RANKING_STAGE.empty(spark)})
-    declare_table(warehouse, RANKING_STAGE)
-    return stack(describe_columns(table.name, declare_table(warehouse, table)) for table in rows)
+    declare_tables(warehouse, [*rows, RANKING_STAGE])
+    return stack(describe_columns(table.name, warehouse.read(table)) for table in rows)
 
 
 def describe_columns(table_name: str, rows: DataFrame) -> DataFrame:

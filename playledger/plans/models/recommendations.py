@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.vectors import dot, vector_mean
 from playledger.loading import open_target, publish
-from playledger.operators.factors import factorize
+from playledger.operators.factors import factorize, row_directions
 from playledger.operators.keys import flag_stored, join_summary, stack, top_per_group
 from playledger.operators.sessions import with_next_plays
 from playledger.sources.inputs import Inputs
@@ -154,11 +154,7 @@ def track_session_embeddings(
         .groupBy("row", "column")
         .agg(F.sum("weight").alias("count"))
     )
-    vector = F.col("vector")
-    vectors = factorize(counts, dimensions).rows
-    embeddings = vectors.withColumn("norm", F.sqrt(dot(vector, vector, dimensions))).select(
-        F.col("key").alias("track_id"),
-        (F.col("entries") - 1).alias("companions"),
-        F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, "norm"))).alias("embedding"),
+    embeddings = row_directions(factorize(counts, dimensions), dimensions).selectExpr(
+        "key AS track_id", "entries - 1 AS companions", "direction AS embedding"
     )
     return publish(inputs, target, TRACK_EMBEDDINGS, embeddings)

@@ -1,17 +1,27 @@
 """Declaring warehouse tables in Spark's catalog, so that SQL can name them."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Iterable
 
 from playledger.sources.warehouse import PARTITION_COLUMN, Warehouse
 from playledger.tables import Table
 
+# All sessions of an application share one catalog, and should see one warehouse's tables in it.
+_DECLARING = threading.Lock()
 
-def declare_table(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Declare ``table`` as it stands now, for example as ``source.dim_track``, and read it back.
 
-    The declaration is an external table with one catalog partition per folder. Declare it again
-    after a load to move SQL readers on to the new state.
+def declare_tables(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Declare tables as they stand now, under names such as ``source.dim_track``.
+
+    Each becomes an external table with one catalog partition per folder. Declare them again after a
+    load to move SQL readers on to the new state.
     """
+    with _DECLARING:
+        for table in tables:
+            _declare(warehouse, table)
+
+
+def _declare(warehouse: Warehouse, table: Table) -> None:
     spark, name = warehouse.spark, table.qualified_name
     home = f"{warehouse.root}/{table.namespace}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.namespace} LOCATION {_quoted(home)}")
@@ -33,7 +43,6 @@ def declare_table(warehouse: Warehouse, table: Table) -> DataFrame:
     )
     if partitions:
         spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-    return spark.table(name).select(*table.columns)
 
 
 def _quoted(text: str) -> str:

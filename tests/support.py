@@ -2,17 +2,18 @@
 
 import json
 import math
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playledger.feeds import ALL_FEEDS, Feed
 from playledger.sql import statement
-from playledger.tables import CORE_TABLES, SONG_KEYS
+from playledger.tables import CORE_TABLES, SONG_KEYS, Table
 
 START = datetime(2024, 10, 21)
 OPEN_END = datetime(2099, 12, 31)
@@ -46,11 +47,26 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def _arrow_table(columns: Mapping[str, str], rows: list[dict]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
+    """Rows of a declared table. Missing columns are null."""
+    return spark.createDataFrame(_arrow_table(table.columns, rows), table.schema)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows of the input table ``name`` to a Parquet file. Missing columns are null."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUT_COLUMNS[name].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(_arrow_table(INPUT_COLUMNS[name], rows), path)
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
@@ -108,9 +124,9 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small frame, or of some of its columns, in a fixed order."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
 
 
