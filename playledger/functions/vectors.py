@@ -1,10 +1,10 @@
 """Arithmetic on numeric arrays of a known length, unrolled so that Spark can compile it."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playledger.functions.constants import constant
+
 
 def dot(left: Column, right: Column, length: int) -> Column:
     """The dot product of two vectors."""
@@ -13,7 +13,7 @@ def dot(left: Column, right: Column, length: int) -> Column:
 
 def matrix_times(matrix: list[list[float]], vector: Column) -> Column:
     """A small, constant matrix applied to a vector."""
-    rows = F.from_json(F.lit(json.dumps(matrix)), "array<array<double>>")
+    rows = constant(matrix, "array<array<double>>")
     return F.transform(rows, lambda row: dot(row, vector, len(matrix[0])))
 
 

@@ -16,7 +16,7 @@ from playledger.operators.history import Reentry, find_stays, merge_changes, sta
 from playledger.operators.keys import absent_rows, join_summary, stack
 from playledger.runtime import materialize, scratch_path
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
+from playledger.sources.warehouse import Change, Warehouse, append, replace
 from playledger.tables import (
     APPLIED_LISTS,
     CORE_TABLES,
@@ -30,6 +30,9 @@ from playledger.tables import (
     Table,
 )
 
+# The most keys that are ever broadcast: some 30 MB.
+BROADCAST_KEYS = 500_000
+
 
 def open_target(inputs: Inputs, root: str | None = None) -> Warehouse:
     """The warehouse that a job writes to: the one at ``root``, or a new one in the shared folder.
@@ -57,12 +60,18 @@ def insert_absent(warehouse: Warehouse, table: Table, rows: DataFrame) -> Change
 
 
 def unlogged(warehouse: Warehouse, log: Table, events: DataFrame) -> DataFrame:
-    """The distinct ``events`` that a time-partitioned log lacks.
+    """The distinct ``events`` that are not yet rows of a time-partitioned log.
 
-    Only the partitions that the events fall into are read, however long the log has grown.
+    Only the partitions that the events fall into are read, however long the log has grown, and a
+    small batch filters them where they lie. Repeats on either side collapse before any shuffle.
     """
     events = materialize(log.conform(events).distinct())
-    return absent_rows(events, warehouse.read(log, partitions_of(log, events)), log.key)
+    counts = dict(events.groupBy(log.partition).count().collect())
+    logged = warehouse.read(log, counts.keys())
+    if sum(counts.values()) <= BROADCAST_KEYS:
+        logged = logged.join(F.broadcast(events.select(*log.key)), list(log.key), "left_semi")
+    both = stack([events, logged.withColumn("is_logged", F.lit(True))]).groupBy(*log.columns)
+    return both.agg(F.count("is_logged").alias("copies")).where("copies = 0").drop("copies")
 
 
 def quarantine(warehouse: Warehouse, rejected: Iterable[DataFrame]) -> Change:

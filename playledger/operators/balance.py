@@ -1,26 +1,39 @@
-"""Measuring whether a grouping is even enough to give each group to a single task.
+"""Measuring how evenly a shuffle would spread rows, and acting on it.
 
 The jobs are written so that no step gathers a whole group, which costs them extra shuffles. Where
-this check finds no oversized group, one shuffle by the group can serve all their steps instead.
+the measurement finds no oversized group, one shuffle by the group can serve all their steps instead.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.constants import constant_map
 from playledger.runtime import shuffle_width
 
-# How many times its fair share of the rows the fullest partition may get.
+# How many times its fair share of the rows a partition may get.
 TOLERATED_EXCESS = 2
 
+# With fewer partitions than this, even a third of all rows would pass for a fair share.
+_LEAST_PARTITIONS = 8
+
+
+def _crowding(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """A row's partition in a shuffle by ``key``, and how many fair shares the overfull ones get."""
+    width = max(shuffle_width(rows.sparkSession), _LEAST_PARTITIONS)
+    partition = F.pmod(F.hash(*key), width)
+    sizes = dict(rows.groupBy(partition).count().collect())
+    fair = sum(sizes.values()) / width
+    overfull = (number for number, size in sizes.items() if size > TOLERATED_EXCESS * fair)
+    return partition, {number: math.ceil(sizes[number] / fair) for number in overfull}
+
 
 def is_balanced(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether a shuffle by ``group`` would fill its partitions evenly. Scans only those columns."""
-    width = max(shuffle_width(rows.sparkSession), 8)
-    partitions = rows.groupBy(F.pmod(F.hash(*group), width)).count()
-    sizes = [size for _, size in partitions.collect()]
-    return max(sizes, default=0) * width <= TOLERATED_EXCESS * sum(sizes)
+    _, shares = _crowding(rows, group)
+    return not shares
 
 
 def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -31,3 +44,18 @@ def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = Non
     if is_balanced(rows if like is None else like, group):
         return rows.repartition(shuffle_width(rows.sparkSession), *group)
     return rows
+
+
+def salted_left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join scanned ``rows``, cutting overfull partitions into lanes that each get ``other``.
+
+    Adaptive execution finds skew by compressed bytes, and so overlooks a key whose rows are exact
+    copies. This counts rows. Copies differ only in where they lie, so that picks their lane.
+    """
+    partition, shares = _crowding(rows, key)
+    if not shares:
+        return rows.join(other, list(key), "left")
+    lanes = F.coalesce(constant_map(shares, "int")[partition], F.lit(1))
+    laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return laned.join(copied, [*key, "_lane"], "left").drop("_lane")

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playledger.functions.constants import constant
 from playledger.functions.times import epoch_seconds
 from playledger.operators.balance import is_balanced
 from playledger.runtime import materialize
@@ -171,13 +172,13 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], **sizes: Column
     A size of 1 numbers the rows from 0. The table is cut into ranges of the order, and only one
     total per range is gathered.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = (F.sum(size).alias(name) for name, size in sizes.items())
-    totals = sorted(ranged.groupBy("_range").agg(*sums).collect())
-    ranges = F.lit([row["_range"] for row in totals]).cast("array<int>")
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranges)
+    sums = ranged.groupBy("_range").agg(*(F.sum(size).alias(name) for name, size in sizes.items()))
+    totals = {row["_range"]: row for row in sums.collect()}
     offsets = {}
     for name, size in sizes.items():
-        starts = list(accumulate((row[name] for row in totals), initial=0))[:-1]
-        start = F.map_from_arrays(ranges, F.lit(starts).cast("array<bigint>"))[F.col("_range")]
+        earlier = (totals[at][name] if at in totals else 0 for at in range(max(totals, default=0)))
+        start = constant(list(accumulate(earlier, initial=0)), "array<bigint>")[F.col("_range")]
         offsets[name] = start + F.zeroifnull(F.sum(size).over(rows_before(["_range"], order)))
     return ranged.withColumns(offsets).drop("_range")

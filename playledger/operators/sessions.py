@@ -15,40 +15,42 @@ from playledger.tables import PLAYS
 SESSION_GAP_SECONDS = 1800
 
 
-def session_cells(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sum up spans of listening by ``cell`` of time, and give each cell its ``session_number``.
+def as_spans(plays: DataFrame, time: str) -> DataFrame:
+    """Each play as a *span* of listening: ``first`` and ``last`` time and the number of ``plays``."""
+    return plays.withColumns({"first": F.col(time), "last": F.col(time), "plays": F.lit(1)})
 
-    A span has ``listener_id``, ``first``, ``last`` and ``plays``: one play, or a whole session.
-    """
-    first, last = epoch_seconds(F.col("first")), epoch_seconds(F.col("last"))
-    cells = spans.groupBy("listener_id", cell_of(first, gap_seconds)).agg(
+
+def merge_spans(spans: DataFrame, *group: Column | str) -> DataFrame:
+    """One span for all spans of each listener and ``group``."""
+    return spans.groupBy("listener_id", *group).agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays")
     )
-    return with_chain_number(
-        cells, "session_number", group=["listener_id"], low=first, high=last, max_gap=gap_seconds
-    )
 
 
-def as_spans(plays: DataFrame, time: str) -> DataFrame:
-    """Each play as a span of its own."""
-    return plays.select(
-        "listener_id", F.col(time).alias("first"), F.col(time).alias("last"), F.lit(1).alias("plays")
+def session_cells(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge plays or whole sessions by ``cell`` of time, and give each its ``session_number``."""
+    first, last = epoch_seconds(F.col("first")), epoch_seconds(F.col("last"))
+    cells = merge_spans(spans, cell_of(first, gap_seconds))
+    return with_chain_number(
+        cells, "session_number", group=["listener_id"], low=first, high=last, max_gap=gap_seconds
     )
 
 
-def with_session_number(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Add ``session_number``, which counts each listener's sessions from 1."""
+def session_tracks(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One span per ``track_id`` and ``session_number``, which counts a listener's from 1."""
     if is_balanced(plays, ["listener_id"]):
         in_order = Window.partitionBy("listener_id").orderBy("played_at")
         reached = F.lag("played_at").over(in_order) + F.make_dt_interval(secs=F.lit(gap_seconds))
-        pauses = F.count_if("after_pause").over(in_order)
         flagged = plays.withColumn("after_pause", F.col("played_at") > reached)
-        return flagged.select(*plays.columns, (pauses + 1).cast("int").alias("session_number"))
-
-    key = ["listener_id", "cell"]
-    cells = session_cells(as_spans(plays, "played_at"), gap_seconds)
-    located = plays.select("*", cell_of(epoch_seconds(F.col("played_at")), gap_seconds))
-    return located.join(cells, key).select(*plays.columns, F.col("session_number").cast("int"))
+        numbered = flagged.withColumn("session_number", F.count_if("after_pause").over(in_order) + 1)
+        spans = as_spans(numbered, "played_at")
+    else:
+        spans = as_spans(plays, "played_at")
+        key = ["listener_id", "cell"]
+        numbers = session_cells(spans, gap_seconds).select(*key, "session_number")
+        cell = cell_of(epoch_seconds(F.col("first")), gap_seconds)
+        spans = merge_spans(spans, cell, "track_id").join(numbers, key)
+    return merge_spans(spans, "session_number", "track_id")
 
 
 def with_next_plays(

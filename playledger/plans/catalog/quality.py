@@ -31,23 +31,23 @@ DRIFTING_FIELDS = {
 }
 
 
+def dangling_ids(inputs: Inputs, dimension: Table) -> DataFrame:
+    """Per ``link`` into a dimension, each ``missing_id`` with its number of ``referring_rows``."""
+
+    def mentions(link: str, source: Table, column: str) -> DataFrame:
+        ids = F.explode(distinct_elements(F.col(column))) if source.is_array(column) else F.col(column)
+        return inputs.table(source).select(F.lit(link).alias("link"), ids.alias("missing_id"))
+
+    every = stack(mentions(link, *origin) for link, (*origin, to) in LINKS.items() if to is dimension)
+    counts = every.dropna().groupBy("link", "missing_id").agg(F.count("*").alias("referring_rows"))
+    known = inputs.table(dimension).select(F.col(*dimension.key).alias("missing_id"))
+    return absent_rows(counts, known, ["missing_id"])
+
+
 def missing_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
     """Ids that stored rows refer to but the dimensions lack: a work list for fetching again."""
     inputs = Inputs(spark, location)
-
-    def dangling(link: str, source: Table, column: str, dimension: Table) -> DataFrame:
-        ids = F.col(column)
-        if source.is_array(column):
-            ids = F.explode(distinct_elements(ids))
-        counts = inputs.table(source).select(ids.alias("missing_id")).dropna().groupBy("missing_id")
-        known = inputs.table(dimension).select(F.col(*dimension.key).alias("missing_id"))
-        return (
-            counts.agg(F.count("*").alias("referring_rows"))
-            .transform(absent_rows, known, ["missing_id"])
-            .select(F.lit(link).alias("link"), "*")
-        )
-
-    return stack(dangling(link, *ends) for link, ends in LINKS.items())
+    return stack(dangling_ids(inputs, dimension) for dimension in DIMENSIONS.values())
 
 
 def catalog_drift(spark: SparkSession, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs over the landed responses alone: import, flatten, validate and check for lost plays."""
+"""Jobs around the feeds: import, flatten, validate, and check that no plays are lost."""
 
 from playledger.plans.feeds.flattening import (
     flatten_albums,
@@ -9,9 +9,16 @@ from playledger.plans.feeds.flattening import (
     flatten_tracks,
     top_list_page,
 )
-from playledger.plans.feeds.intake import landing_files_import, poll_gaps, quarantine_bad_input
+from playledger.plans.feeds.intake import (
+    feed_health,
+    landing_files_import,
+    poll_gaps,
+    poll_schedule,
+    quarantine_bad_input,
+)
 
 __all__ = [
+    "feed_health",
     "flatten_albums",
     "flatten_artists",
     "flatten_audio_features",
@@ -20,6 +27,7 @@ __all__ = [
     "flatten_tracks",
     "landing_files_import",
     "poll_gaps",
+    "poll_schedule",
     "quarantine_bad_input",
     "top_list_page",
 ]

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.feeds import ALL_FEEDS, PLAY_FEED
+from playledger.feeds import ALL_FEEDS, PLAY_FEED, Feed
 from playledger.functions.aggregates import total
-from playledger.functions.times import day_of, seconds_between
+from playledger.functions.times import day_of, epoch_seconds, seconds_between
 from playledger.loading import open_target, quarantine
 from playledger.operators.flatten import find_faults, readable, rejects
+from playledger.operators.keys import stack
 from playledger.operators.sequences import with_max_before
 from playledger.runtime import in_parallel, materialize, scratch_path
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import import_landing_folders, write_landing_folder
 from playledger.tables import LIST_LENGTH, QUARANTINE
 
+POLL_INTERVAL_HOURS = (1, 2, 4, 8, 24, 168)
+
 
 def landing_files_import(
     spark: SparkSession, location: str, *, target: str | None = None
@@ -65,6 +68,67 @@ def quarantine_bad_input(
     return warehouse.read(QUARANTINE).drop("payload")
 
 
+def feed_health(spark: SparkSession, location: str, *, late_seconds: int = 3600) -> DataFrame:
+    """Per feed and day of fetching, how many responses were repeated, late, unreadable or faulty.
+
+    A change in these figures is the first sign of an outage or of a new payload format.
+    """
+    landed = Inputs(spark, location)
+
+    def responses(feed: Feed) -> DataFrame:
+        return find_faults(landed.parsed(feed), feed).select(
+            F.lit(feed.name).alias("feed"),
+            day_of(F.col("fetched_at")).alias("fetched_date"),
+            "response_id",
+            seconds_between(F.col("fetched_at"), F.col("landed_at")).alias("delay"),
+            F.array_size("entries").alias("entries"),
+            F.when(F.col("entries").isNotNull(), F.size("faults")).alias("rejected"),
+        )
+
+    rows = stack(map(responses, ALL_FEEDS))
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy("feed", "fetched_date")
+        .agg(
+            F.count("*").alias("responses"),
+            F.sum(F.col("count") - 1).alias("repeats"),
+            F.count_if(F.col("delay") > late_seconds).alias("late"),
+            F.max("delay").alias("longest_delay_seconds"),
+            F.count_if(F.col("entries").isNull()).alias("unreadable"),
+            total("entries").alias("entries"),
+            total("rejected").alias("rejected_entries"),
+        )
+    )
+
+
+def poll_schedule(spark: SparkSession, location: str, *, poll_size: int = LIST_LENGTH) -> DataFrame:
+    """How rarely each listener can be polled without losing plays, judged by their logged past.
+
+    ``poll_every_hours`` is the longest of the usual intervals in which they never played more than
+    a poll holds, and ``peak_plays`` the most they did play in it. It is 1 if even that is too long.
+    """
+    hour = F.floor(epoch_seconds(F.col("played_at")) / 3600).alias("hour")
+    hourly = Inputs(spark, location).all_plays().groupBy("listener_id", hour).count()
+    in_order = Window.partitionBy("listener_id").orderBy("hour")
+    recent = (
+        F.struct(
+            F.lit(hours).alias("hours"),
+            F.sum("count").over(in_order.rangeBetween(1 - hours, 0)).alias("plays"),
+        )
+        for hours in POLL_INTERVAL_HOURS
+    )
+    return (
+        hourly.withColumn("recent", F.array(*recent))
+        .select("listener_id", F.inline("recent"))
+        .groupBy("listener_id", "hours")
+        .agg(F.max("plays").alias("peak"))
+        .where((F.col("peak") <= poll_size) | (F.col("hours") == 1))
+        .groupBy("listener_id")
+        .agg(F.max("hours").alias("poll_every_hours"), F.max("peak").alias("peak_plays"))
+    )
+
+
 def poll_gaps(spark: SparkSession, location: str, *, poll_size: int = LIST_LENGTH) -> DataFrame:
     """Stretches of time in which plays may be lost, because polls came too far apart.
 

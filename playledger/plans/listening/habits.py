@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playledger.functions.aggregates import total, weighted_mean
 from playledger.functions.times import MILLIS_PER_MINUTE, day_of, month_of, months_from
-from playledger.operators.sessions import SESSION_GAP_SECONDS, with_session_number
+from playledger.operators.sessions import SESSION_GAP_SECONDS, session_tracks
 from playledger.sources.inputs import Inputs
-from playledger.tables import PLAYS, TRACKS
+from playledger.tables import TRACKS
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -24,21 +24,14 @@ def listening_sessions(
     """
     inputs = Inputs(spark, location)
     session = ["listener_id", "session_number"]
-    by_track = (
-        with_session_number(inputs.track_plays(), gap_seconds)
-        .groupBy(*session, "track_id")
-        .agg(
-            F.min("played_at").alias("first_play"),
-            F.max("played_at").alias("last_play"),
-            F.count("*").alias("plays"),
-        )
-    )
     by_artist = (
-        by_track.join(inputs.table(TRACKS), "track_id", "left")
+        session_tracks(inputs.track_plays(), gap_seconds)
+        .withColumn("session_number", F.col("session_number").cast("int"))
+        .join(inputs.table(TRACKS), "track_id", "left")
         .groupBy(*session, "artist_id")
         .agg(
-            F.min(F.struct("first_play", "track_id")).alias("opening"),
-            F.max("last_play").alias("last_play"),
+            F.min(F.struct("first", "track_id")).alias("opening"),
+            F.max("last").alias("last"),
             F.sum("plays").alias("plays"),
             F.count("*").alias("tracks"),
             weighted_mean("energy", "plays").alias("energy"),
@@ -46,8 +39,8 @@ def listening_sessions(
         )
     )
     return by_artist.groupBy(*session).agg(
-        F.min("opening")["first_play"].alias("first_play"),
-        F.max("last_play").alias("last_play"),
+        F.min("opening")["first"].alias("first_play"),
+        F.max("last").alias("last_play"),
         F.min("opening")["track_id"].alias("opening_track_id"),
         F.sum("plays").alias("plays"),
         F.sum("tracks").alias("tracks"),
@@ -121,7 +114,7 @@ def listening_clock(spark: SparkSession, location: str) -> DataFrame:
 
 def listener_retention(spark: SparkSession, location: str) -> DataFrame:
     """Monthly cohorts by first activity, and how many of each are active in every month since."""
-    plays = Inputs(spark, location).table(PLAYS)
+    plays = Inputs(spark, location).all_plays()
     active = plays.select("listener_id", month_of(F.col("played_at")).alias("month")).distinct()
     counts = (
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("listener_id")))

@@ -12,7 +12,7 @@ from playledger.plans.loads.dimensions import (
     track_dimension_load,
     track_dimension_upsert,
 )
-from playledger.plans.loads.exchange import batched_catalog_lookup, database_export
+from playledger.plans.loads.exchange import batched_catalog_lookup, catalog_repair, database_export
 from playledger.plans.loads.history import (
     ranking_history_backfill,
     ranking_history_with_returns,
@@ -30,6 +30,7 @@ __all__ = [
     "album_dimension_load",
     "artist_dimension_load",
     "batched_catalog_lookup",
+    "catalog_repair",
     "database_export",
     "dimension_key_exists",
     "play_log_compaction",

@@ -75,8 +75,13 @@ def refresh_dimensions(
     tracks = materialize(described_tracks(landed))
     offers = {table: offered_rows(table, tracks, landed.entries) for table in DIMENSIONS.values()}
     warehouse.commit(*(insert_absent(warehouse, table, rows) for table, rows in offers.items()))
+    return inserted_since(before, warehouse)
+
+
+def inserted_since(before: Warehouse, after: Warehouse) -> DataFrame:
+    """The ``kind``, ``id`` and ``name`` of the dimension rows added between two states."""
     return stack(
-        warehouse.appended_since(before, table).select(*kind_and_id(kind), "name")
+        after.appended_since(before, table).select(*kind_and_id(kind), "name")
         for kind, table in DIMENSIONS.items()
     )
 

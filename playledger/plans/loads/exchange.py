@@ -1,43 +1,68 @@
 """Jobs that talk to other systems: the catalog service and an outside database."""
 
-import uuid
+from collections.abc import Mapping
 from dataclasses import astuple
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.dimensions import earliest_entries
+from playledger.loading import insert_absent, open_target
+from playledger.operators.dimensions import attach_features, earliest_entries
 from playledger.operators.flatten import flatten, parse
 from playledger.operators.keys import flag_stored, stack
-from playledger.plans.loads.dimensions import wanted_tracks
-from playledger.runtime import is_single_process
-from playledger.sources import service as catalog
-from playledger.sources.database import Database, export_table
+from playledger.plans.catalog.quality import dangling_ids
+from playledger.plans.loads.dimensions import inserted_since, wanted_tracks
+from playledger.runtime import in_parallel, is_single_process
+from playledger.sources.database import Database, export_table, trial_database
 from playledger.sources.inputs import Inputs
-from playledger.sources.service import CallPolicy, Endpoint, Service
-from playledger.tables import CORE_TABLES, PLAYS, UNTRACKED_PLAYS
+from playledger.sources.service import (
+    ALBUM_ENDPOINT,
+    ARTIST_ENDPOINT,
+    ENDPOINTS,
+    FEATURE_ENDPOINT,
+    TRACK_ENDPOINT,
+    CallPolicy,
+    Endpoint,
+    Service,
+    archive_service,
+    call_service,
+    plan_calls,
+)
+from playledger.sources.warehouse import Warehouse
+from playledger.tables import (
+    ALBUMS,
+    ARTISTS,
+    DIMENSIONS,
+    PLAYS,
+    RANKINGS,
+    TRACKS,
+    UNTRACKED_PLAYS,
+    Table,
+)
 
 EXPORT_SETTINGS = "spark.playledger.export"
 
+EXPORT_REPORT = Table(
+    "reporting",
+    "export_report",
+    {
+        "table_name": "string",
+        "rows_inserted": "bigint",
+        "rows_closed": "bigint",
+        "rows_held": "bigint",
+    },
+    key=("table_name",),
+)
 
-def fetch_catalog(
-    track_ids: DataFrame, service: Service, policy: CallPolicy = CallPolicy()
-) -> DataFrame:
-    """Ask the service about tracks and their features, then about their first artists and albums.
-
-    Returns one row per call. The rows of each ``kind`` are responses of that kind's feed, ready to
-    be landed and loaded.
-    """
-
-    def fetch(ids: DataFrame, *endpoints: Endpoint) -> DataFrame:
-        return catalog.call_service(catalog.plan_calls(dict.fromkeys(endpoints, ids)), service, policy)
 
-    first_wave = fetch(track_ids, catalog.TRACK_ENDPOINT, catalog.FEATURE_ENDPOINT)
-    tracks = _answered(first_wave, catalog.TRACK_ENDPOINT)
-    return first_wave.unionByName(fetch(tracks, catalog.ARTIST_ENDPOINT, catalog.ALBUM_ENDPOINT))
+def _fetch(wanted: Mapping[Endpoint, DataFrame], service: Service, policy: CallPolicy) -> DataFrame:
+    return call_service(plan_calls(wanted), service, policy)
 
 
-def _answered(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
+def _answers(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """What one endpoint said about each id, as typed entries of its feed."""
     responses = calls.where(F.col("kind") == endpoint.kind)
     return earliest_entries(flatten(parse(responses, endpoint.feed), endpoint.feed), endpoint.key)
 
@@ -51,11 +76,16 @@ def batched_catalog_lookup(
 ) -> DataFrame:
     """Look up everything that a load needs from the catalog service, in calls of limited size.
 
+    Tracks and features are asked for first, then the first artists and albums of the tracks found.
     Returns one row per id asked, with its call and whether it was found. Without a ``service``, the
     landed catalog responses answer in its place.
     """
     landed = Inputs(spark, location)
-    calls = fetch_catalog(wanted_tracks(landed), service or catalog.archive_service(landed), policy)
+    fetch = partial(_fetch, service=service or archive_service(landed), policy=policy)
+    track_calls = fetch(dict.fromkeys([TRACK_ENDPOINT, FEATURE_ENDPOINT], wanted_tracks(landed)))
+    tracks = _answers(track_calls, TRACK_ENDPOINT)
+    calls = track_calls.unionByName(fetch({ARTIST_ENDPOINT: tracks, ALBUM_ENDPOINT: tracks}))
+
     asked = calls.select(
         "kind",
         F.explode("ids").alias("id"),
@@ -63,29 +93,58 @@ def batched_catalog_lookup(
         F.size("ids").alias("call_size"),
     )
     answers = stack(
-        _answered(calls, endpoint).withColumns({"kind": F.lit(endpoint.kind), "id": F.col(endpoint.key)})
-        for endpoint in catalog.ENDPOINTS
+        _answers(calls, endpoint).withColumns(
+            {"kind": F.lit(endpoint.kind), "id": F.col(endpoint.key)}
+        )
+        for endpoint in ENDPOINTS
     )
     return flag_stored(asked, answers.select("kind", "id", "name"), ["kind", "id"]).select(
         "kind", "id", F.col("is_stored").alias("found"), "name", "call_id", "call_size"
     )
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database named by ``spark.playledger.export.url``, ``.user`` and ``.password``.
+def catalog_repair(
+    spark: SparkSession,
+    location: str,
+    *,
+    target: str | None = None,
+    service: Service | None = None,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Fetch and insert the catalog rows that stored rows refer to in vain, and list them.
 
-    A single-process session may leave them unset, and then exports to a new Derby database inside
-    its own memory. That is for trying the export out: no other process can see it.
+    Unlike a regular run this asks only for ids that are missing, guest artists included. Tracks
+    come first, so that the artists and albums they name are repaired in the same run.
     """
-    settings = {
-        name: spark.conf.get(f"{EXPORT_SETTINGS}.{name}", None) for name in ("url", "user", "password")
-    }
-    url = settings.pop("url")
-    if url:
-        return Database(url, {name: value for name, value in settings.items() if value is not None})
-    if not is_single_process(spark):
-        raise ValueError(f"set {EXPORT_SETTINGS}.url to a database that all executors can reach")
-    return Database(f"jdbc:derby:memory:export_{uuid.uuid4().hex};create=true")
+    landed = Inputs(spark, location)
+    warehouse = open_target(landed, target)
+    before = Warehouse(spark, warehouse.root)
+    fetch = partial(_fetch, service=service or archive_service(landed), policy=policy)
+
+    def missing(dimension: Table) -> DataFrame:
+        ids = dangling_ids(Inputs(spark, warehouse.root), dimension)
+        return ids.select("missing_id").toDF(*dimension.key)
+
+    calls = fetch(dict.fromkeys([TRACK_ENDPOINT, FEATURE_ENDPOINT], missing(TRACKS)))
+    tracks = attach_features(_answers(calls, TRACK_ENDPOINT), _answers(calls, FEATURE_ENDPOINT))
+    warehouse.commit(insert_absent(warehouse, TRACKS, tracks))
+
+    calls = fetch({ARTIST_ENDPOINT: missing(ARTISTS), ALBUM_ENDPOINT: missing(ALBUMS)})
+    warehouse.commit(
+        insert_absent(warehouse, ARTISTS, _answers(calls, ARTIST_ENDPOINT)),
+        insert_absent(warehouse, ALBUMS, _answers(calls, ALBUM_ENDPOINT)),
+    )
+    return inserted_since(before, warehouse)
+
+
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database named by ``spark.playledger.export.url``, ``.user`` and ``.password``, if any."""
+
+    def setting(name: str) -> str | None:
+        return spark.conf.get(f"{EXPORT_SETTINGS}.{name}", None)
+
+    login = {name: setting(name) for name in ("user", "password") if setting(name)}
+    return Database(setting("url"), login) if setting("url") else None
 
 
 def database_export(
@@ -96,15 +155,28 @@ def database_export(
     Keys that it holds are skipped, and its ranking rows that have since been replaced are closed.
     Dimensions go first, so the database never has a fact ahead of its catalog rows. Plays without a
     track go to a table of their own, because a unique index would let their null keys repeat.
+
+    If no database is given or configured, a single-process session makes a dry run against one in
+    its own memory.
     """
-    inputs = Inputs(spark, location)
     database = database or configured_database(spark)
-    contents = {table: inputs.table(table) for table in CORE_TABLES.values()}
-    contents[UNTRACKED_PLAYS] = contents[PLAYS].where("track_id IS NULL").distinct()
-    contents[PLAYS] = inputs.track_plays().distinct()
-    report = [
-        (table.name, *astuple(export_table(database, table, rows))) for table, rows in contents.items()
-    ]
-    return spark.createDataFrame(
-        report, "table_name string, rows_inserted bigint, rows_closed bigint, rows_held bigint"
-    )
+    if database is None:
+        if not is_single_process(spark):
+            raise ValueError(f"set {EXPORT_SETTINGS}.url to a database that all executors reach")
+        with trial_database(spark) as trial:
+            return database_export(spark, location, database=trial)
+
+    inputs = Inputs(spark, location)
+    dimensions = {table: inputs.table(table) for table in DIMENSIONS.values()}
+    facts = {
+        RANKINGS: inputs.table(RANKINGS),
+        PLAYS: inputs.track_plays().distinct(),
+        UNTRACKED_PLAYS: inputs.all_plays().where(F.col("track_id").isNull()).distinct(),
+    }
+
+    def export(content: tuple[Table, DataFrame]) -> tuple:
+        table, rows = content
+        return table.name, *astuple(export_table(database, table, rows))
+
+    waves = [in_parallel(spark, export, tables.items()) for tables in (dimensions, facts)]
+    return EXPORT_REPORT.literal(spark, list(chain(*waves)))

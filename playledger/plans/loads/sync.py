@@ -12,7 +12,7 @@ from playledger import feeds, loading
 from playledger.feeds import Feed
 from playledger.functions.times import LISTENING_ZONE
 from playledger.operators.balance import colocate
-from playledger.operators.dimensions import attach_features, look_up, named_tracks
+from playledger.operators.dimensions import look_up, named_tracks, offered_rows
 from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
 from playledger.operators.history import Reentry
 from playledger.operators.keys import stack
@@ -29,6 +29,7 @@ from playledger.tables import (
     RANKING_STAGE,
     RANKINGS,
     TRACKS,
+    Table,
 )
 
 
@@ -52,46 +53,61 @@ def sync(
     responses, never from what an earlier step added, so a run can be repeated from the start
     wherever it stopped. Bad input is quarantined and never stops the run.
     """
-    parsed = {
-        feed: find_faults(landed.parsed(feed), feed) for feed in (*fact_feeds, *feeds.CATALOG_FEEDS)
+    spark = warehouse.spark
+    used = (*fact_feeds, *feeds.CATALOG_FEEDS)
+    checked = in_parallel(spark, lambda feed: find_faults(landed.parsed(feed), feed), used)
+    run = _Run(warehouse, dict(zip(used, checked, strict=True)), zone, reentry)
+    steps = {
+        "tracks": [partial(run.insert, TRACKS), run.quarantine, run.stage_lists],
+        "artists_and_albums": [partial(run.insert, ARTISTS), partial(run.insert, ALBUMS)],
+        "facts": [run.merge_lists, run.append_plays],
     }
-    entries = {feed: flatten(responses, feed) for feed, responses in parsed.items()}
-    wanted = named_tracks(entries[feed] for feed in fact_feeds)
-    tracks = look_up(wanted, entries[feeds.TRACK_FEED], "track_id")
-    insert = partial(loading.insert_absent, warehouse)
-
-    with cached(*parsed.values(), tracks):
-        changes = [
-            insert(TRACKS, attach_features(tracks, entries[feeds.FEATURE_FEED])),
-            loading.quarantine(warehouse, (rejects(parsed[feed], feed) for feed in parsed)),
-        ]
-        if feeds.TOP_LIST_FEED in parsed:
-            lists = loading.fresh_lists(warehouse, once(readable(parsed[feeds.TOP_LIST_FEED])))
-            changes.append(replace(RANKING_STAGE, loading.staged_rows(lists)))
-        warehouse.commit(*changes)
-        after_step("tracks")
-
-        warehouse.commit(
-            insert(ARTISTS, look_up(tracks, entries[feeds.ARTIST_FEED], "artist_id")),
-            insert(ALBUMS, look_up(tracks, entries[feeds.ALBUM_FEED], "album_id")),
-        )
-        after_step("artists_and_albums")
-
-        _commit_facts(warehouse, parsed, zone, reentry)
-        after_step("facts")
-
-
-def _commit_facts(
-    warehouse: Warehouse, parsed: dict[Feed, DataFrame], zone: str, reentry: Reentry
-) -> None:
-    def changes_from(feed: Feed) -> list[Change]:
-        if feed is feeds.PLAY_FEED:
-            return [loading.append_plays(warehouse, parsed[feed], zone)]
-        staged = colocate(warehouse.read(RANKING_STAGE), LIST_KEY)
-        return loading.merge_rankings(warehouse, staged, readable(parsed[feed]), reentry)
-
-    fact_feeds = [feed for feed in feeds.FACT_FEEDS if feed in parsed]
-    warehouse.commit(*chain(*in_parallel(warehouse.spark, changes_from, fact_feeds)))
+    with cached(*checked, run.tracks):
+        for step, parts in steps.items():
+            warehouse.commit(*chain(*in_parallel(spark, lambda part: part(), parts)))
+            after_step(step)
+
+
+class _Run:
+    """The changes that one set of parsed and checked responses makes to a warehouse."""
+
+    def __init__(
+        self, warehouse: Warehouse, responses: dict[Feed, DataFrame], zone: str, reentry: Reentry
+    ):
+        self._warehouse, self._responses = warehouse, responses
+        self._zone, self._reentry = zone, reentry
+        wanted = named_tracks(self._entries(feed) for feed in feeds.FACT_FEEDS if feed in responses)
+        self.tracks = look_up(wanted, self._entries(feeds.TRACK_FEED), "track_id")
+
+    def _entries(self, feed: Feed) -> DataFrame:
+        return flatten(self._responses[feed], feed)
+
+    def quarantine(self) -> list[Change]:
+        rejected = (rejects(responses, feed) for feed, responses in self._responses.items())
+        return [loading.quarantine(self._warehouse, rejected)]
+
+    def insert(self, dimension: Table) -> list[Change]:
+        rows = offered_rows(dimension, self.tracks, self._entries)
+        return [loading.insert_absent(self._warehouse, dimension, rows)]
+
+    def stage_lists(self) -> list[Change]:
+        if feeds.TOP_LIST_FEED not in self._responses:
+            return []
+        lists = once(readable(self._responses[feeds.TOP_LIST_FEED]))
+        fresh = loading.fresh_lists(self._warehouse, lists)
+        return [replace(RANKING_STAGE, loading.staged_rows(fresh))]
+
+    def merge_lists(self) -> list[Change]:
+        if feeds.TOP_LIST_FEED not in self._responses:
+            return []
+        lists = readable(self._responses[feeds.TOP_LIST_FEED])
+        staged = colocate(self._warehouse.read(RANKING_STAGE), LIST_KEY)
+        return loading.merge_rankings(self._warehouse, staged, lists, self._reentry)
+
+    def append_plays(self) -> list[Change]:
+        if feeds.PLAY_FEED not in self._responses:
+            return []
+        return [loading.append_plays(self._warehouse, self._responses[feeds.PLAY_FEED], self._zone)]
 
 
 def change_report(before: Warehouse, after: Warehouse) -> DataFrame:

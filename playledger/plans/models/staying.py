@@ -72,7 +72,7 @@ def stay_signals(inputs: Inputs) -> DataFrame:
     def current_rank(time_range: str) -> Column:
         return F.min(F.when(F.col("is_current") & (F.col("time_range") == time_range), F.col("rank")))
 
-    listed = (
+    listed = materialize(
         rankings.withColumn("age", _days_before_latest(rankings, "valid_from"))
         .groupBy(*_PAIR)
         .agg(

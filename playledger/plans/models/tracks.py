@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.arrays import first_element
+from playledger.functions.constants import constant_map
 from playledger.functions.vectors import distance, dot, vector_mean
 from playledger.loading import open_target, publish
 from playledger.plans.models.registry import save_model
@@ -81,7 +82,7 @@ def track_sound_clusters(
     saved = [(cluster, centre, means, scales) for cluster, centre in centres.items()]
     publish(inputs, target, SOUND_CLUSTERS, SOUND_CLUSTERS.literal(spark, saved))
 
-    own_centre = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))[F.col("cluster")]
+    own_centre = constant_map(centres, "array<double>")[F.col("cluster")]
     return assigned.withColumn("centre", own_centre).select(
         "track_id", "cluster", distance(F.col("point"), F.col("centre"), _LENGTH).alias("distance")
     )

@@ -2,6 +2,7 @@
 
 from playledger.plans.rankings.changes import (
     chart_tenure,
+    previous_ranks,
     rank_movements,
     ranking_as_of,
     ranking_history_audit,
@@ -18,6 +19,7 @@ __all__ = [
     "chart_tenure",
     "global_weekly_chart",
     "plays_with_rank",
+    "previous_ranks",
     "rank_movements",
     "ranking_as_of",
     "ranking_history_audit",

@@ -21,6 +21,14 @@ def best_current_ranks(inputs: Inputs, name: str) -> DataFrame:
     return inputs.current_rankings().groupBy(*LISTED_TRACK).agg(F.min("rank").alias(name))
 
 
+def ranks_by_range() -> list[Column]:
+    """A ranking's rank in the column of its time range, and null in the other two."""
+    return [
+        F.when(F.col("time_range") == time_range, F.col("rank")).alias(name)
+        for time_range, name in RANK_COLUMNS.items()
+    ]
+
+
 def is_in_force(row: Column, moment: Column) -> Column:
     """Whether a struct with ``valid_from`` and ``valid_to`` covers a moment."""
     return (row["valid_from"] <= moment) & (moment < row["valid_to"])
@@ -41,6 +49,23 @@ def ranking_as_of(
     )
 
 
+def previous_ranks(spark: SparkSession, location: str) -> DataFrame:
+    """Each currently listed track with the rank it last left: the history in type-3 form.
+
+    ``previous_rank`` and ``previous_until`` are null for a track that has not held another rank.
+    """
+    is_current = F.col("is_current")
+    now = F.min(F.when(is_current, F.struct("rank", "valid_from")))
+    before = F.max(F.when(~is_current, F.struct("valid_to", -F.col("rank"), "rank")))
+    tracks = Inputs(spark, location).table(RANKINGS).groupBy(*LISTED_TRACK)
+    return tracks.agg(
+        now["rank"].alias("rank"),
+        now["valid_from"].alias("ranked_since"),
+        before["rank"].alias("previous_rank"),
+        before["valid_to"].alias("previous_until"),
+    ).where(F.col("rank").isNotNull())
+
+
 def rank_movements(spark: SparkSession, location: str) -> DataFrame:
     """Climbers, fallers, new entries and drop-outs between consecutive top lists.
 
@@ -80,13 +105,9 @@ def time_range_comparison(spark: SparkSession, location: str) -> DataFrame:
     current = Inputs(spark, location).current_rankings()
     ranks = (
         current.where(F.col("time_range").isin(*RANK_COLUMNS))
+        .select("listener_id", "track_id", *ranks_by_range())
         .groupBy("listener_id", "track_id")
-        .agg(
-            *(
-                F.min(F.when(F.col("time_range") == time_range, F.col("rank"))).alias(column)
-                for time_range, column in RANK_COLUMNS.items()
-            )
-        )
+        .agg(*(F.min(name).alias(name) for name in RANK_COLUMNS.values()))
     )
     is_recent, is_old = F.col("short_rank").isNotNull(), F.col("long_rank").isNotNull()
     trend = F.when(is_recent & is_old, "lasting").when(is_recent, "rising").when(is_old, "fading")

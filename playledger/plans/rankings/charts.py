@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import LISTENING_ZONE, local_to_utc, monday_from, week_of
-from playledger.operators.keys import join_summary, top_per_group
-from playledger.plans.rankings.changes import LISTED_TRACK, best_current_ranks, is_in_force
+from playledger.operators.balance import salted_left_join
+from playledger.operators.keys import top_per_group
+from playledger.plans.rankings.changes import (
+    LISTED_TRACK,
+    best_current_ranks,
+    is_in_force,
+    ranks_by_range,
+)
 from playledger.sources.inputs import Inputs
 from playledger.tables import LIST_KEY, LIST_LENGTH, PLAYS, RANK_COLUMNS, RANKINGS, SLOT
 
@@ -119,18 +125,13 @@ def plays_with_rank(spark: SparkSession, location: str, *, zone: str = LISTENING
     """
     inputs = Inputs(spark, location)
     key = ["listener_id", "track_id"]
-    span = F.struct("time_range", "rank", "valid_from", "valid_to")
+    span = F.struct(*ranks_by_range(), "valid_from", "valid_to")
     spans = inputs.table(RANKINGS).groupBy(*key).agg(F.collect_list(span).alias("spans"))
     plays = inputs.track_plays().withColumn("played_utc", local_to_utc(F.col("played_at"), zone))
-
-    def rank_in(time_range: str) -> Column:
-        def applies(span: Column) -> Column:
-            return (span["time_range"] == time_range) & is_in_force(span, F.col("played_utc"))
-
-        return F.array_min(F.filter("spans", applies)["rank"])
-
-    return join_summary(plays, spans, key, "left").select(
-        *PLAYS.columns,
-        "played_utc",
-        *(rank_in(time_range).alias(column) for time_range, column in RANK_COLUMNS.items()),
+    in_force = F.filter("spans", lambda span: is_in_force(span, F.col("played_utc")))
+    best_ranks = (F.array_min(f"spans.{name}").alias(name) for name in RANK_COLUMNS.values())
+    return (
+        salted_left_join(plays, spans, key)
+        .withColumn("spans", in_force)
+        .select(*PLAYS.columns, "played_utc", *best_ranks)
     )

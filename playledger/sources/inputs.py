@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from playledger.feeds import TOP_LIST_FEED, Feed
 from playledger.operators.balance import colocate
 from playledger.operators.flatten import flatten, once, parse, readable
+from playledger.operators.keys import stack
 from playledger.sources.files import Folder
 from playledger.sources.landing import RAW_TABLE
 from playledger.sources.warehouse import MANIFESTS, MIXED, Layout, Warehouse
-from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, Table, as_ddl
+from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, UNTRACKED_PLAYS, Table, as_ddl
 
 # The names of the twelve pitch classes, from key 0 to key 11.
 PITCH_CLASSES = ("C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B")
@@ -34,8 +35,7 @@ class Inputs:
     def table(self, table: Table) -> DataFrame:
         if self._warehouse:
             return self._warehouse.read(table)
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(f"{self._folder.path}/{table.extract}").select(*table.columns)
+        return table.scan(self.spark, [f"{self._folder.path}/{table.extract}"])
 
     def layout(self, table: Table) -> Layout:
         """Where the files of ``table`` are, for a warehouse to adopt; empty if there are none."""
@@ -49,6 +49,11 @@ class Inputs:
         """The play log without plays of a listener's own files, which have no track id."""
         return self.table(PLAYS).where(F.col("track_id").isNotNull())
 
+    def all_plays(self) -> DataFrame:
+        """The play log together with the plays that compaction has moved out of it."""
+        plays = self.table(PLAYS)
+        return stack([plays, self.table(UNTRACKED_PLAYS)]) if self._warehouse else plays
+
     def current_rankings(self) -> DataFrame:
         """The rows of the ranking history that are still open."""
         return self.table(RANKINGS).where("is_current")

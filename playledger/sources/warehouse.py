@@ -81,7 +81,7 @@ class Warehouse:
         """The rows of ``table``, or only those of some partitions."""
         layout = self.layout(table)
         wanted = layout if partitions is None else layout.keys() & {*partitions, MIXED}
-        rows = self._scan(table, [path for partition in wanted for path in layout[partition]])
+        rows = table.scan(self.spark, [path for partition in wanted for path in layout[partition]])
         if partitions is not None and MIXED in layout:
             return rows.where(table.partition.isin(list(partitions)))
         return rows
@@ -89,7 +89,7 @@ class Warehouse:
     def appended_since(self, earlier: "Warehouse", table: Table) -> DataFrame:
         """The rows written to ``table`` since an earlier state, read from their own files only."""
         now, then = (set(chain(*state.layout(table).values())) for state in (self, earlier))
-        return self._scan(table, now - then)
+        return table.scan(self.spark, now - then)
 
     def last_batch(self, stream_id: str) -> int:
         """The newest micro-batch of a stream whose changes are committed; -1 before the first."""
@@ -113,11 +113,6 @@ class Warehouse:
         layouts = in_parallel(self.spark, self._write, changes)
         self._publish(dict(zip(tables, layouts, strict=True)), batches or {})
 
-    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*sorted(paths)).select(*table.columns)
-
     def _write(self, change: Change) -> Layout:
         """Write a change to a new folder and return the layout its table has with it."""
         table, stored = change.table, self.layout(change.table)
@@ -125,7 +120,7 @@ class Warehouse:
         dropped = set(stored if change.replaces is None else change.replaces)
         if change.replaces and MIXED in stored:
             # Mixed files cannot lose single partitions, so their other rows are rewritten, once.
-            mixed = self._scan(table, stored[MIXED])
+            mixed = table.scan(self.spark, stored[MIXED])
             rows = rows.unionByName(mixed.where(~table.partition.isin(dropped)))
             dropped.add(MIXED)
 

@@ -15,7 +15,8 @@ from playledger.feeds import PLAY_FEED
 from playledger.functions.aggregates import total
 from playledger.functions.times import LISTENING_ZONE, hour_of
 from playledger.operators.flatten import find_faults, flatten, rejects
-from playledger.operators.sessions import SESSION_GAP_SECONDS, as_spans, session_cells
+from playledger.operators.keys import stack
+from playledger.operators.sessions import SESSION_GAP_SECONDS, as_spans, merge_spans, session_cells
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
@@ -98,18 +99,9 @@ def extend_sessions(
     if first_week is None:
         return []
     weeks = [week for week in warehouse.layout(SESSIONS) if week >= first_week]
-    stored = warehouse.read(SESSIONS, weeks).withColumnsRenamed(
-        {"first_play_utc": "first", "last_play_utc": "last"}
-    )
-    sessions = (
-        session_cells(stored.unionByName(as_spans(plays, "played_utc")), gap_seconds)
-        .groupBy("listener_id", "session_number")
-        .agg(
-            F.min("first").alias("first_play_utc"),
-            F.max("last").alias("last_play_utc"),
-            F.sum("plays").alias("plays"),
-        )
-    )
+    stored = warehouse.read(SESSIONS, weeks).toDF("listener_id", "first", "last", "plays")
+    cells = session_cells(stack([stored, as_spans(plays, "played_utc")]), gap_seconds)
+    sessions = merge_spans(cells, "session_number").select(*stored.columns).toDF(*SESSIONS.columns)
     return [append(SESSION_PLAYS, plays), replace(SESSIONS, sessions, weeks)]
 
 

@@ -1,11 +1,13 @@
 """The warehouse's data model: every table with its columns, key and file layout."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.constants import constant
+
 
 def as_ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a Spark schema string."""
@@ -72,18 +74,19 @@ class Table:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
 
+    def scan(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
+        """Read Parquet files or folders with the declared schema."""
+        if not paths:
+            return self.empty(spark)
+        rows = spark.read.schema(self.schema).parquet(*sorted(paths))
+        # Folders that are laid out by other columns add those to the schema.
+        return rows if rows.columns == list(self.columns) else self.conform(rows)
+
     def literal(self, spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
         """A handful of rows, such as a model's coefficients, given in the declared column order."""
-        if not rows:
-            return self.empty(spark)
-        columns = self.columns.items()
-        structs = (
-            F.struct(
-                *(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns, strict=True))
-            )
-            for row in rows
-        )
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+        records = [dict(zip(self.columns, row, strict=True)) for row in rows]
+        values = constant(records, f"array<struct<{self.schema}>>")
+        return spark.range(1, numPartitions=1).select(F.inline(values))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer drop the joins and unions around it."""

@@ -13,12 +13,13 @@ from playledger.plans.feeds import flatten_recent_plays
 from playledger.plans.loads.maintenance import fill_tables
 from playledger.plans.loads.sync import RunStopped, sync
 from playledger.plans.rankings import top_50_report
+from playledger.plans.steps import pending_plays
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import MISFIT_TABLE, import_landing_folders, write_landing_folder
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import stream_listening_sessions
 from playledger.tables import ALBUMS, ARTISTS, CORE_TABLES, PLAYS, RANKINGS, TRACKS, UNTRACKED_PLAYS
-from tests.support import assert_matches_sql, play, rows_of, write_inputs
+from tests.support import assert_matches_sql, plan_of, play, rows_of, write_inputs
 
 LOADED_STATE = {
     TRACKS: "track_dimension_load",
@@ -51,6 +52,13 @@ def test_a_run_stopped_after_each_step_ends_like_an_unbroken_one(spark, awkward,
     assert_matches_sql(top_50_report(spark, target), "warehouse_sync_restart", awkward)
 
 
+def test_a_batch_too_large_to_broadcast_adds_the_same_plays(spark, sample, monkeypatch):
+    monkeypatch.setattr("playledger.loading.BROADCAST_KEYS", 0)
+    plays = pending_plays(spark, sample)
+    assert "Broadcast" not in plan_of(plays)
+    assert_matches_sql(plays, "pending_plays", sample)
+
+
 def test_the_report_view_follows_the_latest_publication(spark, awkward, small_sample):
     top_50_report(spark, awkward)
     top_50_report(spark, small_sample)

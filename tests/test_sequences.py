@@ -63,6 +63,7 @@ def test_the_as_of_join_takes_the_first_partner_in_reach(spark):
         "listening_sessions",
         "monthly_discovery",
         "next_track_transitions",
+        "plays_with_rank",
         "poll_gaps",
         "rank_movements",
         "ranking_history_audit",
