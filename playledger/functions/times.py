@@ -37,7 +37,8 @@ def parse_instant(text: Column, keep_fraction: bool = False) -> Column:
     length = up_to_zone if keep_fraction else F.lit(len("yyyy-MM-ddTHH:mm:ss"))
     as_written = F.left(text, length).try_cast("timestamp_ntz")
     offset = F.right(text, F.lit(len("+hh:mm"))).try_cast("interval hour to minute")
-    return F.when(text.rlike(_ZONED_TIME), F.when(is_utc, as_written).otherwise(as_written - offset))
+    utc = F.when(is_utc, as_written).otherwise(as_written - offset)
+    return F.when(text.rlike(_ZONED_TIME), utc)
 
 
 def utc_to_local(utc: Column, zone: str = LISTENING_ZONE) -> Column:

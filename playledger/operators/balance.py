@@ -1,7 +1,7 @@
 """Measuring how evenly a shuffle would spread rows, and acting on it.
 
 The jobs are written so that no step gathers a whole group, which costs them extra shuffles. Where
-the measurement finds no oversized group, one shuffle by the group can serve all their steps instead.
+the measurement finds no oversized group, one shuffle by the group can serve all their steps.
 """
 
 import math

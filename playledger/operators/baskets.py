@@ -55,8 +55,9 @@ class Baskets:
         self.count, wide_count = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
         self._bitmaps = None
         if wide_count:
-            number = F.monotonically_increasing_id().alias("number")
-            wide = materialize(sizes.where(is_wide).select(*basket).hint("rebalance").select("*", number))
+            # Numbers are consecutive within a partition, so few partitions give dense bitmaps.
+            wide = sizes.where(is_wide).select(*basket).hint("rebalance")
+            wide = materialize(wide.withColumn("number", F.monotonically_increasing_id()))
             self._bitmaps = materialize(to_bitmaps(coded.join(wide, self._basket)))
             coded = coded.join(wide, self._basket, "left_anti")
         self._narrow = (
@@ -107,7 +108,7 @@ class Baskets:
         return paths.join(sides.toDF("a", "c"), ["a", "c"], "left_semi")
 
     def _add_wide_baskets(self, counts: DataFrame, found: DataFrame, codes: list[str]) -> DataFrame:
-        """Totals for the sets seen in narrow baskets and the further ones ``found`` in wide ones."""
+        """Totals for the sets seen in narrow baskets and the others ``found`` in wide ones."""
         counts = materialize(counts)
         sets = stack([counts.select(*codes), found.select(*codes)]).distinct()
         both = stack([counts, count_shared(sets, codes, self._bitmaps)])

@@ -30,7 +30,8 @@ def count_shared(sets: DataFrame, codes: Sequence[str], bitmaps: DataFrame) -> D
     for code in codes[1:]:
         other = bitmaps.withColumnsRenamed({"code": code, "bits": "other_bits"})
         common = F.col("bits").bitwiseAND(F.col("other_bits")).alias("bits")
-        shared = shared.join(other, [code, "word"]).select(*codes, "word", common).where("bits != 0")
+        both = shared.join(other, [code, "word"])
+        shared = both.select(*codes, "word", common).where("bits != 0")
     return shared.groupBy(*codes).agg(F.sum(F.bit_count("bits")).alias("baskets"))
 
 
@@ -44,12 +45,13 @@ def overlapping_pairs(
     """Pairs of codes ``a < b``, possibly repeated, whose bitmaps share ``min_shared`` bits.
 
     With ``closest``, each item keeps that many partners per tile: by Jaccard similarity against the
-    ``support`` in ``items``, then by shared bits, then by ``label``. Only the kept pairs ever become
+    ``support`` in ``items``, then by shared bits, then by ``label``. Only the kept pairs become
     rows. A tile's words stream through its task, and tiles without a common word are not formed.
     """
     sizes = bitmaps.groupBy("code").agg(F.sum(F.bit_count("bits")).alias("size"))
     eligible = items.join(sizes.where(F.col("size") >= min_shared), "code", "left_semi")
-    seats = materialize(eligible.orderBy("label").withColumn("seat", F.monotonically_increasing_id()))
+    in_order = eligible.orderBy("label")
+    seats = materialize(in_order.withColumn("seat", F.monotonically_increasing_id()))
     member = F.array(F.col("seat") % tile_size, "code", "support", "bits")
     strips = (
         bitmaps.join(seats, "code")
@@ -57,7 +59,7 @@ def overlapping_pairs(
         .agg(F.flatten(F.collect_list(member)).alias("members"))
     )
 
-    # Each strip is sent to all blocks that share its word, so that a crowded word is not one task's.
+    # Tiles are listed first and filled afterwards, so no task gets all strips of a crowded word.
     width = shuffle_width(bitmaps.sparkSession)
     columns = strips.toDF("word", "column_block", "column_members")
     tiles = (

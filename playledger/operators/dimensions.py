@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from playledger.feeds import ALBUM_FEED, ARTIST_FEED, FEATURE_FEED, Feed
 from playledger.operators.flatten import FETCH_ORDER
 from playledger.operators.keys import distinct_keys, first_per_key, stack
-from playledger.tables import ALBUMS, ARTISTS, AUDIO_FEATURES, DIMENSIONS, TRACK_DETAILS, TRACKS, Table
+from playledger.tables import (
+    ALBUMS,
+    ARTISTS,
+    AUDIO_FEATURES,
+    DIMENSIONS,
+    TRACK_DETAILS,
+    TRACKS,
+    Table,
+)
 
 
 def named_tracks(facts: Iterable[DataFrame]) -> DataFrame:

@@ -42,7 +42,7 @@ def factorize(
     counts = materialize(counts)
     keys = in_parallel(spark, lambda side: _number_keys(counts, side, counts_per_shard), _SIDES)
     if counts.isEmpty():
-        return Factors(*(side.withColumn("vector", F.array(F.lit(0.0))) for side in keys))
+        return Factors(*(side.withColumn("vector", F.lit([0.0] * rank)) for side in keys))
 
     ratings = counts.withColumn("rating", F.log1p("count"))
     # Hashing both keys gives shards no pattern in common that could be mistaken for a taste.

@@ -85,7 +85,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node that points to a lower one takes part in no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points_down").alias("points_down"), F.count("*").alias("edges"))
+    nodes = ends.groupBy("node").agg(
+        F.max("points_down").alias("points_down"), F.count("*").alias("edges")
+    )
     return nodes.where("points_down = 1 AND edges > 1").isEmpty()
 
 
@@ -166,7 +168,9 @@ def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataF
 
     The edges of a hub are cut into lanes, and its amount is sent to each of them.
     """
-    targets = outgoing.selectExpr("node AS target", "number AS target_number", "lanes AS target_lanes")
+    targets = outgoing.selectExpr(
+        "node AS target", "number AS target_number", "lanes AS target_lanes"
+    )
     return (
         edges.join(outgoing, "node")
         .join(targets, "target")

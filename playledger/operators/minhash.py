@@ -22,7 +22,8 @@ def banding(set_count: int, threshold: float, miss_rate: float) -> tuple[int, in
     """
     length = max(3, math.ceil(math.log(max(set_count, 1)) / -math.log(BACKGROUND_SIMILARITY)))
     agreement = threshold**length
-    return (1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))), length
+    bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+    return bands, length
 
 
 def similar_sets(
@@ -47,7 +48,8 @@ def similar_sets(
     between_sets = _verified(candidates, members, distinct_sets, threshold)
     for side in ("a", "b"):
         followers = owners.select(F.col("leader").alias(side), "owner")
-        between_sets = between_sets.join(followers, side).withColumn(side, F.col("owner")).drop("owner")
+        expanded = between_sets.join(followers, side).drop(side)
+        between_sets = expanded.withColumnRenamed("owner", side)
 
     twins = _bucket_mates(owners.select("owner", F.col("leader").alias("bucket")), bucket_part)
     sizes = owners.select(F.col("owner").alias("a"), F.col("size").alias("shared"))
@@ -86,7 +88,9 @@ def _bucket_mates(buckets: DataFrame, part_size: int) -> DataFrame:
     return left.join(right, ["bucket", "part_a", "part_b"]).where("a < b").select("a", "b")
 
 
-def _verified(pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float
+) -> DataFrame:
     """The pairs that truly reach the threshold, with their overlap."""
 
     def jaccard(shared: Column) -> Column:

@@ -102,8 +102,8 @@ def _visit(points: DataFrame, axis: str, slabs: int, cuts: DataFrame) -> DataFra
     )
 
 
-def _box_search(axes: list[str], count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function that finds the nearest ``hosts`` within the ``reach`` of each of the ``guests``."""
+def _box_search(axes: list[str], count: int) -> Callable[..., pd.DataFrame]:
+    """A function that finds the nearest ``hosts`` within the ``reach`` of each of ``guests``."""
 
     def nearest(guests: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
         squares = np.zeros((len(guests), len(hosts)))

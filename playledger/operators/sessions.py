@@ -16,7 +16,7 @@ SESSION_GAP_SECONDS = 1800
 
 
 def as_spans(plays: DataFrame, time: str) -> DataFrame:
-    """Each play as a *span* of listening: ``first`` and ``last`` time and the number of ``plays``."""
+    """Each play as a *span*: a ``first`` and a ``last`` time and a number of ``plays``."""
     return plays.withColumns({"first": F.col(time), "last": F.col(time), "plays": F.lit(1)})
 
 
@@ -42,8 +42,8 @@ def session_tracks(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         in_order = Window.partitionBy("listener_id").orderBy("played_at")
         reached = F.lag("played_at").over(in_order) + F.make_dt_interval(secs=F.lit(gap_seconds))
         flagged = plays.withColumn("after_pause", F.col("played_at") > reached)
-        numbered = flagged.withColumn("session_number", F.count_if("after_pause").over(in_order) + 1)
-        spans = as_spans(numbered, "played_at")
+        number = F.count_if("after_pause").over(in_order) + 1
+        spans = as_spans(flagged.withColumn("session_number", number), "played_at")
     else:
         spans = as_spans(plays, "played_at")
         key = ["listener_id", "cell"]
@@ -76,7 +76,9 @@ def successions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     """Rows saying that ``plays`` of ``track_id`` had ``next_track_id`` follow after ``seconds``."""
 
     def succession(track: Column, seconds: Column, count: Column) -> Column:
-        return F.struct(track.alias("next_track_id"), seconds.alias("seconds"), count.alias("plays"))
+        return F.struct(
+            track.alias("next_track_id"), seconds.alias("seconds"), count.alias("plays")
+        )
 
     if is_balanced(plays, ["listener_id"]):
         in_order = Window.partitionBy("listener_id").orderBy("played_at", "track_id")

@@ -3,7 +3,9 @@
 WITH RECURSIVE reach (artist_id, group_id) AS (
     SELECT artist_id, min(other_id) FROM artist_links GROUP BY artist_id
     UNION
-    SELECT other_id, group_id FROM reach JOIN artist_links USING (artist_id) WHERE group_id < other_id
+    SELECT other_id, group_id
+    FROM reach JOIN artist_links USING (artist_id)
+    WHERE group_id < other_id
 ), grouped AS (
     SELECT artist_id, min(group_id) AS group_id FROM reach GROUP BY artist_id
 )

@@ -35,10 +35,16 @@ def dangling_ids(inputs: Inputs, dimension: Table) -> DataFrame:
     """Per ``link`` into a dimension, each ``missing_id`` with its number of ``referring_rows``."""
 
     def mentions(link: str, source: Table, column: str) -> DataFrame:
-        ids = F.explode(distinct_elements(F.col(column))) if source.is_array(column) else F.col(column)
+        ids = F.col(column)
+        if source.is_array(column):
+            ids = F.explode(distinct_elements(ids))
         return inputs.table(source).select(F.lit(link).alias("link"), ids.alias("missing_id"))
 
-    every = stack(mentions(link, *origin) for link, (*origin, to) in LINKS.items() if to is dimension)
+    every = stack(
+        mentions(link, source, column)
+        for link, (source, column, leads_to) in LINKS.items()
+        if leads_to is dimension
+    )
     counts = every.dropna().groupBy("link", "missing_id").agg(F.count("*").alias("referring_rows"))
     known = inputs.table(dimension).select(F.col(*dimension.key).alias("missing_id"))
     return absent_rows(counts, known, ["missing_id"])
@@ -65,8 +71,8 @@ def catalog_drift(spark: SparkSession, location: str) -> DataFrame:
             return text.alias(f"{side}_value")
 
         comparisons = (
-            F.struct(F.lit(field).alias("field"), as_text("stored", field), as_text("latest", field))
-            for field in fields
+            F.struct(F.lit(name).alias("field"), as_text("stored", name), as_text("latest", name))
+            for name in fields
         )
         both = inputs.table(table).alias("stored").join(latest.alias("latest"), key)
         return both.select(*kind_and_id(kind), F.inline(F.array(*comparisons)))
@@ -109,7 +115,8 @@ def duplicate_recordings(
         Inputs(spark, location)
         .table(TRACKS)
         .dropna(subset=["artist_id", "duration_ms"])
-        .select("*", normal_title(F.col("name")).alias("title"), cell_of(F.col("duration_ms"), tolerance_ms))
+        .withColumn("title", normal_title(F.col("name")))
+        .withColumn("cell", cell_of(F.col("duration_ms"), tolerance_ms))
         .where(F.col("title") != "")
     )
     popularity = F.col("popularity").cast("bigint")
@@ -120,8 +127,9 @@ def duplicate_recordings(
         F.count("*").alias("size"),
         F.min(preference).alias("best"),
     )
+    low, high = F.col("low").cast("bigint"), F.col("high")
     chained = with_chain_number(
-        cells, "chain", group=song, low=F.col("low").cast("bigint"), high=F.col("high"), max_gap=tolerance_ms
+        cells, "chain", group=song, low=low, high=high, max_gap=tolerance_ms
     )
     recording = Window.partitionBy(*song, "chain")
     groups = chained.select(

@@ -20,9 +20,10 @@ def _daily_plays(inputs: Inputs) -> DataFrame:
 
 def _rotations(sets: DataFrame, *codes: str) -> DataFrame:
     """Each set once with each of its members in the first column."""
+    orders = (codes[first:] + codes[:first] for first in range(len(codes)))
     turns = (
-        F.struct(*(F.col(old).alias(new) for old, new in zip(codes[turn:] + codes[:turn], codes, strict=True)))
-        for turn in range(len(codes))
+        F.struct(*(F.col(old).alias(new) for old, new in zip(order, codes, strict=True)))
+        for order in orders
     )
     return sets.select(F.inline(F.array(*turns)), "baskets")
 
@@ -95,8 +96,8 @@ def similar_listeners(spark: SparkSession, location: str, *, threshold: float =
     The figures are exact, but about one in a hundred pairs right at the threshold is not found.
     """
     current = Inputs(spark, location).current_rankings()
-    pairs = similar_sets(current.selectExpr("listener_id AS owner", "track_id AS element"), threshold)
-    return pairs.select(
+    members = current.selectExpr("listener_id AS owner", "track_id AS element")
+    return similar_sets(members, threshold).select(
         F.col("a").alias("listener_a"),
         F.col("b").alias("listener_b"),
         F.col("shared").cast("int").alias("shared_tracks"),

@@ -14,7 +14,8 @@ def next_track_transitions(spark: SparkSession, location: str, *, places: int =
     """The tracks most often played right after each track, for an autoplay queue."""
     transitions = count_transitions(Inputs(spark, location).track_plays())
     leaving = transitions.groupBy("track_id").agg(F.sum("transitions").alias("leaving"))
-    best = top_per_group(transitions, ["track_id"], [F.desc("transitions"), "next_track_id"], places)
+    commonest_first = [F.desc("transitions"), "next_track_id"]
+    best = top_per_group(transitions, ["track_id"], commonest_first, places)
     probability = (F.col("transitions") / F.col("leaving")).alias("probability")
     return best.join(leaving, "track_id").select(
         "track_id", "place", "next_track_id", "transitions", probability

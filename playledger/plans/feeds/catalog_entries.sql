@@ -10,6 +10,7 @@ WITH responses AS (
     FROM responses
     WHERE json_type(list) = 'ARRAY'
 )
-SELECT *, entry ->> 'id' AS id, entry ->> 'name' AS name, (entry ->> 'popularity')::INT AS popularity
+SELECT *, entry ->> 'id' AS id, entry ->> 'name' AS name,
+       (entry ->> 'popularity')::INT AS popularity
 FROM entries
 WHERE id IS NOT NULL

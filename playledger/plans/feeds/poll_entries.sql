@@ -10,7 +10,8 @@ WITH entries AS (
 )
 SELECT *,
        CASE WHEN NOT starts_with(time_text, '0000') AND regexp_full_match(
-                time_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+                time_text,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
             THEN timezone('UTC', TRY_CAST(time_text AS TIMESTAMPTZ))
        END AS instant,
        date_trunc('second', instant) AS played_utc

@@ -14,6 +14,7 @@ WHERE json_type(list) IS DISTINCT FROM 'ARRAY'
 UNION ALL
 SELECT feed, response_id, position, fetched_at, 'no_id' FROM entries WHERE (entry ->> 'id') IS NULL
 UNION ALL
-SELECT 'play_responses', response_id, position, fetched_at, if(track_id IS NULL, 'no_id', 'bad_time')
+SELECT 'play_responses', response_id, position, fetched_at,
+       if(track_id IS NULL, 'no_id', 'bad_time')
 FROM poll_entries
 WHERE track_id IS NULL OR played_utc IS NULL

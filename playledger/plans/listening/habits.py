@@ -56,11 +56,12 @@ def listener_daily_activity(spark: SparkSession, location: str) -> DataFrame:
     day, however much a listener plays.
     """
     inputs = Inputs(spark, location)
+    minutes = total("duration_ms") / MILLIS_PER_MINUTE
     active = (
         inputs.track_plays()
         .join(inputs.table(TRACKS), "track_id", "left")
         .groupBy("listener_id", day_of(F.col("played_at")).alias("day"))
-        .agg(F.count("*").alias("plays"), total("duration_ms").alias("duration_ms"))
+        .agg(F.count("*").alias("plays"), minutes.alias("minutes"))
     )
     next_active = F.lead("day").over(Window.partitionBy("listener_id").orderBy("day"))
     is_active = F.col("days_on") == 0
@@ -71,7 +72,7 @@ def listener_daily_activity(spark: SparkSession, location: str) -> DataFrame:
             "listener_id",
             F.date_add("day", "days_on").alias("play_date"),
             F.when(is_active, F.col("plays")).otherwise(0).alias("plays"),
-            F.when(is_active, F.col("duration_ms") / MILLIS_PER_MINUTE).otherwise(0).alias("minutes"),
+            F.when(is_active, F.col("minutes")).otherwise(0).alias("minutes"),
         )
     )
     calendar = Window.partitionBy("listener_id").orderBy("play_date")
@@ -96,7 +97,7 @@ def listening_clock(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("hour")
         .agg(*(weighted_mean(name, "count").alias(f"mean_{name}") for name in MOOD_MEASURES))
     )
-    week = spark.range(HOURS_PER_WEEK, numPartitions=1).select(F.col("id").cast("int").alias("hour"))
+    week = spark.range(HOURS_PER_WEEK, numPartitions=1).selectExpr("CAST(id AS int) AS hour")
     return (
         week.join(audience, "hour", "left")
         .fillna(0)

@@ -5,7 +5,8 @@ WITH active AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT listener_id, min(play_date) - 1 AS eve,
-           unnest(generate_series(min(play_date), max(play_date), INTERVAL 1 DAY))::DATE AS play_date
+           unnest(generate_series(min(play_date), max(play_date), INTERVAL 1 DAY))::DATE
+               AS play_date
     FROM active
     GROUP BY listener_id
 )

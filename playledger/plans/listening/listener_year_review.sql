@@ -7,7 +7,8 @@ WITH plays AS (
            count(*) OVER (PARTITION BY listener_id, played_at::DATE) AS of_day
     FROM track_plays LEFT JOIN stored_tracks USING (track_id)
 ), favourites AS (
-    SELECT listener_id, play_year, list(track_id ORDER BY of_track DESC, track_id)[:5] AS top_track_ids
+    SELECT listener_id, play_year,
+           list(track_id ORDER BY of_track DESC, track_id)[:5] AS top_track_ids
     FROM (SELECT DISTINCT listener_id, play_year, track_id, of_track FROM plays)
     GROUP BY ALL
 ), totals AS (

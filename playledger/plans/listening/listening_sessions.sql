@@ -8,7 +8,8 @@ WITH pauses AS (
     FROM pauses
 )
 SELECT listener_id, session::INT AS session_number, min(played_at) AS first_play,
-       max(played_at) AS last_play, first(track_id ORDER BY played_at, track_id) AS opening_track_id,
+       max(played_at) AS last_play,
+       first(track_id ORDER BY played_at, track_id) AS opening_track_id,
        count(*) AS plays, count(DISTINCT track_id) AS tracks, count(DISTINCT artist_id) AS artists,
        avg(energy) AS mean_energy
 FROM numbered LEFT JOIN stored_tracks USING (track_id)

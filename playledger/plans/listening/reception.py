@@ -31,12 +31,11 @@ def trending_tracks(spark: SparkSession, location: str, *, places: int = 50) ->
         .where((F.col("gain") > 0) & (week > first_week))
     )
     names = inputs.table(TRACKS).select("track_id", F.col("name").alias("track_name"))
+    figures = ("listeners", "previous_listeners", "gain", "plays")
     return (
         top_per_group(rising, ["week_start"], [F.desc("gain"), F.desc("plays"), "track_id"], places)
         .join(names, "track_id", "left")
-        .select(
-            week, "place", "track_id", "track_name", "listeners", "previous_listeners", "gain", "plays"
-        )
+        .select(week, "place", "track_id", "track_name", *figures)
     )
 
 
@@ -95,13 +94,14 @@ def album_completion(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("album_id", "listed_tracks", "lead", "listener_id")
         .count()
     )
-    heard_lead = F.col("is_stored")
+    leads_heard = heard.withColumnRenamed("track_id", "lead")
+    heard_lead, heard_rest = F.col("is_stored"), F.col("count") + 1 == F.col("listed_tracks")
     explorers = (
-        flag_stored(beyond_lead, heard.withColumnRenamed("track_id", "lead"), ["listener_id", "lead"])
+        flag_stored(beyond_lead, leads_heard, ["listener_id", "lead"])
         .groupBy("album_id")
         .agg(
             F.count_if(~heard_lead).alias("without_lead"),
-            F.count_if(heard_lead & (F.col("count") + 1 == F.col("listed_tracks"))).alias("heard_all"),
+            F.count_if(heard_lead & heard_rest).alias("heard_all"),
         )
     )
     listeners = F.col("lead_audience") + F.zeroifnull("without_lead")

@@ -64,7 +64,7 @@ def approx_artist_reach(
 def approx_feature_quantiles(
     spark: SparkSession, location: str, *, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimated monthly percentiles of the tempo, energy, loudness and valence of what is played."""
+    """Estimated monthly percentiles of the tempo, energy, loudness and valence of all plays."""
     inputs = Inputs(spark, location)
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = (
@@ -75,13 +75,14 @@ def approx_feature_quantiles(
         )
         for name in QUANTILE_FEATURES
     )
+    one_per_percentile = F.inline(F.arrays_zip("percentile", "estimate"))
     return (
         _monthly_plays(inputs)
         .join(inputs.table(TRACKS), "track_id")
         .groupBy("month_start")
         .agg(F.array(*summaries).alias("summaries"))
         .select("month_start", F.inline("summaries"), F.lit(list(percentiles)).alias("percentile"))
-        .select("month_start", "feature", "value_count", F.inline(F.arrays_zip("percentile", "estimate")))
+        .select("month_start", "feature", "value_count", one_per_percentile)
         .select("month_start", "feature", "percentile", "value_count", "estimate")
     )
 

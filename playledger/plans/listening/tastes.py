@@ -20,7 +20,8 @@ def listener_genre_mix(spark: SparkSession, location: str) -> DataFrame:
     listener plays a genre more than listeners do overall.
     """
     inputs = Inputs(spark, location)
-    genres = inputs.table(ARTISTS).select("artist_id", normal_genres(F.col("genres")).alias("genres"))
+    tidy_genres = normal_genres(F.col("genres")).alias("genres")
+    genres = inputs.table(ARTISTS).select("artist_id", tidy_genres)
     tracks = inputs.table(TRACKS).join(genres, "artist_id").select("track_id", "genres")
     mix = materialize(
         inputs.track_plays()
@@ -37,8 +38,8 @@ def listener_genre_mix(spark: SparkSession, location: str) -> DataFrame:
     for key, name in (("listener_id", "listener_weight"), ("genre", "genre_weight")):
         totalled = join_summary(totalled, mix.groupBy(key).agg(weight.alias(name)), [key])
     share = F.col("weighted_plays") / F.col("listener_weight")
-    overall_share = F.col("genre_weight") / mix.agg(weight).scalar()
-    return totalled.select(*mix.columns, share.alias("share"), (share / overall_share).alias("lift"))
+    lift = share / (F.col("genre_weight") / mix.agg(weight).scalar())
+    return totalled.select(*mix.columns, share.alias("share"), lift.alias("lift"))
 
 
 def listener_year_review(spark: SparkSession, location: str, *, favourites: int = 5) -> DataFrame:
@@ -73,7 +74,8 @@ def listener_year_review(spark: SparkSession, location: str, *, favourites: int
         .agg(in_order["track_id"].alias("top_track_ids"))
     )
     busiest = first_per_key(plays.groupBy(*year, "day").count(), year, [F.desc("count"), "day"])
-    names = inputs.table(ARTISTS).selectExpr("artist_id AS top_artist_id", "name AS top_artist_name")
+    artists = inputs.table(ARTISTS)
+    names = artists.selectExpr("artist_id AS top_artist_id", "name AS top_artist_name")
     return (
         totals.join(top_tracks, year)
         .join(busiest, year)

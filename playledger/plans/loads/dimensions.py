@@ -129,10 +129,11 @@ def track_dimension_upsert(
     details = [name for name in TRACK_DETAILS if name != "artist_id"]
     newest_details = _newest_values(landed.entries(feeds.TRACK_FEED), details)
     newest_features = _newest_values(landed.entries(feeds.FEATURE_FEED), list(AUDIO_FEATURES))
+    newest = {name: F.coalesce(f"new_{name}", name) for name in (*details, *AUDIO_FEATURES)}
     refreshed = (
         stored.join(newest_details, "track_id", "full")
         .join(newest_features, "track_id", "left")
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in (*details, *AUDIO_FEATURES)})
+        .withColumns(newest)
         .withColumn("artist_id", first_element(F.col("artist_ids")))
     )
     warehouse.commit(replace(TRACKS, refreshed))

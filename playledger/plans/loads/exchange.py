@@ -138,7 +138,7 @@ def catalog_repair(
 
 
 def configured_database(spark: SparkSession) -> Database | None:
-    """The database named by ``spark.playledger.export.url``, ``.user`` and ``.password``, if any."""
+    """The database named by ``spark.playledger.export.url``, ``.user`` and ``.password``."""
 
     def setting(name: str) -> str | None:
         return spark.conf.get(f"{EXPORT_SETTINGS}.{name}", None)

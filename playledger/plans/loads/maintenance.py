@@ -69,9 +69,9 @@ def compact_plays(warehouse: Warehouse, months: Collection[str] | None = None) -
     plays = warehouse.read(PLAYS, months).distinct()
     has_track = F.col("track_id").isNotNull()
     set_aside = warehouse.read(UNTRACKED_PLAYS, months)
+    untracked = absent_rows(plays.where(~has_track), set_aside, UNTRACKED_PLAYS.key)
     warehouse.commit(
-        replace(PLAYS, plays.where(has_track), months),
-        append(UNTRACKED_PLAYS, absent_rows(plays.where(~has_track), set_aside, UNTRACKED_PLAYS.key)),
+        replace(PLAYS, plays.where(has_track), months), append(UNTRACKED_PLAYS, untracked)
     )
 
 

@@ -1,7 +1,8 @@
 -- The stored row counts as the oldest description. arg_max passes over null values.
 -- uses: flatten_tracks, flatten_audio_features
 WITH descriptions AS (
-    SELECT *, TIMESTAMP '-infinity' AS fetched_at, 0 AS response_id, 0 AS position FROM stored_tracks
+    SELECT *, TIMESTAMP '-infinity' AS fetched_at, 0 AS response_id, 0 AS position
+    FROM stored_tracks
     UNION ALL BY NAME SELECT * FROM flatten_tracks
     UNION ALL BY NAME SELECT * FROM flatten_audio_features
 ), newest AS (

@@ -10,7 +10,8 @@ WITH closed AS (
     ('rankings', (SELECT count(*) FROM stored_rankings), (SELECT count(*) FROM top_tracks_load)),
     ('plays', (SELECT count(*) FROM stored_plays), (SELECT count(*) FROM recent_plays_load)),
     ('tracks', (SELECT count(*) FROM stored_tracks), (SELECT count(*) FROM track_dimension_load)),
-    ('artists', (SELECT count(*) FROM stored_artists), (SELECT count(*) FROM artist_dimension_load)),
+    ('artists', (SELECT count(*) FROM stored_artists),
+                (SELECT count(*) FROM artist_dimension_load)),
     ('albums', (SELECT count(*) FROM stored_albums), (SELECT count(*) FROM album_dimension_load))
 )
 SELECT table_name, rows_before, rows_after - rows_before AS rows_added,

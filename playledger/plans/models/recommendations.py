@@ -113,10 +113,11 @@ def _shortlists(grouped: DataFrame, tracks: DataFrame) -> DataFrame:
     """The tracks that suit the mean taste of each ``group`` best."""
     means = grouped.groupBy("group").agg(vector_mean(F.col("vector"), TASTE_RANK).alias("taste"))
     all_means = means.agg(F.collect_list(F.struct("group", "taste"))).scalar()
+    score = dot(F.col("taste"), F.col("vector"), TASTE_RANK).alias("score")
     scored = (
         tracks.withColumn("means", all_means)
         .select("track_id", "vector", F.inline("means"))
-        .select("group", "track_id", dot(F.col("taste"), F.col("vector"), TASTE_RANK).alias("score"))
+        .select("group", "track_id", score)
     )
     best = top_per_group(scored, ["group"], [F.desc("score"), "track_id"], SHORTLIST_LENGTH)
     return best.select("group", "track_id")

@@ -49,7 +49,8 @@ def top_50_stay_prediction(
     stay_rate = training.agg(F.avg("label")).first()[0]
     if stay_rate in (None, 0, 1):
         # With one outcome or none there is nothing to tell apart.
-        return examples.select(*_RESULT, F.lit(0.5 if stay_rate is None else stay_rate).alias("probability"))
+        guess = 0.5 if stay_rate is None else stay_rate
+        return examples.select(*_RESULT, F.lit(guess).alias("probability"))
 
     features = [name for name in signals.columns if name not in _PAIR]
     stages = [
@@ -70,7 +71,8 @@ def stay_signals(inputs: Inputs) -> DataFrame:
     is_short = F.col("time_range") == "short_term"
 
     def current_rank(time_range: str) -> Column:
-        return F.min(F.when(F.col("is_current") & (F.col("time_range") == time_range), F.col("rank")))
+        is_listed = F.col("is_current") & (F.col("time_range") == time_range)
+        return F.min(F.when(is_listed, F.col("rank")))
 
     listed = materialize(
         rankings.withColumn("age", _days_before_latest(rankings, "valid_from"))
@@ -94,11 +96,13 @@ def stay_signals(inputs: Inputs) -> DataFrame:
         )
     )
     known = join_summary(listed.join(played, _PAIR, "left"), lists, ["listener_id"])
-    signals = known.join(inputs.table(TRACKS), "track_id", "left").select(
+    # A track that is missing from a longer list counts as ranked well below its end.
+    ranked = known.fillna(2 * LIST_LENGTH, list(RANK_COLUMNS.values()))
+    long_tailed = (*RANK_COLUMNS.values(), "plays", "recent_plays", "ranked_age", "list_age")
+    signals = ranked.join(inputs.table(TRACKS), "track_id", "left").select(
         *_PAIR,
         F.col("short_rank").alias("rank"),
-        *(F.log(F.coalesce(name, F.lit(2 * LIST_LENGTH))).alias(f"log_{name}") for name in RANK_COLUMNS.values()),
-        *(F.log1p(name).alias(f"log_{name}") for name in ("plays", "recent_plays", "ranked_age", "list_age")),
+        *(F.log1p(name).alias(f"log_{name}") for name in long_tailed),
         # A row older than its list's last change may only be left over from a longer list.
         (F.col("ranked_age") > F.col("list_age")).cast("int").alias("is_unmoved"),
         "short_stays",

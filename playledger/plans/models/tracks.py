@@ -28,7 +28,7 @@ from playledger.tables import ARTISTS, AUDIO_MEASURES, TRACKS, Table
 SOUND_CLUSTERS = Table(
     "models",
     "sound_clusters",
-    {"cluster": "int", "centre": "array<double>", "means": "array<double>", "scales": "array<double>"},
+    {"cluster": "int", **dict.fromkeys(("centre", "means", "scales"), "array<double>")},
     key=("cluster",),
 )
 
@@ -49,7 +49,9 @@ def _measured(tracks: DataFrame) -> DataFrame:
 
 def _standardised(means: list[float], scales: list[float]) -> Column:
     terms = zip(AUDIO_MEASURES, means, scales, strict=True)
-    return F.array(*((F.col(name) - mean) / scale if scale else F.lit(0.0) for name, mean, scale in terms))
+    return F.array(
+        *((F.col(name) - mean) / scale if scale else F.lit(0.0) for name, mean, scale in terms)
+    )
 
 
 def track_sound_clusters(
@@ -61,7 +63,7 @@ def track_sound_clusters(
     ``assign_sound_clusters``.
     """
     inputs = Inputs(spark, location)
-    # k-means draws its seeds by position, so the rows are put in an order that depends only on them.
+    # k-means draws its seeds by position, so the rows get an order that depends only on their ids.
     tracks = materialize(
         _measured(inputs.table(TRACKS))
         .select("track_id", *AUDIO_MEASURES)
@@ -69,7 +71,9 @@ def track_sound_clusters(
         .sortWithinPartitions("track_id")
     )
     count, means, scales = tracks.agg(
-        F.count("*"), F.array(*map(F.avg, AUDIO_MEASURES)), F.array(*map(F.stddev_pop, AUDIO_MEASURES))
+        F.count("*"),
+        F.array(*map(F.avg, AUDIO_MEASURES)),
+        F.array(*map(F.stddev_pop, AUDIO_MEASURES)),
     ).first()
     if count == 0:
         return tracks.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -118,7 +122,8 @@ def track_genre_prediction(
     and that of always answering the commonest genre.
     """
     inputs = Inputs(spark, location)
-    genres = inputs.table(ARTISTS).select("artist_id", first_element(F.col("genres")).alias("genre"))
+    main_genre = first_element(F.col("genres")).alias("genre")
+    genres = inputs.table(ARTISTS).select("artist_id", main_genre)
     split = (
         F.when(F.col("genre").isNull(), "unlabelled")
         .when(F.col("artist_id").rlike(r"[0-4]\z"), "test")
@@ -165,7 +170,8 @@ def track_popularity_model(
     inputs = Inputs(spark, location)
     artists = inputs.table(ARTISTS).selectExpr("artist_id", "popularity AS artist_popularity")
     tracks = _measured(inputs.table(TRACKS)).join(artists.dropna(), "artist_id")
-    coefficients = _least_squares(tracks.dropna(subset="popularity"), POPULARITY_INPUTS, "popularity")
+    rated = tracks.dropna(subset="popularity")
+    coefficients = _least_squares(rated, POPULARITY_INPUTS, "popularity")
     saved = POPULARITY_COEFFICIENTS.literal(spark, list(coefficients.items()))
     publish(inputs, target, POPULARITY_COEFFICIENTS, saved)
 

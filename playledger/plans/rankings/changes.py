@@ -7,9 +7,8 @@ from playledger.functions.arrays import distinct_elements, position_in
 from playledger.functions.times import day_of, epoch_micros, wall_clock
 from playledger.operators.keys import stack
 from playledger.operators.sequences import rows_before, with_max_before, with_previous
-from playledger.plans.rankings.report import track_details
 from playledger.sources.inputs import Inputs
-from playledger.tables import LIST_KEY, RANK_COLUMNS, RANKINGS, SLOT
+from playledger.tables import ARTISTS, LIST_KEY, RANK_COLUMNS, RANKINGS, SLOT, TRACKS
 
 LISTED_TRACK = (*LIST_KEY, "track_id")
 
@@ -39,12 +38,15 @@ def ranking_as_of(
 ) -> DataFrame:
     """All top lists as they stood at a past moment (UTC), next to each track's rank today."""
     inputs = Inputs(spark, location)
+    tracks = inputs.table(TRACKS).selectExpr("track_id", "artist_id", "name AS track_name")
+    artists = inputs.table(ARTISTS).selectExpr("artist_id", "name AS artist_name")
+    names = tracks.join(artists, "artist_id", "left")
     in_force = is_in_force(F.struct("valid_from", "valid_to"), wall_clock(moment))
     return (
         inputs.table(RANKINGS)
         .where(in_force)
         .join(best_current_ranks(inputs, "current_rank"), list(LISTED_TRACK), "left")
-        .join(track_details(inputs).select("track_id", "track_name", "artist_name"), "track_id", "left")
+        .join(names, "track_id", "left")
         .select(*SLOT, "track_id", "valid_from", "track_name", "artist_name", "current_rank")
     )
 

@@ -75,7 +75,7 @@ def album_track_lists(spark: SparkSession, location: str) -> DataFrame:
 
 
 def release_date_readings(spark: SparkSession, location: str) -> DataFrame:
-    """Every release date text that was sent, the date it is read as, and how many albums have it."""
+    """Every release date text that was sent, with its number of albums and how it is read."""
     entries = explode_entries(Inputs(spark, location).parsed(feeds.ALBUM_FEED), feeds.ALBUM_FEED)
     texts = entries.groupBy(F.col("entry.release_date").alias("date_text")).agg(
         F.count_distinct("entry.id").alias("albums")

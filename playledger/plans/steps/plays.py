@@ -13,7 +13,7 @@ from playledger.tables import LIST_LENGTH
 
 
 def response_inventory(spark: SparkSession, location: str) -> DataFrame:
-    """Every landed row of all feeds with its number of entries, which is null if it is unreadable."""
+    """Every landed row of all feeds with its number of entries; null if it is unreadable."""
     landed = Inputs(spark, location)
     return stack(
         landed.parsed(feed).select(
@@ -51,7 +51,8 @@ def play_time_readings(spark: SparkSession, location: str) -> DataFrame:
 def plays_by_second(spark: SparkSession, location: str) -> DataFrame:
     """The polled plays cut to whole UTC seconds, with how many logged instants each stands for."""
     entries = _timed_entries(Inputs(spark, location).parsed(PLAY_FEED)).dropna(subset="instant")
-    plays = entries.groupBy("listener_id", F.col("entry.track.id").alias("track_id"), "entry.played_utc")
+    track_id = F.col("entry.track.id").alias("track_id")
+    plays = entries.groupBy("listener_id", track_id, "entry.played_utc")
     return plays.agg(F.count_distinct("instant").alias("instants"))
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import TOP_LIST_FEED
 from playledger.operators.flatten import flatten, newest, page, readable
-from playledger.operators.history import Reentry, close_replaced, find_stays, merge_changes, new_versions
+from playledger.operators.history import (
+    Reentry,
+    close_replaced,
+    find_stays,
+    merge_changes,
+    new_versions,
+)
 from playledger.plans.rankings.report import track_details
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -47,7 +53,8 @@ def stamped_entries(spark: SparkSession, location: str) -> DataFrame:
 def staged_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """What a snapshot merge would stage: as a run would, but of the newest lists only."""
     landed = Inputs(spark, location)
-    return loading.staged_rows(loading.fresh_lists(loading.open_target(landed), _newest_lists(landed)))
+    lists = loading.fresh_lists(loading.open_target(landed), _newest_lists(landed))
+    return loading.staged_rows(lists)
 
 
 def rows_to_close(spark: SparkSession, location: str) -> DataFrame:
@@ -56,7 +63,9 @@ def rows_to_close(spark: SparkSession, location: str) -> DataFrame:
     return close_replaced(Inputs(spark, location).current_rankings(), stays).where("NOT is_current")
 
 
-def rows_to_open(spark: SparkSession, location: str, *, reentry: Reentry = Reentry.DROP) -> DataFrame:
+def rows_to_open(
+    spark: SparkSession, location: str, *, reentry: Reentry = Reentry.DROP
+) -> DataFrame:
     """The rankings that a snapshot merge would add to the history."""
     stays = find_stays(staged_snapshot(spark, location))
     return new_versions(Inputs(spark, location).table(RANKINGS), stays, reentry)

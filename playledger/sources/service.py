@@ -78,7 +78,7 @@ def plan_calls(wanted: Mapping[Endpoint, DataFrame]) -> DataFrame:
     return numbered.groupBy("kind", call).agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
 
-def call_service(calls: DataFrame, service: Service, policy: CallPolicy = CallPolicy()) -> DataFrame:
+def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
     """Make the planned calls now, and return them with the columns of landed responses.
 
     A call that fails or brings no readable answer is tried again; if it keeps failing, so does the

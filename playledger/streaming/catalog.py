@@ -37,7 +37,12 @@ DIMENSION_ARRIVALS = Table(
     partitioned_by=Partitioning("kind"),
 )
 
-_ENTRY = {"response_id": "bigint", "position": "int", "fetched_at": "timestamp_ntz", "track_id": "string"}
+_ENTRY = {
+    "response_id": "bigint",
+    "position": "int",
+    "fetched_at": "timestamp_ntz",
+    "track_id": "string",
+}
 
 FEATURE_ENTRIES = Table(
     "staging",

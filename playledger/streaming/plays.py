@@ -26,7 +26,7 @@ from playledger.tables import PLAYS, TRACKS, Table, by_month, by_week
 
 def _seen_plays(name: str) -> Table:
     columns = {"listener_id": "bigint", "track_id": "string", "played_utc": "timestamp_ntz"}
-    return Table("staging", name, columns, key=tuple(columns), partitioned_by=by_month("played_utc"))
+    return Table("staging", name, columns, tuple(columns), by_month("played_utc"))
 
 
 COUNTED_PLAYS = _seen_plays("counted_plays")
@@ -35,7 +35,12 @@ SESSION_PLAYS = _seen_plays("session_plays")
 HOURLY_ARTIST_PLAYS = Table(
     "reporting",
     "hourly_artist_plays",
-    {"hour_start": "timestamp_ntz", "artist_id": "string", "plays": "bigint", "duration_ms": "bigint"},
+    {
+        "hour_start": "timestamp_ntz",
+        "artist_id": "string",
+        "plays": "bigint",
+        "duration_ms": "bigint",
+    },
     key=("hour_start", "artist_id"),
     partitioned_by=by_week("hour_start"),
 )

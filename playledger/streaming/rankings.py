@@ -19,7 +19,10 @@ from playledger.tables import LIST_KEY, RANKINGS, Table
 
 # Whole responses, so that a backfill can still take the late ones in.
 TURNED_AWAY = Table(
-    "staging", "turned_away_lists", {**TOP_LIST_FEED.columns, "reason": "string"}, key=("response_id",)
+    "staging",
+    "turned_away_lists",
+    {**TOP_LIST_FEED.columns, "reason": "string"},
+    key=("response_id",),
 )
 
 

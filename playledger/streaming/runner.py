@@ -26,7 +26,9 @@ class Pace:
     every: str | None = None
 
 
-def commit_batch(root: str, step: BatchStep, batch: DataFrame, stream_id: str, batch_id: int) -> None:
+def commit_batch(
+    root: str, step: BatchStep, batch: DataFrame, stream_id: str, batch_id: int
+) -> None:
     """Commit the changes of one micro-batch together with its number, unless that was done before.
 
     Spark runs a batch again if it stopped between this commit and saving its own progress.
@@ -41,7 +43,7 @@ def commit_batch(root: str, step: BatchStep, batch: DataFrame, stream_id: str, b
 def start_stream(
     name: str, rows: DataFrame, root: str, step: BatchStep, pace: Pace
 ) -> StreamingQuery:
-    """Apply ``step`` to each micro-batch of ``rows``, resuming where the stream ``name`` stopped."""
+    """Apply ``step`` to each micro-batch of ``rows``, from where the stream ``name`` stopped."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The id lasts as long as the saved progress, and so as long as the batch numbering.

@@ -1,6 +1,7 @@
 -- uses: flatten_recent_plays
 WITH pauses AS (
-    SELECT *, played_utc - lag(played_utc) OVER (PARTITION BY listener_id ORDER BY played_utc) AS pause
+    SELECT *,
+           played_utc - lag(played_utc) OVER (PARTITION BY listener_id ORDER BY played_utc) AS pause
     FROM (SELECT DISTINCT listener_id, track_id, played_utc FROM flatten_recent_plays)
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 1800 SECOND)

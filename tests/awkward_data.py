@@ -17,11 +17,18 @@ from tests.support import OPEN_END, at, ids, play, polled, ranking, response
 TRACK_IDS = ["hit", "Hit", "hit!", "é", "😀", "ｚ", *(f"t{number}" for number in range(34))]
 ARTIST_IDS = ["A0", *(f"a{number}" for number in range(14))]
 ALBUM_IDS = ["B0", *(f"b{number}" for number in range(9))]
-NAMES = ["Echo", " echo\t", "ECHO", "Écho", "Two\r\n Lines", "two lines", '"Quoted" 🎵', "", " ", None]
+NAMES = ["Echo", " echo\t", "ECHO", "Écho", "A\r\n B", "a b", '"Quoted" 🎵', "", " ", None]
 GENRES = ["rock", " Rock", "POP ", "früh", "", None]
 
 BROKEN_PAYLOADS = [None, "", "null", "<html></html>", '{"error":{"status":429}}', '{"items":null}']
-INVALID_TIMES = [None, "", "soon", "2024-10-21T10:00:00", "2024-02-30T10:00:00Z", "2024-10-21T24:00:00Z"]
+INVALID_TIMES = [
+    None,
+    "",
+    "soon",
+    "2024-10-21T10:00:00",
+    "2024-02-30T10:00:00Z",
+    "2024-10-21T24:00:00Z",
+]
 RELEASE_DATES = ["1999", "1999-07", "1999-07-04", "0000", "2019-02-30", "1999-7", " 1999", "", None]
 
 # Times just before a clock change or the end of a week, month or year.
@@ -71,13 +78,16 @@ class _Maker(random.Random):
         return chosen and ids(*chosen)
 
     def play_time(self) -> datetime:
-        return self.choice(EDGES) + timedelta(seconds=self.choice([0, 1, 1800, 1801, 3600, 5401, 9000]))
+        edge, seconds = self.choice(EDGES), self.choice([0, 1, 1800, 1801, 3600, 5401, 9000])
+        return edge + timedelta(seconds=seconds)
 
     def responses(self, feed: feeds.Feed, count: int, entry) -> list[dict]:
         rows = []
         for number in self.sample(range(count), count):
-            entries = [self.choice([None, {}, *[entry()] * 10]) for _ in range(self.choice([0, 3, 6, 14]))]
-            fetched_at = at(days=self.randrange(4), seconds=self.choice([-300, 0, 0.5, 300, 600, 601]))
+            length = self.choice([0, 3, 6, 14])
+            entries = [self.choice([None, {}, *[entry()] * 10]) for _ in range(length)]
+            days, seconds = self.randrange(4), self.choice([-300, 0, 0.5, 300, 600, 601])
+            fetched_at = at(days=days, seconds=seconds)
             row = response(
                 feed,
                 number,
@@ -87,19 +97,22 @@ class _Maker(random.Random):
                 fetched_at=fetched_at,
                 landed_at=fetched_at + timedelta(days=self.choice([0, 0, 0, 1, 9])),
             )
+            text = row["payload"]
             if self.random() < 0.15:
-                row["payload"] = self.choice([*BROKEN_PAYLOADS, row["payload"][:-1], row["payload"] + "}"])
+                row["payload"] = self.choice([*BROKEN_PAYLOADS, text[:-1], text + "}"])
             elif self.random() < 0.3:
-                row["payload"] = json.dumps(json.loads(row["payload"]), indent=2, ensure_ascii=False)
+                row["payload"] = json.dumps(json.loads(text), indent=2, ensure_ascii=False)
             rows += [row] * self.choice([1, 1, 1, 3])
         return rows
 
     def full_polls(self) -> list[dict]:
         def poll(number: int) -> dict:
             start = at(days=20 + number + self.randrange(3))
-            entries = [polled(self.track_id(), start + timedelta(minutes=step)) for step in range(49)]
+            times = (start + timedelta(minutes=step) for step in range(49))
+            entries = [polled(self.track_id(), time) for time in times]
             entries += [None] * self.choice([0, 1, 1])
-            return response(feeds.PLAY_FEED, 1000 + number, entries, fetched_at=at(days=40 + number // 3))
+            fetched_at = at(days=40 + number // 3)
+            return response(feeds.PLAY_FEED, 1000 + number, entries, fetched_at=fetched_at)
 
         return [poll(number) for number in range(9)]
 
@@ -107,7 +120,8 @@ class _Maker(random.Random):
         return {"id": self.track_id(), "type": "track"}
 
     def poll_entry(self) -> dict:
-        text = self.play_time().isoformat() + self.choice(["Z", "Z", ".999Z", ".1Z", "+05:30", ".5-00:30"])
+        endings = ["Z", "Z", ".999Z", ".1Z", "+05:30", ".5-00:30"]
+        text = self.play_time().isoformat() + self.choice(endings)
         track_id = self.choice([None, *[self.track_id()] * 9])
         return polled(track_id, self.choice([self.choice(INVALID_TIMES), *[text] * 9]))
 
@@ -123,11 +137,13 @@ class _Maker(random.Random):
     def feature_entry(self) -> dict:
         measures = {name: self.choice([None, *[0, 2.5e-05, 0.5, 1] * 6]) for name in AUDIO_MEASURES}
         categories = {"key": self.choice([None, -1, 0, 11]), "mode": self.choice([None, 0, 1, 2])}
-        return {"id": self.track_id(), "time_signature": 4, **categories, **measures, "liveness": 0.1}
+        constants = {"time_signature": 4, "liveness": 0.1}
+        return {"id": self.track_id()} | categories | measures | constants
 
     def track_entry(self) -> dict:
         album = self.choice(ids(None, *ALBUM_IDS))
-        return {"id": self.track_id(), "artists": self.objects(ARTIST_IDS), "album": album} | self.details()
+        links = {"id": self.track_id(), "artists": self.objects(ARTIST_IDS), "album": album}
+        return links | self.details()
 
     def artist_entry(self) -> dict:
         return {"id": self.choice(ARTIST_IDS), "genres": self.some(GENRES)} | self.details()
@@ -152,21 +168,30 @@ class _Maker(random.Random):
     def album(self, album_id: str) -> dict:
         released = self.choice([None, date(1999, 1, 1), date(2024, 2, 29)])
         track_ids = self.choice([self.some(TRACK_IDS), ["hit", "hit", *self.sample(TRACK_IDS, 2)]])
-        return self.details() | {"album_id": album_id, "release_date": released, "track_ids": track_ids}
+        own = {"album_id": album_id, "release_date": released, "track_ids": track_ids}
+        return self.details() | own
 
     def plays(self) -> list[dict]:
         times = [self.play_time() for _ in range(250)]
         times += [at(days=-day, minutes=self.randrange(90)) for day in range(40) for _ in range(25)]
-        rows = [play(self.listener_id(), self.choice([None, *[self.track_id()] * 15]), time) for time in times]
+        rows = [
+            play(self.listener_id(), self.choice([None, *[self.track_id()] * 15]), time)
+            for time in times
+        ]
         return [*rows, *[play(1, "hit", EDGES[0])] * 500, play(9, None, at(days=100))]
 
     def rankings(self) -> list[dict]:
         rows = {}
         for _ in range(250):
-            start = at(days=self.choice([-63, -56, -50, -50, -14, -7, 0]), microseconds=self.choice([0, 0, 1]))
+            days = self.choice([-63, -56, -50, -50, -14, -7, 0])
+            start = at(days=days, microseconds=self.choice([0, 0, 1]))
             end = self.choice([OPEN_END, start + timedelta(days=self.choice([-1, 0, 7, 13, 42]))])
-            owner = {"listener_id": self.choice([1, 1, 2, 5]), "time_range": self.choice([*RANK_COLUMNS, "other"])}
-            row = ranking(self.track_id(), self.choice([1, 2, 3, 4, 5, 50, 51]), start, end, **owner)
+            owner = {
+                "listener_id": self.choice([1, 1, 2, 5]),
+                "time_range": self.choice([*RANK_COLUMNS, "other"]),
+            }
+            track_id, rank = self.track_id(), self.choice([1, 2, 3, 4, 5, 50, 51])
+            row = ranking(track_id, rank, start, end, **owner)
             row["is_current"] ^= self.random() < 0.1
             rows[(row["track_id"], row["rank"], *owner.values())] = row
         return list(rows.values())

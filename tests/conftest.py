@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            # A zone with clock changes of its own shows up any result that depends on the session's.
+            # A zone with its own clock changes shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )

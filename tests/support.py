@@ -83,7 +83,8 @@ def response(feed: Feed, number: int, entries: list | str | None, **envelope) ->
         entries = json.dumps({feed.array: entries} if feed.array else entries)
     fetched_at = envelope.get("fetched_at", at(hours=number))
     defaults = {"listener_id": 1, "time_range": "short_term", "landed_at": fetched_at}
-    return {"response_id": number, "fetched_at": fetched_at, "payload": entries} | defaults | envelope
+    row = {"response_id": number, "fetched_at": fetched_at, "payload": entries}
+    return row | defaults | envelope
 
 
 def ids(*values: str | None) -> list[dict | None]:
@@ -127,13 +128,15 @@ def _sort_key(row: tuple) -> tuple:
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small frame, or of some of its columns, in a fixed order."""
     table = (rows.select(*columns) if columns else rows).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
+    values = (column.to_pylist() for column in table.columns)
+    return sorted(zip(*values, strict=True), key=_sort_key)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order, with floating-point values equal up to rounding."""
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
+    in_order = (sorted(rows, key=_sort_key) for rows in (actual, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 

@@ -13,7 +13,8 @@ def test_every_job_is_listed_and_described(capsys):
 
 def test_a_job_runs_with_its_options_and_writes_its_result(spark, small_sample, tmp_path):
     output = str(tmp_path / "page")
-    main(["run", "top_list_page", small_sample, "time_range=short_term", "limit=2", "--output", output])
+    options = ["time_range=short_term", "limit=2", "--output", output]
+    main(["run", "top_list_page", small_sample, *options])
     written = spark.read.parquet(output).select("time_range", "rank").distinct()
     assert sorted(written.collect()) == [("short_term", 1), ("short_term", 2)]
 

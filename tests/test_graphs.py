@@ -33,12 +33,14 @@ def test_components_of_long_shuffled_chains(spark):
     chains = [nodes[:1500], nodes[1500:1999]]
     cliques = [chain[start : start + 2] for chain in chains for start in range(len(chain))]
     found = graphs.connected_components(memberships(spark, [*cliques, nodes[-1:]]))
-    assert dict(rows_of(found)) == {node: min(chain) for chain in [*chains, nodes[-1:]] for node in chain}
+    expected = {node: min(chain) for chain in [*chains, nodes[-1:]] for node in chain}
+    assert dict(rows_of(found)) == expected
 
 
 def test_neighbours_are_counted_once_across_overlapping_cliques(spark):
     pick = random.Random(1)
-    cliques = [range(3000), *(pick.sample(range(2990, 3020), pick.randint(1, 6)) for _ in range(25))]
+    small = (pick.sample(range(2990, 3020), pick.randint(1, 6)) for _ in range(25))
+    cliques = [range(3000), *small]
     expected = {
         node: len({other for clique in cliques if node in clique for other in clique}) - 1
         for node in set().union(*cliques)
@@ -49,7 +51,8 @@ def test_neighbours_are_counted_once_across_overlapping_cliques(spark):
 def test_the_search_takes_the_smallest_nearer_neighbour(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_LEVELS_PER_CHECKPOINT", 2)
     cliques = [(5, 4, 3), (4, 9), (3, 9), (9, 1), (1, 0, 2), (7, 8)]
-    found = graphs.shortest_hops(memberships(spark, cliques), spark.createDataFrame([(5,)], "node int"))
+    sources = spark.createDataFrame([(5,)], "node int")
+    found = graphs.shortest_hops(memberships(spark, cliques), sources)
     assert rows_of(found, "node", "hops", "via") == [
         (0, 4, 1),
         (1, 3, 9),
@@ -69,7 +72,8 @@ def test_page_rank_with_a_split_hub_sinks_and_a_lone_node(spark):
         iterations=4,
         edges_per_lane=2,
     )
-    assert dict(rows_of(scores)) == pytest.approx(power_iteration(list(range(10)), edges, 4), rel=1e-12)
+    expected = power_iteration(list(range(10)), edges, 4)
+    assert dict(rows_of(scores)) == pytest.approx(expected, rel=1e-12)
 
 
 def test_track_flow_rank_is_twenty_power_iterations(spark, awkward):

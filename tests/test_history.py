@@ -77,15 +77,20 @@ def test_a_return_and_a_shorter_list(spark, tmp_path, reentry):
 def test_a_late_list_is_stale_even_if_the_newer_one_changed_nothing(spark, tmp_path, target):
     on_time = [response(TOP_LIST_FEED, hour, ids("A")) for hour in (1, 3)]
     late = [response(TOP_LIST_FEED, 2, ids("B"))]
-    ranking_history_backfill(spark, write_inputs(tmp_path / "1", top_list_responses=on_time), target=target)
-    history = top_tracks_load(spark, write_inputs(tmp_path / "2", top_list_responses=late), target=target)
+    archive = write_inputs(tmp_path / "archive", top_list_responses=on_time)
+    ranking_history_backfill(spark, archive, target=target)
+    landed = write_inputs(tmp_path / "landed", top_list_responses=late)
+    history = top_tracks_load(spark, landed, target=target)
     assert rows_of(history, *INTERVALS) == [(1, "A", at(hours=1), OPEN_END)]
 
 
 def test_merging_a_snapshot_again_changes_nothing(spark, tmp_path, target):
     location = write_inputs(
         tmp_path / "landed",
-        top_list_responses=[response(TOP_LIST_FEED, 1, ids("X")), response(TOP_LIST_FEED, 2, ids("B"))],
+        top_list_responses=[
+            response(TOP_LIST_FEED, 1, ids("X")),
+            response(TOP_LIST_FEED, 2, ids("B")),
+        ],
         stored_rankings=[ranking("A", 1, at(hours=0))],
     )
     expected = [(1, "A", at(hours=0), at(hours=2)), (1, "B", at(hours=2), OPEN_END)]

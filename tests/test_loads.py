@@ -42,7 +42,8 @@ def test_a_run_stopped_after_each_step_ends_like_an_unbroken_one(spark, awkward,
         with pytest.raises(RunStopped):
             sync(landed, Warehouse(spark, target), after_step=stop)
         now = Warehouse(spark, target)
-        assert {table for table in LOADED_STATE if now.layout(table) != start.layout(table)} == written
+        changed = {table for table in LOADED_STATE if now.layout(table) != start.layout(table)}
+        assert changed == written
 
     sync(landed, Warehouse(spark, target))
     rerun = loads.warehouse_sync(spark, awkward, target=target)
@@ -98,7 +99,7 @@ def test_null_or_repeated_keys_are_refused(spark, tmp_path, target, keys):
 
 def test_compacting_one_month_leaves_the_others_untouched(spark, tmp_path, target):
     march, april = datetime(2024, 3, 31, 23, 59, 59), datetime(2024, 4, 1)
-    stored = [play(1, track_id, time) for track_id in ("a", "a", None, None) for time in (march, april)]
+    stored = [play(1, track_id, time) for track_id in ("a", None) for time in (march, april)] * 2
     location = write_inputs(tmp_path / "in", stored_plays=stored)
     figures = ("rows_read", "rows_kept", "rows_set_aside", "copies_dropped")
 
@@ -122,7 +123,8 @@ def test_compacting_one_month_leaves_the_others_untouched(spark, tmp_path, targe
 def test_imported_landing_folders_feed_the_jobs_and_misfits_are_set_aside(spark, awkward, tmp_path):
     landing, imported = tmp_path / "landing", str(tmp_path / "imported")
     for feed in ALL_FEEDS:
-        write_landing_folder(Inputs(spark, awkward).responses(feed).repartition(2), str(landing), feed)
+        responses = Inputs(spark, awkward).responses(feed)
+        write_landing_folder(responses.repartition(2), str(landing), feed)
     # Lines made up for this test: cut off, of a wrong type, and without their times.
     misfits = ['{"response_id": 7', json.dumps({"response_id": "seven"}), '{"response_id":7}']
     (landing / PLAY_FEED.name / "stray.json").write_text("\n".join(misfits))
@@ -133,5 +135,5 @@ def test_imported_landing_folders_feed_the_jobs_and_misfits_are_set_aside(spark,
     for feed in ALL_FEEDS:
         copy, original = (Inputs(spark, place).responses(feed) for place in (imported, awkward))
         assert rows_of(copy) == rows_of(original)
-    assert_matches_sql(flatten_recent_plays(spark, imported), "flatten_recent_plays", awkward)
-    assert_matches_sql(stream_listening_sessions(spark, imported), "stream_listening_sessions", awkward)
+    for job in flatten_recent_plays, stream_listening_sessions:
+        assert_matches_sql(job(spark, imported), job.__name__, awkward)

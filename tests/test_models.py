@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from playledger.operators.factors import factorize
 from playledger.plans import models
 from playledger.plans.models.registry import MODEL_SCORES, load_model
-from playledger.plans.models.tracks import GENRE_MODEL, POPULARITY_COEFFICIENTS, assign_sound_clusters
+from playledger.plans.models.tracks import (
+    GENRE_MODEL,
+    POPULARITY_COEFFICIENTS,
+    assign_sound_clusters,
+)
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Warehouse
 from playledger.sql import statement
@@ -32,15 +36,18 @@ def saved_scores(spark, target: str) -> dict[str, float]:
 
 
 def test_sound_clusters_are_tight_and_can_place_tracks_again(spark, location, target):
-    tracks = connect(location).sql(f"FROM stored_tracks WHERE {IS_MEASURED}").df().set_index("track_id")
+    query = f"FROM stored_tracks WHERE {IS_MEASURED}"
+    tracks = connect(location).sql(query).df().set_index("track_id")
     points = (tracks[MEASURES] - tracks[MEASURES].mean()).round(12)
     points = (points / points.std(ddof=0)).fillna(0)
-    result = models.track_sound_clusters(spark, location, target=target).toPandas().set_index("track_id")
+    clusters = models.track_sound_clusters(spark, location, target=target)
+    result = clusters.toPandas().set_index("track_id")
     assert sorted(result.index) == sorted(points.index) and set(result.cluster) <= set(range(8))
 
     points = points.loc[result.index]
     centres = points.groupby(result.cluster).mean().loc[result.cluster]
-    assert result.distance.to_numpy() == pytest.approx(np.linalg.norm(points - centres.to_numpy(), axis=1))
+    distances = np.linalg.norm(points - centres.to_numpy(), axis=1)
+    assert result.distance.to_numpy() == pytest.approx(distances)
     assert (result.distance**2).sum() <= 0.65 * (points**2).sum().sum()
     placed = assign_sound_clusters(Warehouse(spark, target), Inputs(spark, location).table(TRACKS))
     nearest = placed.toPandas().set_index("track_id").cluster[result.index]
@@ -49,7 +56,8 @@ def test_sound_clusters_are_tight_and_can_place_tracks_again(spark, location, ta
 
 def test_sound_clusters_do_not_depend_on_row_order(spark, awkward, tmp_path):
     reversed_rows = write_inputs(tmp_path, stored_tracks=awkward_tables()["stored_tracks"][::-1])
-    assert_same_rows(*(rows_of(models.track_sound_clusters(spark, place)) for place in (awkward, reversed_rows)))
+    results = (models.track_sound_clusters(spark, place) for place in (awkward, reversed_rows))
+    assert_same_rows(*map(rows_of, results))
 
 
 def test_genre_prediction_labels_every_track_and_saves_its_model(spark, location, sample, target):
@@ -62,7 +70,8 @@ def test_genre_prediction_labels_every_track_and_saves_its_model(spark, location
     result = models.track_genre_prediction(spark, location, target=target)
     rows = result.collect()
     assert_same_rows([row[:3] for row in rows], connect(location).sql(query).fetchall())
-    assert {row.predicted_genre for row in rows} <= {row.genre for row in rows if row.split == "train"}
+    learned = {row.genre for row in rows if row.split == "train"}
+    assert {row.predicted_genre for row in rows} <= learned
 
     scores = saved_scores(spark, target)
     accuracy = np.mean([row.genre == row.predicted_genre for row in rows if row.split == "test"])
@@ -71,7 +80,8 @@ def test_genre_prediction_labels_every_track_and_saves_its_model(spark, location
         assert accuracy >= scores["baseline_accuracy"] + 0.15
     tracks = Inputs(spark, location).table(TRACKS).dropna(subset=MEASURES)
     again = load_model(Warehouse(spark, target), GENRE_MODEL).transform(tracks)
-    assert rows_of(again, "track_id", "predicted_genre") == rows_of(result, "track_id", "predicted_genre")
+    answers = ("track_id", "predicted_genre")
+    assert rows_of(again, *answers) == rows_of(result, *answers)
 
 
 def test_popularity_is_the_least_squares_fit(spark, location, target):
@@ -88,9 +98,11 @@ def test_popularity_is_the_least_squares_fit(spark, location, target):
     result = models.track_popularity_model(spark, location, target=target).toPandas()
     expected = result.set_index("track_id").expected_popularity
     assert sorted(expected.index) == sorted(tracks.index)
-    assert expected[tracks.index[known]].tolist() == pytest.approx(list(terms[known] @ solution), abs=1e-5)
+    fitted = list(terms[known] @ solution)
+    assert expected[tracks.index[known]].tolist() == pytest.approx(fitted, abs=1e-5)
     saved = dict(rows_of(Warehouse(spark, target).read(POPULARITY_COEFFICIENTS)))
-    assert expected[tracks.index].tolist() == pytest.approx(list(terms @ terms.columns.map(saved).to_numpy()), abs=1e-5)
+    from_saved = list(terms @ [saved[term] for term in terms.columns])
+    assert expected[tracks.index].tolist() == pytest.approx(from_saved, abs=1e-5)
 
 
 def test_stay_prediction_ranks_held_out_listeners_well(spark, location, sample, target):
@@ -112,10 +124,11 @@ def test_stay_prediction_ranks_held_out_listeners_well(spark, location, sample,
     assert all(0 <= row.probability <= 1 for row in rows)
     if location == sample:
         tested = [row for row in rows if row.split == "test"]
-        stayed, left = ([row.probability for row in tested if row.stayed == fate] for fate in (True, False))
+        stayed = [row.probability for row in tested if row.stayed]
+        left = [row.probability for row in tested if not row.stayed]
         area = np.greater.outer(stayed, left).mean()
         assert area >= 0.7
-        assert saved_scores(spark, target) == {"test_area_under_roc": pytest.approx(area, abs=0.005)}
+        assert saved_scores(spark, target)["test_area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
 def test_recommendations_beat_recommending_what_is_popular(spark, sample):
@@ -133,14 +146,15 @@ def test_recommendations_beat_recommending_what_is_popular(spark, sample):
     for listener in {listener for listener, _ in heard}:
         unheard = [track for track in popular if (listener, track) not in heard]
         baseline_hits += sum((listener, track) in later for track in unheard[:10])
-        _, places, tracks, scores, played = zip(*(row for row in rows if row[0] == listener), strict=True)
+        own = (row for row in rows if row.listener_id == listener)
+        _, places, tracks, scores, played = zip(*own, strict=True)
         assert places == tuple(range(1, 11)) and len(set(tracks) & set(unheard)) == 10
         assert list(scores) == sorted(scores, reverse=True)
         assert list(played) == [(listener, track) in later for track in tracks]
     assert sum(row.was_played for row in rows) > baseline_hits
 
 
-def test_recommendations_ignore_held_out_tracks_and_exhaust_a_small_catalog(spark, tmp_path, monkeypatch):
+def test_all_unheard_tracks_are_offered_whatever_was_held_out(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("playledger.plans.models.recommendations.SHORTLIST_LENGTH", 1)
     heard = {1: "abcde", 2: "abc", 3: "e"}
     training = [play(listener, track, at()) for listener in heard for track in heard[listener]]
@@ -155,8 +169,10 @@ def test_recommendations_ignore_held_out_tracks_and_exhaust_a_small_catalog(spar
 
 def test_factors_of_sharded_keys_still_separate_two_tastes(spark):
     counts = spark.range(40 * 20).selectExpr("id div 20 AS row", "id % 20 AS column", "3 AS count")
-    factors = factorize(counts.where(F.col("row") % 2 == F.col("column") % 2), 4, counts_per_shard=8)
-    rows, columns = (dict(rows_of(side, "key", "vector")) for side in (factors.rows, factors.columns))
+    liked = counts.where(F.col("row") % 2 == F.col("column") % 2)
+    factors = factorize(liked, 4, counts_per_shard=8)
+    rows = dict(rows_of(factors.rows, "key", "vector"))
+    columns = dict(rows_of(factors.columns, "key", "vector"))
     assert (len(rows), len(columns)) == (40, 20)
     for row, taste in rows.items():
         best = sorted(columns, key=lambda column: -np.dot(taste, columns[column]))[:10]
@@ -166,8 +182,10 @@ def test_factors_of_sharded_keys_still_separate_two_tastes(spark):
 def test_embeddings_predict_transitions_they_have_not_seen(spark, sample, tmp_path):
     database = connect(sample)
     earlier = database.sql("FROM stored_plays WHERE played_at < '2024-09-01'").fetchall()
-    location = write_inputs(tmp_path, stored_plays=[*(play(*row) for row in earlier), play(-1, "alone", at())])
-    vectors = dict(rows_of(models.track_session_embeddings(spark, location), "track_id", "embedding"))
+    plays = [*(play(*row) for row in earlier), play(-1, "alone", at())]
+    location = write_inputs(tmp_path, stored_plays=plays)
+    embeddings = models.track_session_embeddings(spark, location)
+    vectors = dict(rows_of(embeddings, "track_id", "embedding"))
     assert vectors.keys() == {"alone"} | {row[1] for row in earlier if row[1] is not None}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
 
@@ -177,7 +195,7 @@ def test_embeddings_predict_transitions_they_have_not_seen(spark, sample, tmp_pa
     )
     pick, tracks = random.Random(0), sorted(vectors)
     wins = [
-        np.dot(vectors[track], vectors[after]) > np.dot(vectors[track], vectors[pick.choice(tracks)])
+        np.dot(vectors[track], np.subtract(vectors[after], vectors[pick.choice(tracks)])) > 0
         for track, after in sorted(every - seen)
         if track in vectors and after in vectors
     ]

@@ -29,8 +29,11 @@ def test_play_times_are_cut_to_the_second_and_put_on_the_local_clock(spark):
         "2024-07-01T00:00:00.5-00:30": datetime(2024, 6, 30, 19, 30),
         "1969-12-31T23:59:59.5Z": datetime(1969, 12, 31, 17, 59, 59),
     }
-    local = evaluate(spark, lambda text: times.utc_to_local(times.parse_instant(text)), "string", cases)
-    assert local == cases
+
+    def local_time(text):
+        return times.utc_to_local(times.parse_instant(text))
+
+    assert evaluate(spark, local_time, "string", cases) == cases
 
 
 def test_times_without_a_zone_or_off_the_calendar_are_invalid(spark):
@@ -66,7 +69,8 @@ def test_release_dates_are_completed_or_dropped(spark):
         "1999": date(1999, 1, 1),
         "1999-07": date(1999, 7, 1),
         "1999-07-04": date(1999, 7, 4),
-        **dict.fromkeys(["0000", "0000-01-01", "2019-02-30", "1999-7", " 1999", "1999-07-04T", "junk"]),
+        **dict.fromkeys(["0000", "0000-01-01", "2019-02-30"]),
+        **dict.fromkeys(["1999-7", " 1999", "1999-07-04T", "junk"]),
     }
     assert evaluate(spark, times.parse_release_date, "string", cases) == cases
 
@@ -126,6 +130,7 @@ def test_bad_input_is_quarantined_once_with_its_payload(spark, tmp_path, target)
 
     kept = rows_of(Warehouse(spark, target).read(QUARANTINE), "position", "reason", "payload")
     expected = [(0, "unreadable", payload) for payload in [*broken, '{"id":"a"}']]
-    expected += [(*fault, poll["payload"]) for fault in [(1, "bad_time"), (2, "no_id"), (3, "no_id")]]
+    faults = [(1, "bad_time"), (2, "no_id"), (3, "no_id")]
+    expected += [(*fault, poll["payload"]) for fault in faults]
     assert sorted(kept, key=repr) == sorted(expected, key=repr)
     assert jobs.flatten_top_lists(spark, location).isEmpty()

@@ -13,8 +13,8 @@ from tests.support import plan_of
 def test_the_report_reads_only_the_rows_and_columns_it_needs(spark, small_sample):
     plan = plan_of(JOBS["top_50_report"](spark, small_sample))
     assert "EqualTo(is_current,true)" in plan
-    scanned = " ".join(re.findall(r"ReadSchema: .*", plan))
-    assert not {"valid_from", "valid_to", "artist_ids", "track_ids"} & set(re.findall(r"\w+", scanned))
+    scanned = re.findall(r"\w+", " ".join(re.findall(r"ReadSchema: .*", plan)))
+    assert not {"valid_from", "valid_to", "artist_ids", "track_ids"} & set(scanned)
 
 
 def test_the_time_range_filter_reaches_the_scan(spark, small_sample):
@@ -27,7 +27,7 @@ def test_payloads_and_play_times_are_parsed_once(spark, small_sample):
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, small_sample):
-    assert re.search(r"row_number\(\), 50, Partial", plan_of(JOBS["trending_tracks"](spark, small_sample)))
+    assert "row_number(), 50, Partial" in plan_of(JOBS["trending_tracks"](spark, small_sample))
 
 
 @pytest.fixture
@@ -48,7 +48,8 @@ def skew_aware(spark):
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skew_aware):
-    rows = skew_aware.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    numbers = skew_aware.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     joined = join_summary(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)

@@ -19,7 +19,8 @@ def test_one_key_with_a_third_of_the_rows_is_not_balanced(spark):
 
 def test_running_values_carry_across_slices(spark, either_balance):
     pick = random.Random(0)
-    rows = [(pick.choice("aaab"), step, pick.randrange(99)) for step in pick.sample(range(400), 150)]
+    steps = pick.sample(range(400), 150)
+    rows = [(pick.choice("aaab"), step, pick.randrange(99)) for step in steps]
     result = spark.createDataFrame(rows, "key string, step int, value int")
     order = {"group": ["key"], "order": ["step"], "slice_by": F.floor(F.col("step") / 10)}
     result = sequences.with_previous(result, "previous", "value", **order)
@@ -46,11 +47,15 @@ def test_the_as_of_join_takes_the_first_partner_in_reach(spark):
         [(pick.choice("ab"), at(seconds=pick.randrange(600) / 2), tag) for tag in range(count)]
         for count in (400, 120)
     )
-    sides = (spark.createDataFrame(rows, "key string, time timestamp_ntz, tag int") for rows in (left, right))
-    joined = sequences.join_next_within(*sides, key=["key"], time="time", tiebreak=["tag"], reach_seconds=3)
+    schema = "key string, time timestamp_ntz, tag int"
+    sides = (spark.createDataFrame(rows, schema) for rows in (left, right))
+    joined = sequences.join_next_within(
+        *sides, key=["key"], time="time", tiebreak=["tag"], reach_seconds=3
+    )
 
     def partner(key, time):
-        offers = [row for row in right if row[0] == key and 0 <= (row[1] - time).total_seconds() <= 3]
+        same_key = (row for row in right if row[0] == key)
+        offers = [row for row in same_key if 0 <= (row[1] - time).total_seconds() <= 3]
         return min(offers)[2] if offers else None
 
     actual = joined.select("tag", F.col("partner.tag").alias("partner"))

@@ -1,5 +1,6 @@
 """The searches that avoid comparing all pairs, against comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -71,7 +72,8 @@ def test_similar_sets_with_copies_a_shared_hit_and_a_giant(spark):
 def test_similar_listeners_are_true_and_nearly_complete(spark, request, data):
     location = request.getfixturevalue(data)
     sets = {}
-    for listener, track in rows_of(Inputs(spark, location).current_rankings(), "listener_id", "track_id"):
+    current = Inputs(spark, location).current_rankings()
+    for listener, track in rows_of(current, "listener_id", "track_id"):
         sets.setdefault(listener, set()).add(track)
     expected = qualifying_pairs(sets, 0.3)
     found = rows_of(discovery.similar_listeners(spark, location))
@@ -90,7 +92,7 @@ def assert_nearest(found: list[tuple], points: dict, count: int) -> None:
     lists = {}
     for id_, neighbour, place, distance in found:
         assert neighbour != id_
-        assert distance == pytest.approx(np.linalg.norm(np.subtract(points[id_], points[neighbour])))
+        assert distance == pytest.approx(math.dist(points[id_], points[neighbour]))
         lists.setdefault(id_, []).append((distance, neighbour, place))
     matrix = np.array(list(points.values()))
     for id_, point in points.items():

@@ -12,7 +12,16 @@ from playledger.streaming.rankings import TURNED_AWAY
 from playledger.streaming.runner import Pace
 from playledger.tables import PLAYS, QUARANTINE
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, at, ids, polled, response, rows_of, write_inputs, write_rows
+from tests.support import (
+    assert_matches_sql,
+    at,
+    ids,
+    polled,
+    response,
+    rows_of,
+    write_inputs,
+    write_rows,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -73,7 +82,8 @@ def test_a_late_play_joins_sessions_of_different_weeks(spark, tmp_path, target):
     for number, sessions in enumerate([apart, apart, [(1, sunday, monday, 3)]]):
         entries = [polled("a", time) for time in polls[number]]
         land(location, feeds.PLAY_FEED, number, [response(feeds.PLAY_FEED, number, entries)])
-        assert rows_of(streaming.stream_listening_sessions(spark, location, target=target)) == sessions
+        result = streaming.stream_listening_sessions(spark, location, target=target)
+        assert rows_of(result) == sessions
 
 
 def test_late_and_unreadable_lists_go_to_the_side_table(spark, tmp_path, target):
@@ -84,7 +94,8 @@ def test_late_and_unreadable_lists_go_to_the_side_table(spark, tmp_path, target)
         response(feeds.TOP_LIST_FEED, 4, None),
     ]
     location = write_inputs(tmp_path / "landed", top_list_responses=lists)
-    assert rows_of(streaming.stream_rankings(spark, location, target=target), "track_id") == [("a",)]
+    history = streaming.stream_rankings(spark, location, target=target)
+    assert rows_of(history, "track_id") == [("a",)]
     turned_away = Warehouse(spark, target).read(TURNED_AWAY)
     assert rows_of(turned_away, "response_id", "reason", "payload") == [
         (2, "not_newer", lists[1]["payload"]),

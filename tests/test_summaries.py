@@ -30,7 +30,8 @@ def test_artist_reach(spark, location):
     exact = sorted(connect(location).sql(query).fetchall())
     estimated = sorted(rows_of(listening.approx_artist_reach(spark, location)))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=1)
+    true_counts = [row[3] for row in exact]
+    assert [row[3] for row in estimated] == pytest.approx(true_counts, rel=0.05, abs=1)
 
 
 def test_feature_quantiles(spark, location):
