@@ -13,3 +13,13 @@ def weighted_mean(value: str, weight: str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def varies(value: str) -> Column:
+    """Whether a column has two different values. Rounding can give a constant a tiny variance."""
+    return F.min(value) < F.max(value)
+
+
+def spread(value: str) -> Column:
+    """The population standard deviation, and exactly 0 for a constant."""
+    return F.when(varies(value), F.stddev_pop(value)).otherwise(0.0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.feeds import PLAY_FEED, TOP_LIST_FEED
 from playledger.functions.times import LISTENING_ZONE, utc_to_local
 from playledger.operators.flatten import flatten
-from playledger.operators.history import Reentry, find_stays, merge_changes, stamp_validity
+from playledger.operators.history import Reentry, merge_changes, stamp_validity
 from playledger.operators.keys import absent_rows, join_summary, stack
 from playledger.runtime import materialize, scratch_path
 from playledger.sources.inputs import Inputs
@@ -27,6 +27,7 @@ from playledger.tables import (
     RANKING_STAGE,
     RANKINGS,
     SONG_KEYS,
+    UNTRACKED_PLAYS,
     Table,
 )
 
@@ -40,7 +41,7 @@ def open_target(inputs: Inputs, root: str | None = None) -> Warehouse:
     Tables that it does not hold yet start out as they stand in ``inputs``, without being copied.
     """
     warehouse = Warehouse(inputs.spark, root or scratch_path(inputs.spark, "warehouse"))
-    tables = (*CORE_TABLES.values(), SONG_KEYS)
+    tables = (*CORE_TABLES.values(), SONG_KEYS, UNTRACKED_PLAYS, APPLIED_LISTS)
     missing = {table: inputs.layout(table) for table in tables if not warehouse.holds(table)}
     if missing:
         warehouse.adopt(missing)
@@ -113,10 +114,9 @@ def staged_rows(lists: DataFrame) -> DataFrame:
 
 
 def merge_rankings(
-    warehouse: Warehouse, staged: DataFrame, lists: DataFrame, reentry: Reentry = Reentry.DROP
+    warehouse: Warehouse, stays: DataFrame, lists: DataFrame, reentry: Reentry = Reentry.DROP
 ) -> list[Change]:
-    """Close and open history rows for the ``staged`` rows of ``lists``, and mark those applied."""
-    stays = materialize(find_stays(staged))
+    """Close and open history rows for the ``stays`` found in ``lists``, and mark those applied."""
     changed = merge_changes(warehouse.read(RANKINGS), stays, reentry)
     return [
         replace(RANKINGS, changed, [CURRENT_PARTITION]),

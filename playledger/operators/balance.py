@@ -5,13 +5,15 @@ the measurement finds no oversized group, one shuffle by the group can serve all
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant_map
-from playledger.runtime import shuffle_width
+from playledger.runtime import full_width, width_for
 
 # How many times its fair share of the rows a partition may get.
 TOLERATED_EXCESS = 2
@@ -20,20 +22,33 @@ TOLERATED_EXCESS = 2
 _LEAST_PARTITIONS = 8
 
 
-def _crowding(rows: DataFrame, key: Sequence[str]) -> tuple[Column, dict[int, int]]:
-    """A row's partition in a shuffle by ``key``, and how many fair shares the overfull ones get."""
-    width = max(shuffle_width(rows.sparkSession), _LEAST_PARTITIONS)
-    partition = F.pmod(F.hash(*key), width)
-    sizes = dict(rows.groupBy(partition).count().collect())
-    fair = sum(sizes.values()) / width
-    overfull = (number for number, size in sizes.items() if size > TOLERATED_EXCESS * fair)
-    return partition, {number: math.ceil(sizes[number] / fair) for number in overfull}
+@dataclass(frozen=True)
+class _Spread:
+    """A shuffle into ``width`` partitions, and how many fair ``shares`` each overfull one gets."""
+
+    width: int
+    shares: dict[int, int]
+
+
+def _measure(rows: DataFrame, key: Sequence[str]) -> _Spread:
+    def power_of_two(least: int) -> int:
+        return 2 ** math.ceil(math.log2(max(least, _LEAST_PARTITIONS)))
+
+    # The fitting width is known only after counting, so finer buckets are counted and then folded.
+    buckets = power_of_two(full_width(rows.sparkSession))
+    counts = rows.groupBy(F.pmod(F.hash(*key), buckets)).count().collect()
+    total = sum(count for _, count in counts)
+    width = min(buckets, power_of_two(width_for(rows.sparkSession, total)))
+    sizes = Counter()
+    for bucket, count in counts:
+        sizes[bucket % width] += count * width / total
+    overfull = (number for number, size in sizes.items() if size > TOLERATED_EXCESS)
+    return _Spread(width, {number: math.ceil(sizes[number]) for number in overfull})
 
 
 def is_balanced(rows: DataFrame, group: Sequence[str]) -> bool:
     """Whether a shuffle by ``group`` would fill its partitions evenly. Scans only those columns."""
-    _, shares = _crowding(rows, group)
-    return not shares
+    return not _measure(rows, group).shares
 
 
 def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -41,9 +56,8 @@ def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = Non
 
     ``like`` is measured in the place of rows that are costly to compute twice.
     """
-    if is_balanced(rows if like is None else like, group):
-        return rows.repartition(shuffle_width(rows.sparkSession), *group)
-    return rows
+    spread = _measure(rows if like is None else like, group)
+    return rows if spread.shares else rows.repartition(spread.width, *group)
 
 
 def salted_left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,10 +66,11 @@ def salted_left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> D
     Adaptive execution finds skew by compressed bytes, and so overlooks a key whose rows are exact
     copies. This counts rows. Copies differ only in where they lie, so that picks their lane.
     """
-    partition, shares = _crowding(rows, key)
-    if not shares:
+    spread = _measure(rows, key)
+    if not spread.shares:
         return rows.join(other, list(key), "left")
-    lanes = F.coalesce(constant_map(shares, "int")[partition], F.lit(1))
+    partition = F.pmod(F.hash(*key), spread.width)
+    lanes = F.coalesce(constant_map(spread.shares, "int")[partition], F.lit(1))
     laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return laned.join(copied, [*key, "_lane"], "left").drop("_lane")

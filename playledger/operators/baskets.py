@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.bitmaps import count_shared, overlapping_pairs, to_bitmaps
+from playledger.functions.aggregates import total
+from playledger.operators.bitmaps import add_shared, overlapping_pairs, to_bitmaps
 from playledger.operators.keys import stack
-from playledger.runtime import materialize, shuffle_width
+from playledger.runtime import full_width, materialize, width_for
 
 # A basket with more items than this is wide.
 WIDE_BASKET = 128
@@ -52,7 +53,10 @@ class Baskets:
 
         sizes = members.groupBy(*basket).count()
         is_wide = F.col("count") > wide_basket
-        self.count, wide_count = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
+        combinations = total(F.when(~is_wide, F.col("count") * F.col("count")))
+        self.count, wide_count, work = sizes.agg(
+            F.count("*"), F.count_if(is_wide), combinations
+        ).first()
         self._bitmaps = None
         if wide_count:
             # Numbers are consecutive within a partition, so few partitions give dense bitmaps.
@@ -61,7 +65,7 @@ class Baskets:
             self._bitmaps = materialize(to_bitmaps(coded.join(wide, self._basket)))
             coded = coded.join(wide, self._basket, "left_anti")
         self._narrow = (
-            coded.repartition(shuffle_width(rows.sparkSession), *basket)
+            coded.repartition(width_for(rows.sparkSession, work, rows_per_task=5_000_000), *basket)
             .groupBy(*basket)
             .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         )
@@ -72,11 +76,11 @@ class Baskets:
         With ``closest``, pairs that are not among that many most similar ones (by Jaccard) of
         either item may be left out. That keeps the result of wide baskets linear in their size.
         """
-        counts = _count(_expand(self._narrow, "a", "b"), _PAIR)
-        if self._bitmaps is not None:
-            found = overlapping_pairs(self._bitmaps, self.items, self._min_baskets, closest)
-            counts = self._add_wide_baskets(counts, found, _PAIR)
-        return counts.where(F.col("baskets") >= self._min_baskets)
+        seen = _expand(self._narrow, "a", "b")
+        if self._bitmaps is None:
+            return self._frequent(seen, _PAIR)
+        found = overlapping_pairs(self._bitmaps, self.items, self._min_baskets, closest)
+        return self._frequent_with_wide(seen, found, _PAIR)
 
     def frequent_triples(self, pairs: DataFrame) -> DataFrame:
         """The triples found together in enough baskets, given all the frequent ``pairs``."""
@@ -87,10 +91,10 @@ class Baskets:
             .groupBy(*self._basket, "a")
             .agg(F.sort_array(F.collect_list("b")).alias("codes"))
         )
-        counts = _count(_expand(extensions, "b", "c"), _TRIPLE)
-        if self._bitmaps is not None:
-            counts = self._add_wide_baskets(counts, self._wide_triangles(pairs), _TRIPLE)
-        return counts.where(F.col("baskets") >= self._min_baskets)
+        seen = _expand(extensions, "b", "c")
+        if self._bitmaps is None:
+            return self._frequent(seen, _TRIPLE)
+        return self._frequent_with_wide(seen, self._wide_triangles(pairs), _TRIPLE)
 
     def describe(self, sets: DataFrame, *codes: str) -> DataFrame:
         """Add ``<code>_label`` and ``<code>_support`` for each of the named code columns."""
@@ -101,18 +105,22 @@ class Baskets:
 
     def _wide_triangles(self, pairs: DataFrame) -> DataFrame:
         """Triples that could be frequent through wide baskets alone, as all their pairs are."""
-        shared = count_shared(pairs, _PAIR, self._bitmaps)
-        sides = materialize(shared.where(F.col("baskets") >= self._min_baskets).select(*_PAIR))
-        spread = sides.repartition(shuffle_width(pairs.sparkSession))
+        uncounted = pairs.withColumn("baskets", F.lit(0))
+        wide_pairs = add_shared(uncounted, _PAIR, self._bitmaps, self._min_baskets)
+        sides = materialize(wide_pairs.select(*_PAIR))
+        spread = sides.repartition(full_width(pairs.sparkSession))
         paths = spread.join(sides.toDF("b", "c"), "b")
         return paths.join(sides.toDF("a", "c"), ["a", "c"], "left_semi")
 
-    def _add_wide_baskets(self, counts: DataFrame, found: DataFrame, codes: list[str]) -> DataFrame:
-        """Totals for the sets seen in narrow baskets and the others ``found`` in wide ones."""
-        counts = materialize(counts)
-        sets = stack([counts.select(*codes), found.select(*codes)]).distinct()
-        both = stack([counts, count_shared(sets, codes, self._bitmaps)])
-        return both.groupBy(*codes).agg(F.sum("baskets").alias("baskets"))
+    def _frequent(self, seen: DataFrame, codes: list[str]) -> DataFrame:
+        counts = seen.groupBy(*codes).agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= self._min_baskets)
+
+    def _frequent_with_wide(self, seen: DataFrame, found: DataFrame, codes: list[str]) -> DataFrame:
+        """The frequent ones among the sets ``seen`` in narrow baskets or ``found`` in wide ones."""
+        both = stack([seen.withColumn("is_narrow", F.lit(True)), found])
+        counts = both.groupBy(*codes).agg(F.count("is_narrow").alias("baskets"))
+        return add_shared(counts, codes, self._bitmaps, self._min_baskets)
 
 
 def _expand(rows: DataFrame, first: str, second: str) -> DataFrame:
@@ -120,7 +128,3 @@ def _expand(rows: DataFrame, first: str, second: str) -> DataFrame:
     later = F.slice("codes", F.col("index") + 2, F.size("codes"))
     chosen = rows.select("*", F.posexplode("codes").alias("index", first))
     return chosen.withColumn(second, F.explode(later)).drop("codes", "index")
-
-
-def _count(rows: DataFrame, codes: list[str]) -> DataFrame:
-    return rows.groupBy(*codes).agg(F.count("*").alias("baskets"))

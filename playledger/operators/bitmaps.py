@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.runtime import materialize, shuffle_width
+from playledger.functions.aggregates import total
+from playledger.runtime import full_width, materialize
 
 # Items are compared in tiles of this many by this many, which bounds a task's memory.
 TILE_SIZE = 2048
@@ -24,15 +25,21 @@ def to_bitmaps(members: DataFrame) -> DataFrame:
     return members.groupBy("code", word).agg(F.bit_or(bit).alias("bits"))
 
 
-def count_shared(sets: DataFrame, codes: Sequence[str], bitmaps: DataFrame) -> DataFrame:
-    """The number of ``baskets`` that hold all ``codes`` of a set, for the sets that have any."""
-    shared = sets.select(*codes).join(bitmaps.withColumnRenamed("code", codes[0]), codes[0])
-    for code in codes[1:]:
+def add_shared(sets: DataFrame, codes: Sequence[str], bitmaps: DataFrame, least: int) -> DataFrame:
+    """Add to each set's count of ``baskets`` the bits that all its ``codes`` share.
+
+    Only sets that come to ``least`` are returned, and hopeless ones are dropped along the way.
+    """
+    may_qualify = (F.col("bits") != 0) | (F.col("baskets") >= least)
+    first, *others = codes
+    shared = sets.join(bitmaps.withColumnRenamed("code", first), first, "left").where(may_qualify)
+    common = F.col("bits").bitwiseAND(F.col("other_bits")).alias("bits")
+    for code in others:
         other = bitmaps.withColumnsRenamed({"code": code, "bits": "other_bits"})
-        common = F.col("bits").bitwiseAND(F.col("other_bits")).alias("bits")
-        both = shared.join(other, [code, "word"])
-        shared = both.select(*codes, "word", common).where("bits != 0")
-    return shared.groupBy(*codes).agg(F.sum(F.bit_count("bits")).alias("baskets"))
+        both = shared.join(other, [code, "word"], "left")
+        shared = both.select(*codes, "baskets", "word", common).where(may_qualify)
+    added = (F.max("baskets") + total(F.bit_count("bits"))).alias("baskets")
+    return shared.groupBy(*codes).agg(added).where(F.col("baskets") >= least)
 
 
 def overlapping_pairs(
@@ -60,7 +67,7 @@ def overlapping_pairs(
     )
 
     # Tiles are listed first and filled afterwards, so no task gets all strips of a crowded word.
-    width = shuffle_width(bitmaps.sparkSession)
+    width = full_width(bitmaps.sparkSession)
     columns = strips.toDF("word", "column_block", "column_members")
     tiles = (
         strips.select("word", "block")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.vectors import dot, matrix_times, vector_sum
 from playledger.operators.sequences import with_offsets
-from playledger.runtime import in_parallel, materialize, shuffle_width
+from playledger.runtime import in_parallel, materialize, width_for
 
 # ALS solves each row and column in one task, so one with more counts than this is split.
 COUNTS_PER_SHARD = 2_000_000
@@ -36,12 +36,12 @@ def factorize(
 
     The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
     Datasets" (2008). Keys may be of any type. A key with very many counts is trained as several
-    shards, whose vectors are added up. The same counts always give the same factors.
+    shards, whose vectors are added up. Reads ``counts`` several times.
     """
     spark = counts.sparkSession
-    counts = materialize(counts)
+    size = counts.count()
     keys = in_parallel(spark, lambda side: _number_keys(counts, side, counts_per_shard), _SIDES)
-    if counts.isEmpty():
+    if size == 0:
         return Factors(*(side.withColumn("vector", F.lit([0.0] * rank)) for side in keys))
 
     ratings = counts.withColumn("rating", F.log1p("count"))
@@ -51,7 +51,7 @@ def factorize(
         joined = ratings.join(numbered.withColumnRenamed("key", side), side)
         ratings = joined.select(*ratings.columns, shard.cast("int").alias(f"{side}_id"))
 
-    blocks = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    blocks = width_for(spark, size, rows_per_task=10_000_000)
     model = ALS(
         rank=rank,
         maxIter=iterations,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.keys import first_per_key, join_summary, stack
-from playledger.runtime import cached, materialize, shuffle_width
+from playledger.runtime import cached, materialize, width_for
 
 # A node with more out-edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
@@ -124,7 +124,7 @@ def page_rank(
     damping: float = 0.85,
     edges_per_lane: int = EDGES_PER_LANE,
 ) -> DataFrame:
-    """Weighted PageRank: each ``node`` with its ``score``. Reads ``edges`` twice.
+    """Weighted PageRank: each ``node`` with its ``score``. Reads ``edges`` three times.
 
     An edge is a ``node``, a ``target`` and a ``weight``. A node without out-edges shares its score
     among all nodes. So each iteration hands every node the same *base* amount, and a final score is
@@ -181,5 +181,5 @@ def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataF
             "target_lanes",
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
-        .repartition(shuffle_width(edges.sparkSession), "number", "lane")
+        .repartition(width_for(edges.sparkSession, edges.count()), "number", "lane")
     )

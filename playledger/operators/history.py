@@ -76,6 +76,11 @@ def find_stays(staged: DataFrame, slot: Sequence[str] = SLOT, value: str = "trac
     )
 
 
+def as_stays(snapshot: DataFrame, value: str = "track_id") -> DataFrame:
+    """What ``find_stays`` gives for staged rows with one row per slot, without its shuffles."""
+    return snapshot.withColumn("previous", F.lit(None).cast(snapshot.schema[value].dataType))
+
+
 def close_replaced(
     current: DataFrame, stays: DataFrame, slot: Sequence[str] = SLOT, value: str = "track_id"
 ) -> DataFrame:

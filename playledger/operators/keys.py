@@ -48,10 +48,10 @@ def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return incoming.join(stored, list(key), "left_anti").select(*incoming.columns)
 
 
-def flag_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``is_stored``, and the other columns of ``stored``, whose keys must be unique."""
-    joined = rows.join(stored.withColumn("is_stored", F.lit(True)), list(key), "left")
-    return joined.withColumn("is_stored", F.col("is_stored").isNotNull())
+def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the columns of ``other``, whose keys are unique, and in ``name`` whether it had a row."""
+    joined = rows.join(other.withColumn(name, F.lit(True)), list(key), "left")
+    return joined.withColumn(name, F.col(name).isNotNull())
 
 
 def join_summary(

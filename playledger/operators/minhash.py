@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.aggregates import total
 from playledger.operators.keys import join_summary, stack
-from playledger.runtime import materialize, shuffle_width
+from playledger.runtime import materialize, width_for
 
 # Bands are made long enough that sets of this similarity rarely share a bucket.
 BACKGROUND_SIMILARITY = 0.05
@@ -42,8 +43,9 @@ def similar_sets(
     owners = materialize(join_summary(sets, leaders, ["print", "size"]).drop("print"))
     distinct_sets = owners.where(F.col("owner") == F.col("leader")).drop("leader")
 
+    set_count, element_count = distinct_sets.agg(F.count("*"), total("size")).first()
     elements = members.join(distinct_sets, "owner", "left_semi")
-    buckets = _buckets(elements, *banding(distinct_sets.count(), threshold, miss_rate))
+    buckets = _buckets(elements, element_count, *banding(set_count, threshold, miss_rate))
     candidates = _bucket_mates(materialize(buckets), bucket_part).distinct()
     between_sets = _verified(candidates, members, distinct_sets, threshold)
     for side in ("a", "b"):
@@ -59,11 +61,12 @@ def similar_sets(
     )
 
 
-def _buckets(elements: DataFrame, bands: int, length: int) -> DataFrame:
+def _buckets(elements: DataFrame, count: int, bands: int, length: int) -> DataFrame:
     """Each owner's ``bucket`` in every band."""
     # Ranges keep an ordinary set in one task, so its minima are final before the next shuffle.
     hashed = elements.select("owner", F.xxhash64("element").alias("hash"))
-    ranged = hashed.repartitionByRange(shuffle_width(elements.sparkSession), "owner", "hash")
+    width = width_for(elements.sparkSession, count * bands, rows_per_task=50_000_000)
+    ranged = hashed.repartitionByRange(width, "owner", "hash")
     minima = (F.min(F.xxhash64("hash", F.col("band") * length + row)) for row in range(length))
     return (
         ranged.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.keys import top_per_group
-from playledger.runtime import materialize, shuffle_width
+from playledger.runtime import materialize, width_for
 
 POINTS_PER_BOX = 1500
 
+# Roughly how many boxes a point is sent to, for sizing tasks.
+_VISITS_PER_POINT = 10
+
 # Points are placed as if moved by up to this much, so that cuts can separate equal values.
 _JITTER = 1e-9
 
@@ -32,10 +35,12 @@ def nearest_neighbours(
     Returns ``id``, ``neighbour``, ``distance`` and ``place``. Of several points that tie for the
     last place, any may be chosen.
     """
-    width = shuffle_width(points.sparkSession)
+    size, *spreads = points.agg(F.count("*"), *map(F.stddev_pop, axes)).first()
+    spread = dict(zip(axes, spreads, strict=True))
+    width = width_for(points.sparkSession, size * _VISITS_PER_POINT)
     residents = points.select("id", *axes, F.lit(0).cast("bigint").alias("box"))
     levels = []
-    for axis, slabs in _slabs_per_axis(points, axes, points_per_box).items():
+    for axis, slabs in _slabs_per_axis(spread, boxes=size / points_per_box).items():
         quantiles = [slab / slabs for slab in range(1, slabs)]
         cuts = F.percentile_approx(_placement(axis), quantiles, 100 * slabs).alias("cuts")
         level = axis, slabs, materialize(residents.groupBy("box").agg(cuts))
@@ -68,13 +73,11 @@ def nearest_neighbours(
     return top_per_group(at_home.unionByName(abroad), ["id"], ["distance", "neighbour"], count)
 
 
-def _slabs_per_axis(points: DataFrame, axes: list[str], points_per_box: int) -> dict[str, int]:
+def _slabs_per_axis(spread: dict[str, float], boxes: float) -> dict[str, int]:
     """Into how many slabs to cut which axes. The axis with the thickest slabs is halved next."""
-    size, *spreads = points.agg(F.count("*"), *(F.stddev_pop(axis) for axis in axes)).first()
-    spread = dict(zip(axes, spreads, strict=True))
-    slabs = dict.fromkeys(axes, 1)
-    while math.prod(slabs.values()) * points_per_box < size:
-        slabs[max(axes, key=lambda axis: spread[axis] / slabs[axis])] *= 2
+    slabs = dict.fromkeys(spread, 1)
+    while math.prod(slabs.values()) < boxes:
+        slabs[max(spread, key=lambda axis: spread[axis] / slabs[axis])] *= 2
     return {axis: number for axis, number in slabs.items() if number > 1}
 
 

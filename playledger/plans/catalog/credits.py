@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.arrays import distinct_elements
 from playledger.loading import publish
 from playledger.operators.graphs import connected_components, count_neighbours, shortest_hops
-from playledger.operators.keys import flag_stored, join_summary
+from playledger.operators.keys import flag_matches, join_summary
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.tables import ALBUMS, ARTISTS, TRACKS, Table
@@ -54,7 +54,8 @@ def track_artist_bridge(
         .withColumn("is_primary", F.col("position") == 1)
     )
     names = inputs.table(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
-    return publish(inputs, target, TRACK_ARTISTS, flag_stored(credits, names, ["artist_id"]))
+    bridge = flag_matches(credits, names, ["artist_id"], "is_stored")
+    return publish(inputs, target, TRACK_ARTISTS, bridge)
 
 
 def album_artists(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.aggregates import spread
 from playledger.operators.neighbours import nearest_neighbours
 from playledger.sources.inputs import Inputs
 from playledger.tables import AUDIO_MEASURES, TRACKS
@@ -24,23 +25,16 @@ def audio_feature_correlations(spark: SparkSession, location: str) -> DataFrame:
     tracks = Inputs(spark, location).table(TRACKS)
     # One row without any value keeps every pair in the result even if the catalog is empty.
     padded = tracks.unionByName(spark.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    pairs = (
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.col(a).cast("double").alias("a"),
-            F.col(b).cast("double").alias("b"),
-        )
+    pairs = ", ".join(
+        f"named_struct('column_a', '{a}', 'column_b', '{b}', "
+        f"'a', nvl2({b}, double({a}), NULL), 'b', nvl2({a}, double({b}), NULL))"
         for a, b in combinations(CORRELATED_COLUMNS, 2)
     )
-    spread = F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), spread("a") * spread("b"))
     return (
-        padded.select(F.inline(F.array(*pairs)))
+        padded.selectExpr(f"inline(array({pairs}))")
         .groupBy("column_a", "column_b")
-        .agg(
-            F.regr_count("a", "b").alias("tracks"),
-            F.try_divide(F.regr_sxy("a", "b"), spread).alias("correlation"),
-        )
+        .agg(F.count("a").alias("tracks"), correlation.alias("correlation"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.aggregates import total, weighted_mean
 from playledger.functions.times import week_of
-from playledger.operators.keys import flag_stored, join_summary, top_per_group
+from playledger.operators.keys import flag_matches, join_summary, top_per_group
 from playledger.operators.sessions import SESSION_GAP_SECONDS, successions
 from playledger.plans.catalog.credits import album_tracks
 from playledger.runtime import materialize
@@ -95,9 +95,9 @@ def album_completion(spark: SparkSession, location: str) -> DataFrame:
         .count()
     )
     leads_heard = heard.withColumnRenamed("track_id", "lead")
-    heard_lead, heard_rest = F.col("is_stored"), F.col("count") + 1 == F.col("listed_tracks")
+    heard_lead, heard_rest = F.col("heard_lead"), F.col("count") + 1 == F.col("listed_tracks")
     explorers = (
-        flag_stored(beyond_lead, leads_heard, ["listener_id", "lead"])
+        flag_matches(beyond_lead, leads_heard, ["listener_id", "lead"], "heard_lead")
         .groupBy("album_id")
         .agg(
             F.count_if(~heard_lead).alias("without_lead"),

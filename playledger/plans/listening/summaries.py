@@ -28,6 +28,9 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # An estimated quantile is off by at most one part in this many of the values.
 _QUANTILE_ACCURACY = 1000
 
+# The most plays of one track that a single row is expanded into.
+_PORTION = 10_000
+
 
 def _monthly_plays(inputs: Inputs) -> DataFrame:
     return inputs.track_plays().withColumn("month_start", month_of(F.col("played_at")))
@@ -64,7 +67,11 @@ def approx_artist_reach(
 def approx_feature_quantiles(
     spark: SparkSession, location: str, *, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimated monthly percentiles of the tempo, energy, loudness and valence of all plays."""
+    """Estimated monthly percentiles of the tempo, energy, loudness and valence of all plays.
+
+    Plays are counted per track before they meet the catalog, so the log itself is never shuffled.
+    The counts are then cut into portions and turned back into rows, for a quantile sketch.
+    """
     inputs = Inputs(spark, location)
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = (
@@ -76,9 +83,15 @@ def approx_feature_quantiles(
         for name in QUANTILE_FEATURES
     )
     one_per_percentile = F.inline(F.arrays_zip("percentile", "estimate"))
+    portion = F.sequence("start", F.least(F.col("start") + _PORTION - 1, "count"))
     return (
         _monthly_plays(inputs)
+        .groupBy("month_start", "track_id")
+        .count()
         .join(inputs.table(TRACKS), "track_id")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "count", F.lit(_PORTION))))
+        .repartition("month_start", "track_id", "start")
+        .withColumn("play", F.explode(portion))
         .groupBy("month_start")
         .agg(F.array(*summaries).alias("summaries"))
         .select("month_start", F.inline("summaries"), F.lit(list(percentiles)).alias("percentile"))

@@ -8,7 +8,7 @@ from playledger.functions.arrays import first_element
 from playledger.loading import insert_absent, open_target
 from playledger.operators.dimensions import kind_and_id, look_up, named_tracks, offered_rows
 from playledger.operators.flatten import FETCH_ORDER, explode_entries
-from playledger.operators.keys import flag_stored, stack
+from playledger.operators.keys import flag_matches, stack
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Warehouse, replace
@@ -111,7 +111,7 @@ def dimension_key_exists(spark: SparkSession, location: str) -> DataFrame:
     stored = stack(
         inputs.table(table).select(*kind_and_id(kind)) for kind, table in DIMENSIONS.items()
     )
-    return flag_stored(mentioned.dropna().distinct(), stored, ["kind", "id"])
+    return flag_matches(mentioned.dropna().distinct(), stored, ["kind", "id"], "is_stored")
 
 
 def track_dimension_upsert(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playledger.loading import insert_absent, open_target
 from playledger.operators.dimensions import attach_features, earliest_entries
 from playledger.operators.flatten import flatten, parse
-from playledger.operators.keys import flag_stored, stack
+from playledger.operators.keys import flag_matches, stack
 from playledger.plans.catalog.quality import dangling_ids
 from playledger.plans.loads.dimensions import inserted_since, wanted_tracks
 from playledger.runtime import in_parallel, is_single_process
@@ -98,9 +98,8 @@ def batched_catalog_lookup(
         )
         for endpoint in ENDPOINTS
     )
-    return flag_stored(asked, answers.select("kind", "id", "name"), ["kind", "id"]).select(
-        "kind", "id", F.col("is_stored").alias("found"), "name", "call_id", "call_size"
-    )
+    flagged = flag_matches(asked, answers.select("kind", "id", "name"), ["kind", "id"], "found")
+    return flagged.select("kind", "id", "found", "name", "call_id", "call_size")
 
 
 def catalog_repair(

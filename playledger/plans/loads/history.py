@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import TOP_LIST_FEED
 from playledger.operators.flatten import newest, readable
-from playledger.operators.history import Reentry, find_stays, new_versions, with_version
+from playledger.operators.history import Reentry, as_stays, find_stays, new_versions, with_version
 from playledger.runtime import cached, materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import replace
@@ -34,11 +34,10 @@ def ranking_snapshot_merge(
     history = warehouse.read(RANKINGS)
 
     snapshot = newest(readable(landed.parsed(TOP_LIST_FEED)), TOP_LIST_FEED)
-    lists = loading.fresh_lists(warehouse, snapshot)
-    with cached(lists):
-        warehouse.commit(replace(RANKING_STAGE, loading.staged_rows(lists)))
-        staged = warehouse.read(RANKING_STAGE)
-        warehouse.commit(*loading.merge_rankings(warehouse, staged, lists))
+    lists = materialize(loading.fresh_lists(warehouse, snapshot))
+    warehouse.commit(replace(RANKING_STAGE, loading.staged_rows(lists)))
+    staged = warehouse.read(RANKING_STAGE)
+    warehouse.commit(*loading.merge_rankings(warehouse, as_stays(staged), lists))
 
     entry = [*SLOT, "track_id", "valid_from"]
     stored = history.select(*SLOT, F.col("track_id").alias("holder"), "is_current")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 from contextlib import suppress
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,10 @@ from playledger.functions.times import LISTENING_ZONE
 from playledger.operators.balance import colocate
 from playledger.operators.dimensions import look_up, named_tracks, offered_rows
 from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
-from playledger.operators.history import Reentry
+from playledger.operators.history import Reentry, find_stays
 from playledger.operators.keys import stack
 from playledger.plans.rankings.report import publish_top_50
-from playledger.runtime import cached, in_parallel
+from playledger.runtime import cached, in_parallel, materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, replace
 from playledger.tables import (
@@ -62,7 +62,7 @@ def sync(
         "artists_and_albums": [partial(run.insert, ARTISTS), partial(run.insert, ALBUMS)],
         "facts": [run.merge_lists, run.append_plays],
     }
-    with cached(*checked, run.tracks):
+    with cached(*checked):
         for step, parts in steps.items():
             warehouse.commit(*chain(*in_parallel(spark, lambda part: part(), parts)))
             after_step(step)
@@ -76,8 +76,13 @@ class _Run:
     ):
         self._warehouse, self._responses = warehouse, responses
         self._zone, self._reentry = zone, reentry
-        wanted = named_tracks(self._entries(feed) for feed in feeds.FACT_FEEDS if feed in responses)
-        self.tracks = look_up(wanted, self._entries(feeds.TRACK_FEED), "track_id")
+
+    @cached_property
+    def _tracks(self) -> DataFrame:
+        """The descriptions of all named tracks, from which all three dimensions start."""
+        facts = (self._entries(feed) for feed in feeds.FACT_FEEDS if feed in self._responses)
+        described = look_up(named_tracks(facts), self._entries(feeds.TRACK_FEED), "track_id")
+        return materialize(described)
 
     def _entries(self, feed: Feed) -> DataFrame:
         return flatten(self._responses[feed], feed)
@@ -87,7 +92,7 @@ class _Run:
         return [loading.quarantine(self._warehouse, rejected)]
 
     def insert(self, dimension: Table) -> list[Change]:
-        rows = offered_rows(dimension, self.tracks, self._entries)
+        rows = offered_rows(dimension, self._tracks, self._entries)
         return [loading.insert_absent(self._warehouse, dimension, rows)]
 
     def stage_lists(self) -> list[Change]:
@@ -102,7 +107,8 @@ class _Run:
             return []
         lists = readable(self._responses[feeds.TOP_LIST_FEED])
         staged = colocate(self._warehouse.read(RANKING_STAGE), LIST_KEY)
-        return loading.merge_rankings(self._warehouse, staged, lists, self._reentry)
+        stays = materialize(find_stays(staged))
+        return loading.merge_rankings(self._warehouse, stays, lists, self._reentry)
 
     def append_plays(self) -> list[Change]:
         if feeds.PLAY_FEED not in self._responses:

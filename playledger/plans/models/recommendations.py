@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from playledger.functions.vectors import dot, vector_mean
 from playledger.loading import open_target, publish
 from playledger.operators.factors import factorize, row_directions
-from playledger.operators.keys import flag_stored, join_summary, stack, top_per_group
+from playledger.operators.keys import flag_matches, join_summary, stack, top_per_group
 from playledger.operators.sessions import with_next_plays
+from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import replace
 from playledger.tables import Table
@@ -66,20 +67,16 @@ def track_recommendations(
     cutoff = plays.agg(F.max("played_at") - F.make_dt_interval(days=F.lit(held_out_days))).scalar()
     is_held_out = F.col("played_at") > cutoff
 
-    counts = plays.where(~is_held_out).groupBy(*_PAIR).count().toDF("row", "column", "count")
-    factors = factorize(counts, TASTE_RANK)
+    heard = materialize(plays.where(~is_held_out).groupBy(*_PAIR).count())
+    factors = factorize(heard.toDF("row", "column", "count"), TASTE_RANK)
     warehouse.commit(
         replace(LISTENER_TASTES, factors.rows.withColumnRenamed("key", "listener_id")),
         replace(TRACK_APPEAL, factors.columns.withColumnRenamed("key", "track_id")),
     )
-    best = recommend(
-        warehouse.read(LISTENER_TASTES),
-        warehouse.read(TRACK_APPEAL),
-        counts.select("row", "column").toDF(*_PAIR),
-        places,
-    )
-    judged = flag_stored(best, plays.where(is_held_out).select(*_PAIR).distinct(), _PAIR)
-    warehouse.commit(replace(RECOMMENDATIONS, judged.withColumnRenamed("is_stored", "was_played")))
+    best = recommend(warehouse.read(LISTENER_TASTES), warehouse.read(TRACK_APPEAL), heard, places)
+    played_later = plays.where(is_held_out).select(*_PAIR).distinct()
+    judged = flag_matches(best, played_later, _PAIR, "was_played")
+    warehouse.commit(replace(RECOMMENDATIONS, judged))
     return warehouse.read(RECOMMENDATIONS)
 
 
@@ -93,10 +90,9 @@ def recommend(listeners: DataFrame, tracks: DataFrame, heard: DataFrame, places:
     # Tastes are grouped by their strongest axis and its sign, which bounds the number of groups.
     signed = F.concat("vector", F.transform("vector", lambda value: -value))
     grouped = listeners.withColumn("group", F.array_position(signed, F.array_max(signed)))
-    depth = F.explode(F.sequence(F.lit(0), F.col("entries") + places - 1)).alias("standing")
     candidates = [
         join_summary(grouped, _shortlists(grouped, tracks), ["group"]),
-        listeners.select("listener_id", depth).join(tracks, "standing"),
+        _standings_to_try(listeners, places).join(tracks, "standing"),
     ]
     scored = (
         stack(rows.select(*_PAIR) for rows in candidates)
@@ -109,6 +105,19 @@ def recommend(listeners: DataFrame, tracks: DataFrame, heard: DataFrame, places:
     return top_per_group(scored, ["listener_id"], [F.desc("score"), "track_id"], places)
 
 
+def _standings_to_try(listeners: DataFrame, places: int) -> DataFrame:
+    """For each listener, as many top ``standing`` values as they have heard tracks, and ``places``.
+
+    The numbers are made in runs, so that those of a listener who has heard everything spread out.
+    """
+    run = 10_000
+    last = F.col("entries") + places - 1
+    runs = listeners.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(run))))
+    standing = F.explode(F.sequence("start", F.least(F.col("start") + run - 1, last)))
+    spread = runs.repartition("listener_id", "start")
+    return spread.select("listener_id", standing.alias("standing"))
+
+
 def _shortlists(grouped: DataFrame, tracks: DataFrame) -> DataFrame:
     """The tracks that suit the mean taste of each ``group`` best."""
     means = grouped.groupBy("group").agg(vector_mean(F.col("vector"), TASTE_RANK).alias("taste"))
@@ -148,7 +157,7 @@ def track_session_embeddings(
     for step in range(1, window + 1):
         later = F.col(f"next_{step}.track_id")
         meetings += [meeting(track, later, 1 / step), meeting(later, track, 1 / step)]
-    counts = (
+    counts = materialize(
         with_next_plays(inputs.track_plays(), window)
         .select(F.inline(F.array(*meetings)))
         .dropna()

@@ -3,7 +3,7 @@
 They cover the tracks that have all nine audio measures.
 """
 
-from itertools import combinations_with_replacement
+import math
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -14,12 +14,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.aggregates import spread
 from playledger.functions.arrays import first_element
 from playledger.functions.constants import constant_map
 from playledger.functions.vectors import distance, dot, vector_mean
 from playledger.loading import open_target, publish
 from playledger.plans.models.registry import save_model
-from playledger.runtime import materialize, shuffle_width
+from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Warehouse
 from playledger.tables import ARTISTS, AUDIO_MEASURES, TRACKS, Table
@@ -41,6 +42,7 @@ POPULARITY_INPUTS = (*AUDIO_MEASURES, "artist_popularity")
 GENRE_MODEL = "track_genre"
 
 _LENGTH = len(AUDIO_MEASURES)
+_POINTS_PER_TASK = 50_000
 
 
 def _measured(tracks: DataFrame) -> DataFrame:
@@ -63,22 +65,18 @@ def track_sound_clusters(
     ``assign_sound_clusters``.
     """
     inputs = Inputs(spark, location)
-    # k-means draws its seeds by position, so the rows get an order that depends only on their ids.
-    tracks = materialize(
-        _measured(inputs.table(TRACKS))
-        .select("track_id", *AUDIO_MEASURES)
-        .repartition(shuffle_width(spark), "track_id")
-        .sortWithinPartitions("track_id")
-    )
-    count, means, scales = tracks.agg(
-        F.count("*"),
-        F.array(*map(F.avg, AUDIO_MEASURES)),
-        F.array(*map(F.stddev_pop, AUDIO_MEASURES)),
-    ).first()
+    tracks = _measured(inputs.table(TRACKS))
+    statistics = (F.array(*map(statistic, AUDIO_MEASURES)) for statistic in (F.avg, spread))
+    count, means, scales = tracks.agg(F.count("*"), *statistics).first()
     if count == 0:
         return tracks.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
-    points = tracks.select("track_id", _standardised(means, scales).alias("point"))
+    # k-means draws its seeds by position, so the rows get an order that depends only on their ids.
+    points = materialize(
+        tracks.select("track_id", _standardised(means, scales).alias("point"))
+        .repartition(math.ceil(count / _POINTS_PER_TASK), "track_id")
+        .sortWithinPartitions("track_id")
+    )
     points = points.withColumn("features", array_to_vector("point"))
     k_means = KMeans(k=clusters, maxIter=40, tol=0.01, seed=0, predictionCol="cluster")
     assigned = k_means.fit(points).transform(points)
@@ -190,18 +188,18 @@ def _least_squares(rows: DataFrame, inputs: tuple[str, ...], outcome: str) -> di
     Where inputs are constant or depend on each other, the smallest of the equal fits is chosen.
     """
     names = (*inputs, outcome)
-    covariances = F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(names, 2)))
-    count, means, upper = rows.agg(F.count("*"), F.array(*map(F.avg, names)), covariances).first()
-    if count == 0:
+    values = rows.select(*names, F.posexplode(F.array(*names)).alias("axis", "value"))
+    moments = values.groupBy("axis").agg(
+        F.avg("value"), spread("value"), *(F.covar_pop("value", name) for name in inputs)
+    )
+    table = np.array(sorted(moments.collect()))
+    if not table.size:
         return {}
-    covariance = np.zeros((len(names), len(names)))
-    covariance[np.triu_indices(len(names))] = upper
-    covariance += np.triu(covariance, 1).T
+    means, scale, covariance = table[:, 1], table[:-1, 2], table[:, 3:]
 
     # Solving on a common scale keeps a small-valued input from being taken for a constant one.
-    scale = np.sqrt(np.diag(covariance)[:-1])
-    scale[scale == 0] = 1
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    slopes = np.linalg.lstsq(correlation, covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
+    scale[scale == 0] = np.inf
+    correlation = covariance[:-1] / np.outer(scale, scale)
+    slopes = np.linalg.lstsq(correlation, covariance[-1] / scale, rcond=1e-12)[0] / scale
     constant = means[-1] - slopes @ means[:-1]
     return {**dict(zip(inputs, slopes.tolist(), strict=True)), "constant": float(constant)}

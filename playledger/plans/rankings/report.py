@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import duration_seconds
-from playledger.operators.keys import flag_stored
+from playledger.operators.keys import flag_matches
 from playledger.sources.inputs import Inputs
 from playledger.tables import ALBUMS, ARTISTS, LIST_KEY, TRACKS
 
@@ -86,7 +86,7 @@ def top_50_audio_profile(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
     years = inputs.table(ALBUMS).select("album_id", F.year("release_date").alias("release_year"))
     tracks = inputs.table(TRACKS).join(years, "album_id", "left")
-    entries = flag_stored(inputs.current_rankings(), tracks, ["track_id"])
+    entries = flag_matches(inputs.current_rankings(), tracks, ["track_id"], "is_stored")
     return entries.groupBy(*LIST_KEY).agg(
         F.count("*").alias("entries"),
         F.count_if("is_stored").alias("known_tracks"),

@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared scratch folder and ways to reuse intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -15,6 +16,9 @@ R = TypeVar("R")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task costs about as much to start as this many rows cost to process.
+_LEAST_ROWS_PER_TASK = 5000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -82,12 +86,19 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many partitions to ask for ahead of a step that multiplies rows or is heavy on CPU.
+def full_width(spark: SparkSession) -> int:
+    """The most partitions worth having: as many as configured for shuffles, or one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def width_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
+    """How many partitions to give ``rows`` ahead of a step that multiplies them or is heavy on CPU.
 
     Adaptive execution sizes partitions by their bytes alone, and would give such a step too few.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(rows / rows_per_task))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -20,6 +20,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def make(self, name: str) -> None:
+        """Create a subfolder, unless it exists."""
+        self._system.mkdirs(self._child(name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted names inside the subfolder ``name``; none if it does not exist."""
         if not self.has(name):

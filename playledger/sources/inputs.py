@@ -1,5 +1,7 @@
 """Reading a job's input tables and feeds from a location, always with declared schemas."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,34 +17,38 @@ from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, UNTRACKED_PL
 # The names of the twelve pitch classes, from key 0 to key 11.
 PITCH_CLASSES = ("C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B")
 
+# A feed is spread over all cores if it is larger than trivial, yet less than a split per core.
 _TRIVIAL_BYTES = 768 * 1024
 _SPLIT_BYTES = 64 * 1024 * 1024
 
 
 class Inputs:
-    """The data at one location.
+    """The data at a location: a folder, or several separated by commas and searched in that order.
 
-    Tables come from the warehouse there if there is one, and otherwise from Parquet extracts such
-    as ``stored_plays.parquet``. Feeds come from an imported raw table if there is one, and
-    otherwise from Parquet tables such as ``play_responses.parquet``.
+    Tables come from a warehouse there if there is one, and otherwise from Parquet extracts such as
+    ``stored_plays.parquet``. Feeds come from an imported raw table or from Parquet tables such as
+    ``play_responses.parquet``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = Folder(spark, location)
-        self._warehouse = Warehouse(spark, location) if self._folder.has(MANIFESTS) else None
+        self._folders = [Folder(spark, path) for path in str(location).split(",")]
+        roots = [folder.path for folder in self._folders if folder.has(MANIFESTS)]
+        self._warehouse = Warehouse(spark, roots[0]) if roots else None
 
     def table(self, table: Table) -> DataFrame:
         if self._warehouse:
             return self._warehouse.read(table)
-        return table.scan(self.spark, [f"{self._folder.path}/{table.extract}"])
+        folder, name = self._find(table.extract)
+        return table.scan(self.spark, [f"{folder.path}/{name}"])
 
     def layout(self, table: Table) -> Layout:
         """Where the files of ``table`` are, for a warehouse to adopt; empty if there are none."""
         if self._warehouse:
             return self._warehouse.layout(table)
-        if self._folder.has(table.extract):
-            return {MIXED: [f"{self._folder.path}/{table.extract}"]}
+        for folder in self._folders:
+            if table.extract and folder.has(table.extract):
+                return {MIXED: [f"{folder.path}/{table.extract}"]}
         return {}
 
     def track_plays(self) -> DataFrame:
@@ -67,8 +73,9 @@ class Inputs:
 
     def responses(self, feed: Feed) -> DataFrame:
         """A feed's landed responses, repeats included."""
+        folder, name = self._find_feed(feed)
         reader = self.spark.read.schema(as_ddl(feed.columns))
-        return reader.parquet(f"{self._folder.path}/{self._feed_name(feed)}").select(*feed.columns)
+        return reader.parquet(f"{folder.path}/{name}").select(*feed.columns)
 
     def parsed(self, feed: Feed) -> DataFrame:
         """A feed's responses with their ``entries``, repeats and unreadable ones included."""
@@ -92,14 +99,20 @@ class Inputs:
         reader = self.spark.readStream.schema(as_ddl(feed.columns))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        folder, name = self._find_feed(feed)
         # As a pattern, the path may match a single file; a plain path would have to be a folder.
-        pattern = f"{self._folder.path}/{{{self._feed_name(feed)}}}"
-        responses = reader.option("recursiveFileLookup", True).parquet(pattern)
-        return self._parse(responses, feed)
+        pattern = f"{folder.path}/{{{name}}}"
+        return self._parse(reader.option("recursiveFileLookup", True).parquet(pattern), feed)
+
+    def _find(self, *names: str) -> tuple[Folder, str]:
+        for folder, name in product(self._folders, names):
+            if folder.has(name):
+                return folder, name
+        searched = ", ".join(folder.path for folder in self._folders)
+        raise FileNotFoundError(f"no {' or '.join(names)} in {searched}")
 
-    def _feed_name(self, feed: Feed) -> str:
-        imported = f"{RAW_TABLE}/feed={feed.name}"
-        return imported if self._folder.has(imported) else f"{feed.name}.parquet"
+    def _find_feed(self, feed: Feed) -> tuple[Folder, str]:
+        return self._find(f"{RAW_TABLE}/feed={feed.name}", f"{feed.name}.parquet")
 
     def _parse(self, responses: DataFrame, feed: Feed) -> DataFrame:
         """Parse responses, on all cores even if their files are too small to be split that far.
@@ -107,6 +120,7 @@ class Inputs:
         Payloads compress tenfold and are costly to parse, so such a feed is worth a shuffle.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if _TRIVIAL_BYTES < self._folder.size_of(self._feed_name(feed)) < cores * _SPLIT_BYTES:
+        folder, name = self._find_feed(feed)
+        if _TRIVIAL_BYTES < folder.size_of(name) < cores * _SPLIT_BYTES:
             responses = responses.repartition(cores)
         return parse(responses, feed)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playledger.feeds import ALL_FEEDS, TOP_LIST_FEED, Feed
 from playledger.operators.keys import stack
 from playledger.runtime import cached
+from playledger.sources.files import Folder
 from playledger.tables import as_ddl
 
 RAW_TABLE = "raw_responses"
@@ -55,7 +56,10 @@ def import_landing_folders(spark: SparkSession, landing: str, target: str) -> Da
     The table is laid out by feed and landing date, and ``target`` can then be given to any job as
     the location of the feeds. Lines that do not fit their schema go to a table beside it.
     """
-    lines = stack(read_landing_folder(spark, landing, feed) for feed in ALL_FEEDS)
+    landed = [feed for feed in ALL_FEEDS if Folder(spark, landing).has(feed.name)]
+    if not landed:
+        raise FileNotFoundError(f"no feed has a folder in {landing}")
+    lines = stack(read_landing_folder(spark, landing, feed) for feed in landed)
     fits = F.col("misfit").isNull()
     layout = ("feed", "landed_date")
     raw = lines.where(fits).withColumn("landed_date", F.to_date("landed_at")).select(*RAW_COLUMNS)
@@ -63,4 +67,7 @@ def import_landing_folders(spark: SparkSession, landing: str, target: str) -> Da
     with cached(lines):
         misfits.hint("rebalance").write.parquet(f"{target}/{MISFIT_TABLE}")
         raw.hint("rebalance", *layout).write.partitionBy(*layout).parquet(f"{target}/{RAW_TABLE}")
+    # A feed that landed nothing is empty, which readers must not mistake for missing.
+    for feed in ALL_FEEDS:
+        Folder(spark, target).make(f"{RAW_TABLE}/feed={feed.name}")
     return spark.read.schema(as_ddl(RAW_COLUMNS)).parquet(f"{target}/{RAW_TABLE}")

@@ -46,7 +46,7 @@ _ANSWER_ARRAYS = {endpoint.kind: endpoint.feed.array for endpoint in ENDPOINTS}
 class CallPolicy:
     """How hard the service may be pressed. The pause doubles after each failed attempt."""
 
-    max_concurrent: int = 4
+    max_concurrent: int = 8
     attempts: int = 4
     pause_seconds: float = 0.5
 
@@ -148,8 +148,8 @@ def archive_service(landed: Inputs) -> Service:
             & (arrow.field("checksum") <= max(checksums))
             & arrow.field("id").isin(ids)
         )
-        rows = archive.to_table(["id", "description"], filter=is_asked).to_pylist()
-        known = {row["id"]: row["description"] for row in rows}
+        rows = archive.to_table(["id", "description"], filter=is_asked, use_threads=False)
+        known = {row["id"]: row["description"] for row in rows.to_pylist()}
         entries = f"[{','.join(known.get(id_, 'null') for id_ in ids)}]"
         array = _ANSWER_ARRAYS[kind]
         return f'{{"{array}":{entries}}}' if array else entries

@@ -11,9 +11,10 @@ One Spark application writes a warehouse at a time; its jobs and streams may run
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -147,15 +148,24 @@ class Warehouse:
                 manifest["tables"][table.qualified_name] = merged
             manifest["batches"].update(batches)
             manifest["version"] += 1
-            name = f"{MANIFESTS}/{manifest['version']:012d}.json"
+            name = _manifest_name(manifest["version"])
             self._folder.create_text(name, json.dumps(manifest, indent=1))
             self._manifest = manifest
 
     def _newest_manifest(self) -> dict:
-        names = [name for name in self._folder.names_in(MANIFESTS) if name.endswith(".json")]
-        if not names:
+        # Versions have no gaps, so a few probes find the newest however many there are.
+        def is_unused(version: int) -> bool:
+            return not self._folder.has(_manifest_name(version))
+
+        limit = next(2**power for power in count() if is_unused(2**power))
+        newest = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
+        if newest == 0:
             return {"version": 0, "tables": {}, "batches": {}}
-        return json.loads(self._folder.read_text(f"{MANIFESTS}/{names[-1]}"))
+        return json.loads(self._folder.read_text(_manifest_name(newest)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{MANIFESTS}/{version:012d}.json"
 
 
 def _merge_layouts(table: Table, base: Layout, ours: Layout, theirs: Layout) -> Layout:

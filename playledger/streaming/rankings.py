@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import TOP_LIST_FEED
 from playledger.functions.times import hour_of
+from playledger.operators.balance import colocate
 from playledger.operators.flatten import find_faults, once, rejects
-from playledger.operators.history import Reentry
+from playledger.operators.history import Reentry, find_stays
 from playledger.operators.sequences import with_max_before
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -53,8 +54,9 @@ def apply_lists(
     """Merge the acceptable lists of a batch into the history, and set the others aside."""
     judged = materialize(judge_lists(warehouse, lists))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    stays = materialize(find_stays(loading.staged_rows(colocate(accepted, LIST_KEY))))
     return [
-        *loading.merge_rankings(warehouse, loading.staged_rows(accepted), accepted, reentry),
+        *loading.merge_rankings(warehouse, stays, accepted, reentry),
         loading.insert_absent(warehouse, TURNED_AWAY, judged.where(F.col("reason").isNotNull())),
         loading.quarantine(warehouse, [rejects(find_faults(lists, TOP_LIST_FEED), TOP_LIST_FEED)]),
     ]

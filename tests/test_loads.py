@@ -137,3 +137,11 @@ def test_imported_landing_folders_feed_the_jobs_and_misfits_are_set_aside(spark,
         assert rows_of(copy) == rows_of(original)
     for job in flatten_recent_plays, stream_listening_sessions:
         assert_matches_sql(job(spark, imported), job.__name__, awkward)
+
+
+def test_a_feed_that_landed_nothing_is_imported_as_empty(spark, awkward, tmp_path):
+    landing, imported = str(tmp_path / "landing"), str(tmp_path / "imported")
+    write_landing_folder(Inputs(spark, awkward).responses(PLAY_FEED), landing, PLAY_FEED)
+    import_landing_folders(spark, landing, imported)
+    filled = [feed for feed in ALL_FEEDS if not Inputs(spark, imported).parsed(feed).isEmpty()]
+    assert filled == [PLAY_FEED]

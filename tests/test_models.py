@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.feeds import TOP_LIST_FEED
 from playledger.operators.factors import factorize
 from playledger.plans import models
 from playledger.plans.models.registry import MODEL_SCORES, load_model
@@ -20,7 +21,17 @@ from playledger.sources.warehouse import Warehouse
 from playledger.sql import statement
 from playledger.tables import AUDIO_MEASURES, TRACKS
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, at, connect, play, rows_of, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    connect,
+    ids,
+    play,
+    ranking,
+    response,
+    rows_of,
+    write_inputs,
+)
 
 MEASURES = list(AUDIO_MEASURES)
 IS_MEASURED = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
@@ -200,3 +211,22 @@ def test_embeddings_predict_transitions_they_have_not_seen(spark, sample, tmp_pa
         if track in vectors and after in vectors
     ]
     assert np.mean(wins) > 0.7
+
+
+def test_models_cope_with_a_single_example(spark, tmp_path):
+    track = {"track_id": "t", "artist_id": "a", "popularity": 7, **dict.fromkeys(MEASURES, 0.1)}
+    location = write_inputs(
+        tmp_path,
+        stored_tracks=[track],
+        stored_artists=[{"artist_id": "a", "genres": ["rock"], "popularity": 3}],
+        stored_rankings=[ranking("t", 1, at())],
+        top_list_responses=[response(TOP_LIST_FEED, 1, ids("t"))],
+    )
+    expected = {
+        models.track_sound_clusters: ("t", 0, 0.0),
+        models.track_genre_prediction: ("t", "train", "rock", "rock"),
+        models.track_popularity_model: ("t", 7, 3, 7.0),
+        models.top_50_stay_prediction: (1, "t", 1, "train", True, 1.0),
+    }
+    for job, row in expected.items():
+        assert rows_of(job(spark, location)) == [row]

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from playledger.functions.aggregates import spread
 from playledger.plans import listening
 from playledger.plans.listening.summaries import PERCENTILES
 from tests.support import connect, rows_of
@@ -67,3 +68,8 @@ def test_heavy_tracks(spark, location, share):
         else:
             assert plays < share * month_plays
     assert not listed
+
+
+def test_a_constant_has_no_spread_however_its_rows_are_split(spark):
+    constant = spark.range(100, numPartitions=33).selectExpr("0.1D AS value")
+    assert rows_of(constant.agg(spread("value"))) == [(0.0,)]

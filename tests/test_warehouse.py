@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from playledger.feeds import PLAY_FEED
 from playledger.loading import open_target
 from playledger.runtime import shared_folder
 from playledger.sources.inputs import Inputs
@@ -76,3 +77,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_newest_of_any_number_of_commits_is_found(spark, target):
+    for batch in range(18):
+        assert Warehouse(spark, target).last_batch("stream") == batch - 1
+        Warehouse(spark, target).commit(batches={"stream": batch})
+
+
+def test_a_location_can_take_tables_and_feeds_from_different_folders(spark, awkward, target):
+    Warehouse(spark, target).commit(append(PLAYS, plays(spark, MARCH, "a")))
+    combined = Inputs(spark, f"{target},{awkward}")
+    assert track_ids(combined.table(PLAYS)) == "a"
+    assert not combined.responses(PLAY_FEED).isEmpty()
+    with pytest.raises(FileNotFoundError, match="play_responses"):
+        Inputs(spark, target).responses(PLAY_FEED)
