@@ -1,7 +1,7 @@
 """The changes that landed data makes to a warehouse, shared by batch runs and streams.
 
-Each function returns changes for ``Warehouse.commit``. Computed again after that commit, they
-change nothing, which is what makes every load safe to repeat.
+The changes are meant for ``Warehouse.commit``. Computed again after that commit they change
+nothing, which is what makes every load safe to repeat.
 """
 
 from collections.abc import Iterable

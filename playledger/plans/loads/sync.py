@@ -49,9 +49,9 @@ def sync(
     """Load top lists, plays or both, together with the catalog rows they name.
 
     The steps are ``tracks``, ``artists_and_albums`` and ``facts``, so no fact is visible before its
-    dimensions. Each is one commit and is reported to ``after_step``. All of them work from the
-    responses, never from what an earlier step added, so a run can be repeated from the start
-    wherever it stopped. Bad input is quarantined and never stops the run.
+    dimensions. Each is one commit and is reported to ``after_step``. The first also quarantines bad
+    input, which never stops a run, and stages the top lists. Artists and albums follow from all
+    named tracks, not just the newly stored ones, so a run that stopped is simply started again.
     """
     spark = warehouse.spark
     used = (*fact_feeds, *feeds.CATALOG_FEEDS)

@@ -78,7 +78,10 @@ def track_sound_clusters(
         .sortWithinPartitions("track_id")
     )
     points = points.withColumn("features", array_to_vector("point"))
-    k_means = KMeans(k=clusters, maxIter=40, tol=0.01, seed=0, predictionCol="cluster")
+    # The default solver fails if there are fewer distinct tracks than clusters.
+    k_means = KMeans(
+        k=clusters, maxIter=40, tol=0.01, seed=0, solver="row", predictionCol="cluster"
+    )
     assigned = k_means.fit(points).transform(points)
     centres = dict(assigned.groupBy("cluster").agg(vector_mean(F.col("point"), _LENGTH)).collect())
     saved = [(cluster, centre, means, scales) for cluster, centre in centres.items()]

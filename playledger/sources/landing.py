@@ -16,7 +16,8 @@ RAW_TABLE = "raw_responses"
 MISFIT_TABLE = "misfit_lines"
 
 # Top lists have every column that any feed has.
-RAW_COLUMNS = {**TOP_LIST_FEED.columns, "feed": "string", "landed_date": "date"}
+_RESPONSE_COLUMNS = TOP_LIST_FEED.columns
+RAW_COLUMNS = {**_RESPONSE_COLUMNS, "feed": "string", "landed_date": "date"}
 
 # Spark's default would keep only milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -43,7 +44,10 @@ def read_landing_folder(spark: SparkSession, landing: str, feed: Feed) -> DataFr
     incomplete = reduce(or_, (F.col(name).isNull() for name in feed.envelope))
     readable_part = F.when(incomplete, F.to_json(F.struct(*feed.columns)))
     return lines.select(
-        *feed.columns,
+        *(
+            F.col(name) if name in feed.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in _RESPONSE_COLUMNS.items()
+        ),
         F.lit(feed.name).alias("feed"),
         F.col("_metadata.file_path").alias("file"),
         F.coalesce("misfit", readable_part).alias("misfit"),

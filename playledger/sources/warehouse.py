@@ -5,7 +5,8 @@ write goes to a new folder, and becomes visible only when a small numbered manif
 that dies leaves folders that no reader sees. Nothing is overwritten or deleted, which also keeps
 every DataFrame read before a commit valid after it.
 
-One Spark application writes a warehouse at a time; its jobs and streams may run side by side.
+One Spark application writes a warehouse at a time. Its jobs and streams may run side by side as
+long as they load different tables.
 """
 
 import json

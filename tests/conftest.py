@@ -15,7 +15,8 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
+    derby_log = f"-Dderby.stream.error.file={scratch}/derby.log"
+    java_options = f"-XX:+UseParallelGC -XX:CICompilerCount=8 {derby_log}"
     session = build_session(
         "local[8]",
         {
