@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from playledger.jobs import JOBS
 from playledger.plans.feeds.intake import landing_summary
+from playledger.plans.loads.maintenance import declare_for_sql
 from playledger.runtime import build_session
 from playledger.sources.landing import import_landing_folders
+from playledger.sources.warehouse import Warehouse
 from playledger.streaming.runner import Pace
 
 
@@ -41,12 +44,17 @@ def _parser() -> argparse.ArgumentParser:
     landing = commands.add_parser("import", help="import landing folders of JSON-lines files")
     landing.add_argument("landing", help="the folder that has one subfolder per feed")
     landing.add_argument("location", help="the new folder that jobs can then read the feeds from")
+
+    declare = commands.add_parser("declare", help="declare a warehouse's tables and report for SQL")
+    declare.add_argument("warehouse")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("playledger").setLevel(logging.INFO)
     if given.command == "list":
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -57,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif given.command == "import":
         raw = import_landing_folders(build_session(), given.landing, given.location)
         landing_summary(raw).orderBy("feed", "landed_date").show(truncate=False)
+    elif given.command == "declare":
+        declare_for_sql(Warehouse(build_session(), given.warehouse))
     else:
         _run(parser, given)
 

@@ -21,7 +21,7 @@ POINTS_PER_BOX = 1500
 # Roughly how many boxes a point is sent to, for sizing tasks.
 _VISITS_PER_POINT = 10
 
-# Points are placed as if moved by up to this much, so that cuts can separate equal values.
+# Points are placed as if moved by about this fraction, so that cuts can separate equal values.
 _JITTER = 1e-9
 
 _FOUND = "id string, neighbour string, distance double"
@@ -82,7 +82,8 @@ def _slabs_per_axis(spread: dict[str, float], boxes: float) -> dict[str, int]:
 
 
 def _placement(axis: str) -> Column:
-    return F.col(axis) + F.xxhash64("id", F.lit(axis)) * (_JITTER / 2**63)
+    nudge = F.xxhash64("id", F.lit(axis)) * (_JITTER / 2**63)
+    return F.col(axis) + nudge * (1 + F.abs(axis))
 
 
 def _settle(points: DataFrame, axis: str, slabs: int, cuts: DataFrame) -> DataFrame:

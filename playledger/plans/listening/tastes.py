@@ -1,6 +1,6 @@
 """What each listener plays: genres, favourites and discoveries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.aggregates import total
@@ -99,7 +99,7 @@ def monthly_discovery(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
     month = F.col("month_start")
 
-    def is_first_month(of: str):
+    def is_first_month(of: str) -> Column:
         return month == F.min(month).over(Window.partitionBy("listener_id", of))
 
     by_artist = (

@@ -2,18 +2,26 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.aggregates import total
 from playledger.functions.times import month_of
 from playledger.loading import open_target
 from playledger.operators.keys import absent_rows, require_unique_key, stack
+from playledger.plans.rankings.report import REPORT_VIEW, top_50_report
 from playledger.runtime import in_parallel, scratch_path
 from playledger.sources.inputs import Inputs
 from playledger.sources.metastore import declare_tables
 from playledger.sources.warehouse import Warehouse, append, replace
-from playledger.tables import CORE_TABLES, PLAYS, RANKING_STAGE, UNTRACKED_PLAYS, Table
+from playledger.tables import (
+    APPLIED_LISTS,
+    CORE_TABLES,
+    PLAYS,
+    RANKING_STAGE,
+    UNTRACKED_PLAYS,
+    Table,
+)
 
 
 def fill_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> None:
@@ -31,6 +39,17 @@ def fill_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> None:
     warehouse.commit(*(replace(table, frame) for table, frame in typed.items()))
 
 
+def declare_for_sql(warehouse: Warehouse) -> None:
+    """Declare the tables for SQL clients, and the top-50 report as the table ``reporting.top_50``.
+
+    The clients see the warehouse as it was when declared, so this is repeated after a load.
+    """
+    report = top_50_report(warehouse.spark, warehouse.root)
+    report_table = Table("reporting", REPORT_VIEW, dict(report.dtypes), key=())
+    warehouse.commit(replace(report_table, report))
+    declare_tables(warehouse, [*CORE_TABLES.values(), RANKING_STAGE, report_table])
+
+
 def warehouse_create(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
     """Create the five tables from existing rows, declare them for SQL, and describe their columns.
 
@@ -39,7 +58,8 @@ def warehouse_create(spark: SparkSession, location: str, *, target: str | None =
     inputs = Inputs(spark, location)
     warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
     rows = {table: inputs.table(table) for table in CORE_TABLES.values()}
-    fill_tables(warehouse, {**rows, RANKING_STAGE: RANKING_STAGE.empty(spark)})
+    reset = {table: table.empty(spark) for table in (RANKING_STAGE, APPLIED_LISTS)}
+    fill_tables(warehouse, rows | reset)
     declare_tables(warehouse, [*rows, RANKING_STAGE])
     return stack(describe_columns(table.name, warehouse.read(table)) for table in rows)
 
@@ -87,7 +107,7 @@ def play_log_compaction(
     read = stack(warehouse.read(table, months) for table in (PLAYS, UNTRACKED_PLAYS))
     compact_plays(warehouse, months)
 
-    def by_month(rows: DataFrame):
+    def by_month(rows: DataFrame) -> GroupedData:
         return rows.groupBy(month_of(F.col("played_at")).alias("month_start"))
 
     counts = [

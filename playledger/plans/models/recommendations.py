@@ -1,6 +1,6 @@
 """Vectors learned from the play log: listeners' tastes, and tracks by the company they keep."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.vectors import dot, vector_mean
@@ -147,22 +147,22 @@ def track_session_embeddings(
     machine. ``companions`` counts the other tracks that a vector was learned from.
     """
     inputs = Inputs(spark, location)
-    track = F.col("track_id")
-
-    def meeting(row: Column, column: Column, weight: float) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(weight).alias("weight"))
-
     # A track also meets itself, so that one which is only ever played alone still gets a vector.
-    meetings = [meeting(track, track, 1.0)]
-    for step in range(1, window + 1):
-        later = F.col(f"next_{step}.track_id")
-        meetings += [meeting(track, later, 1 / step), meeting(later, track, 1 / step)]
-    counts = materialize(
+    following = (f"next_{step}.track_id" for step in range(1, window + 1))
+    met = F.posexplode(F.array("track_id", *following)).alias("steps", "other")
+    pair = ("track_id", "other")
+    meetings = (
         with_next_plays(inputs.track_plays(), window)
-        .select(F.inline(F.array(*meetings)))
+        .select("track_id", met)
         .dropna()
-        .groupBy("row", "column")
-        .agg(F.sum("weight").alias("count"))
+        .groupBy(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"))
+        .agg(F.sum(1 / F.greatest("steps", F.lit(1))).alias("count"))
+    )
+    row = F.col("row")
+    counts = materialize(
+        meetings.withColumn("row", F.explode(F.array_distinct(F.array("a", "b"))))
+        .withColumn("column", F.when(row == F.col("a"), F.col("b")).otherwise(F.col("a")))
+        .select(row, "column", "count")
     )
     embeddings = row_directions(factorize(counts, dimensions), dimensions).selectExpr(
         "key AS track_id", "entries - 1 AS companions", "direction AS embedding"

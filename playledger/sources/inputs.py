@@ -68,8 +68,7 @@ class Inputs:
         """The location's own key labels, or else the standard pitch classes."""
         if self.layout(SONG_KEYS):
             return self.table(SONG_KEYS)
-        labels = F.posexplode(F.lit(list(PITCH_CLASSES))).alias(*SONG_KEYS.columns)
-        return self.spark.range(1, numPartitions=1).select(labels)
+        return SONG_KEYS.literal(self.spark, list(enumerate(PITCH_CLASSES)))
 
     def responses(self, feed: Feed) -> DataFrame:
         """A feed's landed responses, repeats included."""

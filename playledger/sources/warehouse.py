@@ -10,6 +10,7 @@ long as they load different tables.
 """
 
 import json
+import logging
 import threading
 import uuid
 from bisect import bisect_left
@@ -33,6 +34,8 @@ Layout = dict[str, list[str]]
 
 _PUBLISHING = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 class WriteConflict(RuntimeError):
     """Another job changed the same rows first. Open the warehouse again and repeat the load."""
@@ -152,6 +155,8 @@ class Warehouse:
             name = _manifest_name(manifest["version"])
             self._folder.create_text(name, json.dumps(manifest, indent=1))
             self._manifest = manifest
+        names = ", ".join(table.qualified_name for table in layouts)
+        _log.info("%s is at version %d, with %s", self.root, manifest["version"], names)
 
     def _newest_manifest(self) -> dict:
         # Versions have no gaps, so a few probes find the newest however many there are.

@@ -10,7 +10,7 @@ from playledger.loading import open_target
 from playledger.operators.keys import KeyViolation
 from playledger.plans import loads
 from playledger.plans.feeds import flatten_recent_plays
-from playledger.plans.loads.maintenance import fill_tables
+from playledger.plans.loads.maintenance import declare_for_sql, fill_tables
 from playledger.plans.loads.sync import RunStopped, sync
 from playledger.plans.rankings import top_50_report
 from playledger.plans.steps import pending_plays
@@ -82,6 +82,18 @@ def test_creating_twice_declares_the_tables_without_doubling_rows(spark, awkward
     assert spark.table("staging.fact_top_50_stage").isEmpty()
 
 
+def test_declaring_again_shows_sql_clients_the_loaded_state(spark, awkward, target):
+    loads.warehouse_create(spark, awkward, target=target)
+    loads.warehouse_sync(spark, awkward, target=target)
+    declare_for_sql(Warehouse(spark, target))
+    expected = {
+        "source.dim_track": "track_dimension_load",
+        "reporting.top_50": "warehouse_sync_restart",
+    }
+    for table, name in expected.items():
+        assert_matches_sql(spark.table(table).drop("part", "folder"), name, awkward)
+
+
 def test_tables_are_filled_by_column_name_and_cast(spark, target):
     given = "popularity string, spare int, genres array<int>, name string, artist_id int"
     warehouse = Warehouse(spark, target)
