@@ -13,7 +13,7 @@ from playledger.feeds import PLAY_FEED, TOP_LIST_FEED
 from playledger.functions.times import LISTENING_ZONE, utc_to_local
 from playledger.operators.flatten import flatten
 from playledger.operators.history import Reentry, merge_changes, stamp_validity
-from playledger.operators.keys import absent_rows, join_summary, stack
+from playledger.operators.keys import BROADCAST_ROWS, absent_rows, join_summary, stack
 from playledger.runtime import materialize, scratch_path
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, append, replace
@@ -31,9 +31,6 @@ from playledger.tables import (
     Table,
 )
 
-# The most keys that are ever broadcast: some 30 MB.
-BROADCAST_KEYS = 500_000
-
 
 def open_target(inputs: Inputs, root: str | None = None) -> Warehouse:
     """The warehouse that a job writes to: the one at ``root``, or a new one in the shared folder.
@@ -69,7 +66,7 @@ def unlogged(warehouse: Warehouse, log: Table, events: DataFrame) -> DataFrame:
     events = materialize(log.conform(events).distinct())
     counts = dict(events.groupBy(log.partition).count().collect())
     logged = warehouse.read(log, counts.keys())
-    if sum(counts.values()) <= BROADCAST_KEYS:
+    if sum(counts.values()) <= BROADCAST_ROWS:
         logged = logged.join(F.broadcast(events.select(*log.key)), list(log.key), "left_semi")
     both = stack([events, logged.withColumn("is_logged", F.lit(True))]).groupBy(*log.columns)
     return both.agg(F.count("is_logged").alias("copies")).where("copies = 0").drop("copies")

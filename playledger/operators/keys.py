@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows of keys that are ever broadcast: some 30 MB.
+BROADCAST_ROWS = 500_000
+
 
 class KeyViolation(ValueError):
     """Rows have a null or repeated key."""
@@ -54,6 +57,11 @@ def flag_matches(rows: DataFrame, other: DataFrame, key: Sequence[str], name: st
     return joined.withColumn(name, F.col(name).isNotNull())
 
 
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for a broadcast join if their known ``count`` allows it."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

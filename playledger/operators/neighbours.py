@@ -7,13 +7,14 @@ than the farthest of them, which makes the result exact.
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.keys import top_per_group
+from playledger.operators.keys import broadcast_if_small, top_per_group
 from playledger.runtime import materialize, width_for
 
 POINTS_PER_BOX = 1500
@@ -39,13 +40,13 @@ def nearest_neighbours(
     spread = dict(zip(axes, spreads, strict=True))
     width = width_for(points.sparkSession, size * _VISITS_PER_POINT)
     residents = points.select("id", *axes, F.lit(0).cast("bigint").alias("box"))
-    levels = []
+    levels, boxes = [], 1
     for axis, slabs in _slabs_per_axis(spread, boxes=size / points_per_box).items():
         quantiles = [slab / slabs for slab in range(1, slabs)]
         cuts = F.percentile_approx(_placement(axis), quantiles, 100 * slabs).alias("cuts")
-        level = axis, slabs, materialize(residents.groupBy("box").agg(cuts))
+        level = _Level(axis, slabs, boxes, materialize(residents.groupBy("box").agg(cuts)))
         levels.append(level)
-        residents = _settle(residents, *level)
+        residents, boxes = level.settle(residents), boxes * slabs
     residents = materialize(residents).repartition(width, "box")
 
     search = _box_search(axes, count)
@@ -62,7 +63,7 @@ def nearest_neighbours(
         .withColumns({"box": F.lit(0).cast("bigint"), "away": F.lit(0.0)})
     )
     for level in levels:
-        visitors = _visit(visitors, *level)
+        visitors = level.visit(visitors)
     abroad = (
         visitors.where(F.col("box") != F.col("home"))
         .repartition(width, "box")
@@ -86,24 +87,41 @@ def _placement(axis: str) -> Column:
     return F.col(axis) + nudge * (1 + F.abs(axis))
 
 
-def _settle(points: DataFrame, axis: str, slabs: int, cuts: DataFrame) -> DataFrame:
-    """Move each point from its box into the slab of that box in which it lies."""
-    slab = F.size(F.filter("cuts", lambda cut: cut < _placement(axis)))
-    return points.join(cuts, "box").withColumn("box", F.col("box") * slabs + slab).drop("cuts")
+@dataclass(frozen=True)
+class _Level:
+    """The ``cuts`` that divide each of a number of ``boxes`` into ``slabs`` along one axis."""
+
+    axis: str
+    slabs: int
+    boxes: int
+    cuts: DataFrame
+
+    def settle(self, points: DataFrame) -> DataFrame:
+        """Move each point from its box into the slab of that box in which it lies."""
+        slab = F.size(F.filter("cuts", lambda cut: cut < _placement(self.axis)))
+        return self._with_cuts(points).withColumn("box", self._box_of(slab)).drop("cuts")
+
+    def visit(self, points: DataFrame) -> DataFrame:
+        """Copy each point from a box into all slabs that are less ``away`` than its ``reach``."""
+        slab, position = F.col("slab"), _placement(self.axis)
+        below, above = F.get("cuts", slab - 1), F.get("cuts", slab)
+        gap = F.greatest(below - position, position - above, F.lit(0.0))
+        return (
+            self._with_cuts(points)
+            .withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(self.slabs - 1))))
+            .withColumns({"away": F.hypot("away", gap), "box": self._box_of(slab)})
+            .where(F.col("away") < F.col("reach"))
+            .drop("cuts", "slab")
+        )
 
+    def _box_of(self, slab: Column) -> Column:
+        return F.col("box") * self.slabs + slab
 
-def _visit(points: DataFrame, axis: str, slabs: int, cuts: DataFrame) -> DataFrame:
-    """Copy each point from a box into all its slabs that are less ``away`` than its ``reach``."""
-    slab = F.col("slab")
-    below, above = F.get("cuts", slab - 1), F.get("cuts", slab)
-    gap = F.greatest(below - _placement(axis), _placement(axis) - above, F.lit(0.0))
-    return (
-        points.join(cuts, "box")
-        .withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))))
-        .withColumns({"away": F.hypot("away", gap), "box": F.col("box") * slabs + slab})
-        .where(F.col("away") < F.col("reach"))
-        .drop("cuts", "slab")
-    )
+    def _with_cuts(self, points: DataFrame) -> DataFrame:
+        if self.boxes == 1:
+            return points.withColumn("cuts", self.cuts.select("cuts").scalar())
+        # Too many cuts to broadcast means more than enough boxes to spread a shuffle evenly.
+        return points.join(broadcast_if_small(self.cuts, self.boxes * self.slabs), "box")
 
 
 def _box_search(axes: list[str], count: int) -> Callable[..., pd.DataFrame]:

@@ -3,8 +3,6 @@
 They cover the tracks that have all nine audio measures.
 """
 
-import math
-
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -42,7 +40,8 @@ POPULARITY_INPUTS = (*AUDIO_MEASURES, "artist_popularity")
 GENRE_MODEL = "track_genre"
 
 _LENGTH = len(AUDIO_MEASURES)
-_POINTS_PER_TASK = 50_000
+_LEAST_TASKS = 4
+_POINTS_PER_TASK = 100_000
 
 
 def _measured(tracks: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def track_sound_clusters(
     # k-means draws its seeds by position, so the rows get an order that depends only on their ids.
     points = materialize(
         tracks.select("track_id", _standardised(means, scales).alias("point"))
-        .repartition(math.ceil(count / _POINTS_PER_TASK), "track_id")
+        .repartition(_LEAST_TASKS + count // _POINTS_PER_TASK, "track_id")
         .sortWithinPartitions("track_id")
     )
     points = points.withColumn("features", array_to_vector("point"))

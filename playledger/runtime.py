@@ -98,7 +98,7 @@ def width_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) ->
     Adaptive execution sizes partitions by their bytes alone, and would give such a step too few.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // _LEAST_ROWS_PER_TASK)
-    return max(1, busy_cores, math.ceil(rows / rows_per_task))
+    return max(2, busy_cores, math.ceil(rows / rows_per_task))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -54,7 +54,7 @@ def test_a_run_stopped_after_each_step_ends_like_an_unbroken_one(spark, awkward,
 
 
 def test_a_batch_too_large_to_broadcast_adds_the_same_plays(spark, sample, monkeypatch):
-    monkeypatch.setattr("playledger.loading.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("playledger.loading.BROADCAST_ROWS", 0)
     plays = pending_plays(spark, sample)
     assert "Broadcast" not in plan_of(plays)
     assert_matches_sql(plays, "pending_plays", sample)

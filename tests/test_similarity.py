@@ -14,7 +14,7 @@ from playledger.plans import discovery
 from playledger.plans.catalog.sound import UNIT_MEASURES, similar_sounding_tracks
 from playledger.sources.inputs import Inputs
 from playledger.tables import TRACKS
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
 @pytest.mark.parametrize("wide_basket", [0, 3, 6])
@@ -110,6 +110,7 @@ def test_neighbours_are_exact_across_boxes_and_among_copies(spark, size, points_
     rows = [(id_, *point) for id_, point in points.items()]
     table = spark.createDataFrame(rows, "id string, x double, y double, z double")
     found = nearest_neighbours(table, ["x", "y", "z"], 5, points_per_box)
+    assert "NestedLoopJoin" not in plan_of(found)
     assert_nearest(rows_of(found, "id", "neighbour", "place", "distance"), points, 5)
 
 
