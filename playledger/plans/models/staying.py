@@ -1,16 +1,16 @@
 """Predicting which tracks stay in a listener's short-term top list."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.feeds import TOP_LIST_FEED
 from playledger.functions.arrays import distinct_elements
 from playledger.functions.times import seconds_between
+from playledger.functions.vectors import dot
 from playledger.loading import open_target
 from playledger.operators.flatten import newest
 from playledger.operators.keys import join_summary
@@ -58,11 +58,22 @@ def top_50_stay_prediction(
         LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(training)
-    predicted = model.transform(examples)
-    tested = predicted.where(F.col("split") == "test")
-    area = None if tested.isEmpty() else BinaryClassificationEvaluator().evaluate(tested)
+    probability = _probability(model.stages[-1], features).alias("probability")
+    tested = examples.where(F.col("split") == "test").select("label", probability)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = None if tested.isEmpty() else evaluator.evaluate(tested)
     save_model(open_target(inputs, target), STAY_MODEL, model, {"test_area_under_roc": area})
-    return predicted.select(*_RESULT, vector_to_array("probability")[1].alias("probability"))
+    return examples.select(*_RESULT, probability)
+
+
+def _probability(model: LogisticRegressionModel, features: list[str]) -> Column:
+    """The fitted formula as a column.
+
+    A freshly trained model holds on to its session, and cannot always be sent to executors.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    log_odds = dot(F.array(*features), weights, len(features)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def stay_signals(inputs: Inputs) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams give the batch result, whatever the batch boundaries, restarts and replays."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 
@@ -101,3 +103,26 @@ def test_late_and_unreadable_lists_go_to_the_side_table(spark, tmp_path, target)
         (2, "not_newer", lists[1]["payload"]),
         (4, "unreadable", None),
     ]
+
+
+def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path, target):
+    def poll(number: int) -> dict:
+        return response(feeds.PLAY_FEED, number, [polled(f"t{number}", at())])
+
+    location = write_inputs(tmp_path / "landed", play_responses=[poll(0)])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(streaming.stream_plays, spark, location, target=target, pace=pace)
+        while not (spark.streams.active or running.done()):
+            sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            # Written elsewhere first, so that the stream cannot see half a file.
+            write_rows(tmp_path / "1.parquet", feeds.PLAY_FEED.name, [poll(1)])
+            (tmp_path / "1.parquet").rename(Path(location, "play_responses.parquet", "1.parquet"))
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(running.result(), "track_id") == [("t0",), ("t1",)]
+    assert Warehouse(spark, target).last_batch(f"plays/{stream.id}") == 1
