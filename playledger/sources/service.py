@@ -84,6 +84,8 @@ def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> Data
     A call that fails or brings no readable answer is tried again; if it keeps failing, so does the
     job. The answers are checkpointed, so that using them never calls the service again.
     """
+    # Tasks get plain numbers rather than the policy, and so do not need this package installed.
+    attempts, pause_seconds = policy.attempts, policy.pause_seconds
 
     def ask(kind: str, ids: list[str]) -> str:
         payload = service(kind, ids)
@@ -93,7 +95,7 @@ def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> Data
         return payload
 
     def ask_patiently(kind: str, ids: list[str]) -> str:
-        for attempt in range(policy_attempts - 1):
+        for attempt in range(attempts - 1):
             try:
                 return ask(kind, ids)
             except Exception:
@@ -108,14 +110,12 @@ def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> Data
                 payloads = [ask_patiently(call.kind, list(call.ids)) for call in part.itertuples()]
                 yield part.assign(fetched_at=now, landed_at=now, payload=payloads)
 
-    # Tasks get plain numbers rather than the policy, and so do not need this package installed.
-    policy_attempts, pause_seconds = policy.attempts, policy.pause_seconds
     schema = (
         "kind string, response_id bigint, ids array<string>, "
         "fetched_at timestamp_ntz, landed_at timestamp_ntz, payload string"
     )
-    lanes = calls.repartition(policy.max_concurrent, "kind", "response_id")
-    return materialize(lanes.mapInPandas(answer, schema))
+    # Each task makes one call at a time, so the number of partitions caps the concurrency.
+    return materialize(calls.repartition(policy.max_concurrent).mapInPandas(answer, schema))
 
 
 def archive_service(landed: Inputs) -> Service:
