@@ -1,0 +1,87 @@
+"""Running array code on executors, in batches of bounded size."""
+
+import io
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from playledger.runtime import scratch_path
+from playledger.sources.files import Folder
+
+Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, object]
+
+# Texts are worked on in slices of about this size. Their arrays take some tens of times as much.
+SLICE_BYTES = 4 << 20
+
+_LIBRARY = Path(__file__).resolve().parents[1]
+_supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each partition. It yields columns by name, as arrays or lists."""
+    _supply_library(rows.sparkSession)
+    fields = StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
+
+    def run(batches: Batches) -> Batches:
+        for columns in work(batch for batch in batches if batch.num_rows):
+            yield pa.RecordBatch.from_pydict(columns, schema=layout)
+
+    return rows.mapInArrow(run, fields)
+
+
+def bounded_slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
+    """The same rows in slices that exceed ``limit`` bytes of a column by one row at most."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
+        for start, end in runs((np.cumsum(sizes) - sizes) // limit):
+            yield batch.slice(start, end - start)
+
+
+def keyed_slices(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever the integer ``key`` changes. A key's rows may take several slices."""
+    for batch in batches:
+        keys = np.column_stack([batch[name].to_numpy() for name in key])
+        for start, end in runs(keys):
+            yield tuple(keys[start].tolist()), batch.slice(start, end - start)
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of equal elements or equal rows."""
+    if not len(values):
+        return iter(())
+    differs = values[1:] != values[:-1]
+    changes = np.flatnonzero(differs if differs.ndim == 1 else differs.any(axis=1)) + 1
+    return pairwise([0, *changes.tolist(), len(values)])
+
+
+def _supply_library(spark: SparkSession) -> None:
+    """Make this library importable on executors, once per application, via the shared folder."""
+    with _supplying:
+        if spark.sparkContext in _supplied:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
+            for module in sorted(_LIBRARY.rglob("*.py")):
+                files.write(module, module.relative_to(_LIBRARY.parent))
+        folder = Folder(spark, scratch_path(spark, "library"))
+        name = f"{_LIBRARY.name}-{uuid.uuid4().hex}.zip"
+        folder.create_bytes(name, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _supplied.add(spark.sparkContext)
