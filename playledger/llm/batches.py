@@ -4,7 +4,8 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playledger.llm.ragged import runs
 from playledger.runtime import scratch_path
 from playledger.sources.files import Folder
 
@@ -26,6 +28,9 @@ Columns = dict[str, object]
 # Texts are worked on in slices of about this size. Their arrays take some tens of times as much.
 SLICE_BYTES = 4 << 20
 
+_RESULT_BYTES = 1 << 20
+_BATCH_OVERHEAD_BYTES = 1024
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -34,14 +39,24 @@ _supplying = Lock()
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each partition. It yields columns by name, as arrays or lists."""
+    """Apply ``work`` to each partition. It yields arrays or lists by name; missing ones are null."""
     _supply_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Batches:
+        # Small results are sent together, since each batch has a fixed cost on its way back.
+        ready, size = [], 0
         for columns in work(batch for batch in batches if batch.num_rows):
-            yield pa.RecordBatch.from_pydict(columns, schema=layout)
+            count = len(next(iter(columns.values())))
+            nulls = {one.name: pa.nulls(count, one.type) for one in layout if one.name not in columns}
+            ready.append(pa.RecordBatch.from_pydict(columns | nulls, schema=layout))
+            size += ready[-1].get_total_buffer_size() + _BATCH_OVERHEAD_BYTES
+            if size >= _RESULT_BYTES:
+                yield pa.concat_batches(ready)
+                ready, size = [], 0
+        if ready:
+            yield pa.concat_batches(ready)
 
     return rows.mapInArrow(run, fields)
 
@@ -54,21 +69,18 @@ def bounded_slices(batches: Batches, column: str = "text", limit: int = SLICE_BY
             yield batch.slice(start, end - start)
 
 
-def keyed_slices(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut batches wherever the integer ``key`` changes. A key's rows may take several slices."""
-    for batch in batches:
-        keys = np.column_stack([batch[name].to_numpy() for name in key])
-        for start, end in runs(keys):
-            yield tuple(keys[start].tolist()), batch.slice(start, end - start)
-
-
-def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The start and end of each run of equal elements or equal rows."""
-    if not len(values):
-        return iter(())
-    differs = values[1:] != values[:-1]
-    changes = np.flatnonzero(differs if differs.ndim == 1 else differs.any(axis=1)) + 1
-    return pairwise([0, *changes.tolist(), len(values)])
+def groups(batches: Batches, key: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
+    """Each value of an integer ``key`` that the rows are sorted by, with the slices that have it."""
+
+    def keyed_slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in key]
+            for start, end in runs(*columns):
+                value = tuple(column[start].item() for column in columns)
+                yield value, batch.slice(start, end - start)
+
+    for value, slices in groupby(keyed_slices(), itemgetter(0)):
+        yield value, map(itemgetter(1), slices)
 
 
 def _supply_library(spark: SparkSession) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.keys import first_per_key
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -41,6 +43,12 @@ def boxed(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), document_key().alias("key"))
 
 
+def with_fields(documents: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a struct as columns. It is computed once, however they are used later."""
+    names = documents.select(record).schema[0].dataType.names
+    return documents.drop(*names).select("*", F.inline(F.array(record)))
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """Replace the texts, and keep ``n_chars`` in step with them if there is such a column."""
     edited = documents.withColumn("text", text)
@@ -63,7 +71,8 @@ def bounded_sample(rows: DataFrame, identity: Column, size: int) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``doc_id``, ``text`` and a 0/1 ``label`` for at most ``size`` of the labelled ids.
 
-    An id whose labels are all null, are neither 0 nor 1, or contradict each other has no label.
+    An id whose labels are all null, are neither 0 nor 1, or contradict each other has no label. An
+    id with several rows is represented by one of them.
     """
     known = (
         labels.select(doc_id().alias("doc_id"), F.col(label).cast("int").alias("label"))
@@ -75,4 +84,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
         .drop("highest")
     )
     chosen = bounded_sample(known, F.col("doc_id"), size)
-    return ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+    rows = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id")
+    return first_per_key(rows, ["doc_id"], ["text"])

@@ -4,12 +4,20 @@ The folder holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parq
 return compact audits, with checksums in place of ids and texts; the operators return the content.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.documents import read_table
+from playledger.llm.documents import ids_and_texts, read_table
+from playledger.llm.licenses import scan_licenses
+from playledger.llm.line_dedup import dedupe_lines
+from playledger.llm.markov import labelled_strings, train_randomness_model
+from playledger.llm.near_duplicates import near_duplicate_groups
+from playledger.llm.neighbours import nearest_neighbours
 from playledger.llm.packing import pack_documents
 from playledger.llm.pieces import decode_pieces, encode_pieces
+from playledger.llm.quality_classifier import score_quality, train_quality_classifier
+from playledger.llm.quality_rules import judge_documents, learn_quality_rules
+from playledger.llm.secret_scans import RANDOM_KIND, scan_secrets
 from playledger.llm.token_files import read_token_files, write_token_files
 from playledger.llm.tokenizing import TextEncoder, vocabulary_path
 from playledger.runtime import scratch_path
@@ -35,6 +43,34 @@ def huffman_token_files(
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def learned_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and its verdict by fixed rules and by learned ones."""
+    documents = ids_and_texts(read_table(spark, folder, "documents"))
+    rules = learn_quality_rules(documents, read_table(spark, folder, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_documents(documents, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def shingle_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where documents link if their 4-word shingles are 85% the same."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), width=4, threshold=0.85)
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return dedupe_lines(read_table(spark, folder, "documents"))
+
+
+def attention_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, from a model that never sees a third of the labels."""
+    documents = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = train_quality_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def balanced_packing(
     spark: SparkSession, folder: str, *, tokenizers: str | None = None
 ) -> DataFrame:
@@ -47,6 +83,14 @@ def balanced_packing(
     )
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licences, and its passage that is closest to a known licence wording."""
+    scanned = scan_licenses(ids_and_texts(read_table(spark, folder, "documents")))
+    listed = F.array_join("licenses", ",").alias("licenses")
+    with_best = scanned.withColumn("best", F.get("matches", 0))
+    return with_best.select("doc_id", F.size("licenses").alias("n_licenses"), listed, "best.*")
+
+
 def sentencepiece_round_trip(
     spark: SparkSession, folder: str, *, tokenizers: str | None = None
 ) -> DataFrame:
@@ -59,3 +103,32 @@ def sentencepiece_round_trip(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def hilbert_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every twentieth id of the embeddings."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of secrets, with counts and a digest of those found by pattern."""
+    documents = ids_and_texts(read_table(spark, folder, "documents"))
+    scanned = scan_secrets(documents, train_randomness_model(labelled_strings(documents)))
+
+    def count(kind: str) -> Column:
+        spans = F.filter("secrets", lambda span: span["kind"] == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(texts, ",")
+
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != RANDOM_KIND)
+    return scanned.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(RANDOM_KIND),
+    )

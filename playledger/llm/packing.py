@@ -10,15 +10,13 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import Batches, Columns, bounded_slices, keyed_slices, map_batches
+from playledger.llm.batches import Batches, Columns, bounded_slices, groups, map_batches
 from playledger.llm.documents import ids_and_texts
 from playledger.llm.ragged import Ragged, offsets_of, spans
 from playledger.llm.tokenizing import ID_TYPE, TextEncoder
@@ -96,9 +94,8 @@ def pack_documents(
             }
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        for (pool,), slices in groupby(keyed_slices(batches, ["pool"]), itemgetter(0)):
-            stretches = pa.Table.from_batches(rows for _, rows in slices)
-            yield _pack_pool(pool, stretches, capacity, cost)
+        for (pool,), slices in groups(batches, ["pool"]):
+            yield _pack_pool(pool, pa.concat_batches(slices), capacity, cost)
 
     order = ["identity", "copy", "start"]
     identified = texts.withColumn("identity", F.xxhash64("doc_id", "text"))
@@ -161,13 +158,13 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
     return sequences.select("sequence_id", "n_tokens", lengths, "cost", ids.alias("ids"))
 
 
-def _pack_pool(pool: int, stretches: pa.Table, capacity: int, cost: AttentionCost) -> Columns:
-    tokens = Ragged.from_bytes(stretches["ids"].combine_chunks(), ID_TYPE)
+def _pack_pool(pool: int, stretches: pa.RecordBatch, capacity: int, cost: AttentionCost) -> Columns:
+    tokens = Ragged.from_bytes(stretches["ids"], ID_TYPE)
     placed = balance(tokens.lengths.tolist(), capacity, cost)
     # In this order the pieces cover the pool's ids from first to last.
     item, start, length, sequence, offset = placed[np.lexsort((placed[:, 1], placed[:, 0]))].T
     return {
-        "doc_id": stretches["doc_id"].combine_chunks().take(item),
+        "doc_id": stretches["doc_id"].take(item),
         "start": stretches["start"].to_numpy()[item] + start,
         "length": length,
         "doc_tokens": stretches["doc_tokens"].to_numpy()[item],

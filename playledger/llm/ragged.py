@@ -1,7 +1,8 @@
 """Many lists of different lengths as one flat array, the form in which tasks handle texts."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,20 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indexes
 
 
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all columns starts, and where the last one ends."""
+    changes = np.zeros(len(columns[0]) + 1, bool)
+    changes[0] = changes[-1] = True
+    for column in columns:
+        changes[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
+
+
+def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of rows that are equal in all columns."""
+    return pairwise(run_bounds(*columns).tolist())
+
+
 @dataclass(frozen=True)
 class Ragged:
     """List ``i`` is ``values[offsets[i]:offsets[i + 1]]``. Offsets run from 0 to the end."""
@@ -63,6 +78,10 @@ class Ragged:
         lengths = self.offsets[1:][indexes] - starts
         return Ragged(self.values[spans(starts, lengths)], offsets_of(lengths))
 
+    def head(self, count: int) -> "Ragged":
+        """The first lists."""
+        return Ragged(self.values[: self.offsets[count]], self.offsets[: count + 1])
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same lists with only the marked values."""
         return Ragged(self.values[keep], offsets_of(keep)[self.offsets])

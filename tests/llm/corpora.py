@@ -65,3 +65,33 @@ def noise(random_: random.Random, length: int, alphabet: str | None = None) -> s
 
 def unpack(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
+
+
+def edit_words(random_: random.Random, text: str, edits: int) -> str:
+    """A near copy, with some words replaced by noise or left out."""
+    words = text.split(" ")
+    for _ in range(edits):
+        at = random_.randrange(len(words))
+        words[at : at + 1] = [noise(random_, 2, "abc")] * random_.randint(len(words) == 1, 1)
+    return " ".join(words)
+
+
+def spoil(random_: random.Random, text: str) -> str:
+    """Junk of one of three kinds, deliberately corrupted from good text."""
+    words = text.split()
+    return random_.choice(
+        [
+            " ".join(word + random_.choice("#$%") * 3 for word in words),
+            " ".join(f"{word.upper()}!!" for word in words),
+            " ".join(word for word in words[::4] for _ in range(5)),
+        ]
+    )
+
+
+def labelled_corpus(random_: random.Random, words: list[str], count: int) -> list[tuple]:
+    """Ids, texts and labels. A quarter of the texts is junk, with the label 0."""
+    texts = [prose(random_, words, random_.randint(30, 300)) for _ in range(count)]
+    return [
+        (doc_id, text, 1) if doc_id % 4 else (doc_id, spoil(random_, text), 0)
+        for doc_id, text in enumerate(texts)
+    ]
