@@ -7,11 +7,11 @@ integers, which Spark moves and checksums as one piece and ``numpy.frombuffer``
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,16 +19,18 @@ from playledger.llm.ragged import Ragged
 
 ID_TYPE = "<u4"
 
-# Beyond either size a worker forgets the words it has seen, and starts again.
-_REMEMBERED_WORDS = 600_000
+# Beyond this many ids a worker forgets the later half of its words, which are the rarer ones.
 _REMEMBERED_IDS = 8_000_000
 
 # The library keeps a large record per text, so it is given this many at a time.
-_TEXTS_PER_CALL = 2000
+_TEXTS_PER_CALL = 100
 
 # Blanks, contractions, digits and accents in the places where tokenizers look across words.
 _PROBE = "It's  a\ttest: 12 345,\n\n don't - É\u0301 x \r\nend. (a) \u00a0 b\n"
 
+# Marks that end a word when they follow a letter.
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?*#$%&"))
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -40,7 +42,8 @@ class WordMemo:
 
     def __init__(self, encode_words: Callable[[list[str]], Ragged]):
         self._encode_words = encode_words
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids = Ragged.from_lists([], ID_TYPE)
 
     def encode(self, texts: Ragged, word_starts: np.ndarray) -> Ragged:
         """The ids of UTF-8 texts, cut into words at their starts and before every marked byte."""
@@ -48,25 +51,26 @@ class WordMemo:
         cuts[texts.offsets] = True
         bounds = np.flatnonzero(cuts)
         words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))
+        entries = self._entries(words.dictionary)
         ids = self._ids.take(entries[words.indices.to_numpy()])
         return ids.joined(np.searchsorted(bounds, texts.offsets))
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WORDS or len(self._ids.values) > _REMEMBERED_IDS:
-            self._forget()
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._ids) + np.arange(len(new))
-        encoded = self._encode_words([word.decode(errors="replace") for word in words[new]])
-        self._ids = self._ids.followed_by(encoded)
-        self._known.update(zip(words[new], entries[new].tolist()))
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after encoding the new ones."""
+        if len(self._ids.values) > _REMEMBERED_IDS:
+            kept = self._ids.offsets.searchsorted(_REMEMBERED_IDS // 2) - 1
+            self._words, self._ids = self._words[:kept], self._ids.head(kept)
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        entries = np.full(len(words), -1)
+        entries[matches[known]] = known
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._ids) + np.arange(len(new))
+        texts = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
+        self._ids = self._ids.followed_by(self._encode_words(texts))
+        self._words = pa.concat_arrays([self._words, new])
         return entries
 
-    def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids = Ragged.from_lists([], ID_TYPE)
-
 
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library that can be sent to executors.
@@ -87,38 +91,43 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> Callable[[pa.Array], Ragged]:
-    """Encode word by word, unless the tokenizer shows that it looks across blanks."""
+    """Encode word by word, unless the tokenizer shows that it looks across words."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def directly(texts: list[str]) -> Ragged:
-        ids = []
+        ids, offsets = [], [0]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]
-            ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return Ragged.from_lists(ids, ID_TYPE)
+            for encoded in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoded.ids
+                offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
 
     memo = WordMemo(directly)
 
     def by_word(texts: pa.Array) -> Ragged:
         content = Ragged.from_bytes(texts)
-        return memo.encode(content, _first_blanks(content.values))
+        return memo.encode(content, _word_starts(content.values))
 
     if np.array_equal(by_word(pa.array([_PROBE])).values, directly([_PROBE]).values):
         return by_word
     return lambda texts: directly(texts.to_pylist())
 
 
-def _first_blanks(content: np.ndarray) -> np.ndarray:
-    """Mark each ASCII blank that follows a character which is certainly not white space.
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """Mark the bytes that byte-level tokenizers never join with what comes before them.
 
-    Byte-level tokenizers never join the two. All other white space in Unicode has a UTF-8 form of
-    two bytes that starts with C2, or of three that starts with E1 to E3.
+    These are closing marks after ASCII letters, and ASCII blanks after what is certainly not white
+    space. All other white space has a UTF-8 form of two bytes that starts with C2, or of three that
+    starts with E1 to E3.
     """
     marks = (content == 0x20) | (content - np.uint8(0x09) <= 4)
     marks[1:] &= content[:-1] > 0x20
     marks[2:] &= content[:-2] != 0xC2
     marks[3:] &= content[:-3] - np.uint8(0xE1) > 2
+    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    marks[1:] |= is_letter[:-1] & _IS_CLOSING_MARK.take(content[1:])
     return marks

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from playledger.llm import tokenizing
 from playledger.llm.huffman import CanonicalCode, limited_code_lengths
 from playledger.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from playledger.llm.token_files import read_token_files, read_token_span, write_token_files
@@ -116,3 +117,11 @@ def test_many_repeats_of_one_row_fill_several_parts(spark, tmp_path):
     assert sorted(row.start for row in read_token_files(spark, path).collect()) == [
         *range(0, 4000, 2)
     ]
+
+
+def test_ids_stay_right_while_words_are_forgotten(spark, rows, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 300)
+    path = vocabulary_path(BYTE_VOCABULARY)
+    encoder, tokenizer = TextEncoder(spark, path, 2), Tokenizer.from_file(path)
+    for _, text in rows:
+        assert encoder.encode(pa.array([text or ""]))[0].tolist() == library_ids(tokenizer, text)
