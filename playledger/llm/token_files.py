@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,15 @@ from playledger.llm.batches import Batches, Columns, bounded_slices, map_batches
 from playledger.llm.documents import document_key, ids_and_texts
 from playledger.llm.huffman import CanonicalCode, limited_code_lengths
 from playledger.llm.ragged import Ragged, offsets_of
-from playledger.llm.tokenizing import TextEncoder
-from playledger.runtime import full_width
+from playledger.llm.tokenizing import ID_TYPE, TextEncoder
+from playledger.runtime import full_width, materialize
 
 _CODE = "id long, count long, length int"
 _PARTS = "part int, start long"
-_FRAMES = (
-    "before long, n_tokens long, doc_ids array<long>, lengths array<long>, "
-    "block_ids int, checkpoints array<long>, stream binary"
-)
+_INDEX = "part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>"
+_FRAMES = f"{_INDEX}, block_ids int, checkpoints array<long>, stream binary"
 
-# Frames are large, so the Parquet reader and writer must not buffer thousands of them.
+# Frames are large, so the Parquet writer must not gather hundreds of them in a row group.
 _FRAME_WRITING = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -53,64 +52,74 @@ def write_token_files(
 ) -> None:
     """Tokenize all documents and write them to the new folder ``path``.
 
-    One code is built from the id counts of the whole corpus, so the texts are tokenized twice
-    rather than stored uncoded in between. Every row is written, repeated ones too. Null ids come
-    last, and rows with one id are ordered by a hash of their texts. A null or empty text is just
-    its end id.
+    One code is built from the id counts of the whole corpus. Every row is written, repeated ones
+    too. Null ids come last, and rows with one id are ordered by a hash of their texts. A null or
+    empty text is just its end id.
     """
     spark = documents.sparkSession
-    texts = ids_and_texts(documents)
+    drafts = materialize(_draft_frames(documents, encoder))
     # There is at most one row per entry of the vocabulary.
-    counted = sorted(count_ids(texts, encoder).collect())
-    ids, counts = np.array(counted, np.int64).reshape(-1, 2).T
+    counted = drafts.select(F.inline("counts")).groupBy("id").sum("count").collect()
+    ids, counts = np.array(sorted(counted), np.int64).reshape(-1, 2).T
     lengths = limited_code_lengths(counts, max_code_bits)
     _write_small(spark, f"{path}/code", _CODE, zip(ids.tolist(), counts.tolist(), lengths.tolist()))
     code = spark.sparkContext.broadcast(CanonicalCode(ids, lengths))
 
-    def frames(batches: Batches) -> Iterator[Columns]:
+    def encode(batches: Batches) -> Iterator[Columns]:
+        for frame in _each_frame(batches):
+            tokens = _unsqueeze(frame.pop("squeezed"), frame["n_tokens"])
+            frame["stream"], frame["checkpoints"] = code.value.encode(tokens, block_ids)
+            yield {name: [value] for name, value in frame.items()} | {"block_ids": [block_ids]}
+
+    frames = map_batches(drafts.drop("counts"), encode, _FRAMES)
+    frames.write.options(**_FRAME_WRITING).parquet(f"{path}/frames")
+
+    sizes = sorted(_frames(spark, path).groupBy("part").sum("n_tokens").collect())
+    starts = accumulate((size for _, size in sizes), initial=0)
+    _write_small(spark, f"{path}/parts", _PARTS, zip((part for part, _ in sizes), starts))
+
+
+def _draft_frames(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """The frames with their id ``counts``, and their ids ``squeezed`` until there is a code."""
+
+    def tokenize(batches: Batches) -> Iterator[Columns]:
         before = 0
         for batch in bounded_slices(batches):
             tokens = encoder.encode(batch["text"])
-            stream, checkpoints = code.value.encode(tokens.values, block_ids)
+            counts = np.bincount(tokens.values)
+            used = np.flatnonzero(counts)
+            counted = pa.StructArray.from_arrays([used, counts[used]], ["id", "count"])
             yield {
+                "part": batch["part"][:1],
                 "before": [before],
                 "n_tokens": [len(tokens.values)],
                 "doc_ids": [batch["doc_id"].to_pylist()],
                 "lengths": [tokens.lengths],
-                "block_ids": [block_ids],
-                "checkpoints": [checkpoints],
-                "stream": [stream],
+                "counts": pa.ListArray.from_arrays([0, len(used)], counted),
+                "squeezed": [_squeeze(tokens.values)],
             }
             before += len(tokens.values)
 
     # The input partition breaks ties, so that many repeats of one row can fill several parts.
     ordered = (
-        texts.withColumns({"key": document_key(), "origin": F.spark_partition_id()})
-        .repartitionByRange(full_width(spark), "key", "origin")
+        ids_and_texts(documents)
+        .withColumns({"key": document_key(), "origin": F.spark_partition_id()})
+        .repartitionByRange(full_width(documents.sparkSession), "key", "origin")
         .sortWithinPartitions("key")
-        .select("doc_id", "text")
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
     )
-    coded = map_batches(ordered, frames, _FRAMES).withColumn("part", F.spark_partition_id())
-    coded.write.options(**_FRAME_WRITING).parquet(f"{path}/frames")
-
-    sizes = sorted(_frames(spark, path).groupBy("part").sum("n_tokens").collect())
-    starts = accumulate((size for _, size in sizes), initial=0)
-    _write_small(spark, f"{path}/parts", _PARTS, zip((part for part, _ in sizes), starts))
+    schema = f"{_INDEX}, counts array<struct<id: long, count: long>>, squeezed binary"
+    return map_batches(ordered, tokenize, schema)
 
 
-def count_ids(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Each ``id`` with its ``count`` in a table of non-null texts. Tasks send only their totals."""
+def _squeeze(ids: np.ndarray) -> bytes:
+    """Compress ids quickly. Their first bytes, second bytes and so on compress best apart."""
+    return pa.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
-    def totals(batches: Batches) -> Iterator[Columns]:
-        counts = np.zeros(0, np.int64)
-        for batch in bounded_slices(batches):
-            more = np.bincount(encoder.encode(batch["text"]).values, minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-        yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    partial = map_batches(texts.select("text"), totals, "id long, count long")
-    return partial.groupBy("id").agg(F.sum("count").alias("count"))
+def _unsqueeze(squeezed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(squeezed, 4 * count, "zstd"), np.uint8)
+    return np.stack(planes.reshape(4, -1), axis=1).ravel().view(ID_TYPE)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -165,7 +174,7 @@ def _each_frame(batches: Batches) -> Iterator[dict]:
 
 
 def _frames(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{_FRAMES}, part int").parquet(f"{path}/frames")
+    return spark.read.schema(_FRAMES).parquet(f"{path}/frames")
 
 
 def _placed_frames(spark: SparkSession, path: str) -> DataFrame:
