@@ -1,5 +1,6 @@
 """The six feeds of the music service: what a landed response and its JSON payload look like."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -37,6 +38,14 @@ class Feed:
     def columns(self) -> dict[str, str]:
         return {**self.envelope, "payload": "string"}
 
+    @property
+    def lone_entry(self) -> str:
+        """The JSON of a payload with a single entry, whose id is ``?``."""
+        entry = "?"
+        for name in reversed(self.id_field.split(".")):
+            entry = {name: entry}
+        return json.dumps({self.array: [entry]} if self.array else [entry])
+
     @property
     def payload_type(self) -> str:
         fields = ", ".join(f"`{name}`: {kind}" for name, kind in self.entry.items())

@@ -4,24 +4,27 @@ The changes are meant for ``Warehouse.commit``. Computed again after that commit
 nothing, which is what makes every load safe to repeat.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.feeds import PLAY_FEED, TOP_LIST_FEED
-from playledger.functions.times import LISTENING_ZONE, utc_to_local
+from playledger.functions.times import LISTENING_ZONE, day_of, utc_to_local
 from playledger.operators.flatten import flatten
 from playledger.operators.history import Reentry, merge_changes, stamp_validity
-from playledger.operators.keys import BROADCAST_ROWS, absent_rows, join_summary, stack
+from playledger.operators.keys import absent_rows, join_summary, like_any, stack
 from playledger.runtime import materialize, scratch_path
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Change, Warehouse, append, replace
+from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
 from playledger.tables import (
     APPLIED_LISTS,
+    CLOSED_PARTITION,
     CORE_TABLES,
-    CURRENT_PARTITION,
     LIST_KEY,
+    LISTENER_BUCKET,
+    LISTENER_BUCKETS,
     PLAYS,
     QUARANTINE,
     RANKING_STAGE,
@@ -31,6 +34,37 @@ from playledger.tables import (
     Table,
 )
 
+# Up to this many listeners are named in a filter, which lets a scan skip the pages of all others.
+LISTED_LISTENERS = 500
+
+
+@dataclass(frozen=True)
+class Listeners:
+    """Some listeners: a ``condition`` that all their rows meet, and the buckets they are in.
+
+    Stored rows are filtered by it before any shuffle, so the cost of a batch follows its size.
+    """
+
+    condition: Column
+    buckets: Collection[int]
+
+    @classmethod
+    def everyone(cls) -> "Listeners":
+        return cls(F.lit(True), range(LISTENER_BUCKETS))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Listeners":
+        """The listeners of rows that are cheap to read again."""
+        distinct = rows.selectExpr("listener_id", LISTENER_BUCKET).distinct()
+        buckets = dict(distinct.limit(LISTED_LISTENERS + 1).collect())
+        if len(buckets) > LISTED_LISTENERS:
+            return cls(like_any(rows, "listener_id"), range(LISTENER_BUCKETS))
+        return cls(F.col("listener_id").isin(list(buckets)), set(buckets.values()))
+
+    def partitions(self, prefixes: Iterable[str]) -> list[str]:
+        """The names of these listeners' buckets within some coarser partitions."""
+        return [f"{prefix}.{bucket}" for prefix in prefixes for bucket in self.buckets]
+
 
 def open_target(inputs: Inputs, root: str | None = None) -> Warehouse:
     """The warehouse that a job writes to: the one at ``root``, or a new one in the shared folder.
@@ -57,24 +91,33 @@ def insert_absent(warehouse: Warehouse, table: Table, rows: DataFrame) -> Change
     return append(table, absent_rows(rows, warehouse.read(table), table.key))
 
 
-def unlogged(warehouse: Warehouse, log: Table, events: DataFrame) -> DataFrame:
-    """The distinct ``events`` that are not yet rows of a time-partitioned log.
+def not_stored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Those of a batch's ``rows`` whose key the table lacks. Reads ``rows`` twice.
 
-    Only the partitions that the events fall into are read, however long the log has grown, and a
-    small batch filters them where they lie. Repeats on either side collapse before any shuffle.
+    The table is filtered where it lies, so about as many of its rows move as the batch has.
+    """
+    return absent_rows(rows, warehouse.read(table).where(like_any(rows, *table.key)), table.key)
+
+
+def unlogged(warehouse: Warehouse, log: Table, events: DataFrame, time: str) -> DataFrame:
+    """The distinct ``events`` that are not yet rows of a log that is partitioned by ``time``.
+
+    Only the partitions that the events fall into are read, however long the log has grown, and of
+    those only rows with the same owner and day as an event move. The owner is the first column of
+    the key. Repeats on either side collapse before any shuffle.
     """
     events = materialize(log.conform(events).distinct())
-    counts = dict(events.groupBy(log.partition).count().collect())
-    logged = warehouse.read(log, counts.keys())
-    if sum(counts.values()) <= BROADCAST_ROWS:
-        logged = logged.join(F.broadcast(events.select(*log.key)), list(log.key), "left_semi")
+    logged = warehouse.read(log, partitions_of(log, events))
+    if log.key[0] == "listener_id":
+        logged = logged.where(Listeners.of(events).condition)
+    logged = logged.where(like_any(events, log.key[0], day_of(F.col(time))))
     both = stack([events, logged.withColumn("is_logged", F.lit(True))]).groupBy(*log.columns)
     return both.agg(F.count("is_logged").alias("copies")).where("copies = 0").drop("copies")
 
 
 def quarantine(warehouse: Warehouse, rejected: Iterable[DataFrame]) -> Change:
     """Set aside the rejects of any number of feeds."""
-    return insert_absent(warehouse, QUARANTINE, stack(rejected))
+    return append(QUARANTINE, not_stored(warehouse, QUARANTINE, stack(rejected)))
 
 
 def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_ZONE) -> Change:
@@ -85,16 +128,16 @@ def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_Z
     """
     plays = flatten(polls, PLAY_FEED)
     localised = plays.withColumn("played_at", utc_to_local(F.col("played_utc"), zone))
-    return append(PLAYS, unlogged(warehouse, PLAYS, localised))
+    return append(PLAYS, unlogged(warehouse, PLAYS, localised, "played_at"))
 
 
-def flag_stale_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
+def flag_stale_lists(warehouse: Warehouse, lists: DataFrame, owners: Listeners) -> DataFrame:
     """Add ``is_stale``: the history already reflects a list of that listener and range as new.
 
     Merging a stale list would make intervals run backwards. Only a backfill can take it in.
     """
     opened = warehouse.read(RANKINGS).withColumnRenamed("valid_from", "applied_until")
-    marks = _newest_marks(warehouse.read(APPLIED_LISTS), opened)
+    marks = _newest_marks(warehouse.read(APPLIED_LISTS), opened, among=owners)
     is_stale = F.coalesce(F.col("fetched_at") <= F.col("applied_until"), F.lit(False))
     joined = join_summary(lists, marks, LIST_KEY, "left")
     return joined.select(*lists.columns, is_stale.alias("is_stale"))
@@ -102,7 +145,8 @@ def flag_stale_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
 
 def fresh_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
     """The readable top lists that are not stale."""
-    return flag_stale_lists(warehouse, lists).where(~F.col("is_stale")).drop("is_stale")
+    flagged = flag_stale_lists(warehouse, lists, Listeners.everyone())
+    return flagged.where(~F.col("is_stale")).drop("is_stale")
 
 
 def staged_rows(lists: DataFrame) -> DataFrame:
@@ -111,22 +155,33 @@ def staged_rows(lists: DataFrame) -> DataFrame:
 
 
 def merge_rankings(
-    warehouse: Warehouse, stays: DataFrame, lists: DataFrame, reentry: Reentry = Reentry.DROP
+    warehouse: Warehouse,
+    stays: DataFrame,
+    lists: DataFrame,
+    reentry: Reentry = Reentry.DROP,
+    owners: Listeners | None = None,
 ) -> list[Change]:
-    """Close and open history rows for the ``stays`` found in ``lists``, and mark those applied."""
-    changed = merge_changes(warehouse.read(RANKINGS), stays, reentry)
+    """Close and open history rows for the ``stays`` found in ``lists``, and mark those applied.
+
+    Given the lists' ``owners``, only their rows are merged and only their buckets are rewritten.
+    """
+    owners = owners or Listeners.everyone()
+    current = owners.partitions(["current"])
+    history = warehouse.read(RANKINGS, [*current, CLOSED_PARTITION]).where(owners.condition)
+    changed = merge_changes(history, stays, reentry)
+    marked = warehouse.read(APPLIED_LISTS).where(owners.condition)
     return [
-        replace(RANKINGS, changed, [CURRENT_PARTITION]),
-        mark_applied(lists, warehouse.read(APPLIED_LISTS)),
+        warehouse.rewrite(RANKINGS, current, owners.condition, changed),
+        append(APPLIED_LISTS, absent_rows(applied_marks(lists), marked, APPLIED_LISTS.key)),
     ]
 
 
-def mark_applied(lists: DataFrame, *earlier_marks: DataFrame) -> Change:
-    """Record that the history reflects ``lists``, empty and unchanged ones too."""
+def applied_marks(lists: DataFrame) -> DataFrame:
+    """The record that the history reflects ``lists``, empty and unchanged ones too."""
     fetched = lists.withColumnRenamed("fetched_at", "applied_until")
-    return replace(APPLIED_LISTS, _newest_marks(fetched, *earlier_marks))
+    return _newest_marks(fetched, among=Listeners.everyone())
 
 
-def _newest_marks(*marks: DataFrame) -> DataFrame:
-    every = stack(frame.select(*APPLIED_LISTS.columns) for frame in marks)
+def _newest_marks(*marks: DataFrame, among: Listeners) -> DataFrame:
+    every = stack(frame.select(*APPLIED_LISTS.columns) for frame in marks).where(among.condition)
     return every.groupBy(*LIST_KEY).agg(F.max("applied_until").alias("applied_until"))

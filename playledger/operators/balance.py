@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant_map
-from playledger.runtime import full_width, width_for
+from playledger.operators.keys import broadcast_if_small, stack
+from playledger.runtime import full_width, materialize, width_for
 
 # How many times its fair share of the rows a partition may get.
 TOLERATED_EXCESS = 2
@@ -21,6 +22,12 @@ TOLERATED_EXCESS = 2
 # With fewer partitions than this, even a third of all rows would pass for a fair share.
 _LEAST_PARTITIONS = 8
 
+# Where all rows of a key meet each other, a task gets about this many of them from either side.
+BLOCK_ROWS = 1000
+
+# The columns that name a pair of such blocks.
+BLOCKS = ("_left_block", "_right_block")
+
 
 @dataclass(frozen=True)
 class _Spread:
@@ -60,13 +67,16 @@ def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = Non
     return rows if spread.shares else rows.repartition(spread.width, *group)
 
 
-def salted_left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join scanned ``rows``, cutting overfull partitions into lanes that each get ``other``.
+def salted_left_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``rows``, cutting overfull partitions into lanes that each get ``other``.
 
     Adaptive execution finds skew by compressed bytes, and so overlooks a key whose rows are exact
-    copies. This counts rows. Copies differ only in where they lie, so that picks their lane.
+    copies. This counts rows, or those of ``like``. Copies differ only in where they lie, so that
+    picks their lane.
     """
-    spread = _measure(rows, key)
+    spread = _measure(rows if like is None else like, key)
     if not spread.shares:
         return rows.join(other, list(key), "left")
     partition = F.pmod(F.hash(*key), spread.width)
@@ -74,3 +84,47 @@ def salted_left_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> D
     laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return laned.join(copied, [*key, "_lane"], "left").drop("_lane")
+
+
+def in_blocks(
+    left: DataFrame, right: DataFrame, key: Sequence[str], left_rows: int, right_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Partition two sets of distinct rows by ``key`` and ``BLOCKS``. Reads both twice.
+
+    The rows of a crowded key are cut into blocks on either side, and each block is copied once per
+    block of the other side. Any two rows of a key then meet exactly once, in a group of bounded size.
+    """
+    sides = stack(
+        rows.select(*key, F.lit(1).alias(name))
+        for rows, name in zip((left, right), BLOCKS, strict=True)
+    )
+    counts = (
+        F.ceil(F.count(name) / size).cast("int").alias(name)
+        for name, size in zip(BLOCKS, (left_rows, right_rows), strict=True)
+    )
+    is_crowded = (F.least(*BLOCKS) > 0) & (F.greatest(*BLOCKS) > 1)
+    crowded = materialize(sides.groupBy(*key).agg(*counts).where(is_crowded))
+    crowded = broadcast_if_small(crowded, crowded.count())
+
+    def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(crowded, list(key), "left")
+            .fillna(1, list(BLOCKS))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(full_width(rows.sparkSession), *key, *BLOCKS)
+        )
+
+    return cut(left, *BLOCKS), cut(right, *reversed(BLOCKS))
+
+
+def blocked_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    left_rows: int = BLOCK_ROWS,
+    right_rows: int | None = None,
+) -> DataFrame:
+    """An inner join in which a key may be crowded on both sides, made ``in_blocks``."""
+    left, right = in_blocks(left, right, key, left_rows, right_rows or left_rows)
+    return left.join(right, [*key, *BLOCKS]).drop(*BLOCKS)

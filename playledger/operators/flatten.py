@@ -4,6 +4,9 @@
 every entry of a readable response ends up in exactly one of the two.
 """
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +29,21 @@ def parse(responses: DataFrame, feed: Feed) -> DataFrame:
 
     The entries of a poll also get ``played_utc``, which is null without a valid time.
     """
-    # Spark's parser ignores text after the first value and takes a lone object for an array.
-    # Inside a wrapper it does neither, and it reaches ``whole`` only past a well-formed payload.
-    wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}'))
-    document = F.from_json(wrapped, f"body {feed.payload_type}, whole boolean", _STRICT_JSON)
-    array = F.col(f"document.body.{feed.array}" if feed.array else "document.body")
+    # Spark's parser ignores text after the first value and takes a lone object for an array. So the
+    # payload is made the first element of an array, whose second is a response with one entry: a
+    # seal. Only exactly one value leaves the seal in that place, and as the seal is a hash of the
+    # payload, the payload cannot supply it.
+    seal = F.xxhash64("payload").cast("string")
+    before, after = feed.lone_entry.split("?")
+    pair = F.concat(F.lit("["), "payload", F.lit(f",{before}"), seal, F.lit(f"{after}]"))
+    document = F.from_json(pair, f"array<{feed.payload_type}>", _STRICT_JSON)
+    arrays = F.col(f"document.{feed.array}" if feed.array else "document")
+    array, sealed = F.get(arrays, 0), F.get(F.get(arrays, 1), 0)
     if feed is feeds.PLAY_FEED:
         array = F.transform(
             array, lambda entry: entry.withField("played_utc", parse_instant(entry["played_at"]))
         )
-    entries = F.when(F.col("document.whole"), array)
+    entries = F.when(reduce(getitem, feed.id_field.split("."), sealed) == seal, array)
     documents = responses.withColumn("document", _evaluated_once(document))
     return documents.select(*responses.columns, _evaluated_once(entries).alias("entries"))
 
@@ -103,9 +111,11 @@ def find_faults(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def rejects(checked: DataFrame, feed: Feed) -> DataFrame:
     """Quarantine rows for the result of ``find_faults``: each fault once, with its payload."""
-    return checked.select(
+    faulty = checked.where(F.size("faults") > 0)
+    responses = once(faulty.select("response_id", "fetched_at", "payload", "faults"))
+    return responses.select(
         F.lit(feed.name).alias("feed"), "response_id", "fetched_at", "payload", F.inline("faults")
-    ).dropDuplicates(["response_id", "position"])
+    )
 
 
 def _fault(position: Column, reason: Column) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The most rows of keys that are ever broadcast: some 30 MB.
 BROADCAST_ROWS = 500_000
 
+# Keys are hashed into this many cells where a set of them must be broadcast whatever its size.
+HASH_CELLS = 1 << 21
+
 
 class KeyViolation(ValueError):
     """Rows have a null or repeated key."""
@@ -62,6 +65,16 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def like_any(rows: DataFrame, *key: Column | str) -> Column:
+    """A condition that holds for all rows whose ``key`` occurs in ``rows``, and for a few others.
+
+    It filters a large table where it lies. Only hash cells are broadcast, so ``rows`` may be of any
+    size; the more cells they fill, the more other rows pass.
+    """
+    cell = F.xxhash64(*key).bitwiseAND(HASH_CELLS - 1)
+    return cell.isin(F.broadcast(rows.select(cell).distinct()))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from playledger.plans.feeds.flattening import (
 )
 from playledger.plans.feeds.intake import (
     feed_health,
-    landing_files_import,
     poll_gaps,
     poll_schedule,
     quarantine_bad_input,
@@ -25,7 +24,6 @@ __all__ = [
     "flatten_recent_plays",
     "flatten_top_lists",
     "flatten_tracks",
-    "landing_files_import",
     "poll_gaps",
     "poll_schedule",
     "quarantine_bad_input",

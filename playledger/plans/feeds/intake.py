@@ -5,36 +5,24 @@ from pyspark.sql import functions as F
 
 from playledger.feeds import ALL_FEEDS, PLAY_FEED, Feed
 from playledger.functions.aggregates import total
-from playledger.functions.times import day_of, epoch_seconds, seconds_between
+from playledger.functions.times import (
+    LISTENING_ZONE,
+    day_of,
+    epoch_seconds,
+    local_to_utc,
+    seconds_between,
+)
 from playledger.loading import open_target, quarantine
 from playledger.operators.flatten import find_faults, readable, rejects
 from playledger.operators.keys import stack
-from playledger.operators.sequences import with_max_before
-from playledger.runtime import in_parallel, materialize, scratch_path
+from playledger.operators.sequences import with_lookahead_slices, with_max_before
+from playledger.runtime import full_width, materialize
 from playledger.sources.inputs import Inputs
-from playledger.sources.landing import import_landing_folders, write_landing_folder
 from playledger.tables import LIST_LENGTH, QUARANTINE
 
 POLL_INTERVAL_HOURS = (1, 2, 4, 8, 24, 168)
 
 
-def landing_files_import(
-    spark: SparkSession, location: str, *, target: str | None = None
-) -> DataFrame:
-    """Land all feeds as JSON-lines files, import them into one raw table and size that up.
-
-    Returns one row per feed and landing date, measured on the imported table.
-    """
-    inputs = Inputs(spark, location)
-    landing = scratch_path(spark, "landing")
-    in_parallel(
-        spark, lambda feed: write_landing_folder(inputs.responses(feed), landing, feed), ALL_FEEDS
-    )
-    return landing_summary(
-        import_landing_folders(spark, landing, target or scratch_path(spark, "imported"))
-    )
-
-
 def landing_summary(raw: DataFrame) -> DataFrame:
     """How many rows, responses, listeners and payload bytes each feed landed on each date."""
     # Copies of a response agree in every column, so this leaves one row per response.
@@ -102,25 +90,33 @@ def feed_health(spark: SparkSession, location: str, *, late_seconds: int = 3600)
     )
 
 
-def poll_schedule(spark: SparkSession, location: str, *, poll_size: int = LIST_LENGTH) -> DataFrame:
+def poll_schedule(
+    spark: SparkSession, location: str, *, poll_size: int = LIST_LENGTH, zone: str = LISTENING_ZONE
+) -> DataFrame:
     """How rarely each listener can be polled without losing plays, judged by their logged past.
 
     ``poll_every_hours`` is the longest of the usual intervals in which they never played more than
     a poll holds, and ``peak_plays`` the most they did play in it. It is 1 if even that is too long.
+    An interval is elapsed time and may start at any second.
     """
-    hour = F.floor(epoch_seconds(F.col("played_at")) / 3600).alias("hour")
-    hourly = Inputs(spark, location).all_plays().groupBy("listener_id", hour).count()
-    in_order = Window.partitionBy("listener_id").orderBy("hour")
-    recent = (
+    played_utc = local_to_utc(F.col("played_at"), zone).alias("played_utc")
+    seconds = Inputs(spark, location).all_plays().groupBy("listener_id", played_utc).count()
+    sliced = with_lookahead_slices(seconds, "played_utc", 3600 * max(POLL_INTERVAL_HOURS))
+    # Plays enter a sliding interval when they happen, and leave it just before it has passed.
+    steps = (
         F.struct(
             F.lit(hours).alias("hours"),
-            F.sum("count").over(in_order.rangeBetween(1 - hours, 0)).alias("plays"),
+            (epoch_seconds(F.col("played_utc")) + delay).alias("second"),
+            (sign * F.col("count")).alias("step"),
         )
         for hours in POLL_INTERVAL_HOURS
+        for delay, sign in ((0, 1), (3600 * hours, -1))
     )
+    in_order = Window.partitionBy("listener_id", "slice", "hours").orderBy("second", "step")
     return (
-        hourly.withColumn("recent", F.array(*recent))
-        .select("listener_id", F.inline("recent"))
+        sliced.repartition(full_width(spark), "listener_id", "slice")
+        .select("listener_id", "slice", F.inline(F.array(*steps)))
+        .withColumn("plays", F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("listener_id", "hours")
         .agg(F.max("plays").alias("peak"))
         .where((F.col("peak") <= poll_size) | (F.col("hours") == 1))

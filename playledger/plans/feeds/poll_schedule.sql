@@ -1,16 +1,18 @@
-WITH hourly AS (
-    SELECT listener_id, date_trunc('hour', played_at) AS hour_start, count(*) AS plays
+-- Chicago is five hours behind UTC wherever that gives the stored time back, and otherwise six.
+WITH plays AS (
+    SELECT listener_id, played_at + INTERVAL 5 HOUR AS in_summer,
+           epoch(if(timezone('America/Chicago', timezone('UTC', in_summer)) = played_at,
+                    in_summer, in_summer + INTERVAL 1 HOUR)) AS second,
+           unnest([1, 2, 4, 8, 24, 168]) AS hours
     FROM stored_plays
-    GROUP BY ALL
 ), stretches AS (
-    SELECT s.listener_id, s.hour_start, hours, sum(hourly.plays) AS plays
-    FROM (SELECT *, unnest([1, 2, 4, 8, 24, 168]) AS hours FROM hourly) AS s
-    JOIN hourly
-        ON hourly.listener_id = s.listener_id
-        AND hourly.hour_start >= s.hour_start AND hourly.hour_start < s.hour_start + to_hours(hours)
-    GROUP BY ALL
+    SELECT listener_id, hours, count(*) OVER (
+        PARTITION BY listener_id, hours ORDER BY second
+        RANGE BETWEEN CURRENT ROW AND 3600 * hours - 1 FOLLOWING
+    ) AS plays
+    FROM plays
 ), peaks AS (
-    SELECT listener_id, hours, max(plays)::BIGINT AS peak FROM stretches GROUP BY ALL
+    SELECT listener_id, hours, max(plays) AS peak FROM stretches GROUP BY ALL
 )
 SELECT listener_id, max(hours) AS poll_every_hours, max_by(peak, hours) AS peak_plays
 FROM peaks

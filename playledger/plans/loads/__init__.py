@@ -4,6 +4,7 @@ Each takes a keyword ``target``: the warehouse to write to. Without one it makes
 the shared folder, starting from the tables at ``location``, whose files are never changed.
 """
 
+from playledger.plans.loads.arrivals import landing_sync
 from playledger.plans.loads.dimensions import (
     album_dimension_load,
     artist_dimension_load,
@@ -18,11 +19,16 @@ from playledger.plans.loads.history import (
     ranking_history_with_returns,
     ranking_snapshot_merge,
 )
-from playledger.plans.loads.maintenance import play_log_compaction, warehouse_create
+from playledger.plans.loads.maintenance import (
+    live_report_view,
+    play_log_compaction,
+    warehouse_create,
+)
 from playledger.plans.loads.sync import (
     recent_plays_load,
     top_tracks_load,
     warehouse_sync,
+    warehouse_sync_from_service,
     warehouse_sync_restart,
 )
 
@@ -33,6 +39,8 @@ __all__ = [
     "catalog_repair",
     "database_export",
     "dimension_key_exists",
+    "landing_sync",
+    "live_report_view",
     "play_log_compaction",
     "ranking_history_backfill",
     "ranking_history_with_returns",
@@ -44,5 +52,6 @@ __all__ = [
     "track_dimension_upsert",
     "warehouse_create",
     "warehouse_sync",
+    "warehouse_sync_from_service",
     "warehouse_sync_restart",
 ]

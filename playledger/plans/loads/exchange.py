@@ -1,20 +1,18 @@
 """Jobs that talk to other systems: the catalog service and an outside database."""
 
-from collections.abc import Mapping
 from dataclasses import astuple
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.loading import insert_absent, open_target
-from playledger.operators.dimensions import attach_features, earliest_entries
-from playledger.operators.flatten import flatten, parse
+from playledger.enrichment import fetched_rows, fetched_tracks
+from playledger.loading import open_target
+from playledger.operators.history import Reentry
 from playledger.operators.keys import flag_matches, stack
 from playledger.plans.catalog.quality import dangling_ids
 from playledger.plans.loads.dimensions import inserted_since, wanted_tracks
-from playledger.runtime import in_parallel, is_single_process
+from playledger.runtime import in_parallel, is_single_process, materialize
 from playledger.sources.database import Database, export_table, trial_database
 from playledger.sources.inputs import Inputs
 from playledger.sources.service import (
@@ -24,10 +22,11 @@ from playledger.sources.service import (
     FEATURE_ENDPOINT,
     TRACK_ENDPOINT,
     CallPolicy,
-    Endpoint,
     Service,
+    answers_to,
     archive_service,
     call_service,
+    open_catalog,
     plan_calls,
 )
 from playledger.sources.warehouse import Warehouse
@@ -57,16 +56,6 @@ EXPORT_REPORT = Table(
 )
 
 
-def _fetch(wanted: Mapping[Endpoint, DataFrame], service: Service, policy: CallPolicy) -> DataFrame:
-    return call_service(plan_calls(wanted), service, policy)
-
-
-def _answers(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """What one endpoint said about each id, as typed entries of its feed."""
-    responses = calls.where(F.col("kind") == endpoint.kind)
-    return earliest_entries(flatten(parse(responses, endpoint.feed), endpoint.feed), endpoint.key)
-
-
 def batched_catalog_lookup(
     spark: SparkSession,
     location: str,
@@ -81,10 +70,11 @@ def batched_catalog_lookup(
     landed catalog responses answer in its place.
     """
     landed = Inputs(spark, location)
-    fetch = partial(_fetch, service=service or archive_service(landed), policy=policy)
-    track_calls = fetch(dict.fromkeys([TRACK_ENDPOINT, FEATURE_ENDPOINT], wanted_tracks(landed)))
-    tracks = _answers(track_calls, TRACK_ENDPOINT)
-    calls = track_calls.unionByName(fetch({ARTIST_ENDPOINT: tracks, ALBUM_ENDPOINT: tracks}))
+    service = service or archive_service(landed)
+    first = dict.fromkeys([TRACK_ENDPOINT, FEATURE_ENDPOINT], wanted_tracks(landed))
+    calls = call_service(plan_calls(first), service, policy)
+    second = dict.fromkeys([ARTIST_ENDPOINT, ALBUM_ENDPOINT], answers_to(calls, TRACK_ENDPOINT))
+    calls = calls.unionByName(call_service(plan_calls(second), service, policy))
 
     asked = calls.select(
         "kind",
@@ -93,7 +83,7 @@ def batched_catalog_lookup(
         F.size("ids").alias("call_size"),
     )
     answers = stack(
-        _answers(calls, endpoint).withColumns(
+        answers_to(calls, endpoint).withColumns(
             {"kind": F.lit(endpoint.kind), "id": F.col(endpoint.key)}
         )
         for endpoint in ENDPOINTS
@@ -113,26 +103,20 @@ def catalog_repair(
     """Fetch and insert the catalog rows that stored rows refer to in vain, and list them.
 
     Unlike a regular run this asks only for ids that are missing, guest artists included. Tracks
-    come first, so that the artists and albums they name are repaired in the same run.
+    come first, so that the artists and albums they name are repaired in the same run. Without a
+    ``service``, the ids are joined to the landed catalog responses.
     """
     landed = Inputs(spark, location)
     warehouse = open_target(landed, target)
     before = Warehouse(spark, warehouse.root)
-    fetch = partial(_fetch, service=service or archive_service(landed), policy=policy)
+    catalog = open_catalog(landed, service, policy)
 
     def missing(dimension: Table) -> DataFrame:
         ids = dangling_ids(Inputs(spark, warehouse.root), dimension)
-        return ids.select("missing_id").toDF(*dimension.key)
-
-    calls = fetch(dict.fromkeys([TRACK_ENDPOINT, FEATURE_ENDPOINT], missing(TRACKS)))
-    tracks = attach_features(_answers(calls, TRACK_ENDPOINT), _answers(calls, FEATURE_ENDPOINT))
-    warehouse.commit(insert_absent(warehouse, TRACKS, tracks))
+        return materialize(ids.select("missing_id").toDF(*dimension.key))
 
-    calls = fetch({ARTIST_ENDPOINT: missing(ARTISTS), ALBUM_ENDPOINT: missing(ALBUMS)})
-    warehouse.commit(
-        insert_absent(warehouse, ARTISTS, _answers(calls, ARTIST_ENDPOINT)),
-        insert_absent(warehouse, ALBUMS, _answers(calls, ALBUM_ENDPOINT)),
-    )
+    warehouse.commit(*fetched_tracks(catalog, missing(TRACKS)))
+    warehouse.commit(*fetched_rows(catalog, {table: missing(table) for table in (ARTISTS, ALBUMS)}))
     return inserted_since(before, warehouse)
 
 
@@ -147,13 +131,18 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 
 def database_export(
-    spark: SparkSession, location: str, *, database: Database | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    database: Database | None = None,
+    reentry: Reentry = Reentry.DROP,
 ) -> DataFrame:
     """Bring an outside database up to date with the five tables, and report what that took.
 
     Keys that it holds are skipped, and its ranking rows that have since been replaced are closed.
     Dimensions go first, so the database never has a fact ahead of its catalog rows. Plays without a
     track go to a table of their own, because a unique index would let their null keys repeat.
+    ``reentry`` must be that of the loads: a history with returns has ``valid_from`` in its key.
 
     If no database is given or configured, a single-process session makes a dry run against one in
     its own memory.
@@ -163,7 +152,7 @@ def database_export(
         if not is_single_process(spark):
             raise ValueError(f"set {EXPORT_SETTINGS}.url to a database that all executors reach")
         with trial_database(spark) as trial:
-            return database_export(spark, location, database=trial)
+            return database_export(spark, location, database=trial, reentry=reentry)
 
     inputs = Inputs(spark, location)
     dimensions = {table: inputs.table(table) for table in DIMENSIONS.values()}
@@ -175,7 +164,9 @@ def database_export(
 
     def export(content: tuple[Table, DataFrame]) -> tuple:
         table, rows = content
-        return table.name, *astuple(export_table(database, table, rows))
+        has_returns = table is RANKINGS and Reentry(reentry) is Reentry.REOPEN
+        key = [*table.key, "valid_from"] if has_returns else None
+        return table.name, *astuple(export_table(database, table, rows, key))
 
     waves = [in_parallel(spark, export, tables.items()) for tables in (dimensions, facts)]
     return EXPORT_REPORT.literal(spark, list(chain(*waves)))

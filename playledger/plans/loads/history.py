@@ -10,14 +10,14 @@ from playledger.operators.history import Reentry, as_stays, find_stays, new_vers
 from playledger.runtime import cached, materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import replace
-from playledger.tables import RANKING_STAGE, RANKINGS, SLOT, Table
+from playledger.tables import APPLIED_LISTS, RANKING_STAGE, RANKINGS, SLOT, Partitioning, Table
 
 RANKING_VERSIONS = Table(
     "reporting",
     "ranking_versions",
     {**RANKINGS.columns, "version": "int", "previous_track_id": "string"},
     key=(*SLOT, "version"),
-    partitioned_by=RANKINGS.partitioned_by,
+    partitioned_by=Partitioning("IF(is_current, 'current', 'closed')"),
 )
 
 
@@ -70,7 +70,8 @@ def ranking_history_backfill(
     lists = landed.lists_by_owner()
     history = new_versions(RANKINGS.empty(spark), find_stays(loading.staged_rows(lists)), reentry)
     with cached(lists):
-        warehouse.commit(replace(RANKINGS, history), loading.mark_applied(lists))
+        marks = loading.applied_marks(lists)
+        warehouse.commit(replace(RANKINGS, history), replace(APPLIED_LISTS, marks))
     return warehouse.read(RANKINGS)
 
 

@@ -9,16 +9,18 @@ from playledger.functions.aggregates import total
 from playledger.functions.times import month_of
 from playledger.loading import open_target
 from playledger.operators.keys import absent_rows, require_unique_key, stack
-from playledger.plans.rankings.report import REPORT_VIEW, top_50_report
+from playledger.plans.loads.sync import sync
+from playledger.plans.rankings.report import LIVE_REPORT, LIVE_REPORT_QUERY
 from playledger.runtime import in_parallel, scratch_path
 from playledger.sources.inputs import Inputs
-from playledger.sources.metastore import declare_tables
+from playledger.sources.metastore import NAMES_LOCK, define_view
 from playledger.sources.warehouse import Warehouse, append, replace
 from playledger.tables import (
     APPLIED_LISTS,
     CORE_TABLES,
     PLAYS,
     RANKING_STAGE,
+    SONG_KEYS,
     UNTRACKED_PLAYS,
     Table,
 )
@@ -40,14 +42,35 @@ def fill_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> None:
 
 
 def declare_for_sql(warehouse: Warehouse) -> None:
-    """Declare the tables for SQL clients, and the top-50 report as the table ``reporting.top_50``.
+    """Declare the tables for SQL clients, and the top-50 report as the view ``reporting.top_50``.
 
-    The clients see the warehouse as it was when declared, so this is repeated after a load.
+    From then on every commit moves the names on to the new state.
     """
-    report = top_50_report(warehouse.spark, warehouse.root)
-    report_table = Table("reporting", REPORT_VIEW, dict(report.dtypes), key=())
-    warehouse.commit(replace(report_table, report))
-    declare_tables(warehouse, [*CORE_TABLES.values(), RANKING_STAGE, report_table])
+    spark = warehouse.spark
+    if not warehouse.layout(SONG_KEYS):
+        warehouse.commit(replace(SONG_KEYS, Inputs(spark, warehouse.root).song_keys()))
+    warehouse.declare()
+    define_view(spark, LIVE_REPORT, LIVE_REPORT_QUERY)
+
+
+def live_report_view(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+    """Declare the warehouse for SQL, run a load, and list the report rows it added or removed.
+
+    Both readings are taken through the view. A row whose catalog details changed is listed twice.
+    """
+    landed = Inputs(spark, location)
+    warehouse = open_target(landed, target)
+    with NAMES_LOCK:
+        declare_for_sql(warehouse)
+        # A query keeps to the files that the view named when the query was made.
+        before = spark.sql(f"SELECT *, -1 AS surplus FROM {LIVE_REPORT}")
+        sync(landed, warehouse)
+        after = spark.sql(f"SELECT *, 1 AS surplus FROM {LIVE_REPORT}")
+    columns = after.columns[:-1]
+    change = F.when(F.col("surplus") > 0, "added").otherwise("removed")
+    changes = F.explode(F.array_repeat(change, F.abs("surplus").cast("int"))).alias("change")
+    balance = before.union(after).groupBy(*columns).agg(F.sum("surplus").alias("surplus"))
+    return balance.select(changes, *columns)
 
 
 def warehouse_create(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
@@ -60,7 +83,7 @@ def warehouse_create(spark: SparkSession, location: str, *, target: str | None =
     rows = {table: inputs.table(table) for table in CORE_TABLES.values()}
     reset = {table: table.empty(spark) for table in (RANKING_STAGE, APPLIED_LISTS)}
     fill_tables(warehouse, rows | reset)
-    declare_tables(warehouse, [*rows, RANKING_STAGE])
+    warehouse.declare()
     return stack(describe_columns(table.name, warehouse.read(table)) for table in rows)
 
 

@@ -1,36 +1,28 @@
 """The batch run: from landed responses to the five warehouse tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
-from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import feeds, loading
+from playledger.enrichment import DimensionSteps, from_catalog, from_descriptions
 from playledger.feeds import Feed
 from playledger.functions.times import LISTENING_ZONE
 from playledger.operators.balance import colocate
-from playledger.operators.dimensions import look_up, named_tracks, offered_rows
+from playledger.operators.dimensions import named_tracks
 from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
 from playledger.operators.history import Reentry, find_stays
-from playledger.operators.keys import stack
-from playledger.plans.rankings.report import publish_top_50
+from playledger.operators.keys import flag_matches, stack
+from playledger.plans.loads.dimensions import wanted_tracks
+from playledger.plans.rankings.report import TRACK_SUMMARY, publish_top_50, track_details
 from playledger.runtime import cached, in_parallel, materialize
 from playledger.sources.inputs import Inputs
+from playledger.sources.service import CallPolicy, Catalog, Service, archive_service, open_catalog
 from playledger.sources.warehouse import Change, Warehouse, replace
-from playledger.tables import (
-    ALBUMS,
-    ARTISTS,
-    CORE_TABLES,
-    LIST_KEY,
-    PLAYS,
-    RANKING_STAGE,
-    RANKINGS,
-    TRACKS,
-    Table,
-)
+from playledger.tables import CORE_TABLES, LIST_KEY, PLAYS, RANKING_STAGE, RANKINGS, TRACKS
 
 
 class RunStopped(Exception):
@@ -42,59 +34,64 @@ def sync(
     warehouse: Warehouse,
     *,
     fact_feeds: Collection[Feed] = feeds.FACT_FEEDS,
+    catalog: Catalog | None = None,
     zone: str = LISTENING_ZONE,
     reentry: Reentry = Reentry.DROP,
     after_step: Callable[[str], None] = lambda step: None,
 ) -> None:
     """Load top lists, plays or both, together with the catalog rows they name.
 
-    The steps are ``tracks``, ``artists_and_albums`` and ``facts``, so no fact is visible before its
-    dimensions. Each is one commit and is reported to ``after_step``. The first also quarantines bad
-    input, which never stops a run, and stages the top lists. Artists and albums follow from all
-    named tracks, not just the newly stored ones, so a run that stopped is simply started again.
+    Those rows come from the landed catalog responses, or from ``catalog`` if one is given.
     """
-    spark = warehouse.spark
-    used = (*fact_feeds, *feeds.CATALOG_FEEDS)
-    checked = in_parallel(spark, lambda feed: find_faults(landed.parsed(feed), feed), used)
-    run = _Run(warehouse, dict(zip(used, checked, strict=True)), zone, reentry)
-    steps = {
-        "tracks": [partial(run.insert, TRACKS), run.quarantine, run.stage_lists],
-        "artists_and_albums": [partial(run.insert, ARTISTS), partial(run.insert, ALBUMS)],
-        "facts": [run.merge_lists, run.append_plays],
-    }
+    used = fact_feeds if catalog else (*fact_feeds, *feeds.CATALOG_FEEDS)
+    checked = in_parallel(landed.spark, lambda feed: find_faults(landed.parsed(feed), feed), used)
     with cached(*checked):
-        for step, parts in steps.items():
-            warehouse.commit(*chain(*in_parallel(spark, lambda part: part(), parts)))
-            after_step(step)
+        run = Run(warehouse, dict(zip(used, checked, strict=True)), zone, reentry)
+        if catalog:
+            run.load(from_catalog(warehouse, run.wanted_tracks(), catalog), after_step)
+        else:
+            run.load(from_descriptions(warehouse, run.wanted_tracks(), run.entries), after_step)
 
 
-class _Run:
+class Run:
     """The changes that one set of parsed and checked responses makes to a warehouse."""
 
     def __init__(
-        self, warehouse: Warehouse, responses: dict[Feed, DataFrame], zone: str, reentry: Reentry
+        self, warehouse: Warehouse, responses: Mapping[Feed, DataFrame], zone: str, reentry: Reentry
     ):
         self._warehouse, self._responses = warehouse, responses
         self._zone, self._reentry = zone, reentry
 
-    @cached_property
-    def _tracks(self) -> DataFrame:
-        """The descriptions of all named tracks, from which all three dimensions start."""
-        facts = (self._entries(feed) for feed in feeds.FACT_FEEDS if feed in self._responses)
-        described = look_up(named_tracks(facts), self._entries(feeds.TRACK_FEED), "track_id")
-        return materialize(described)
+    def load(
+        self, dimensions: DimensionSteps, after_step: Callable[[str], None] = lambda step: None
+    ) -> None:
+        """Commit the steps ``tracks``, ``artists_and_albums`` and ``facts``, and report each.
+
+        So no fact is visible before its dimensions. The first step also quarantines bad input, which
+        never stops a run, and stages the top lists. Artists and albums follow from all named tracks,
+        not just the newly stored ones, so a run that stopped is simply started again.
+        """
+        steps = {
+            "tracks": [dimensions.tracks, self.quarantine, self.stage_lists],
+            "artists_and_albums": [dimensions.artists_and_albums],
+            "facts": [self.merge_lists, self.append_plays],
+        }
+        for step, parts in steps.items():
+            changes = in_parallel(self._warehouse.spark, lambda part: part(), parts)
+            self._warehouse.commit(*chain(*changes))
+            after_step(step)
 
-    def _entries(self, feed: Feed) -> DataFrame:
+    def entries(self, feed: Feed) -> DataFrame:
         return flatten(self._responses[feed], feed)
 
+    def wanted_tracks(self) -> DataFrame:
+        used = (feed for feed in feeds.FACT_FEEDS if feed in self._responses)
+        return named_tracks(map(self.entries, used))
+
     def quarantine(self) -> list[Change]:
         rejected = (rejects(responses, feed) for feed, responses in self._responses.items())
         return [loading.quarantine(self._warehouse, rejected)]
 
-    def insert(self, dimension: Table) -> list[Change]:
-        rows = offered_rows(dimension, self._tracks, self._entries)
-        return [loading.insert_absent(self._warehouse, dimension, rows)]
-
     def stage_lists(self) -> list[Change]:
         if feeds.TOP_LIST_FEED not in self._responses:
             return []
@@ -116,19 +113,24 @@ class _Run:
         return [loading.append_plays(self._warehouse, self._responses[feeds.PLAY_FEED], self._zone)]
 
 
-def change_report(before: Warehouse, after: Warehouse) -> DataFrame:
-    """Row counts of the five tables in two states of a warehouse, and what changed in between."""
+def change_report(
+    before: Warehouse, after: Warehouse, **others: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """Row counts of the five tables in two states of a warehouse, and what changed in between.
+
+    ``others`` adds further tables by name, each as its rows before and after.
+    """
 
     def count(name: str, figure: str, rows: DataFrame) -> DataFrame:
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(figure))
 
     was_current = before.read(RANKINGS).where("is_current")
-    now_closed = after.read(RANKINGS).where("NOT is_current")
+    now_closed = after.appended_since(before, RANKINGS).where("NOT is_current")
     closed = was_current.join(now_closed, [*RANKINGS.key, "valid_from"], "left_semi")
     counts = [count("rankings", "rows_closed", closed)]
-    for name, table in CORE_TABLES.items():
-        counts.append(count(name, "rows_before", before.read(table)))
-        counts.append(count(name, "rows_after", after.read(table)))
+    states = {name: (before.read(table), after.read(table)) for name, table in CORE_TABLES.items()}
+    for name, (old, new) in (states | others).items():
+        counts += [count(name, "rows_before", old), count(name, "rows_after", new)]
     return (
         stack(counts)
         .groupBy("table_name")
@@ -157,6 +159,38 @@ def warehouse_sync(
     return change_report(before, warehouse)
 
 
+def warehouse_sync_from_service(
+    spark: SparkSession,
+    location: str,
+    *,
+    target: str | None = None,
+    service: Service | None = None,
+    policy: CallPolicy = CallPolicy(),
+    zone: str = LISTENING_ZONE,
+    reentry: Reentry = Reentry.DROP,
+) -> DataFrame:
+    """Load top lists and plays, after asking the catalog service for all that they name in vain.
+
+    Returns each named track with its ``origin``: ``stored`` before, ``fetched`` now, or ``unknown``.
+    Without a ``service``, the landed catalog responses answer in its place.
+    """
+    landed = Inputs(spark, location)
+    warehouse = loading.open_target(landed, target)
+    held_before = warehouse.read(TRACKS).select("track_id")
+    catalog = open_catalog(landed, service or archive_service(landed), policy)
+    sync(landed, warehouse, catalog=catalog, zone=zone, reentry=reentry)
+
+    loaded, key = Inputs(spark, warehouse.root), ["track_id"]
+    tracks = flag_matches(wanted_tracks(landed), held_before, key, "was_held")
+    tracks = flag_matches(tracks, track_details(loaded), key, "is_held")
+    facts = {"plays": loaded.track_plays(), "current_rankings": loaded.current_rankings()}
+    for name, rows in facts.items():
+        tracks = tracks.join(rows.groupBy(*key).agg(F.count("*").alias(name)), key, "left")
+    origin = F.when(F.col("was_held"), "stored").when(F.col("is_held"), "fetched")
+    counts = (F.zeroifnull(name).alias(name) for name in facts)
+    return tracks.select(*key, origin.otherwise("unknown").alias("origin"), *TRACK_SUMMARY, *counts)
+
+
 def warehouse_sync_restart(
     spark: SparkSession, location: str, *, target: str | None = None, stop_after: str = "tracks"
 ) -> DataFrame:

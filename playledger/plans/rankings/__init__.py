@@ -13,11 +13,17 @@ from playledger.plans.rankings.charts import (
     plays_with_rank,
     top_lists_from_plays,
 )
-from playledger.plans.rankings.report import song_key_breakdown, top_50_audio_profile, top_50_report
+from playledger.plans.rankings.report import (
+    play_history_report,
+    song_key_breakdown,
+    top_50_audio_profile,
+    top_50_report,
+)
 
 __all__ = [
     "chart_tenure",
     "global_weekly_chart",
+    "play_history_report",
     "plays_with_rank",
     "previous_ranks",
     "rank_movements",

@@ -1,12 +1,14 @@
-"""The top-50 report, and summaries of how the current top lists sound."""
+"""The top-50 report, the wide table of all plays, and summaries of how the current top lists sound."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import duration_seconds
+from playledger.loading import publish
+from playledger.operators.balance import salted_left_join
 from playledger.operators.keys import flag_matches
 from playledger.sources.inputs import Inputs
-from playledger.tables import ALBUMS, ARTISTS, LIST_KEY, TRACKS
+from playledger.tables import ALBUMS, ARTISTS, LIST_KEY, TRACKS, Table
 
 REPORT_VIEW = "top_50"
 
@@ -25,6 +27,41 @@ REPORT_FEATURES = (
     "valence",
 )
 
+# What the reports show of a track: its names, and then its details.
+TRACK_NAMES = ("track_name", "artist_name", "album_name")
+REPORT_DETAILS = (
+    "duration_s",
+    "track_popularity",
+    "artist_popularity",
+    "album_popularity",
+    *REPORT_FEATURES,
+    "song_key",
+    "release_date",
+    "artist_genres",
+)
+
+# What the result of a load shows of a track.
+TRACK_SUMMARY = (*TRACK_NAMES, "energy", "tempo")
+
+# The report as a lasting view over the declared tables.
+LIVE_REPORT = f"reporting.{REPORT_VIEW}"
+LIVE_REPORT_QUERY = f"""
+    SELECT listener_id, {", ".join(TRACK_NAMES)}, rank, time_range, {", ".join(REPORT_DETAILS)}
+    FROM source.fact_top_50
+    LEFT JOIN (
+        SELECT track_id, track.name AS track_name, artist.name AS artist_name,
+               album.name AS album_name, int(duration_ms DIV 1000) AS duration_s,
+               track.popularity AS track_popularity, artist.popularity AS artist_popularity,
+               album.popularity AS album_popularity, {", ".join(REPORT_FEATURES)},
+               key_alpha AS song_key, release_date, genres AS artist_genres
+        FROM source.dim_track AS track
+        LEFT JOIN source.dim_song_key USING (key)
+        LEFT JOIN source.dim_artist AS artist USING (artist_id)
+        LEFT JOIN source.dim_album AS album USING (album_id)
+    ) USING (track_id)
+    WHERE is_current
+"""
+
 PROFILE_MEASURES = ("danceability", "energy", "valence", "acousticness", "tempo", "popularity")
 
 
@@ -47,28 +84,14 @@ def track_details(inputs: Inputs) -> DataFrame:
         with_song_key(prefixed(inputs.table(TRACKS), "track"), inputs.song_keys())
         .join(prefixed(inputs.table(ARTISTS), "artist"), "artist_id", "left")
         .join(prefixed(inputs.table(ALBUMS), "album"), "album_id", "left")
+        .withColumn("duration_s", duration_seconds(F.col("duration_ms")))
     )
 
 
 def publish_top_50(inputs: Inputs, view: str = REPORT_VIEW) -> DataFrame:
     """Publish the report as a SQL view, replacing any earlier one, and read it through the view."""
     entries = inputs.current_rankings().join(track_details(inputs), "track_id", "left")
-    report = entries.select(
-        "listener_id",
-        "track_name",
-        "artist_name",
-        "album_name",
-        "rank",
-        "time_range",
-        duration_seconds(F.col("duration_ms")).alias("duration_s"),
-        "track_popularity",
-        "artist_popularity",
-        "album_popularity",
-        *REPORT_FEATURES,
-        "song_key",
-        "release_date",
-        "artist_genres",
-    )
+    report = entries.select("listener_id", *TRACK_NAMES, "rank", "time_range", *REPORT_DETAILS)
     report.createOrReplaceTempView(view)
     return inputs.spark.table(view)
 
@@ -81,6 +104,22 @@ def top_50_report(spark: SparkSession, location: str) -> DataFrame:
     return publish_top_50(Inputs(spark, location))
 
 
+def play_history_report(
+    spark: SparkSession, location: str, *, target: str | None = None
+) -> DataFrame:
+    """Publish the whole play log as one wide table, each play with the details of its track.
+
+    Repeats and plays without a known track stay. The wide rows are written where they are joined.
+    """
+    inputs = Inputs(spark, location)
+    plays = inputs.all_plays()
+    details = track_details(inputs).select("track_id", *TRACK_NAMES, *REPORT_DETAILS)
+    joined = salted_left_join(plays, details, ["track_id"])
+    wide = joined.select(*plays.columns, *TRACK_NAMES, *REPORT_DETAILS)
+    table = Table("reporting", "play_history", dict(wide.dtypes), key=())
+    return publish(inputs, target, table, wide)
+
+
 def top_50_audio_profile(spark: SparkSession, location: str) -> DataFrame:
     """How each current top list sounds, and how popular, explicit and old its tracks are."""
     inputs = Inputs(spark, location)

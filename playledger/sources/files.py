@@ -20,10 +20,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def make(self, name: str) -> None:
-        """Create a subfolder, unless it exists."""
-        self._system.mkdirs(self._child(name))
-
     def names_in(self, name: str) -> list[str]:
         """The sorted names inside the subfolder ``name``; none if it does not exist."""
         if not self.has(name):
@@ -31,10 +27,6 @@ class Folder:
         found = self._system.listStatus(self._child(name))
         return sorted(status.getPath().getName() for status in found)
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -10,24 +10,26 @@ from playledger.operators.balance import colocate
 from playledger.operators.flatten import flatten, once, parse, readable
 from playledger.operators.keys import stack
 from playledger.sources.files import Folder
-from playledger.sources.landing import RAW_TABLE
+from playledger.sources.landing import (
+    RAW_TABLE,
+    FeedFiles,
+    ImportedFeed,
+    LandingFolder,
+    needs_spreading,
+)
 from playledger.sources.warehouse import MANIFESTS, MIXED, Layout, Warehouse
-from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, UNTRACKED_PLAYS, Table, as_ddl
+from playledger.tables import LIST_KEY, PLAYS, RANKINGS, SONG_KEYS, UNTRACKED_PLAYS, Table
 
 # The names of the twelve pitch classes, from key 0 to key 11.
 PITCH_CLASSES = ("C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B")
 
-# A feed is spread over all cores if it is larger than trivial, yet less than a split per core.
-_TRIVIAL_BYTES = 768 * 1024
-_SPLIT_BYTES = 64 * 1024 * 1024
-
 
 class Inputs:
     """The data at a location: a folder, or several separated by commas and searched in that order.
 
     Tables come from a warehouse there if there is one, and otherwise from Parquet extracts such as
-    ``stored_plays.parquet``. Feeds come from an imported raw table or from Parquet tables such as
-    ``play_responses.parquet``.
+    ``stored_plays.parquet``. Feeds come from an imported raw table, from Parquet tables such as
+    ``play_responses.parquet``, or from landing folders of JSON lines such as ``play_responses``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -70,15 +72,22 @@ class Inputs:
             return self.table(SONG_KEYS)
         return SONG_KEYS.literal(self.spark, list(enumerate(PITCH_CLASSES)))
 
+    def files(self, feed: Feed) -> FeedFiles:
+        """Where a feed's responses lie."""
+        kinds = {RAW_TABLE: ImportedFeed, f"{feed.name}.parquet": FeedFiles, feed.name: LandingFolder}
+        folder, name = self._find(*kinds)
+        return kinds[name](self.spark, feed, f"{folder.path}/{name}")
+
     def responses(self, feed: Feed) -> DataFrame:
         """A feed's landed responses, repeats included."""
-        folder, name = self._find_feed(feed)
-        reader = self.spark.read.schema(as_ddl(feed.columns))
-        return reader.parquet(f"{folder.path}/{name}").select(*feed.columns)
+        return self.files(feed).read()
 
     def parsed(self, feed: Feed) -> DataFrame:
         """A feed's responses with their ``entries``, repeats and unreadable ones included."""
-        return self._parse(self.responses(feed), feed)
+        responses = self.responses(feed)
+        if needs_spreading(responses):
+            responses = responses.repartition(self.spark.sparkContext.defaultParallelism)
+        return parse(responses, feed)
 
     def lists_by_owner(self) -> DataFrame:
         """Each readable top list once, partitioned by listener and range where that is even."""
@@ -93,33 +102,9 @@ class Inputs:
         """A feed's typed entries. Those of a repeated response are repeated."""
         return flatten(self.parsed(feed), feed)
 
-    def parsed_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """A feed's parsed responses as a stream that picks up new files, oldest first."""
-        reader = self.spark.readStream.schema(as_ddl(feed.columns))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        folder, name = self._find_feed(feed)
-        # As a pattern, the path may match a single file; a plain path would have to be a folder.
-        pattern = f"{folder.path}/{{{name}}}"
-        return self._parse(reader.option("recursiveFileLookup", True).parquet(pattern), feed)
-
     def _find(self, *names: str) -> tuple[Folder, str]:
         for folder, name in product(self._folders, names):
             if folder.has(name):
                 return folder, name
         searched = ", ".join(folder.path for folder in self._folders)
         raise FileNotFoundError(f"no {' or '.join(names)} in {searched}")
-
-    def _find_feed(self, feed: Feed) -> tuple[Folder, str]:
-        return self._find(f"{RAW_TABLE}/feed={feed.name}", f"{feed.name}.parquet")
-
-    def _parse(self, responses: DataFrame, feed: Feed) -> DataFrame:
-        """Parse responses, on all cores even if their files are too small to be split that far.
-
-        Payloads compress tenfold and are costly to parse, so such a feed is worth a shuffle.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        folder, name = self._find_feed(feed)
-        if _TRIVIAL_BYTES < folder.size_of(name) < cores * _SPLIT_BYTES:
-            responses = responses.repartition(cores)
-        return parse(responses, feed)

@@ -1,77 +1,159 @@
-"""Landing folders: one folder of JSON-lines files per feed, with one response on each line."""
+"""Where landed responses lie: in folders of JSON lines, in an imported raw table, or in Parquet."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.feeds import ALL_FEEDS, TOP_LIST_FEED, Feed
+from playledger.functions.times import day_of
 from playledger.operators.keys import stack
-from playledger.runtime import cached
 from playledger.sources.files import Folder
-from playledger.tables import as_ddl
+from playledger.tables import Table, as_ddl
 
 RAW_TABLE = "raw_responses"
-MISFIT_TABLE = "misfit_lines"
+IMPORT_PROGRESS = "_import"
+
+_RAW_LAYOUT = {"fits": "boolean", "feed": "string", "landed_date": "date"}
 
 # Top lists have every column that any feed has.
-_RESPONSE_COLUMNS = TOP_LIST_FEED.columns
-RAW_COLUMNS = {**_RESPONSE_COLUMNS, "feed": "string", "landed_date": "date"}
+_IMPORTED_LINES = Table(
+    "landing",
+    RAW_TABLE,
+    {**TOP_LIST_FEED.columns, "file": "string", "misfit": "string", **_RAW_LAYOUT},
+    key=(),
+)
+
+# A stream would otherwise pass over files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
+# A feed is spread over all cores if it is larger than trivial, yet less than a split per core.
+_TRIVIAL_BYTES = 768 * 1024
+_SPLIT_BYTES = 64 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class FeedFiles:
+    """A feed that is a Parquet file, or a folder of them."""
+
+    spark: SparkSession
+    feed: Feed
+    path: str
+
+    may_misfit = False
+
+    def read(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The responses, repeats included; with ``files``, only those in some streamed ``file``."""
+        if files is None:
+            rows = self._load(self.spark.read)
+        else:
+            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+            rows = self._declare(self.spark.read).load(paths)
+        return rows.where(self._misfit().isNull()).select(*self.feed.columns)
 
-# Spark's default would keep only milliseconds.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of new files with their ``feed`` and ``file``; a good row has no ``misfit``."""
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._load(reader).select(
+            *self.feed.columns,
+            F.lit(self.feed.name).alias("feed"),
+            F.col("_metadata.file_path").alias("file"),
+            self._misfit().alias("misfit"),
+        )
 
+    def _declare(self, reader):
+        return reader.format("parquet").schema(as_ddl(self.feed.columns))
 
-def write_landing_folder(responses: DataFrame, landing: str, feed: Feed) -> None:
-    """Add responses to a feed's landing folder."""
-    writer = responses.select(*feed.columns).write.option("timestampNTZFormat", _TIME_FORMAT)
-    writer.mode("append").json(f"{landing}/{feed.name}")
+    def _load(self, reader) -> DataFrame:
+        # As a pattern, a stream's path may match a single file or nothing yet.
+        folder, _, name = self.path.rpartition("/")
+        return self._declare(reader).load(f"{folder}/{{{name}}}")
 
+    def _misfit(self) -> Column:
+        return F.lit(None).cast("string")
 
-def read_landing_folder(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    """Every line of a feed's landing folder, with the ``feed`` and ``file`` it came from.
 
-    ``misfit`` is null for a good line. It holds the text of a line that is no JSON or has a value
-    of the wrong type, and what could be read of a line that lacks a required column.
+class LandingFolder(FeedFiles):
+    """A feed that is a folder of JSON-lines files, with one response on each line.
+
+    A line misfits if it is no JSON, has a value of the wrong type or lacks a required column.
     """
-    lines = spark.read.json(
-        f"{landing}/{feed.name}",
-        schema=as_ddl({**feed.columns, "misfit": "string"}),
-        columnNameOfCorruptRecord="misfit",
-        recursiveFileLookup=True,
-    )
-    incomplete = reduce(or_, (F.col(name).isNull() for name in feed.envelope))
-    readable_part = F.when(incomplete, F.to_json(F.struct(*feed.columns)))
-    return lines.select(
-        *(
-            F.col(name) if name in feed.columns else F.lit(None).cast(kind).alias(name)
-            for name, kind in _RESPONSE_COLUMNS.items()
-        ),
-        F.lit(feed.name).alias("feed"),
-        F.col("_metadata.file_path").alias("file"),
-        F.coalesce("misfit", readable_part).alias("misfit"),
-    )
+
+    may_misfit = True
+
+    def add(self, responses: DataFrame) -> None:
+        """Land responses as new files."""
+        # Spark's default would keep only milliseconds.
+        times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+        responses.select(*self.feed.columns).write.options(**times).mode("append").json(self.path)
+
+    def _declare(self, reader):
+        reader = reader.format("json").schema(as_ddl({**self.feed.columns, "misfit": "string"}))
+        return reader.options(columnNameOfCorruptRecord="misfit", recursiveFileLookup=True)
+
+    def _misfit(self) -> Column:
+        incomplete = reduce(or_, (F.col(name).isNull() for name in self.feed.envelope))
+        return F.coalesce("misfit", F.when(incomplete, F.to_json(F.struct(*self.feed.columns))))
+
+
+class ImportedFeed(FeedFiles):
+    """A feed's part of a raw table."""
+
+    def _load(self, reader) -> DataFrame:
+        lines = reader.schema(_IMPORTED_LINES.schema).parquet(self.path)
+        return lines.where(F.col("fits") & (F.col("feed") == self.feed.name))
+
+
+def needs_spreading(responses: DataFrame) -> bool:
+    """Whether responses just read are worth a shuffle, since they would keep few cores busy.
+
+    Payloads compress tenfold and are costly to parse. The size is that of Spark's own listing.
+    """
+    scan = responses._jdf.queryExecution().analyzed().collectLeaves().head()
+    size = int(str(scan.stats().sizeInBytes()))
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES
 
 
 def import_landing_folders(spark: SparkSession, landing: str, target: str) -> DataFrame:
-    """Stack all feeds into a new raw table under ``target`` and return it.
+    """Append the files not imported before to the raw table under ``target``, and return it whole.
 
-    The table is laid out by feed and landing date, and ``target`` can then be given to any job as
-    the location of the feeds. Lines that do not fit their schema go to a table beside it.
+    ``landing`` has one folder per feed. The table is laid out by feed and landing date, and
+    ``target`` can be given to any job as the location of the feeds. Lines that do not fit their
+    schema are set aside. An import appears whole or not at all, and one that broke off is finished
+    by the next.
     """
-    landed = [feed for feed in ALL_FEEDS if Folder(spark, landing).has(feed.name)]
-    if not landed:
+    folder = Folder(spark, landing)
+    if not any(folder.has(feed.name) for feed in ALL_FEEDS):
         raise FileNotFoundError(f"no feed has a folder in {landing}")
-    lines = stack(read_landing_folder(spark, landing, feed) for feed in landed)
-    fits = F.col("misfit").isNull()
-    layout = ("feed", "landed_date")
-    raw = lines.where(fits).withColumn("landed_date", F.to_date("landed_at")).select(*RAW_COLUMNS)
-    misfits = lines.where(~fits).select("feed", "file", F.col("misfit").alias("line"))
-    with cached(lines):
-        misfits.hint("rebalance").write.parquet(f"{target}/{MISFIT_TABLE}")
-        raw.hint("rebalance", *layout).write.partitionBy(*layout).parquet(f"{target}/{RAW_TABLE}")
-    # A feed that landed nothing is empty, which readers must not mistake for missing.
-    for feed in ALL_FEEDS:
-        Folder(spark, target).make(f"{RAW_TABLE}/feed={feed.name}")
-    return spark.read.schema(as_ddl(RAW_COLUMNS)).parquet(f"{target}/{RAW_TABLE}")
+    feeds = (LandingFolder(spark, feed, f"{folder.path}/{feed.name}") for feed in ALL_FEEDS)
+    lines = stack(files.stream() for files in feeds).withColumns(
+        {"fits": F.col("misfit").isNull(), "landed_date": day_of(F.col("landed_at"))}
+    )
+    writer = lines.writeStream.partitionBy(*_RAW_LAYOUT).trigger(availableNow=True)
+    progress = {"checkpointLocation": f"{target}/{IMPORT_PROGRESS}"}
+    writer.start(f"{target}/{RAW_TABLE}", "parquet", **progress).awaitTermination()
+    return raw_responses(spark, target)
+
+
+def raw_responses(spark: SparkSession, target: str) -> DataFrame:
+    """The responses of all feeds imported so far, with their ``feed`` and ``landed_date``."""
+    return _imported_lines(spark, target).where("fits").drop("fits", "file", "misfit")
+
+
+def misfit_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The ``feed``, ``file`` and ``line`` of what imports have set aside."""
+    lines = _imported_lines(spark, target).where("NOT fits")
+    return lines.select("feed", "file", F.col("misfit").alias("line"))
+
+
+def _imported_lines(spark: SparkSession, target: str) -> DataFrame:
+    imported = Folder(spark, target).has(RAW_TABLE)
+    return _IMPORTED_LINES.scan(spark, [f"{target}/{RAW_TABLE}"] if imported else [])

@@ -1,50 +1,71 @@
-"""Declaring warehouse tables in Spark's catalog, so that SQL can name them."""
+"""A warehouse's tables as views in Spark's catalog, so that SQL can name them.
 
+A view lists the folders of one state of its table. It is moved on by ``ALTER VIEW``, which is a
+single step, so a reader finds either the old state or the new one.
+"""
+
+import hashlib
 import threading
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import SparkSession
+
+from playledger.tables import CORE_TABLES, RANKING_STAGE, SONG_KEYS, Table
 
-from playledger.sources.warehouse import PARTITION_COLUMN, Warehouse
-from playledger.tables import Table
+# Dimensions come first, so that no fact shows before its catalog rows.
+DECLARED_TABLES = (SONG_KEYS, *CORE_TABLES.values(), RANKING_STAGE)
 
-# All sessions of an application share one catalog, and should see one warehouse's tables in it.
-_DECLARING = threading.Lock()
+# All sessions of an application share the names. While this is held, no other thread moves them.
+NAMES_LOCK = threading.RLock()
 
+_ROOT, _STATE = "playledger.root", "playledger.state"
 
-def declare_tables(warehouse: Warehouse, tables: Iterable[Table]) -> None:
-    """Declare tables as they stand now, under names such as ``source.dim_track``.
 
-    Each becomes an external table with one catalog partition per folder. Declare them again after a
-    load to move SQL readers on to the new state.
+def point_views(
+    spark: SparkSession, root: str, folders: Mapping[Table, Iterable[str]], take_over: bool
+) -> None:
+    """Make the view of each table show these folders of the warehouse at ``root``.
+
+    Views that are missing or belong to another warehouse are left alone, unless ``take_over``.
     """
-    with _DECLARING:
-        for table in tables:
-            _declare(warehouse, table)
-
-
-def _declare(warehouse: Warehouse, table: Table) -> None:
-    spark, name = warehouse.spark, table.qualified_name
-    home = f"{warehouse.root}/{table.namespace}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.namespace} LOCATION {_quoted(home)}")
-    if spark.catalog.tableExists(name):
-        # Dropping an external table only removes its declaration; a managed one would lose files.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({table.schema}, {PARTITION_COLUMN} string, folder int) "
-        f"USING parquet PARTITIONED BY ({PARTITION_COLUMN}, folder) "
-        f"LOCATION {_quoted(f'{home}/{table.name}')}"
-    )
-    partitions = " ".join(
-        f"PARTITION ({PARTITION_COLUMN} = {_quoted(partition)}, folder = {number}) "
-        f"LOCATION {_quoted(path)}"
-        for partition, paths in warehouse.layout(table).items()
-        for number, path in enumerate(paths)
+    for table, paths in folders.items():
+        name, query = table.qualified_name, _query(table, paths)
+        wanted = {_ROOT: _digest(root), _STATE: _digest(query)}
+        exists = spark.catalog.tableExists(name)
+        found = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if exists else {}
+        if not wanted.items() <= found.items() and (take_over or found.get(_ROOT) == wanted[_ROOT]):
+            define_view(spark, name, query)
+            settings = ", ".join(f"'{key}' = '{value}'" for key, value in wanted.items())
+            spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({settings})")
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or redefine it without a moment in which it is missing."""
+    with NAMES_LOCK:
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
+            spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
+def _query(table: Table, paths: Iterable[str]) -> str:
+    """SQL for the rows in some folders. Those of one warehouse are read by a single pattern."""
+    inner = f"/{table.namespace}/{table.name}/"
+    patterns, by_home = [], defaultdict(list)
+    for path in sorted(paths):
+        home, is_written, folder = path.rpartition(inner)
+        (by_home[home] if is_written else patterns).append(folder)
+    patterns += [f"{home}{inner}{{{','.join(folders)}}}" for home, folders in by_home.items()]
+    if not patterns:
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    return " UNION ALL ".join(
+        f"SELECT {', '.join(table.casts)} FROM parquet.`{pattern.replace('`', '``')}`"
+        for pattern in patterns
     )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -1,6 +1,7 @@
 """Looking ids up in the catalog service from Spark tasks, within the service's limits."""
 
 import json
+import re
 import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import feeds
-from playledger.operators.flatten import FETCH_ORDER, explode_entries
-from playledger.operators.keys import distinct_keys, first_per_key, stack
+from playledger.operators.dimensions import earliest_entries
+from playledger.operators.flatten import FETCH_ORDER, explode_entries, flatten, parse
+from playledger.operators.keys import distinct_keys, first_per_key, like_any, stack
 from playledger.operators.sequences import with_total_before
-from playledger.runtime import materialize, scratch_path
+from playledger.runtime import in_parallel, materialize, scratch_path
 from playledger.sources.inputs import Inputs
 
 # Takes an endpoint's kind and a list of ids, and returns the JSON body of the answer. It runs on
@@ -41,6 +43,9 @@ ENDPOINTS = (TRACK_ENDPOINT, FEATURE_ENDPOINT, ARTIST_ENDPOINT, ALBUM_ENDPOINT)
 
 _ANSWER_ARRAYS = {endpoint.kind: endpoint.feed.array for endpoint in ENDPOINTS}
 
+# Takes rows with the ids to ask each of some endpoints for, and returns a typed entry per id found.
+Catalog = Callable[[Mapping[Endpoint, DataFrame]], dict[Endpoint, DataFrame]]
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -118,6 +123,36 @@ def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> Data
     return materialize(calls.repartition(policy.max_concurrent).mapInPandas(answer, schema))
 
 
+def answers_to(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """What one endpoint said about each id that it was asked for, as typed entries of its feed."""
+    own = calls.where(F.col("kind") == endpoint.kind)
+    entries = earliest_entries(flatten(parse(own, endpoint.feed), endpoint.feed), endpoint.key)
+    return entries.join(own.select(F.explode("ids").alias(endpoint.key)), endpoint.key, "left_semi")
+
+
+def open_catalog(landed: Inputs, service: Service | None, policy: CallPolicy) -> Catalog:
+    """Look ids up by calling ``service``, or else by a join to their earliest landed entries."""
+
+    def call(wanted: Mapping[Endpoint, DataFrame]) -> dict[Endpoint, DataFrame]:
+        calls = call_service(plan_calls(wanted), service, policy)
+        return {endpoint: answers_to(calls, endpoint) for endpoint in wanted}
+
+    return call if service else _landed_catalog(landed)
+
+
+def _landed_catalog(landed: Inputs) -> Catalog:
+    def describe(endpoint: Endpoint) -> DataFrame:
+        return materialize(earliest_entries(landed.entries(endpoint.feed), endpoint.key))
+
+    known = dict(zip(ENDPOINTS, in_parallel(landed.spark, describe, ENDPOINTS), strict=True))
+
+    def join(endpoint: Endpoint, ids: DataFrame) -> DataFrame:
+        nearby = known[endpoint].where(like_any(ids, endpoint.key))
+        return nearby.join(ids, endpoint.key, "left_semi")
+
+    return lambda wanted: {endpoint: join(endpoint, ids) for endpoint, ids in wanted.items()}
+
+
 def archive_service(landed: Inputs) -> Service:
     """A service that answers each id with its earliest landed description, for offline runs.
 
@@ -138,7 +173,8 @@ def archive_service(landed: Inputs) -> Service:
     earliest = first_per_key(entries, ["kind", "id"], FETCH_ORDER).drop(*FETCH_ORDER)
     writer = earliest.orderBy("kind", "checksum").write
     writer.option("parquet.block.size", 256 * 1024).parquet(path)
-    archive = arrow.dataset(path, format="parquet")
+    # Hadoop has names of its own for the S3 scheme.
+    archive = arrow.dataset(re.sub(r"^s3[an]:", "s3:", path), format="parquet")
 
     def answer(kind: str, ids: list[str]) -> str:
         checksums = [zlib.crc32(id_.encode()) for id_ in ids]

@@ -18,10 +18,11 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playledger.runtime import in_parallel
 from playledger.sources.files import Folder
+from playledger.sources.metastore import DECLARED_TABLES, NAMES_LOCK, point_views
 from playledger.tables import Table
 
 MANIFESTS = "_manifests"
@@ -43,11 +44,15 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the partitions they replace (``None`` for all of them)."""
+    """Rows to add to a table, and the partitions they replace (``None`` for all of them).
+
+    ``kept`` rows of those partitions are copied from file to file, without a shuffle.
+    """
 
     table: Table
     rows: DataFrame
     replaces: Collection[str] | None
+    kept: DataFrame | None = None
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -91,6 +96,12 @@ class Warehouse:
             return rows.where(table.partition.isin(list(partitions)))
         return rows
 
+    def rewrite(
+        self, table: Table, partitions: Collection[str], touched: Column, rows: DataFrame
+    ) -> Change:
+        """The change that puts ``rows`` in the place of the ``touched`` rows of some partitions."""
+        return Change(table, rows, partitions, kept=self.read(table, partitions).where(~touched))
+
     def appended_since(self, earlier: "Warehouse", table: Table) -> DataFrame:
         """The rows written to ``table`` since an earlier state, read from their own files only."""
         now, then = (set(chain(*state.layout(table).values())) for state in (self, earlier))
@@ -108,15 +119,30 @@ class Warehouse:
         self._publish(layouts, {})
 
     def commit(self, *changes: Change, batches: Mapping[str, int] | None = None) -> None:
-        """Write changes to different tables and publish them together.
+        """Write changes and publish them together. Only appends may share a table.
 
         ``batches`` records in the same step which micro-batch of which stream they came from.
         """
-        tables = [change.table for change in changes]
-        if len(set(tables)) < len(tables):
-            raise ValueError("a commit takes one change per table")
-        layouts = in_parallel(self.spark, self._write, changes)
-        self._publish(dict(zip(tables, layouts, strict=True)), batches or {})
+        by_table: dict[Table, Change] = {}
+        for change in changes:
+            if other := by_table.get(change.table):
+                if change.replaces != () or other.replaces != ():
+                    raise ValueError("a commit takes one change per table")
+                change = append(change.table, other.rows.unionByName(change.rows))
+            by_table[change.table] = change
+        layouts = in_parallel(self.spark, self._write, by_table.values())
+        self._publish(dict(zip(by_table, layouts, strict=True)), batches or {})
+
+    def declare(self) -> None:
+        """Give the tables names in SQL, such as ``source.dim_track``, that follow every commit."""
+        self._publish({}, {}, declared=True)
+        self._point_views(take_over=True)
+
+    def _point_views(self, take_over: bool) -> None:
+        with NAMES_LOCK:
+            newest = Warehouse(self.spark, self.root)
+            folders = {table: chain(*newest.layout(table).values()) for table in DECLARED_TABLES}
+            point_views(self.spark, self.root, folders, take_over)
 
     def _write(self, change: Change) -> Layout:
         """Write a change to a new folder and return the layout its table has with it."""
@@ -131,9 +157,14 @@ class Warehouse:
 
         folder = f"{table.namespace}/{table.name}/{uuid.uuid4().hex}"
         rows = rows.withColumn(PARTITION_COLUMN, table.partition)
-        if table.partitioned_by.is_calendar:
+        if table.partitioned_by.is_fine:
             # Otherwise every task would write a small file to every partition. Large ones split.
+            # Sorted files let a reader skip to the pages of a few listeners.
             rows = rows.hint("rebalance", PARTITION_COLUMN)
+            rows = rows.sortWithinPartitions(PARTITION_COLUMN, *table.key[:1])
+        if change.kept is not None:
+            kept = table.conform(change.kept)
+            rows = rows.union(kept.withColumn(PARTITION_COLUMN, table.partition))
         rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
 
         layout = {name: paths for name, paths in stored.items() if name not in dropped}
@@ -143,9 +174,11 @@ class Warehouse:
                 layout[partition] = [*layout.get(partition, []), f"{self.root}/{folder}/{name}"]
         return layout
 
-    def _publish(self, layouts: Mapping[Table, Layout], batches: Mapping[str, int]) -> None:
+    def _publish(
+        self, layouts: Mapping[Table, Layout], batches: Mapping[str, int], **flags: bool
+    ) -> None:
         with _PUBLISHING:
-            manifest = self._newest_manifest()
+            manifest = self._newest_manifest() | flags
             for table, ours in layouts.items():
                 theirs = manifest["tables"].get(table.qualified_name, {})
                 merged = _merge_layouts(table, self.layout(table), ours, theirs)
@@ -157,6 +190,8 @@ class Warehouse:
             self._manifest = manifest
         names = ", ".join(table.qualified_name for table in layouts)
         _log.info("%s is at version %d, with %s", self.root, manifest["version"], names)
+        if manifest.get("declared"):
+            self._point_views(take_over=False)
 
     def _newest_manifest(self) -> dict:
         # Versions have no gaps, so a few probes find the newest however many there are.

@@ -21,7 +21,11 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The self-contained SQL statement called ``name``."""
-    text = statement_files()[name].read_text(encoding="utf-8")
+    return resolved(statement_files()[name].read_text(encoding="utf-8"))
+
+
+def resolved(text: str) -> str:
+    """SQL together with the statements that it uses."""
     uses = [used for line in _USES.findall(text) for used in line.split(", ")]
     if not uses:
         return text

@@ -11,6 +11,7 @@ from playledger.streaming.plays import (
     stream_plays,
 )
 from playledger.streaming.rankings import stream_rankings
+from playledger.streaming.sync import stream_warehouse_sync
 
 __all__ = [
     "stream_dimensions",
@@ -19,4 +20,5 @@ __all__ = [
     "stream_plays",
     "stream_rankings",
     "stream_tracks_with_features",
+    "stream_warehouse_sync",
 ]

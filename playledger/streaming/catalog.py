@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import loading
-from playledger.feeds import DIMENSION_FEEDS, FEATURE_FEED, TRACK_FEED, Feed
+from playledger.feeds import DIMENSION_FEEDS, FEATURE_FEED, TRACK_FEED
 from playledger.operators.dimensions import kind_and_id
 from playledger.operators.flatten import LANDING_ORDER, flatten
-from playledger.operators.keys import absent_rows, first_per_key, stack
+from playledger.operators.keys import first_per_key, stack
 from playledger.operators.sequences import join_next_within
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
-from playledger.streaming.runner import Pace, start_stream, wait_for
+from playledger.streaming.runner import Pace, Stream, run_streams
 from playledger.tables import AUDIO_FEATURES, DIMENSIONS, Partitioning, Table, by_day
 
 # Features are asked for within this long after their tracks.
@@ -61,15 +61,11 @@ PAIRED_TRACKS = Table(
 )
 
 
-def _entry_stream(landed: Inputs, feed: Feed, pace: Pace) -> DataFrame:
-    return flatten(landed.parsed_stream(feed, pace.files_per_batch), feed)
-
-
-def insert_arrivals(warehouse: Warehouse, entries: DataFrame, kind: str) -> list[Change]:
+def insert_arrivals(warehouse: Warehouse, responses: DataFrame, kind: str) -> list[Change]:
     """Insert the first entry to land for each id that the dimension of ``kind`` lacks."""
     table = DIMENSIONS[kind]
-    first = first_per_key(entries, table.key, LANDING_ORDER)
-    new = materialize(absent_rows(first, warehouse.read(table), table.key))
+    first = first_per_key(flatten(responses, DIMENSION_FEEDS[kind]), table.key, LANDING_ORDER)
+    new = materialize(loading.not_stored(warehouse, table, first))
     arrivals = new.select("*", *kind_and_id(kind))
     unknown = {name: F.lit(None) for name in table.columns if name not in new.columns}
     return [append(table, new.withColumns(unknown)), append(DIMENSION_ARRIVALS, arrivals)]
@@ -85,35 +81,31 @@ def stream_dimensions(
     """
     landed = Inputs(spark, location)
     root = loading.open_target(landed, target).root
-    wait_for(
-        *(
-            start_stream(
-                f"{kind}_dimension",
-                _entry_stream(landed, feed, pace),
-                root,
-                partial(insert_arrivals, kind=kind),
-                pace,
-            )
-            for kind, feed in DIMENSION_FEEDS.items()
-        )
-    )
+
+    def stream(kind: str) -> Stream:
+        sources, step = [landed.files(DIMENSION_FEEDS[kind])], partial(insert_arrivals, kind=kind)
+        return Stream(f"{kind}_dimension", sources, root, step, pace, in_landing_order=True)
+
+    run_streams(*map(stream, DIMENSION_FEEDS))
     return Warehouse(spark, root).read(DIMENSION_ARRIVALS)
 
 
-def pair_with_features(warehouse: Warehouse, entries: DataFrame) -> list[Change]:
+def pair_with_features(
+    warehouse: Warehouse, track_responses: DataFrame, feature_responses: DataFrame
+) -> list[Change]:
     """Pair the track entries again on all days that a batch of tracks and features can affect."""
-    is_feature = F.col("is_feature")
-    new_features = loading.unlogged(warehouse, FEATURE_ENTRIES, entries.where(is_feature))
+    described = flatten(track_responses, TRACK_FEED)
+    features = flatten(feature_responses, FEATURE_FEED)
+    new_features = loading.unlogged(warehouse, FEATURE_ENTRIES, features, "fetched_at")
 
     delay = F.make_dt_interval(secs=F.lit(FEATURE_DELAY_SECONDS))
     fetched_at = F.col("fetched_at")
     affected = F.explode(F.array(fetched_at, fetched_at - delay)).alias("fetched_at")
-    days = partitions_of(PAIRED_TRACKS, entries.select(affected))
+    days = partitions_of(PAIRED_TRACKS, stack([described, features]).select(affected))
     days_after = [str(date.fromisoformat(day) + timedelta(days=1)) for day in days]
 
     tracks = stack(
-        rows.select(*_ENTRY, "name")
-        for rows in (entries.where(~is_feature), warehouse.read(PAIRED_TRACKS, days))
+        rows.select(*_ENTRY, "name") for rows in (described, warehouse.read(PAIRED_TRACKS, days))
     )
     paired = join_next_within(
         tracks.distinct(),
@@ -140,9 +132,6 @@ def stream_tracks_with_features(
     """
     landed = Inputs(spark, location)
     root = loading.open_target(landed, target).root
-    entries = stack(
-        _entry_stream(landed, feed, pace).withColumn("is_feature", F.lit(feed is FEATURE_FEED))
-        for feed in (TRACK_FEED, FEATURE_FEED)
-    )
-    wait_for(start_stream("tracks_with_features", entries, root, pair_with_features, pace))
+    sources = [landed.files(feed) for feed in (TRACK_FEED, FEATURE_FEED)]
+    run_streams(Stream("tracks_with_features", sources, root, pair_with_features, pace))
     return Warehouse(spark, root).read(PAIRED_TRACKS)

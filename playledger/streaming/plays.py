@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.feeds import PLAY_FEED
 from playledger.functions.aggregates import total
-from playledger.functions.times import LISTENING_ZONE, hour_of
+from playledger.functions.times import LISTENING_ZONE, hour_of, week_of
 from playledger.operators.flatten import find_faults, flatten, rejects
-from playledger.operators.keys import stack
+from playledger.operators.keys import like_any, stack
 from playledger.operators.sessions import SESSION_GAP_SECONDS, as_spans, merge_spans, session_cells
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
-from playledger.streaming.runner import BatchStep, Pace, start_stream, wait_for
-from playledger.tables import PLAYS, TRACKS, Table, by_month, by_week
+from playledger.sources.warehouse import Change, Warehouse, append, partitions_of
+from playledger.streaming.runner import BatchStep, Pace, Stream, run_streams
+from playledger.tables import PLAYS, TRACKS, Table, and_by_listener, by_month, by_week
 
 
 def _seen_plays(name: str) -> Table:
@@ -55,7 +55,7 @@ SESSIONS = Table(
         "plays": "bigint",
     },
     key=("listener_id", "first_play_utc"),
-    partitioned_by=by_week("last_play_utc"),
+    partitioned_by=and_by_listener(by_week("last_play_utc")),
 )
 
 
@@ -68,26 +68,33 @@ def log_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_ZONE
 
 
 def _unseen_plays(warehouse: Warehouse, seen: Table, polls: DataFrame) -> DataFrame:
-    return materialize(loading.unlogged(warehouse, seen, flatten(polls, PLAY_FEED)))
+    return materialize(loading.unlogged(warehouse, seen, flatten(polls, PLAY_FEED), "played_utc"))
 
 
 def count_artist_plays(warehouse: Warehouse, polls: DataFrame) -> list[Change]:
     """Add plays not counted before to their hours. Only the weeks they fall into are rewritten."""
     plays = _unseen_plays(warehouse, COUNTED_PLAYS, polls)
-    timed = plays.withColumn("hour_start", hour_of(F.col("played_utc")))
-    weeks = partitions_of(HOURLY_ARTIST_PLAYS, timed)
-    increments = timed.join(warehouse.read(TRACKS), "track_id", "left").select(
-        "hour_start",
-        F.coalesce("artist_id", F.lit("unknown")).alias("artist_id"),
-        F.lit(1).alias("plays"),
-        "duration_ms",
+    by_track = plays.groupBy(hour_of(F.col("played_utc")).alias("hour_start"), "track_id").count()
+    tracks = warehouse.read(TRACKS).where(like_any(plays, "track_id"))
+    increments = materialize(
+        by_track.join(tracks, "track_id", "left").select(
+            "hour_start",
+            F.coalesce("artist_id", F.lit("unknown")).alias("artist_id"),
+            F.col("count").alias("plays"),
+            (F.col("count") * F.col("duration_ms")).alias("duration_ms"),
+        )
     )
+    weeks = partitions_of(HOURLY_ARTIST_PLAYS, increments)
+    touched = like_any(increments, *HOURLY_ARTIST_PLAYS.key)
     counts = (
-        increments.unionByName(warehouse.read(HOURLY_ARTIST_PLAYS, weeks))
+        increments.unionByName(warehouse.read(HOURLY_ARTIST_PLAYS, weeks).where(touched))
         .groupBy(*HOURLY_ARTIST_PLAYS.key)
         .agg(F.sum("plays").alias("plays"), total("duration_ms").alias("duration_ms"))
     )
-    return [append(COUNTED_PLAYS, plays), replace(HOURLY_ARTIST_PLAYS, counts, weeks)]
+    return [
+        append(COUNTED_PLAYS, plays),
+        warehouse.rewrite(HOURLY_ARTIST_PLAYS, weeks, touched, counts),
+    ]
 
 
 def extend_sessions(
@@ -95,24 +102,33 @@ def extend_sessions(
 ) -> list[Change]:
     """Let plays not seen before start, extend or join sessions.
 
-    A stored session stands in for all its plays. Weeks whose sessions all ended more than the gap
-    before the oldest new play are left alone.
+    A stored session stands in for all its plays. Only the sessions of the batch's listeners are
+    worked out again, from the week of the oldest new play on, and only partitions in which one of
+    them changes are rewritten.
     """
     plays = _unseen_plays(warehouse, SESSION_PLAYS, polls)
     reach = F.min("played_utc") - F.make_dt_interval(secs=F.lit(gap_seconds))
-    (first_week,) = partitions_of(SESSIONS, plays.agg(reach.alias("last_play_utc")))
+    (first_week,) = plays.agg(week_of(reach).cast("string")).first()
     if first_week is None:
         return []
-    weeks = [week for week in warehouse.layout(SESSIONS) if week >= first_week]
-    stored = warehouse.read(SESSIONS, weeks).toDF("listener_id", "first", "last", "plays")
-    cells = session_cells(stack([stored, as_spans(plays, "played_utc")]), gap_seconds)
-    sessions = merge_spans(cells, "session_number").select(*stored.columns).toDF(*SESSIONS.columns)
-    return [append(SESSION_PLAYS, plays), replace(SESSIONS, sessions, weeks)]
+    owners = loading.Listeners.of(plays)
+    weeks = {name.partition(".")[0] for name in warehouse.layout(SESSIONS) if name >= first_week}
+    stored = warehouse.read(SESSIONS, owners.partitions(weeks)).where(owners.condition)
+    spans = stored.toDF("listener_id", "first", "last", "plays")
+    cells = session_cells(stack([spans, as_spans(plays, "played_utc")]), gap_seconds)
+    merged = merge_spans(cells, "session_number").select(*spans.columns)
+    sessions = materialize(merged.toDF(*SESSIONS.columns))
+    differing = stored.union(sessions).groupBy(*SESSIONS.columns).count().where("count = 1")
+    changed = partitions_of(SESSIONS, differing)
+    rows = sessions.where(SESSIONS.partition.isin(changed))
+    return [
+        append(SESSION_PLAYS, plays),
+        warehouse.rewrite(SESSIONS, changed, owners.condition, rows),
+    ]
 
 
 def _follow_polls(landed: Inputs, root: str, name: str, step: BatchStep, pace: Pace) -> Warehouse:
-    polls = landed.parsed_stream(PLAY_FEED, pace.files_per_batch)
-    wait_for(start_stream(name, polls, root, step, pace))
+    run_streams(Stream(name, [landed.files(PLAY_FEED)], root, step, pace))
     return Warehouse(landed.spark, root)
 
 

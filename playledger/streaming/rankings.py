@@ -14,8 +14,8 @@ from playledger.operators.history import Reentry, find_stays
 from playledger.operators.sequences import with_max_before
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
-from playledger.sources.warehouse import Change, Warehouse
-from playledger.streaming.runner import Pace, start_stream, wait_for
+from playledger.sources.warehouse import Change, Warehouse, append
+from playledger.streaming.runner import Pace, Stream, run_streams
 from playledger.tables import LIST_KEY, RANKINGS, Table
 
 # Whole responses, so that a backfill can still take the late ones in.
@@ -27,7 +27,7 @@ TURNED_AWAY = Table(
 )
 
 
-def judge_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
+def judge_lists(warehouse: Warehouse, lists: DataFrame, owners: loading.Listeners) -> DataFrame:
     """Each parsed response once, with the ``reason`` to turn it away, or null to accept it.
 
     A readable list is ``not_newer`` unless it was fetched after all that landed before it for its
@@ -44,7 +44,7 @@ def judge_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
     )
     is_overtaken = F.col("is_stale") | (F.col("fetched_at") <= F.col("newest_before"))
     reason = F.when(~is_readable, "unreadable").when(is_overtaken, "not_newer")
-    flagged = loading.flag_stale_lists(warehouse, in_landing_order)
+    flagged = loading.flag_stale_lists(warehouse, in_landing_order, owners)
     return flagged.select(*lists.columns, reason.alias("reason"))
 
 
@@ -52,12 +52,14 @@ def apply_lists(
     warehouse: Warehouse, lists: DataFrame, reentry: Reentry = Reentry.DROP
 ) -> list[Change]:
     """Merge the acceptable lists of a batch into the history, and set the others aside."""
-    judged = materialize(judge_lists(warehouse, lists))
+    owners = loading.Listeners.of(lists)
+    judged = materialize(judge_lists(warehouse, lists, owners))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    refused = judged.where(F.col("reason").isNotNull())
     stays = materialize(find_stays(loading.staged_rows(colocate(accepted, LIST_KEY))))
     return [
-        *loading.merge_rankings(warehouse, stays, accepted, reentry),
-        loading.insert_absent(warehouse, TURNED_AWAY, judged.where(F.col("reason").isNotNull())),
+        *loading.merge_rankings(warehouse, stays, accepted, reentry, owners),
+        append(TURNED_AWAY, loading.not_stored(warehouse, TURNED_AWAY, refused)),
         loading.quarantine(warehouse, [rejects(find_faults(lists, TOP_LIST_FEED), TOP_LIST_FEED)]),
     ]
 
@@ -76,6 +78,6 @@ def stream_rankings(
     """
     landed = Inputs(spark, location)
     root = loading.open_target(landed, target).root
-    lists = landed.parsed_stream(TOP_LIST_FEED, pace.files_per_batch)
-    wait_for(start_stream("rankings", lists, root, partial(apply_lists, reentry=reentry), pace))
+    sources, step = [landed.files(TOP_LIST_FEED)], partial(apply_lists, reentry=reentry)
+    run_streams(Stream("rankings", sources, root, step, pace, in_landing_order=True))
     return Warehouse(spark, root).read(RANKINGS)

@@ -1,24 +1,47 @@
-"""Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
+"""Running streams of feeds into a warehouse so that every response takes effect exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playledger.functions.times import wall_clock
+from playledger.loading import insert_absent
+from playledger.operators.flatten import parse
+from playledger.operators.keys import stack
 from playledger.runtime import cached
+from playledger.sources.landing import FeedFiles, needs_spreading
 from playledger.sources.warehouse import Change, Warehouse
+from playledger.tables import Partitioning, Table
 
 PROGRESS_FOLDER = "_streams"
 
-BatchStep = Callable[[Warehouse, DataFrame], Iterable[Change]]
+# Lines of JSON landing folders that do not fit their feed's schema.
+MISFIT_LINES = Table(
+    "staging",
+    "misfit_lines",
+    {"feed": "string", "file": "string", "line": "string"},
+    key=("feed", "file", "line"),
+    partitioned_by=Partitioning("feed"),
+)
+
+# Takes the warehouse and the parsed responses of each of the stream's feeds.
+BatchStep = Callable[..., Iterable[Change]]
+
+_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in landed files.
 
-    ``files_per_batch`` limits the size of a micro-batch. With ``every``, an interval such as
+    ``files_per_batch`` limits how much goes into one commit. With ``every``, an interval such as
     ``"5 minutes"``, the stream runs until it is stopped; otherwise it ends once it has caught up.
     """
 
@@ -26,44 +49,104 @@ class Pace:
     every: str | None = None
 
 
-def commit_batch(
-    root: str, step: BatchStep, batch: DataFrame, stream_id: str, batch_id: int
-) -> None:
-    """Commit the changes of one micro-batch together with its number, unless that was done before.
+@dataclass(frozen=True)
+class Stream:
+    """Applies ``step`` to new responses of some feeds, from where the stream ``name`` stopped.
 
-    Spark runs a batch again if it stopped between this commit and saving its own progress.
+    Spark would cut a backlog into batches by modification time, which says nothing about what is in
+    the files. A stream ``in_landing_order`` therefore takes all new files at once, and cuts them
+    into commits at values of ``landed_at``.
     """
-    warehouse = Warehouse(batch.sparkSession, root)
-    if batch_id <= warehouse.last_batch(stream_id):
-        return
-    with cached(batch):
-        warehouse.commit(*step(warehouse, batch), batches={stream_id: batch_id})
 
-
-def start_stream(
-    name: str, rows: DataFrame, root: str, step: BatchStep, pace: Pace
-) -> StreamingQuery:
-    """Apply ``step`` to each micro-batch of ``rows``, from where the stream ``name`` stopped."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    name: str
+    sources: Sequence[FeedFiles]
+    root: str
+    step: BatchStep
+    pace: Pace
+    in_landing_order: bool = False
+
+    def start(self) -> StreamingQuery:
+        files_per_batch = None if self.in_landing_order else self.pace.files_per_batch
+        trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
+        return (
+            stack(source.stream(files_per_batch) for source in self.sources)
+            .writeStream.foreachBatch(self._take)
+            .option("checkpointLocation", f"{self.root}/{PROGRESS_FOLDER}/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a micro-batch together with how far it got, leaving out what was done before.
+
+        Spark runs a batch again if it stopped between the last commit and saving its own progress.
+        """
         # The id lasts as long as the saved progress, and so as long as the batch numbering.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit_batch(root, step, batch, f"{name}/{stream_id}", batch_id)
-
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/{PROGRESS_FOLDER}/{name}")
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def wait_for(*streams: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        whole, partly = f"{self.name}/{query_id}", f"{self.name}/{query_id}/landed_before"
+        warehouse = Warehouse(batch.sparkSession, self.root)
+        if batch_id <= warehouse.last_batch(whole):
+            return
+        done_before = datetime.min + max(warehouse.last_batch(partly), 0) * _MICROSECOND
+        has_misfits = any(source.may_misfit for source in self.sources)
+        with cached(*[batch] * (has_misfits or len(self.sources) > 1)):
+            if has_misfits:
+                lines = batch.selectExpr("feed", "file", "misfit AS line").dropna().distinct()
+                warehouse.commit(insert_absent(warehouse, MISFIT_LINES, lines))
+            for end, responses in self._parts(batch, done_before):
+                progress = {whole: batch_id, partly: 0}
+                if end < datetime.max:
+                    progress = {partly: (end - datetime.min) // _MICROSECOND}
+                parsed = self._parse(responses)
+                with cached(*parsed):
+                    warehouse.commit(*self.step(warehouse, *parsed), batches=progress)
+
+    def _parts(self, batch: DataFrame, start: datetime) -> Iterator[tuple[datetime, list]]:
+        """The landing time at which each commit ends, and its responses of each feed."""
+        if not (self.in_landing_order and self.pace.files_per_batch):
+            rest = batch.where(F.col("misfit").isNull() & _landed_between(start, datetime.max))
+            yield datetime.max, [_own_rows(rest, source) for source in self.sources]
+            return
+        times = F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+        files = batch.where("misfit IS NULL").groupBy("feed", "file").agg(*times).collect()
+        firsts = sorted(file.first for file in files)[:: self.pace.files_per_batch]
+        cuts = sorted({time for time in firsts if time > max(start, firsts[0])})
+        for low, high in pairwise([start, *cuts, datetime.max]):
+            paths = defaultdict(list)
+            for file in files:
+                if file.first < high and file.last >= low:
+                    paths[file.feed].append(file.file)
+            read = (source.read(paths[source.feed.name]) for source in self.sources)
+            yield high, [rows.where(_landed_between(low, high)) for rows in read]
+
+    def _parse(self, responses: list[DataFrame]) -> list[DataFrame]:
+        cores = responses[0].sparkSession.sparkContext.defaultParallelism
+        return [
+            parse(rows.repartition(cores) if spread else rows, source.feed)
+            for rows, source, spread in zip(responses, self.sources, self._spreads, strict=True)
+        ]
+
+    @cached_property
+    def _spreads(self) -> list[bool]:
+        return [needs_spreading(source.read()) for source in self.sources]
+
+
+def run_streams(*streams: Stream) -> None:
+    """Run streams side by side until all have ended. If one fails, stop the others and raise."""
+    queries = []
     try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
+        queries.extend(stream.start() for stream in streams)
+        while not all([query.awaitTermination(1) for query in queries]):
             continue
     finally:
-        for stream in streams:
-            stream.stop()
+        for query in queries:
+            query.stop()
+
+
+def _own_rows(batch: DataFrame, source: FeedFiles) -> DataFrame:
+    return batch.where(F.col("feed") == source.feed.name).select(*source.feed.columns)
+
+
+def _landed_between(low: datetime, high: datetime) -> Column:
+    landed_at = F.col("landed_at")
+    return (landed_at >= wall_clock(str(low))) & (landed_at < wall_clock(str(high)))

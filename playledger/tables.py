@@ -16,25 +16,35 @@ def as_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A SQL expression that names a row's partition. A calendar gives many, anything else few."""
+    """A SQL expression that names a row's partition, and whether it gives many rather than few."""
 
     expression: str = "'all'"
-    is_calendar: bool = False
+    is_fine: bool = False
+
+
+# Rows that loads rewrite are kept in buckets of listeners, so a small batch leaves some untouched.
+LISTENER_BUCKETS = 16
+LISTENER_BUCKET = f"pmod(hash(listener_id), {LISTENER_BUCKETS})"
 
 
 def by_day(time: str) -> Partitioning:
     """One partition per day of a date or timestamp column, such as ``2024-03-10``."""
-    return Partitioning(f"CAST({time} AS date)", is_calendar=True)
+    return Partitioning(f"CAST({time} AS date)", is_fine=True)
 
 
 def by_week(time: str) -> Partitioning:
     """One partition per week, named by its Monday."""
-    return Partitioning(f"trunc(CAST({time} AS date), 'week')", is_calendar=True)
+    return Partitioning(f"trunc(CAST({time} AS date), 'week')", is_fine=True)
 
 
 def by_month(time: str) -> Partitioning:
     """One partition per month, named by its first day."""
-    return Partitioning(f"trunc(CAST({time} AS date), 'month')", is_calendar=True)
+    return Partitioning(f"trunc(CAST({time} AS date), 'month')", is_fine=True)
+
+
+def and_by_listener(coarse: Partitioning) -> Partitioning:
+    """Each partition cut into buckets of listeners, such as ``2024-03-04.7``."""
+    return Partitioning(f"concat({coarse.expression}, '.', {LISTENER_BUCKET})", is_fine=True)
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,14 +75,17 @@ class Table:
         """The name of the partition that a row belongs to."""
         return F.expr(self.partitioned_by.expression).cast("string")
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that casts each column to its declared type."""
+        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+
     def is_array(self, column: str) -> bool:
         return self.columns[column].startswith("array")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from ``rows`` by name and cast them to the declared types."""
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        )
+        return rows.selectExpr(*self.casts)
 
     def scan(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
         """Read Parquet files or folders with the declared schema."""
@@ -189,7 +202,7 @@ UNTRACKED_PLAYS = Table(
     partitioned_by=PLAYS.partitioned_by,
 )
 
-# Closed rows never change again, so a merge rewrites only the partition of current rows.
+# Closed rows never change again, so a merge rewrites only buckets of current rows.
 RANKINGS = Table(
     "source",
     "fact_top_50",
@@ -203,10 +216,12 @@ RANKINGS = Table(
         "valid_to": "timestamp_ntz",
     },
     key=(*SLOT, "track_id"),
-    partitioned_by=Partitioning("IF(is_current, 'current', 'closed')"),
+    partitioned_by=Partitioning(
+        f"IF(is_current, concat('current.', {LISTENER_BUCKET}), 'closed')", is_fine=True
+    ),
     extract="stored_rankings.parquet",
 )
-CURRENT_PARTITION = "current"
+CLOSED_PARTITION = "closed"
 
 # ``response_id`` orders lists that were fetched at the same moment.
 RANKING_STAGE = Table(
@@ -216,12 +231,12 @@ RANKING_STAGE = Table(
     key=("response_id", "rank"),
 )
 
-# The newest list applied so far. The history cannot tell, as an unchanged list leaves no trace.
+# The newest list of each load. The history cannot tell, as an unchanged list leaves no trace.
 APPLIED_LISTS = Table(
     "staging",
     "applied_lists",
     {"listener_id": "bigint", "time_range": "string", "applied_until": "timestamp_ntz"},
-    key=LIST_KEY,
+    key=(*LIST_KEY, "applied_until"),
 )
 
 # Position 0 stands for a whole response, any other for one entry of it.

@@ -2,9 +2,12 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.feeds import ALL_FEEDS, Feed
+from playledger.runtime import scratch_path
 from playledger.sql import statement
 from playledger.tables import CORE_TABLES, SONG_KEYS, Table
 
@@ -63,6 +67,36 @@ def plan_of(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """After the block, for each of its stages, the rows that each task read from a shuffle."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    folder = Path(urlparse(scratch_path(spark, "events")).path)
+    folder.mkdir(parents=True)
+    settings = context.getConf()
+    for feature in "compress", "rolling.enabled":
+        settings.set(f"spark.eventLog.{feature}", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    stages: list[list[int]] = []
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    by_stage = defaultdict(list)
+    for event in map(json.loads, (folder / "log").read_text().splitlines()):
+        if event["Event"] == "SparkListenerTaskEnd":
+            read = event["Task Metrics"]["Shuffle Read Metrics"]
+            by_stage[event["Stage ID"]].append(read["Total Records Read"])
+    stages += by_stage.values()
+
+
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows of the input table ``name`` to a Parquet file. Missing columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -13,6 +13,9 @@ from tests.support import assert_matches_sql, plan_of
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
 OPEN_JOBS = [name for name in JOBS if name not in statement_files()]
 
+# These report on every table, also when it is empty.
+REPORTING_JOBS = {"database_export", "landing_sync"}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
@@ -36,6 +39,6 @@ def test_job_matches_its_statement(comparisons, name, data):
     comparisons[name, data].result()
 
 
-@pytest.mark.parametrize("name", [name for name in OPEN_JOBS if name != "database_export"])
+@pytest.mark.parametrize("name", sorted(set(OPEN_JOBS) - REPORTING_JOBS))
 def test_job_without_a_statement_makes_nothing_of_nothing(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []

@@ -1,6 +1,7 @@
 """What the loads promise beyond their results: reruns, restarts, key checks and file layout."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -15,11 +16,12 @@ from playledger.plans.loads.sync import RunStopped, sync
 from playledger.plans.rankings import top_50_report
 from playledger.plans.steps import pending_plays
 from playledger.sources.inputs import Inputs
-from playledger.sources.landing import MISFIT_TABLE, import_landing_folders, write_landing_folder
+from playledger.sources.landing import LandingFolder, import_landing_folders, misfit_lines
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import stream_listening_sessions
+from playledger.streaming import stream_listening_sessions, stream_rankings
+from playledger.streaming.runner import MISFIT_LINES
 from playledger.tables import ALBUMS, ARTISTS, CORE_TABLES, PLAYS, RANKINGS, TRACKS, UNTRACKED_PLAYS
-from tests.support import assert_matches_sql, plan_of, play, rows_of, write_inputs
+from tests.support import assert_matches_sql, play, rows_of, write_inputs
 
 LOADED_STATE = {
     TRACKS: "track_dimension_load",
@@ -53,11 +55,11 @@ def test_a_run_stopped_after_each_step_ends_like_an_unbroken_one(spark, awkward,
     assert_matches_sql(top_50_report(spark, target), "warehouse_sync_restart", awkward)
 
 
-def test_a_batch_too_large_to_broadcast_adds_the_same_plays(spark, sample, monkeypatch):
-    monkeypatch.setattr("playledger.loading.BROADCAST_ROWS", 0)
-    plays = pending_plays(spark, sample)
-    assert "Broadcast" not in plan_of(plays)
-    assert_matches_sql(plays, "pending_plays", sample)
+@pytest.mark.parametrize("job", [pending_plays, stream_rankings, stream_listening_sessions])
+def test_a_batch_that_crowds_its_filters_has_the_same_effect(spark, sample, monkeypatch, job):
+    monkeypatch.setattr("playledger.loading.LISTED_LISTENERS", 0)
+    monkeypatch.setattr("playledger.operators.keys.HASH_CELLS", 128)
+    assert_matches_sql(job(spark, sample), job.__name__, sample)
 
 
 def test_the_report_view_follows_the_latest_publication(spark, awkward, small_sample):
@@ -82,16 +84,26 @@ def test_creating_twice_declares_the_tables_without_doubling_rows(spark, awkward
     assert spark.table("staging.fact_top_50_stage").isEmpty()
 
 
-def test_declaring_again_shows_sql_clients_the_loaded_state(spark, awkward, target):
+def test_sql_names_follow_their_own_warehouse_through_a_load(spark, awkward, small_sample, tmp_path):
+    former, target = str(tmp_path / "former"), str(tmp_path / "it's here")
+    declare_for_sql(open_target(Inputs(spark, small_sample), former))
     loads.warehouse_create(spark, awkward, target=target)
-    loads.warehouse_sync(spark, awkward, target=target)
     declare_for_sql(Warehouse(spark, target))
-    expected = {
-        "source.dim_track": "track_dimension_load",
-        "reporting.top_50": "warehouse_sync_restart",
-    }
-    for table, name in expected.items():
-        assert_matches_sql(spark.table(table).drop("part", "folder"), name, awkward)
+    assert_matches_sql(spark.table("reporting.top_50"), "top_50_report", awkward)
+
+    with ThreadPoolExecutor(1) as pool:
+        loading = pool.submit(loads.warehouse_sync, spark, awkward, target=target)
+        counts = {spark.table("source.fact_top_50").count()}
+        while not loading.done():
+            counts.add(spark.table("source.fact_top_50").count())
+    (rankings,) = loading.result().where("table_name = 'rankings'").collect()
+    assert counts <= {rankings.rows_before, rankings.rows_after}
+
+    loads.refresh_dimensions(spark, small_sample, target=former)
+    assert spark.catalog.getTable("reporting.top_50").tableType == "VIEW"
+    assert_matches_sql(spark.table("reporting.top_50"), "warehouse_sync_restart", awkward)
+    for table, name in LOADED_STATE.items():
+        assert_matches_sql(spark.table(table.qualified_name), name, awkward)
 
 
 def test_tables_are_filled_by_column_name_and_cast(spark, target):
@@ -136,24 +148,32 @@ def test_imported_landing_folders_feed_the_jobs_and_misfits_are_set_aside(spark,
     landing, imported = tmp_path / "landing", str(tmp_path / "imported")
     for feed in ALL_FEEDS:
         responses = Inputs(spark, awkward).responses(feed)
-        write_landing_folder(responses.repartition(2), str(landing), feed)
+        LandingFolder(spark, feed, str(landing / feed.name)).add(responses.repartition(2))
     # Lines made up for this test: cut off, of a wrong type, and without their times.
     misfits = ['{"response_id": 7', json.dumps({"response_id": "seven"}), '{"response_id":7}']
     (landing / PLAY_FEED.name / "stray.json").write_text("\n".join(misfits))
 
     import_landing_folders(spark, str(landing), imported)
-    set_aside = spark.read.parquet(f"{imported}/{MISFIT_TABLE}")
-    assert {row.line for row in set_aside.collect()} == set(misfits)
+    import_landing_folders(spark, str(landing), imported)
+    assert sorted(row.line for row in misfit_lines(spark, imported).collect()) == sorted(misfits)
     for feed in ALL_FEEDS:
         copy, original = (Inputs(spark, place).responses(feed) for place in (imported, awkward))
         assert rows_of(copy) == rows_of(original)
     for job in flatten_recent_plays, stream_listening_sessions:
         assert_matches_sql(job(spark, imported), job.__name__, awkward)
 
+    # A stream can also read the landing folders themselves.
+    target = str(tmp_path / "warehouse")
+    sessions = stream_listening_sessions(spark, str(landing), target=target)
+    assert_matches_sql(sessions, "stream_listening_sessions", awkward)
+    set_aside = Warehouse(spark, target).read(MISFIT_LINES)
+    assert sorted(row.line for row in set_aside.collect()) == sorted(misfits)
+
 
 def test_a_feed_that_landed_nothing_is_imported_as_empty(spark, awkward, tmp_path):
     landing, imported = str(tmp_path / "landing"), str(tmp_path / "imported")
-    write_landing_folder(Inputs(spark, awkward).responses(PLAY_FEED), landing, PLAY_FEED)
+    polls = Inputs(spark, awkward).responses(PLAY_FEED)
+    LandingFolder(spark, PLAY_FEED, f"{landing}/{PLAY_FEED.name}").add(polls)
     import_landing_folders(spark, landing, imported)
     filled = [feed for feed in ALL_FEEDS if not Inputs(spark, imported).parsed(feed).isEmpty()]
     assert filled == [PLAY_FEED]

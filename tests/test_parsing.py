@@ -10,7 +10,7 @@ from playledger.functions import times
 from playledger.plans import feeds as jobs
 from playledger.sources.warehouse import Warehouse
 from playledger.tables import QUARANTINE
-from tests.support import ids, polled, response, rows_of, write_inputs
+from tests.support import at, ids, play, polled, response, rows_of, write_inputs
 
 
 def evaluate(spark, function, kind: str, cases: dict) -> dict:
@@ -116,6 +116,11 @@ def test_bad_input_is_quarantined_once_with_its_payload(spark, tmp_path, target)
         '{"items":[{"id":"a"}],"total":NaN}',
         '[{"items":[{"id":"a"}]}]',
         '{"items":{"id":"a"}}',
+        '{"items":[{"id":"a"}]},"x":1',
+        '{"items":[{"id":"a"}]},"whole":true}<html>',
+        '{"error":1},"body":{"items":[{"id":"z"}]}',
+        '{"items":[{"id":"a"}]},{"items":[{"id":"0"}]}]',
+        '{"items":[{"id":"a"}]}]',
         None,
     ]
     poll = response(PLAY_FEED, 1, [polled("a", "soon"), polled(None, "soon"), None])
@@ -134,3 +139,18 @@ def test_bad_input_is_quarantined_once_with_its_payload(spark, tmp_path, target)
     expected += [(*fault, poll["payload"]) for fault in faults]
     assert sorted(kept, key=repr) == sorted(expected, key=repr)
     assert jobs.flatten_top_lists(spark, location).isEmpty()
+
+
+def test_poll_intervals_start_at_any_second_and_ignore_clock_changes(spark, tmp_path):
+    logged = {
+        # Three plays within two minutes, on either side of a full hour.
+        1: [at(minutes=-1), at(), at(minutes=1)],
+        # Three plays within a second less than two hours, which touch three clock hours.
+        2: [at(minutes=30), at(minutes=90), at(minutes=150, seconds=-1)],
+        3: [at(), at(hours=2), at(hours=4)],
+        # The clocks skip an hour, so these lie within 50 minutes.
+        4: [datetime(2024, 3, 10, hour, minute) for hour, minute in ((1, 30), (3, 0), (3, 20))],
+    }
+    plays = [play(listener, "a", time) for listener in logged for time in logged[listener]]
+    schedule = jobs.poll_schedule(spark, write_inputs(tmp_path, stored_plays=plays), poll_size=2)
+    assert rows_of(schedule) == [(1, 1, 3), (2, 1, 2), (3, 4, 2), (4, 1, 3)]

@@ -1,18 +1,25 @@
 """Streams give the batch result, whatever the batch boundaries, restarts and replays."""
 
 import os
+import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from time import sleep
 
 import pytest
 
 from playledger import feeds, streaming
+from playledger.loading import open_target
 from playledger.plans.feeds import quarantine_bad_input
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.inputs import Inputs
+from playledger.sources.landing import LandingFolder, import_landing_folders
+from playledger.sources.warehouse import MANIFESTS, Warehouse
+from playledger.streaming.plays import HOURLY_ARTIST_PLAYS, SESSIONS
 from playledger.streaming.rankings import TURNED_AWAY
 from playledger.streaming.runner import Pace
-from playledger.tables import PLAYS, QUARANTINE
+from playledger.streaming.sync import added_facts
+from playledger.tables import PLAYS, QUARANTINE, RANKINGS
 from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -21,6 +28,7 @@ from tests.support import (
     polled,
     response,
     rows_of,
+    shuffle_reads,
     write_inputs,
     write_rows,
 )
@@ -29,10 +37,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def land(location: str, feed: feeds.Feed, number: int, responses: list[dict]) -> None:
-    """Add a feed's ``number``-th file, with a modification time that keeps the files in order."""
+    """Add a feed's ``number``-th file. The later the file, the older its modification time."""
     path = Path(location, f"{feed.name}.parquet", f"{number}.parquet")
     write_rows(path, feed.name, responses)
-    os.utime(path, (number, at(minutes=number).timestamp()))
+    os.utime(path, (number, at(days=-10 * number).timestamp()))
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
@@ -42,22 +50,25 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, target, mon
     job = getattr(streaming, name)
 
     def land_third(number: int) -> None:
-        for feed in feeds.ALL_FEEDS:
+        # The whole run streams only facts, and looks the catalog up.
+        for feed in feeds.FACT_FEEDS if job is streaming.stream_warehouse_sync else feeds.ALL_FEEDS:
             rows = sorted(tables[feed.name], key=lambda row: (row["landed_at"], row["response_id"]))
             if feed is feeds.FEATURE_FEED:
                 rows.reverse()
             start, end = (len(rows) * third // 3 for third in (number, number + 1))
             land(location, feed, number, rows[start:end] + rows[:start:5])
 
+    start = open_target(Inputs(spark, location), target)
     land_third(0)
     job(spark, location, target=target)
 
     # The second batch is committed, but the stream dies before Spark has saved its progress.
     commit = Warehouse.commit
 
-    def commit_and_die(*changes, **options):
-        commit(*changes, **options)
-        raise RuntimeError("power cut")
+    def commit_and_die(*changes, batches=None):
+        commit(*changes, batches=batches)
+        if batches:
+            raise RuntimeError("power cut")
 
     land_third(1)
     land_third(2)
@@ -72,10 +83,71 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, target, mon
         assert_matches_sql(warehouse.read(PLAYS), "recent_plays_load", location)
         rejects = quarantine_bad_input(spark, location).where("feed = 'play_responses'")
         assert rows_of(warehouse.read(QUARANTINE).drop("payload")) == rows_of(rejects)
+    elif job is streaming.stream_warehouse_sync:
+        assert_matches_sql(added_facts(start, Warehouse(spark, target)), name, location)
     else:
         assert_matches_sql(result, name, location)
 
 
+@pytest.fixture(scope="module")
+def imported(spark, sample, tmp_path_factory) -> str:
+    """The sample's feeds as a raw table, whose files overlap in time and are written in no order."""
+    folder = tmp_path_factory.mktemp("imported")
+    for feed in feeds.ALL_FEEDS:
+        responses = Inputs(spark, sample).responses(feed).repartition(2)
+        LandingFolder(spark, feed, str(folder / "landing" / feed.name)).add(responses)
+    import_landing_folders(spark, str(folder / "landing"), str(folder / "raw"))
+    pick = random.Random(0)
+    for path in (folder / "raw").rglob("*.parquet"):
+        os.utime(path, (0, at(days=pick.uniform(-99, 0)).timestamp()))
+    return f"{folder / 'raw'},{sample}"
+
+
+@pytest.mark.parametrize("files_per_batch", [15, 35])
+@pytest.mark.parametrize("job", [streaming.stream_rankings, streaming.stream_dimensions])
+def test_streams_follow_landing_order(spark, sample, imported, target, job, files_per_batch):
+    result = job(spark, imported, target=target, pace=Pace(files_per_batch))
+    assert_matches_sql(result, job.__name__, sample)
+    assert len(list(Path(target, MANIFESTS).glob("*.json"))) > 2
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (streaming.stream_plays, PLAYS),
+        (streaming.stream_rankings, RANKINGS),
+        (streaming.stream_listening_sessions, SESSIONS),
+        (streaming.stream_hourly_artist_plays, HOURLY_ARTIST_PLAYS),
+    ],
+)
+def test_a_small_batch_moves_few_rows_and_spares_partitions(spark, tmp_path, target, job, table):
+    def land_wave(number: int, listeners: int) -> None:
+        tracks, lists, polls = [f"t{number}{place}" for place in range(5)], [], []
+        for listener in range(listeners):
+            whose = {"listener_id": listener, "fetched_at": at(days=40 + number)}
+            times = [at(days=7 * week, hours=listener % 150) for week in range(5 - 4 * number)]
+            entries = [polled(f"own{listener}", time + timedelta(minutes=number)) for time in times]
+            lists.append(response(feeds.TOP_LIST_FEED, 9999 * number + listener, ids(*tracks), **whose))
+            polls.append(response(feeds.PLAY_FEED, 9999 * number + listener, entries, **whose))
+        land(location, feeds.TOP_LIST_FEED, number, lists)
+        land(location, feeds.PLAY_FEED, number, polls)
+
+    catalog = [{"track_id": f"own{one}", "artist_id": f"a{one}"} for one in range(5000)]
+    location = write_inputs(tmp_path / "landed", stored_tracks=catalog)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    land_wave(0, listeners=5000)
+    job(session, location, target=target)
+    before = Warehouse(spark, target).layout(table)
+
+    land_wave(1, listeners=10)
+    with shuffle_reads(spark) as stages:
+        job(session, location, target=target)
+    after = Warehouse(spark, target).layout(table)
+    assert 0 < sum(map(sum, stages)) < 1500
+    assert after != before and any(after[name] == before[name] for name in before)
+
+
 def test_a_late_play_joins_sessions_of_different_weeks(spark, tmp_path, target):
     location = write_inputs(tmp_path / "landed")
     sunday, midnight, monday = at(minutes=-30), at(), at(minutes=30)

@@ -73,10 +73,12 @@ def test_a_table_that_was_emptied_is_not_adopted_again(spark, awkward, target):
     assert open_target(Inputs(spark, awkward), target).read(PLAYS).isEmpty()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_shared_folder_is_the_named_one_or_else_lies_in_the_sql_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/sql"})
+    assert shared_folder(session) == "hdfs:/sql/checkpoints"
+    session.conf["spark.checkpoint.dir"] = "hdfs:/shared"
+    assert shared_folder(session) == "hdfs:/shared"
 
 
 def test_the_newest_of_any_number_of_commits_is_found(spark, target):
