@@ -22,11 +22,6 @@ def distance(left: Column, right: Column, length: int) -> Column:
     return F.sqrt(sum(((left[axis] - right[axis]) ** 2 for axis in range(length)), F.lit(0.0)))
 
 
-def vector_sum(vector: Column, length: int) -> Column:
-    """Aggregate: the sum of a group's vectors."""
-    return F.array(*(F.sum(vector[axis]) for axis in range(length)))
-
-
 def vector_mean(vector: Column, length: int) -> Column:
     """Aggregate: the mean of a group's vectors."""
     return F.array(*(F.avg(vector[axis]) for axis in range(length)))

@@ -1,9 +1,8 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-Rare items are removed first, as they cannot be part of a frequent set. An ordinary basket then
-adds its own combinations to the counts, which is bounded work because its size is. A *wide* basket
-is never expanded or gathered in one place: it becomes one bit in a bitmap per item, and sets are
-counted by intersecting bitmaps (see ``playledger.operators.bitmaps``).
+Only exact bounds prune: a rare item is in no frequent pair, and a rare pair in no frequent triple.
+What is left of a basket is cut into blocks, and each task combines two blocks and adds up its own
+counts before they move. No basket is ever gathered in one place.
 """
 
 from collections.abc import Sequence
@@ -11,16 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.aggregates import total
-from playledger.operators.bitmaps import add_shared, overlapping_pairs, to_bitmaps
-from playledger.operators.keys import stack
-from playledger.runtime import full_width, materialize, width_for
-
-# A basket with more items than this is wide.
-WIDE_BASKET = 128
-
-_PAIR = ["a", "b"]
-_TRIPLE = ["a", "b", "c"]
+from playledger.operators.balance import BLOCK_ROWS, blocked_join
+from playledger.runtime import materialize
 
 
 class Baskets:
@@ -37,64 +28,35 @@ class Baskets:
         basket: Sequence[str],
         item: str,
         min_baskets: int,
-        wide_basket: int = WIDE_BASKET,
+        block_rows: int = BLOCK_ROWS,
     ):
         self._basket = list(basket)
-        self._min_baskets = min_baskets
-        members = materialize(rows.select(*basket, F.col(item).alias("label")).dropna().distinct())
+        self._min_baskets, self._block_rows = min_baskets, block_rows
+        labelled = rows.select(*basket, F.col(item).alias("label"))
+        self._members = materialize(labelled.dropna().distinct())
         self.items = materialize(
-            members.groupBy("label")
+            self._members.groupBy("label")
             .agg(F.count("*").alias("support"))
             .where(F.col("support") >= min_baskets)
             .orderBy("support", "label")
             .withColumn("code", F.monotonically_increasing_id())
         )
-        coded = members.join(self.items, "label").select(*basket, "code")
-
-        sizes = members.groupBy(*basket).count()
-        is_wide = F.col("count") > wide_basket
-        combinations = total(F.when(~is_wide, F.col("count") * F.col("count")))
-        self.count, wide_count, work = sizes.agg(
-            F.count("*"), F.count_if(is_wide), combinations
-        ).first()
-        self._bitmaps = None
-        if wide_count:
-            # Numbers are consecutive within a partition, so few partitions give dense bitmaps.
-            wide = sizes.where(is_wide).select(*basket).hint("rebalance")
-            wide = materialize(wide.withColumn("number", F.monotonically_increasing_id()))
-            self._bitmaps = materialize(to_bitmaps(coded.join(wide, self._basket)))
-            coded = coded.join(wide, self._basket, "left_anti")
-        self._narrow = (
-            coded.repartition(width_for(rows.sparkSession, work, rows_per_task=5_000_000), *basket)
-            .groupBy(*basket)
-            .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-        )
+        coded = self._members.join(self.items, "label").select(*basket, F.col("code").alias("a"))
+        self._meetings = self._combine(coded, "a", "b")
 
-    def frequent_pairs(self, closest: int | None = None) -> DataFrame:
-        """The pairs found together in enough baskets.
+    def count(self) -> int:
+        """The number of baskets, those with only rare items included."""
+        return self._members.select(*self._basket).distinct().count()
 
-        With ``closest``, pairs that are not among that many most similar ones (by Jaccard) of
-        either item may be left out. That keeps the result of wide baskets linear in their size.
-        """
-        seen = _expand(self._narrow, "a", "b")
-        if self._bitmaps is None:
-            return self._frequent(seen, _PAIR)
-        found = overlapping_pairs(self._bitmaps, self.items, self._min_baskets, closest)
-        return self._frequent_with_wide(seen, found, _PAIR)
+    def frequent_pairs(self) -> DataFrame:
+        """The pairs found together in enough baskets."""
+        return self._frequent(self._meetings, "a", "b")
 
     def frequent_triples(self, pairs: DataFrame) -> DataFrame:
         """The triples found together in enough baskets, given all the frequent ``pairs``."""
         # Within a basket, only items that are frequent with ``a`` can extend it.
-        extensions = (
-            _expand(self._narrow, "a", "b")
-            .join(pairs, _PAIR, "left_semi")
-            .groupBy(*self._basket, "a")
-            .agg(F.sort_array(F.collect_list("b")).alias("codes"))
-        )
-        seen = _expand(extensions, "b", "c")
-        if self._bitmaps is None:
-            return self._frequent(seen, _TRIPLE)
-        return self._frequent_with_wide(seen, self._wide_triangles(pairs), _TRIPLE)
+        extensions = self._meetings.join(pairs, ["a", "b"], "left_semi")
+        return self._frequent(self._combine(extensions, "b", "c"), "a", "b", "c")
 
     def describe(self, sets: DataFrame, *codes: str) -> DataFrame:
         """Add ``<code>_label`` and ``<code>_support`` for each of the named code columns."""
@@ -103,28 +65,12 @@ class Baskets:
             sets = sets.join(self.items.withColumnsRenamed(names), code, "left")
         return sets
 
-    def _wide_triangles(self, pairs: DataFrame) -> DataFrame:
-        """Triples that could be frequent through wide baskets alone, as all their pairs are."""
-        uncounted = pairs.withColumn("baskets", F.lit(0))
-        wide_pairs = add_shared(uncounted, _PAIR, self._bitmaps, self._min_baskets)
-        sides = materialize(wide_pairs.select(*_PAIR))
-        spread = sides.repartition(full_width(pairs.sparkSession))
-        paths = spread.join(sides.toDF("b", "c"), "b")
-        return paths.join(sides.toDF("a", "c"), ["a", "c"], "left_semi")
+    def _combine(self, rows: DataFrame, first: str, second: str) -> DataFrame:
+        """Each choice of two values of ``first`` among rows that agree in all other columns."""
+        rows = materialize(rows)
+        group, others = rows.drop(first).columns, rows.withColumnRenamed(first, second)
+        return blocked_join(rows, others, group, self._block_rows).where(f"{first} < {second}")
 
-    def _frequent(self, seen: DataFrame, codes: list[str]) -> DataFrame:
+    def _frequent(self, seen: DataFrame, *codes: str) -> DataFrame:
         counts = seen.groupBy(*codes).agg(F.count("*").alias("baskets"))
         return counts.where(F.col("baskets") >= self._min_baskets)
-
-    def _frequent_with_wide(self, seen: DataFrame, found: DataFrame, codes: list[str]) -> DataFrame:
-        """The frequent ones among the sets ``seen`` in narrow baskets or ``found`` in wide ones."""
-        both = stack([seen.withColumn("is_narrow", F.lit(True)), found])
-        counts = both.groupBy(*codes).agg(F.count("is_narrow").alias("baskets"))
-        return add_shared(counts, codes, self._bitmaps, self._min_baskets)
-
-
-def _expand(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """Each choice of two from the sorted, bounded array ``codes``."""
-    later = F.slice("codes", F.col("index") + 2, F.size("codes"))
-    chosen = rows.select("*", F.posexplode("codes").alias("index", first))
-    return chosen.withColumn(second, F.explode(later)).drop("codes", "index")

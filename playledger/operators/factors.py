@@ -1,28 +1,32 @@
-"""Low-rank factors of a sparse table of counts, by MLlib's alternating least squares."""
+"""Low-rank factors of a sparse table of counts, by alternating least squares."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.vectors import dot, matrix_times, vector_sum
-from playledger.operators.sequences import with_offsets
+from playledger.batches import Batches, Columns, map_batches
+from playledger.functions.vectors import dot, matrix_times
 from playledger.runtime import in_parallel, materialize, width_for
 
-# ALS solves each row and column in one task, so one with more counts than this is split.
-COUNTS_PER_SHARD = 2_000_000
+# The counts of one row or column are summed up in lanes of this many. No result depends on it.
+COUNTS_PER_LANE = 500_000
 
-_SIDES = ("row", "column")
+# How much each unit of a count's logarithm adds to its weight, and the penalty per count.
+CONFIDENCE = 2.0
+REGULARISATION = 0.1
+
+_OTHER_SIDE = {"column": "row", "row": "column"}
 
 
 @dataclass(frozen=True)
 class Factors:
-    """Two frames of ``key``, ``vector``, ``entries`` (its non-zero counts) and ``standing``.
+    """Two frames of ``key``, ``entries`` (its non-zero counts) and ``vector``.
 
-    ``standing`` numbers the keys from 0, most entries first. The dot product of a row's and a
-    column's vector estimates how well the two go together.
+    The dot product of a row's and a column's vector estimates how well the two go together.
     """
 
     rows: DataFrame
@@ -30,42 +34,42 @@ class Factors:
 
 
 def factorize(
-    counts: DataFrame, rank: int, iterations: int = 5, counts_per_shard: int = COUNTS_PER_SHARD
+    counts: DataFrame, rank: int, iterations: int = 5, counts_per_lane: int = COUNTS_PER_LANE
 ) -> Factors:
     """Factor a table of ``row``, ``column`` and ``count``, reading counts as implicit feedback.
 
     The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
-    Datasets" (2008). Keys may be of any type. A key with very many counts is trained as several
-    shards, whose vectors are added up. Reads ``counts`` several times.
+    Datasets" (2008). Keys may be of any type. The normal equations of a key with very many counts
+    are summed in several tasks, then added up and solved once. Reads ``counts`` several times.
     """
     spark = counts.sparkSession
-    size = counts.count()
-    keys = in_parallel(spark, lambda side: _number_keys(counts, side, counts_per_shard), _SIDES)
-    if size == 0:
-        return Factors(*(side.withColumn("vector", F.lit([0.0] * rank)) for side in keys))
-
-    ratings = counts.withColumn("rating", F.log1p("count"))
-    # Hashing both keys gives shards no pattern in common that could be mistaken for a taste.
-    for side, numbered in zip(_SIDES, keys, strict=True):
-        shard = F.col("first_shard") + F.pmod(F.hash(F.lit(side), *_SIDES), "shards")
-        joined = ratings.join(numbered.withColumnRenamed("key", side), side)
-        ratings = joined.select(*ratings.columns, shard.cast("int").alias(f"{side}_id"))
-
-    blocks = width_for(spark, size, rows_per_task=10_000_000)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        implicitPrefs=True,
-        alpha=2.0,
-        regParam=0.1,
-        userCol="row_id",
-        itemCol="column_id",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(ratings.repartition(blocks, "row_id").sortWithinPartitions("row_id", "column_id"))
-    trained = zip(keys, (model.userFactors, model.itemFactors), strict=True)
-    return Factors(*(_join_shards(numbered, shards, rank) for numbered, shards in trained))
+    lanes = F.ceil(F.col("entries") / counts_per_lane)
+
+    def number(side: str) -> DataFrame:
+        keys = counts.groupBy(F.col(side).alias("key")).agg(F.count("*").alias("entries"))
+        return materialize(keys.withColumn("id", F.monotonically_increasing_id()))
+
+    keys = dict(zip(_OTHER_SIDE, in_parallel(spark, number, _OTHER_SIDE), strict=True))
+    cells = counts.withColumn("weight", CONFIDENCE * F.log1p("count"))
+    for side, numbered in keys.items():
+        lane = F.pmod(F.xxhash64(*_OTHER_SIDE), lanes).alias(f"{side}_lane")
+        joined = cells.join(numbered.withColumnRenamed("key", side), side)
+        cells = joined.select(*cells.columns, F.col("id").alias(f"{side}_id"), lane)
+    cells = materialize(cells.drop(*counts.columns))
+    width = width_for(spark, cells.count())
+
+    vectors = {"row": keys["row"].select("id", "entries", _arbitrary_vector(rank).alias("vector"))}
+    for side, other in list(_OTHER_SIDE.items()) * iterations:
+        lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias(f"{other}_lane")
+        fixed = vectors[other].select(F.col("id").alias(f"{other}_id"), lane, "vector")
+        terms = (
+            cells.join(fixed, [f"{other}_id", f"{other}_lane"])
+            .repartition(width, f"{side}_id", f"{side}_lane")
+            .select(F.col(f"{side}_id").alias("id"), "weight", "vector")
+        )
+        vectors[side] = materialize(_solve(terms, _gram(vectors[other], rank)))
+    named = (keys[side].join(vectors[side].drop("entries"), "id") for side in ("row", "column"))
+    return Factors(*(side.drop("id") for side in named))
 
 
 def row_directions(factors: Factors, rank: int) -> DataFrame:
@@ -74,12 +78,7 @@ def row_directions(factors: Factors, rank: int) -> DataFrame:
     The axes of a factorisation are arbitrary, and so are angles between raw vectors. These are
     rescaled so that the dot product of two directions is the cosine of the rows' full estimates.
     """
-    products = factors.columns.select("vector", F.posexplode("vector").alias("axis", "value"))
-    sums = (F.sum(F.col("value") * F.col("vector")[axis]) for axis in range(rank))
-    gram = np.zeros((rank, rank))
-    for axis, *row in products.groupBy("axis").agg(*sums).collect():
-        gram[axis] = row
-    spread, axes = np.linalg.eigh(gram)
+    spread, axes = np.linalg.eigh(_gram(factors.columns, rank))
     root = (axes * np.sqrt(spread.clip(0))) @ axes.T
 
     scaled = F.col("scaled")
@@ -91,20 +90,70 @@ def row_directions(factors: Factors, rank: int) -> DataFrame:
     )
 
 
-def _number_keys(counts: DataFrame, side: str, counts_per_shard: int) -> DataFrame:
-    """Give each key of one side a run of consecutive integer ids, one per shard."""
-    keys = counts.groupBy(F.col(side).alias("key")).agg(
-        F.count("*").alias("entries"), F.ceil(F.count("*") / counts_per_shard).alias("shards")
-    )
-    order = [F.desc("entries"), "key"]
-    return materialize(with_offsets(keys, order, standing=F.lit(1), first_shard=F.col("shards")))
+def _arbitrary_vector(rank: int) -> Column:
+    """A starting point with a length of about 1, drawn from a hash of the ``key``."""
+    scale = (3 / rank) ** 0.5 / 2**63
+    axes = F.sequence(F.lit(1), F.lit(rank))
+    return F.transform(axes, lambda axis: F.xxhash64("key", axis) * scale)
 
 
-def _join_shards(keys: DataFrame, shards: DataFrame, rank: int) -> DataFrame:
-    ids = F.sequence("first_shard", F.col("first_shard") + F.col("shards") - 1)
-    return (
-        keys.withColumn("id", F.explode(ids))
-        .join(shards, "id")
-        .groupBy("key", "entries", "standing")
-        .agg(vector_sum(F.col("features"), rank).alias("vector"))
-    )
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all vectors with themselves."""
+    products = vectors.select("vector", F.posexplode("vector").alias("axis", "value"))
+    sums = (F.expr(f"sum(value * vector[{axis}])") for axis in range(rank))
+    gram = np.zeros((rank, rank))
+    for axis, *row in products.groupBy("axis").agg(*sums).collect():
+        gram[axis] = row
+    return gram
+
+
+def _solve(terms: DataFrame, gram: np.ndarray) -> DataFrame:
+    """The best vector for each ``id``, given a ``weight`` and a fixed ``vector`` per count."""
+    rank = len(gram)
+
+    def equations_of(batch: pa.RecordBatch) -> np.ndarray:
+        """Per count, its share of the left and the right side of the equations, and a 1."""
+        vector, weight = _matrix(batch["vector"]), batch["weight"].to_numpy()[:, None]
+        left = (weight * vector)[:, :, None] * vector[:, None, :]
+        return np.hstack([left.reshape(len(left), -1), (1 + weight) * vector, np.ones_like(weight)])
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        for ids, sums in _summed((batch["id"], equations_of(batch)) for batch in batches):
+            yield {"id": ids, "equations": _lists(sums)}
+
+    def solve(batches: Batches) -> Iterator[Columns]:
+        for ids, sums in _summed((batch["id"], _matrix(batch["equations"])) for batch in batches):
+            left, right, entries = np.hsplit(sums, [rank * rank, rank * rank + rank])
+            penalty = REGULARISATION * entries[:, :, None] * np.eye(rank)
+            best = np.linalg.solve(gram + left.reshape(-1, rank, rank) + penalty, right[:, :, None])
+            # Single precision hides the order in which the sums were taken.
+            vectors = best[:, :, 0].astype(np.float32).astype(float)
+            yield {"id": ids, "entries": entries[:, 0].astype(np.int64), "vector": _lists(vectors)}
+
+    partial = map_batches(terms.sortWithinPartitions("id"), add_up, "id long, equations array<double>")
+    gathered = partial.repartition("id").sortWithinPartitions("id")
+    return map_batches(gathered, solve, "id long, entries long, vector array<double>")
+
+
+def _summed(parts: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Add up the rows of each id, which come sorted but may run on from one part to the next."""
+    open_id = open_sum = None
+    for column, rows in parts:
+        ids, starts = np.unique(column.to_numpy(), return_index=True)
+        sums = np.add.reduceat(rows, starts)
+        if open_id is not None and open_id[0] == ids[0]:
+            sums[:1] += open_sum
+        elif open_id is not None:
+            yield open_id, open_sum
+        yield ids[:-1], sums[:-1]
+        open_id, open_sum = ids[-1:], sums[-1:]
+    if open_id is not None:
+        yield open_id, open_sum
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

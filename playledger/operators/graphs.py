@@ -10,31 +10,31 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.balance import BLOCK_ROWS, blocked_join
 from playledger.operators.keys import first_per_key, join_summary, stack
 from playledger.runtime import cached, materialize, width_for
 
-# A node with more out-edges than this has them spread over several tasks.
+# A node or clique with more edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
 
 # Finished levels of a search are written together once this many have piled up in the plan.
 _LEVELS_PER_CHECKPOINT = 32
 
 
-def count_neighbours(memberships: DataFrame) -> DataFrame:
+def count_neighbours(memberships: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each ``node`` with its number of distinct ``neighbours``.
 
     A node's largest clique is counted by its size. Only members of its other cliques are listed,
-    and they count unless they are in the largest one too.
+    block by block, and they count unless they are in the largest one too.
     """
     sized = join_summary(memberships, memberships.groupBy("clique").count(), ["clique"])
     largest = first_per_key(sized, ["node"], [F.desc("count"), "clique"]).select(
         "node", F.col("clique").alias("largest"), (F.col("count") - 1).alias("count")
     )
     others = memberships.withColumnRenamed("node", "other")
+    lesser = join_summary(memberships, largest, ["node"]).where("clique != largest")
     elsewhere = (
-        join_summary(memberships, largest, ["node"])
-        .where(F.col("clique") != F.col("largest"))
-        .join(others, "clique")
+        blocked_join(materialize(lesser), others, ["clique"], block_rows)
         .select("node", "other", F.col("largest").alias("clique"))
         .distinct()
         .join(others, ["clique", "other"], "left_anti")
@@ -91,30 +91,48 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where("points_down = 1 AND edges > 1").isEmpty()
 
 
-def shortest_hops(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def shortest_hops(
+    memberships: DataFrame, sources: DataFrame, edges_per_lane: int = EDGES_PER_LANE
+) -> DataFrame:
     """Breadth-first search: each reachable ``node`` with its ``hops`` from the nearest source.
 
-    ``via`` is the smallest neighbour that is one hop nearer, and null for a source.
+    ``via`` is the smallest neighbour that is one hop nearer, and null for a source. The memberships
+    are partitioned once by node and once by clique, so in a hop only the frontier moves.
     """
+    laned = memberships
+    for side in ("node", "clique"):
+        lanes = F.ceil(F.count("*") / edges_per_lane).alias(f"{side}_lanes")
+        laned = join_summary(laned, memberships.groupBy(side).agg(lanes), [side])
+    laned = materialize(laned)
+    width = width_for(laned.sparkSession, laned.count())
+    by_node, by_clique = (
+        laned.withColumn("lane", F.pmod(F.xxhash64("node", "clique"), f"{side}_lanes"))
+        .drop(f"{side}_lanes")
+        .repartition(width, side, "lane")
+        for side in ("node", "clique")
+    )
+
+    def cross(senders: DataFrame, links: DataFrame, side: str, other: str) -> DataFrame:
+        lane = F.explode(F.sequence(F.lit(0), F.col(f"{side}_lanes") - 1)).alias("lane")
+        met = links.join(senders.select(side, "via", lane).hint("shuffle_hash"), [side, "lane"])
+        return met.groupBy(other, f"{other}_lanes").agg(F.min("via").alias("via"))
+
     no_node = F.lit(None).cast(memberships.schema["node"].dataType)
-    frontier = behind = sources.select("node", no_node.alias("via"), F.lit(0).alias("hops"))
-    levels = [frontier]
-    for hops in count(1):
-        touched = memberships.join(frontier, "node", "left_semi")
-        cliques = touched.groupBy("clique").agg(F.min("node").alias("via"))
-        # Links go both ways, so a neighbour that is not new lies in one of the last two levels.
-        reached = (
-            join_summary(memberships, cliques, ["clique"])
-            .groupBy("node")
-            .agg(F.min("via").alias("via"), F.lit(hops).alias("hops"))
-            .join(frontier.unionByName(behind), "node", "left_anti")
-        )
-        behind, frontier = frontier, materialize(reached)
-        if frontier.isEmpty():
-            return stack(levels)
-        levels.append(frontier)
-        if len(levels) == _LEVELS_PER_CHECKPOINT:
-            levels = [materialize(stack(levels))]
+    levels = [sources.select("node", no_node.alias("via"), F.lit(0).alias("hops"))]
+    frontier = laned.join(sources, "node", "left_semi").select("node", "node_lanes").distinct()
+    cliques = laned.limit(0)
+    with cached(by_node, by_clique):
+        for hops in count(1):
+            # A clique that is not new was entered in the last hop, and so was any node of a new one.
+            touched = cross(frontier.withColumn("via", F.col("node")), by_node, "node", "clique")
+            cliques = materialize(touched.join(cliques, "clique", "left_anti"))
+            reached = cross(cliques, by_clique, "clique", "node")
+            frontier = materialize(reached.join(frontier, "node", "left_anti"))
+            if frontier.isEmpty():
+                return stack(levels)
+            levels.append(frontier.select("node", "via", F.lit(hops).alias("hops")))
+            if len(levels) == _LEVELS_PER_CHECKPOINT:
+                levels = [materialize(stack(levels))]
 
 
 def page_rank(

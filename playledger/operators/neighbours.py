@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.balance import BLOCKS, in_blocks
 from playledger.operators.keys import broadcast_if_small, top_per_group
 from playledger.runtime import materialize, width_for
 
@@ -64,13 +65,16 @@ def nearest_neighbours(
     )
     for level in levels:
         visitors = level.visit(visitors)
-    abroad = (
-        visitors.where(F.col("box") != F.col("home"))
-        .repartition(width, "box")
-        .groupBy("box")
-        .cogroup(residents.toDF(*residents.columns).groupBy("box"))
-        .applyInPandas(search, _FOUND)
+    # A box in the middle of a crowd has many visitors. They come in parties, each to a copy of it.
+    guests, hosts = in_blocks(
+        visitors.where(F.col("box") != F.col("home")),
+        residents.toDF(*residents.columns),
+        ["box"],
+        left_rows=4 * points_per_box,
+        right_rows=4 * points_per_box,
     )
+    parties = guests.groupBy("box", *BLOCKS).cogroup(hosts.groupBy("box", *BLOCKS))
+    abroad = parties.applyInPandas(search, _FOUND)
     return top_per_group(at_home.unionByName(abroad), ["id"], ["distance", "neighbour"], count)
 
 

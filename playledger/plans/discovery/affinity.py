@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
-from playledger.operators.baskets import WIDE_BASKET, Baskets
+from playledger.operators.balance import BLOCK_ROWS, salted_left_join
+from playledger.operators.baskets import Baskets
 from playledger.operators.keys import stack, top_per_group
-from playledger.operators.minhash import similar_sets
+from playledger.operators.set_similarity import similar_sets
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.tables import TRACKS
@@ -34,7 +35,7 @@ def co_played_tracks(
     *,
     places: int = 10,
     min_baskets: int = 3,
-    wide_basket: int = WIDE_BASKET,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each track's closest companions: tracks that the same people play on the same day.
 
@@ -42,8 +43,8 @@ def co_played_tracks(
     either track that hold both.
     """
     plays = _daily_plays(Inputs(spark, location))
-    baskets = Baskets(plays, _LISTENING_DAY, "track_id", min_baskets, wide_basket)
-    pairs = baskets.describe(_rotations(baskets.frequent_pairs(closest=places), "a", "b"), "a", "b")
+    baskets = Baskets(plays, _LISTENING_DAY, "track_id", min_baskets, block_rows)
+    pairs = baskets.describe(_rotations(baskets.frequent_pairs(), "a", "b"), "a", "b")
     either = F.col("a_support") + F.col("b_support") - F.col("baskets")
     scored = pairs.select(
         F.col("a_label").alias("track_id"),
@@ -63,15 +64,16 @@ def artist_association_rules(
     *,
     min_baskets: int = 20,
     min_confidence: float = 0.5,
-    wide_basket: int = WIDE_BASKET,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Rules of the form: who plays this artist, or these two, on a day also plays that one.
 
     ``confidence`` is how often the rule holds, and ``lift`` how much more often than chance.
     """
     inputs = Inputs(spark, location)
-    plays = _daily_plays(inputs).join(inputs.table(TRACKS), "track_id")
-    baskets = Baskets(plays, _LISTENING_DAY, "artist_id", min_baskets, wide_basket)
+    heard = _daily_plays(inputs).select(*_LISTENING_DAY, "track_id").distinct()
+    plays = salted_left_join(heard, inputs.table(TRACKS), ["track_id"], like=inputs.track_plays())
+    baskets = Baskets(plays, _LISTENING_DAY, "artist_id", min_baskets, block_rows)
     pairs = materialize(baskets.frequent_pairs())
 
     # In every rule ``a`` follows from ``b``, or from ``b`` and ``c``.
@@ -86,15 +88,12 @@ def artist_association_rules(
         F.col("a_label").alias("then_artist_id"),
         "baskets",
         confidence.alias("confidence"),
-        (confidence * baskets.count / F.col("a_support")).alias("lift"),
+        (confidence * baskets.count() / F.col("a_support")).alias("lift"),
     )
 
 
 def similar_listeners(spark: SparkSession, location: str, *, threshold: float = 0.3) -> DataFrame:
-    """Pairs of listeners whose current top lists, taken over all time ranges, largely overlap.
-
-    The figures are exact, but about one in a hundred pairs right at the threshold is not found.
-    """
+    """Pairs of listeners whose current top lists, taken over all time ranges, largely overlap."""
     current = Inputs(spark, location).current_rankings()
     members = current.selectExpr("listener_id AS owner", "track_id AS element")
     return similar_sets(members, threshold).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.aggregates import total, weighted_mean
 from playledger.functions.times import MILLIS_PER_MINUTE, day_of, month_of, months_from
+from playledger.operators.balance import salted_left_join
 from playledger.operators.sessions import SESSION_GAP_SECONDS, session_tracks
 from playledger.sources.inputs import Inputs
 from playledger.tables import TRACKS
@@ -56,12 +57,13 @@ def listener_daily_activity(spark: SparkSession, location: str) -> DataFrame:
     day, however much a listener plays.
     """
     inputs = Inputs(spark, location)
-    minutes = total("duration_ms") / MILLIS_PER_MINUTE
+    plays = inputs.track_plays()
+    by_track = plays.groupBy("listener_id", day_of(F.col("played_at")).alias("day"), "track_id")
+    minutes = total(F.col("count") * F.col("duration_ms")) / MILLIS_PER_MINUTE
     active = (
-        inputs.track_plays()
-        .join(inputs.table(TRACKS), "track_id", "left")
-        .groupBy("listener_id", day_of(F.col("played_at")).alias("day"))
-        .agg(F.count("*").alias("plays"), minutes.alias("minutes"))
+        salted_left_join(by_track.count(), inputs.table(TRACKS), ["track_id"], like=plays)
+        .groupBy("listener_id", "day")
+        .agg(F.sum("count").alias("plays"), minutes.alias("minutes"))
     )
     next_active = F.lead("day").over(Window.partitionBy("listener_id").orderBy("day"))
     is_active = F.col("days_on") == 0

@@ -3,7 +3,8 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import month_of
@@ -28,8 +29,8 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 # An estimated quantile is off by at most one part in this many of the values.
 _QUANTILE_ACCURACY = 1000
 
-# The most plays of one track that a single row is expanded into.
-_PORTION = 10_000
+# A sketch is read off at this many evenly spaced ranks, which adds one part in so many of error.
+_QUANTILE_STEPS = 500
 
 
 def _monthly_plays(inputs: Inputs) -> DataFrame:
@@ -45,20 +46,21 @@ def approx_artist_reach(
     sketches, so any other span of months can be answered from them too, without the plays.
     """
     inputs = Inputs(spark, location)
+    merged = F.sum("plays").alias("plays"), F.hll_union_agg("audience").alias("audience")
     sketches = (
         _monthly_plays(inputs)
-        .join(inputs.table(TRACKS).where(F.col("artist_id").isNotNull()), "track_id")
-        .groupBy(*ARTIST_REACH.key)
+        .groupBy("track_id", "month_start")
         .agg(
             F.count("*").alias("plays"),
             F.hll_sketch_agg("listener_id", _REGISTER_BITS).alias("audience"),
         )
+        .join(inputs.table(TRACKS).where(F.col("artist_id").isNotNull()), "track_id")
+        .groupBy(*ARTIST_REACH.key)
+        .agg(*merged)
     )
     written = publish(inputs, target, ARTIST_REACH, sketches)
     monthly = written.withColumn("period", F.left(F.col("month_start").cast("string"), F.lit(7)))
-    overall = written.groupBy("artist_id", F.lit("all").alias("period")).agg(
-        F.sum("plays").alias("plays"), F.hll_union_agg("audience").alias("audience")
-    )
+    overall = written.groupBy("artist_id", F.lit("all").alias("period")).agg(*merged)
     return overall.unionByName(monthly.drop("month_start")).select(
         "artist_id", "period", "plays", F.hll_sketch_estimate("audience").alias("listeners")
     )
@@ -70,33 +72,41 @@ def approx_feature_quantiles(
     """Estimated monthly percentiles of the tempo, energy, loudness and valence of all plays.
 
     Plays are counted per track before they meet the catalog, so the log itself is never shuffled.
-    The counts are then cut into portions and turned back into rows, for a quantile sketch.
+    A count is a sum of powers of two. Each power has a quantile sketch, in which its tracks weigh the
+    same, and the sketches of a month are then merged by their weights.
     """
     inputs = Inputs(spark, location)
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = (
+    steps = F.lit(np.arange(1, _QUANTILE_STEPS + 1) / _QUANTILE_STEPS)
+    sketches = (
         F.struct(
             F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias("estimate"),
+            (F.col("weight") * F.count(name)).alias("plays"),
+            F.percentile_approx(name, steps, _QUANTILE_ACCURACY).alias("values"),
         )
         for name in QUANTILE_FEATURES
     )
-    one_per_percentile = F.inline(F.arrays_zip("percentile", "estimate"))
-    portion = F.sequence("start", F.least(F.col("start") + _PORTION - 1, "count"))
+    powers = F.expr("transform(sequence(0, int(log2(count)) + 1), bit -> count & (1L << bit))")
+    feature = Window.partitionBy("month_start", "feature")
+    is_reached = 100 * F.col("so_far") >= F.col("percentile") * F.col("in_all")
     return (
         _monthly_plays(inputs)
         .groupBy("month_start", "track_id")
         .count()
         .join(inputs.table(TRACKS), "track_id")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "count", F.lit(_PORTION))))
-        .repartition("month_start", "track_id", "start")
-        .withColumn("play", F.explode(portion))
-        .groupBy("month_start")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("month_start", F.inline("summaries"), F.lit(list(percentiles)).alias("percentile"))
-        .select("month_start", "feature", "value_count", one_per_percentile)
-        .select("month_start", "feature", "percentile", "value_count", "estimate")
+        .withColumn("weight", F.explode(F.array_remove(powers, 0)))
+        .groupBy("month_start", "weight")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("month_start", F.inline("sketches"))
+        .select("month_start", "feature", "plays", F.explode("values").alias("value"))
+        .withColumn("so_far", F.sum("plays").over(feature.orderBy("value")))
+        .withColumn("in_all", F.sum("plays").over(feature))
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(is_reached)
+        .groupBy("month_start", "feature", "percentile")
+        .agg(
+            F.expr(f"max(in_all) div {_QUANTILE_STEPS}").alias("value_count"),
+            F.min("value").alias("estimate"),
+        )
     )
 
 

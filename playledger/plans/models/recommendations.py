@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.vectors import dot, vector_mean
 from playledger.loading import open_target, publish
-from playledger.operators.factors import factorize, row_directions
-from playledger.operators.keys import flag_matches, join_summary, stack, top_per_group
+from playledger.operators.factors import Factors, factorize, row_directions
+from playledger.operators.keys import flag_matches
 from playledger.operators.sessions import with_next_plays
+from playledger.operators.top_products import best_unseen
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import replace
@@ -15,10 +15,7 @@ from playledger.tables import Table
 
 TASTE_RANK = 16
 
-# How many tracks each group of similar tastes puts forward for its listeners.
-SHORTLIST_LENGTH = 300
-
-_FACTOR = {"entries": "bigint", "standing": "bigint", "vector": "array<double>"}
+_FACTOR = {"entries": "bigint", "vector": "array<double>"}
 _PAIR = ["listener_id", "track_id"]
 
 LISTENER_TASTES = Table(
@@ -81,55 +78,13 @@ def track_recommendations(
 
 
 def recommend(listeners: DataFrame, tracks: DataFrame, heard: DataFrame, places: int) -> DataFrame:
-    """Each listener's best-scoring tracks outside ``heard``, from the two saved model tables.
+    """Each listener's best-scoring tracks of the whole catalog outside ``heard``.
 
-    Scoring every track for every listener would be a cross join. Candidates are the shortlist of
-    the listener's taste group, and the most widely played tracks down to a depth that must hold
-    enough unheard ones. So every listener gets a full list if the catalog allows one.
+    ``listeners`` and ``tracks`` are the two saved tables of the model learned from ``heard``.
     """
-    # Tastes are grouped by their strongest axis and its sign, which bounds the number of groups.
-    signed = F.concat("vector", F.transform("vector", lambda value: -value))
-    grouped = listeners.withColumn("group", F.array_position(signed, F.array_max(signed)))
-    candidates = [
-        join_summary(grouped, _shortlists(grouped, tracks), ["group"]),
-        _standings_to_try(listeners, places).join(tracks, "standing"),
-    ]
-    scored = (
-        stack(rows.select(*_PAIR) for rows in candidates)
-        .distinct()
-        .join(heard, _PAIR, "left_anti")
-        .join(tracks.selectExpr("track_id", "vector AS appeal"), "track_id")
-        .join(listeners.selectExpr("listener_id", "vector AS taste"), "listener_id")
-        .select(*_PAIR, dot(F.col("taste"), F.col("appeal"), TASTE_RANK).alias("score"))
-    )
-    return top_per_group(scored, ["listener_id"], [F.desc("score"), "track_id"], places)
-
-
-def _standings_to_try(listeners: DataFrame, places: int) -> DataFrame:
-    """For each listener, as many top ``standing`` values as they have heard tracks, and ``places``.
-
-    The numbers are made in runs, so that those of a listener who has heard everything spread out.
-    """
-    run = 10_000
-    last = F.col("entries") + places - 1
-    runs = listeners.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(run))))
-    standing = F.explode(F.sequence("start", F.least(F.col("start") + run - 1, last)))
-    spread = runs.repartition("listener_id", "start")
-    return spread.select("listener_id", standing.alias("standing"))
-
-
-def _shortlists(grouped: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The tracks that suit the mean taste of each ``group`` best."""
-    means = grouped.groupBy("group").agg(vector_mean(F.col("vector"), TASTE_RANK).alias("taste"))
-    all_means = means.agg(F.collect_list(F.struct("group", "taste"))).scalar()
-    score = dot(F.col("taste"), F.col("vector"), TASTE_RANK).alias("score")
-    scored = (
-        tracks.withColumn("means", all_means)
-        .select("track_id", "vector", F.inline("means"))
-        .select("group", "track_id", score)
-    )
-    best = top_per_group(scored, ["group"], [F.desc("score"), "track_id"], SHORTLIST_LENGTH)
-    return best.select("group", "track_id")
+    model = Factors(*(side.toDF("key", *_FACTOR) for side in (listeners, tracks)))
+    best = best_unseen(model, heard.select(*_PAIR).toDF("row", "column"), TASTE_RANK, places)
+    return best.withColumnsRenamed({"row": "listener_id", "column": "track_id"})
 
 
 def track_session_embeddings(

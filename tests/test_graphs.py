@@ -37,22 +37,25 @@ def test_components_of_long_shuffled_chains(spark):
     assert dict(rows_of(found)) == expected
 
 
-def test_neighbours_are_counted_once_across_overlapping_cliques(spark):
+@pytest.mark.parametrize("block_rows", [2, 1000])
+def test_neighbours_are_counted_once_across_overlapping_cliques(spark, block_rows):
     pick = random.Random(1)
     small = (pick.sample(range(2990, 3020), pick.randint(1, 6)) for _ in range(25))
-    cliques = [range(3000), *small]
+    cliques = [range(3000), range(2950, 3010), *small]
     expected = {
         node: len({other for clique in cliques if node in clique for other in clique}) - 1
         for node in set().union(*cliques)
     }
-    assert dict(rows_of(graphs.count_neighbours(memberships(spark, cliques)))) == expected
+    found = graphs.count_neighbours(memberships(spark, cliques), block_rows)
+    assert dict(rows_of(found)) == expected
 
 
-def test_the_search_takes_the_smallest_nearer_neighbour(spark, monkeypatch):
+@pytest.mark.parametrize("edges_per_lane", [1, 1000])
+def test_the_search_takes_the_smallest_nearer_neighbour(spark, monkeypatch, edges_per_lane):
     monkeypatch.setattr(graphs, "_LEVELS_PER_CHECKPOINT", 2)
     cliques = [(5, 4, 3), (4, 9), (3, 9), (9, 1), (1, 0, 2), (7, 8)]
     sources = spark.createDataFrame([(5,)], "node int")
-    found = graphs.shortest_hops(memberships(spark, cliques), sources)
+    found = graphs.shortest_hops(memberships(spark, cliques), sources, edges_per_lane)
     assert rows_of(found, "node", "hops", "via") == [
         (0, 4, 1),
         (1, 3, 9),

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.feeds import TOP_LIST_FEED
-from playledger.operators.factors import factorize
+from playledger.operators.factors import Factors, factorize
+from playledger.operators.top_products import best_unseen
 from playledger.plans import models
+from playledger.plans.models.recommendations import LISTENER_TASTES, TRACK_APPEAL
 from playledger.plans.models.registry import MODEL_SCORES, load_model
 from playledger.plans.models.tracks import (
     GENRE_MODEL,
@@ -26,6 +28,7 @@ from tests.support import (
     at,
     connect,
     ids,
+    plan_of,
     play,
     ranking,
     response,
@@ -142,7 +145,17 @@ def test_stay_prediction_ranks_held_out_listeners_well(spark, location, sample,
         assert saved_scores(spark, target)["test_area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
-def test_recommendations_beat_recommending_what_is_popular(spark, sample):
+def best_by_scoring_all(rows: dict, columns: dict, seen: set, places: int) -> list[tuple]:
+    """Rows of row, place and column."""
+    best, matrix = [], np.array(list(columns.values()))
+    for row, taste in sorted(rows.items()):
+        ranked = sorted(zip(-np.cumsum(matrix * taste, axis=1)[:, -1], columns, strict=True))
+        unseen = [column for _, column in ranked if (row, column) not in seen]
+        best += [(row, *entry) for entry in enumerate(unseen[:places], start=1)]
+    return best
+
+
+def test_recommendations_beat_recommending_what_is_popular(spark, sample, target):
     query = f"""
         SELECT DISTINCT listener_id, track_id, played_at > max(played_at) OVER () - INTERVAL 28 DAY
         FROM ({statement("track_plays")})
@@ -152,7 +165,7 @@ def test_recommendations_beat_recommending_what_is_popular(spark, sample):
     audience = Counter(track for _, track in heard)
     popular = sorted(audience, key=lambda track: (-audience[track], track))
 
-    rows = sorted(models.track_recommendations(spark, sample).collect())
+    rows = sorted(models.track_recommendations(spark, sample, target=target).collect())
     baseline_hits = 0
     for listener in {listener for listener, _ in heard}:
         unheard = [track for track in popular if (listener, track) not in heard]
@@ -164,9 +177,37 @@ def test_recommendations_beat_recommending_what_is_popular(spark, sample):
         assert list(played) == [(listener, track) in later for track in tracks]
     assert sum(row.was_played for row in rows) > baseline_hits
 
+    saved = (Warehouse(spark, target).read(table) for table in (LISTENER_TASTES, TRACK_APPEAL))
+    tastes, appeal = (dict(rows_of(table.drop("entries"))) for table in saved)
+    assert len(appeal) > 900
+    assert [row[:3] for row in rows] == best_by_scoring_all(tastes, appeal, heard, 10)
+
+
+def test_the_best_unseen_columns_are_those_of_scoring_all(spark):
+    generator = np.random.default_rng(0)
+    matrix = (generator.normal(size=(3000, 4)) * generator.lognormal(0, 1, (3000, 1))).round(1)
+    matrix[:, 0] = np.abs(matrix[:, 0])
+    columns = dict(enumerate([*matrix.tolist(), [0.0] * 4]))
+    rows = dict(enumerate([*generator.normal(size=(60, 4)).tolist(), [0.0] * 4, [-1.0, 0, 0, 0]]))
+    sizes = {row: {0: 3001, 1: 2998}.get(row, row) for row in rows}
+    seen = {(row, one) for row in rows for one in generator.permutation(3001)[: sizes[row]].tolist()}
+    model = Factors(
+        *(
+            spark.createDataFrame(
+                [(key, sizes.get(key, 0), [*map(float, vector)]) for key, vector in side.items()],
+                "key int, entries long, vector array<double>",
+            )
+            for side in (rows, columns)
+        )
+    )
+    pairs = spark.createDataFrame(sorted(seen), "row int, column int")
+    found = best_unseen(model, pairs, 4, 5, columns_per_box=16, rows_per_visit=10)
+    assert "NestedLoopJoin" not in plan_of(found) and "Cartesian" not in plan_of(found)
+    expected = best_by_scoring_all(rows, columns, seen, 5)
+    assert sorted(rows_of(found, "row", "place", "column")) == expected
+
 
-def test_all_unheard_tracks_are_offered_whatever_was_held_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("playledger.plans.models.recommendations.SHORTLIST_LENGTH", 1)
+def test_all_unheard_tracks_are_offered_whatever_was_held_out(spark, tmp_path):
     heard = {1: "abcde", 2: "abc", 3: "e"}
     training = [play(listener, track, at()) for listener in heard for track in heard[listener]]
     results = []
@@ -178,13 +219,16 @@ def test_all_unheard_tracks_are_offered_whatever_was_held_out(spark, tmp_path, m
     assert sorted(f"{row[0]}{row[2]}" for row in results[0]) == ["2d", "2e", "3a", "3b", "3c", "3d"]
 
 
-def test_factors_of_sharded_keys_still_separate_two_tastes(spark):
+def test_factors_separate_two_tastes_whether_or_not_keys_are_split(spark):
     counts = spark.range(40 * 20).selectExpr("id div 20 AS row", "id % 20 AS column", "3 AS count")
     liked = counts.where(F.col("row") % 2 == F.col("column") % 2)
-    factors = factorize(liked, 4, counts_per_shard=8)
+    factors, unsplit = factorize(liked, 4, counts_per_lane=3), factorize(liked, 4)
     rows = dict(rows_of(factors.rows, "key", "vector"))
     columns = dict(rows_of(factors.columns, "key", "vector"))
     assert (len(rows), len(columns)) == (40, 20)
+    for vectors, side in (rows, unsplit.rows), (columns, unsplit.columns):
+        for key, vector in rows_of(side, "key", "vector"):
+            assert vectors[key] == pytest.approx(vector, abs=1e-5)
     for row, taste in rows.items():
         best = sorted(columns, key=lambda column: -np.dot(taste, columns[column]))[:10]
         assert {column % 2 for column in best} == {row % 2}

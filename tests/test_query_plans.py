@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.jobs import JOBS
 from playledger.operators.keys import join_summary
-from tests.support import plan_of
+from tests.support import at, plan_of, play, shuffle_reads, write_inputs, write_rows
 
 
 def test_the_report_reads_only_the_rows_and_columns_it_needs(spark, small_sample):
@@ -53,3 +53,33 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skew_aware):
     joined = join_summary(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.fixture(scope="module")
+def one_hit(tmp_path_factory) -> str:
+    """A play log in many files, a third of which is one track."""
+    folder = tmp_path_factory.mktemp("one_hit")
+    tracks = [{"track_id": f"t{one}", "artist_id": f"a{one}", "tempo": 1.0} for one in range(3000)]
+    location = write_inputs(folder, stored_tracks=tracks)
+    plays = [play(one // 3, f"t{one % 3 and one % 2999}", at()) for one in range(60_000)]
+    for number in range(16):
+        path = folder / "stored_plays.parquet" / f"{number}.parquet"
+        write_rows(path, "stored_plays", plays[number::16])
+    return location
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_artist_reach",
+        "approx_feature_quantiles",
+        "artist_association_rules",
+        "listener_daily_activity",
+        "play_history_report",
+    ],
+)
+def test_no_task_takes_all_plays_of_a_hit(skew_aware, one_hit, name):
+    skew_aware.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with shuffle_reads(skew_aware) as stages:
+        JOBS[name](skew_aware, one_hit).write.format("noop").mode("append").save()
+    assert 0 < max(map(max, stages)) < 15_000

@@ -6,46 +6,47 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from playledger.operators.bitmaps import overlapping_pairs, to_bitmaps
-from playledger.operators.minhash import banding, similar_sets
+from playledger.operators.balance import blocked_join
 from playledger.operators.neighbours import nearest_neighbours
+from playledger.operators.set_similarity import similar_sets
 from playledger.plans import discovery
 from playledger.plans.catalog.sound import UNIT_MEASURES, similar_sounding_tracks
 from playledger.sources.inputs import Inputs
 from playledger.tables import TRACKS
-from tests.support import assert_matches_sql, plan_of, rows_of
+from tests.support import assert_matches_sql, at, plan_of, play, rows_of, write_inputs
 
 
-@pytest.mark.parametrize("wide_basket", [0, 3, 6])
+def test_no_task_takes_a_crowded_key_whole(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    left, right = (rows.withColumnRenamed("id", name) for name in "ab")
+    joined = blocked_join(left, right, ["key"], 100).withColumn("task", F.spark_partition_id())
+    assert joined.agg(F.count("*"), F.count_distinct("a", "b")).first() == (1_002_000, 1_002_000)
+    assert max(count for _, count in joined.groupBy("task").count().collect()) < 250_000
+
+
+@pytest.mark.parametrize("block_rows", [1, 4])
 @pytest.mark.parametrize("job", [discovery.co_played_tracks, discovery.artist_association_rules])
-def test_wide_baskets_are_counted_exactly(spark, small_sample, job, wide_basket):
-    result = job(spark, small_sample, wide_basket=wide_basket)
-    assert_matches_sql(result, job.__name__, small_sample)
+def test_baskets_in_blocks_are_counted_exactly(spark, small_sample, job, block_rows):
+    assert_matches_sql(job(spark, small_sample, block_rows=block_rows), job.__name__, small_sample)
 
 
-@pytest.mark.parametrize("closest", [None, 2])
-def test_bitmap_tiles_keep_every_pair_that_matters(spark, closest):
+def test_baskets_of_thousands_and_a_track_in_every_basket(spark, tmp_path):
     pick = random.Random(0)
-    sets = [set(pick.sample(range(200), pick.choice([1, 20, 60]))) for _ in range(24)]
-    sets += [{63, 64, 127}] * 6
-    members = [(code, number) for code, numbers in enumerate(sets) for number in numbers]
-    items = [(code, f"{code:02}", len(numbers)) for code, numbers in enumerate(sets)]
-    found = overlapping_pairs(
-        to_bitmaps(spark.createDataFrame(members, "code bigint, number bigint")),
-        spark.createDataFrame(items, "code bigint, label string, support bigint"),
-        min_shared=3,
-        closest=closest,
-        tile_size=8,
+    baskets = [pick.sample(range(2600), 2300) for _ in range(3)]
+    baskets += [pick.sample(range(14), pick.randint(1, 12)) for _ in range(100)]
+    location = write_inputs(
+        tmp_path,
+        stored_plays=[
+            play(listener, f"t{track}", at())
+            for listener, tracks in enumerate(baskets)
+            for track in (0, *tracks)
+        ],
+        stored_tracks=[{"track_id": f"t{one}", "artist_id": f"a{one}"} for one in range(2600)],
     )
-
-    def partners(a: int, count: int | None) -> set:
-        shared = {b: len(sets[a] & other) for b, other in enumerate(sets) if b != a}
-        ranked = sorted((-n / len(sets[a] | sets[b]), -n, b) for b, n in shared.items() if n >= 3)
-        return {(min(a, b), max(a, b)) for *_, b in ranked[:count]}
-
-    needed, allowed = (set().union(*(partners(a, n) for a in range(30))) for n in (closest, None))
-    assert needed <= set(rows_of(found)) <= allowed
+    for job in discovery.co_played_tracks, discovery.artist_association_rules:
+        assert_matches_sql(job(spark, location), job.__name__, location)
 
 
 def qualifying_pairs(sets: dict, threshold: float) -> set[tuple]:
@@ -56,20 +57,20 @@ def qualifying_pairs(sets: dict, threshold: float) -> set[tuple]:
     return {pair for pair in overlaps if pair[-1] >= threshold}
 
 
-def test_similar_sets_with_copies_a_shared_hit_and_a_giant(spark):
+@pytest.mark.parametrize("threshold", [0.3, 0.75])
+def test_similar_sets_with_copies_a_shared_hit_and_a_giant(spark, threshold):
     pick = random.Random(0)
     sets = {owner: {-1, *pick.sample(range(40), pick.randint(1, 12))} for owner in range(80)}
     sets |= dict.fromkeys(range(80, 120), sets[7]) | {-5: set(range(-1, 1500))}
+    sets |= {owner: {-1, *pick.sample(range(150), owner - 180)} for owner in range(200, 320)}
     rows = [(owner, element) for owner, elements in sets.items() for element in elements]
     members = spark.createDataFrame(rows * 2, "owner int, element int")
-    found = rows_of(similar_sets(members, 0.3, bucket_part=4))
-    expected = qualifying_pairs(sets, 0.3)
-    assert len(set(found)) == len(found) >= 0.97 * len(expected)
-    assert set(found) <= expected
+    found = rows_of(similar_sets(members, threshold, block_rows=16))
+    assert sorted(found) == sorted(qualifying_pairs(sets, threshold))
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_similar_listeners_are_true_and_nearly_complete(spark, request, data):
+def test_similar_listeners_are_all_found(spark, request, data):
     location = request.getfixturevalue(data)
     sets = {}
     current = Inputs(spark, location).current_rankings()
@@ -77,14 +78,7 @@ def test_similar_listeners_are_true_and_nearly_complete(spark, request, data):
         sets.setdefault(listener, set()).add(track)
     expected = qualifying_pairs(sets, 0.3)
     found = rows_of(discovery.similar_listeners(spark, location))
-    assert set(found) <= expected
-    assert len(set(found)) == len(found) >= 0.95 * len(expected) > 0
-
-
-@pytest.mark.parametrize("set_count", [0, 10**3, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(set_count):
-    bands, length = banding(set_count, 0.3, 0.01)
-    assert (1 - 0.3**length) ** bands <= 0.01
+    assert sorted(found) == sorted(expected) != []
 
 
 def assert_nearest(found: list[tuple], points: dict, count: int) -> None:
