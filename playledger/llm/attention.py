@@ -1,8 +1,8 @@
 """A classifier for bags of vectors that learns which of them to attend to.
 
 See Ilse, Tomczak and Welling, "Attention-based Deep Multiple Instance Learning" (2018). Each vector
-is encoded by one layer. Gated attention weighs the encodings within a bag, and their weighted sum is
-scored. Only bags have labels.
+is encoded by one layer. Gated attention weighs the encodings within a bag, and their weighted sum
+is scored. Only bags have labels.
 """
 
 from dataclasses import dataclass

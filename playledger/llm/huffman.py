@@ -14,8 +14,8 @@ LONGEST_SUPPORTED_CODE = 24
 def limited_code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
     """The code lengths of at most ``limit`` bits that make symbols with these counts shortest.
 
-    This is the package-merge algorithm of Larmore and Hirschberg (1990). Among equal counts, earlier
-    symbols get the longer codes. A lone symbol gets one bit.
+    This is the package-merge algorithm of Larmore and Hirschberg (1990). Among equal counts,
+    earlier symbols get the longer codes. A lone symbol gets one bit.
     """
     if not 1 <= limit <= LONGEST_SUPPORTED_CODE or len(counts) > 1 << limit:
         raise ValueError(f"cannot code {len(counts)} symbols with a limit of {limit} bits")

@@ -48,7 +48,8 @@ def learned_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     documents = ids_and_texts(read_table(spark, folder, "documents"))
     rules = learn_quality_rules(documents, read_table(spark, folder, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_documents(documents, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+    judged = judge_documents(documents, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
 def shingle_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +66,9 @@ def attention_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from a model that never sees a third of the labels."""
     documents = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    model = train_quality_classifier(documents, read_table(spark, folder, "labels").where(~held_out))
+    known = read_table(spark, folder, "labels").where(~held_out)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scored = score_quality(documents, model)
+    scored = score_quality(documents, train_quality_classifier(documents, known))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 

@@ -64,8 +64,8 @@ NAMES = {
 
 # The grant that the GNU licences recommend for file headers, and each one's name and version in it.
 GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of
-the License, or (at your option) any later version."""
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
 GNU_LICENSES = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),

@@ -34,18 +34,19 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row with its ``matches``, best first, and the sorted ``licenses`` among them.
 
-    Each distinct passage is matched with the template closest to it, if their Dice coefficient is at
-    least ``threshold``. Ties go to the first licence in alphabetical order. A match has its
-    ``license`` and ``dice``, and the ``start`` and ``end`` of the passage's first occurrence in code
-    points. Case, punctuation and line wrapping do not matter. Null and empty texts have no matches,
-    nor have templates of fewer than two words. Rows are scanned independently, repeated ones too.
+    Each distinct passage is matched with the template closest to it, if their Dice coefficient is
+    at least ``threshold``. Ties go to the first licence in alphabetical order. A match has its
+    ``license`` and ``dice``, and the ``start`` and ``end`` of the passage's first occurrence in
+    code points. Case, punctuation and line wrapping do not matter. Null and empty texts have no
+    matches, nor have templates of fewer than two words. Rows are scanned independently, repeated
+    ones too.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     # With a Dice coefficient of t, the overlap is at least this share of either set.
     least_share = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
     known = _template_bigrams(documents.sparkSession, templates)
-    telltales = sorted({one for entry in known for one in _telltales(entry["bigrams"], least_share)})
+    telltales = sorted({one for its in known for one in _telltales(its["bigrams"], least_share)})
 
     def is_suspect(text: Column) -> Column:
         return let(normal_words(text), lambda words: _has_any_bigram(words, telltales))
@@ -89,7 +90,7 @@ def _bigram(words: Column, at: Column) -> Column:
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """Normalise the templates with the very expression that documents go through."""
-    texts = constant([vars(one) for one in templates], "array<struct<license: string, text: string>>")
+    texts = constant([*map(vars, templates)], "array<struct<license: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(texts))
     sets = rows.select("license", bigram_set(F.col("text")).alias("bigrams"))
     return [row.asDict() for row in sets.collect() if row.bigrams]

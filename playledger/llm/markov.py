@@ -21,14 +21,14 @@ abstract access account action adapter address application array async attribute
 background batch buffer build button cache callback channel check child class click client column
 command component configuration connection container content context controller convert count create
 current database default delete description directory display document download element enabled
-environment error event exception execute export factory field file filter format function get global
-group handler header height helper html http image import index input instance interface item java
-json key layout length library list listener load local lookup manager maximum message method model
-module name network node number object offset option output package page parameter parse path policy
-process product profile project property provider query queue read request resource response result
-schema search security select server service session set settings size source sql src start state
-status storage stream string system table target template test text thread timeout type update url
-user util validate value version view widget width window worker write xml
+environment error event exception execute export factory field file filter format function get
+global group handler header height helper html http image import index input instance interface item
+java json key layout length library list listener load local lookup manager maximum message method
+model module name network node number object offset option output package page parameter parse path
+policy process product profile project property provider query queue read request resource response
+result schema search security select server service session set settings size source sql src start
+state status storage stream string system table target template test text thread timeout type update
+url user util validate value version view widget width window worker write xml
 """.split()
 
 
@@ -64,9 +64,9 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.02) -> Rando
 def labelled_strings(documents: DataFrame, sample_size: int = 500) -> DataFrame:
     """Training samples for a corpus that comes without labelled secrets.
 
-    Ordinary samples are names in the usual styles, spelled from ``CODE_WORDS`` and from the words of
-    at most ``sample_size`` documents. Each has a random counterpart: its hash, in one of the usual
-    encodings of keys.
+    Ordinary samples are names in the usual styles, spelled from ``CODE_WORDS`` and from the words
+    of at most ``sample_size`` documents. Each has a random counterpart: its hash, in one of the
+    usual encodings of keys.
     """
     spark = documents.sparkSession
     chosen = bounded_sample(documents, document_key(), sample_size)

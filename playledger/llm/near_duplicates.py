@@ -23,12 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import Batches, Columns, bounded_slices, groups, map_batches
+from playledger.batches import Batches, Columns, map_batches
 from playledger.llm.documents import boxed, document_key, ids_and_texts
 from playledger.llm.expressions import count_up
 from playledger.llm.prefix_tree import ATOM, link_sets
 from playledger.llm.ragged import Ragged, offsets_of, run_bounds
 from playledger.llm.shingles import scramble, shingle_sets
+from playledger.llm.slicing import bounded_slices, groups
 from playledger.operators.graphs import connected_components
 from playledger.operators.keys import first_per_key, join_summary, stack
 from playledger.runtime import full_width, materialize

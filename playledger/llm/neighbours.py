@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, along shifted Hilbert curves.
 
 Every vector has a position on each of several curves (``hilbert``). The curves are cut into ranges,
-which Spark range-partitions. A query visits the ranges in a window around each of its positions, and
-what it finds there is merged and ranked by the exact inner product.
+which Spark range-partitions. A query visits the ranges in a window around each of its positions,
+and what it finds there is merged and ranked by the exact inner product.
 
 How wide a window must be depends on the data, so it is measured: some queries are answered by brute
 force over all vectors, and the window is the narrowest that holds enough of their true neighbours.
@@ -21,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import Batches, Columns, groups, map_batches
+from playledger.batches import Batches, Columns, map_batches
 from playledger.llm.documents import bounded_sample
 from playledger.llm.hilbert import Curves
 from playledger.llm.ragged import run_bounds, spans
+from playledger.llm.slicing import groups
 from playledger.operators.keys import join_summary, stack, top_per_group
 from playledger.runtime import full_width, materialize
 
@@ -40,7 +41,7 @@ class Search:
     """The settings of a search."""
 
     curves: int = 24
-    # The share of true neighbours that the windows must hold, and on how many queries it is measured.
+    # The share of true neighbours that windows must hold, and the queries it is measured on.
     recall: float = 0.95
     measured_queries: int = 400
     # The curves are fitted to at most this many vectors. All vectors are placed on them.
@@ -206,8 +207,8 @@ def _best_products(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Each probe's ``count`` best points, as numbers of probe and point, and the score.
 
-    A matrix product finds the contenders. Their scores are then summed from left to right, so that a
-    pair scores exactly the same wherever it meets.
+    A matrix product finds the contenders. Their scores are then summed from left to right, so that
+    a pair scores exactly the same wherever it meets.
     """
     step = max(1, _SCORES_AT_ONCE // len(points))
     place = min(count, len(points))

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import Batches, Columns, bounded_slices, groups, map_batches
+from playledger.batches import Batches, Columns, map_batches
 from playledger.llm.documents import ids_and_texts
 from playledger.llm.ragged import Ragged, offsets_of, spans
+from playledger.llm.slicing import bounded_slices, groups
 from playledger.llm.tokenizing import ID_TYPE, TextEncoder
 from playledger.runtime import full_width
 
@@ -58,8 +59,8 @@ def pack_documents(
     """Lay every token of every row into sequences of at most ``capacity``; one row per piece.
 
     A piece is ``length`` packed ``ids`` from position ``start`` of a document of ``doc_tokens``. It
-    lies at ``offset`` in the sequence ``sequence_id`` and has an estimated ``cost``. A null or empty
-    text is just its end id, and each of several repeated rows is packed.
+    lies at ``offset`` in the sequence ``sequence_id`` and has an estimated ``cost``. A null or
+    empty text is just its end id, and each of several repeated rows is packed.
 
     Documents are dealt by hash into pools of about ``pool_bytes`` of text, which ``balance`` packs
     independently. Long documents and repeated rows spread over all pools. A pool wastes less than

@@ -21,9 +21,8 @@ _BYTE_GROUPS = (
     range(0x80, 0xC0),
 )
 _KINDS = len(_BYTE_GROUPS) + 1
-_KIND_OF_BYTE = np.array(
-    [sum(kind * (byte in group) for kind, group in enumerate(_BYTE_GROUPS, 1)) for byte in range(256)]
-)
+_GROUP_OF_BYTE = {byte: kind for kind, group in enumerate(_BYTE_GROUPS, 1) for byte in group}
+_KIND_OF_BYTE = np.array([_GROUP_OF_BYTE.get(byte, 0) for byte in range(256)])
 _WORD_LENGTHS = 14
 _WORD_BUCKETS = 64
 _REPETITIONS = 3

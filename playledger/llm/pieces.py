@@ -19,10 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import Batches, Columns, bounded_slices, map_batches
+from playledger.batches import Batches, Columns, map_batches
 from playledger.llm.documents import doc_id, ids_and_texts
 from playledger.llm.piece_model import BLANK_MARK, PieceKind, PieceModel
 from playledger.llm.ragged import Ragged, offsets_of
+from playledger.llm.slicing import bounded_slices
 from playledger.llm.tokenizing import ID_TYPE, WordMemo
 
 # A word takes one round per merge, which is quadratic in its length. Longer words than this make

@@ -2,17 +2,17 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.batches import Batches, Columns, map_batches
 from playledger.functions.constants import constant
 from playledger.llm.attention import AttentionModel, Training
-from playledger.llm.batches import Batches, Columns, bounded_slices, map_batches
 from playledger.llm.documents import ids_and_texts, labelled_sample
 from playledger.llm.passages import FIGURES, describe_passages
 from playledger.llm.ragged import Ragged
+from playledger.llm.slicing import bounded_slices
 from playledger.runtime import materialize
 
 # Describing passages takes several numbers per byte of text.

@@ -94,8 +94,8 @@ def _matches(text: Column, pattern: str, accept: Callable[[Column], Column], ord
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.filter(F.zip_with(matches, running(steps, add), span), lambda one: one.isNotNull())
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        spans = F.zip_with(matches, running(steps, add), span)
+        return F.when(F.size(matches) > 0, F.array_compact(spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

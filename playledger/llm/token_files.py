@@ -21,11 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.batches import Batches, Columns, map_batches
 from playledger.functions.constants import constant
-from playledger.llm.batches import Batches, Columns, bounded_slices, map_batches
 from playledger.llm.documents import document_key, ids_and_texts
 from playledger.llm.huffman import CanonicalCode, limited_code_lengths
 from playledger.llm.ragged import Ragged, offsets_of
+from playledger.llm.slicing import bounded_slices
 from playledger.llm.tokenizing import ID_TYPE, TextEncoder
 from playledger.runtime import full_width, materialize
 

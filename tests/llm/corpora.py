@@ -1,11 +1,14 @@
 """Small corpora for the tests. All texts and credentials in them are made up."""
 
 import random
+import re
 import string
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ODD_TEXTS = [
     None,
@@ -78,14 +81,14 @@ def edit_words(random_: random.Random, text: str, edits: int) -> str:
 
 def spoil(random_: random.Random, text: str) -> str:
     """Junk of one of three kinds, deliberately corrupted from good text."""
-    words = text.split()
-    return random_.choice(
+    replacement = random_.choice(
         [
-            " ".join(word + random_.choice("#$%") * 3 for word in words),
-            " ".join(f"{word.upper()}!!" for word in words),
-            " ".join(word for word in words[::4] for _ in range(5)),
+            lambda word: word[0] + random_.choice("#$%") * 3,
+            lambda word: f"{word[0].upper()}!!",
+            lambda word: " ".join([word[0]] * 3),
         ]
     )
+    return re.sub(r"\S+", replacement, text)
 
 
 def labelled_corpus(random_: random.Random, words: list[str], count: int) -> list[tuple]:
@@ -95,3 +98,19 @@ def labelled_corpus(random_: random.Random, words: list[str], count: int) -> lis
         (doc_id, text, 1) if doc_id % 4 else (doc_id, spoil(random_, text), 0)
         for doc_id, text in enumerate(texts)
     ]
+
+
+def write_corpus(spark, folder: Path, rows: list[tuple], labels: list[tuple]) -> str:
+    """A corpus folder whose tables have further columns, named like those the operators make."""
+    names = "key row start ids score kept label place secrets matches n_words set_id a.b".split()
+    extra = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    vectors = [(doc_id, [float(len(text or "")), 1.0]) for doc_id, text in rows]
+    tables = {
+        "documents": frame(spark, rows).withColumns(extra),
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
+        "embeddings": spark.createDataFrame(vectors, "vec_id long, embedding array<float>"),
+    }
+    for name, table in tables.items():
+        clashing = table.withColumns(dict.fromkeys(names, F.lit("clash")))
+        clashing.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)

@@ -45,7 +45,7 @@ def test_pruning_loses_no_match(spark, chance, threshold):
     known = [(template.license, bigrams(template.text)) for template in COMMON_TEMPLATES]
     for row in scan_licenses(frame(spark, [*enumerate(texts)]), threshold=threshold).collect():
         own = bigrams(row.text)
-        order, name = min((-2 * len(own & its) / (len(own) + len(its)), name) for name, its in known)
+        order, name = min((-2 * len(own & its) / (len(own) + len(its)), one) for one, its in known)
         expected = [(name, -order)] if -order >= threshold else []
         assert [(match.license, match.dice) for match in row.matches] == expected
 

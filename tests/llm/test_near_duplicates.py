@@ -64,7 +64,8 @@ def test_groups_equal_those_of_all_pairs(spark, copies, width, threshold, sizes)
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, copies):
     rows = [*copies, (7000, ""), (7000, "")]
-    documents = frame(spark, rows).withColumns({"row": F.lit(1), "key": F.create_map(F.lit(1), "text")})
+    clashing = {"row": F.lit(1), "key": F.create_map(F.lit(1), "text")}
+    documents = frame(spark, rows).withColumns(clashing)
     kept = drop_near_duplicates(documents)
     groups = brute_force.near_duplicate_groups(list(dict.fromkeys(rows)), 5, 0.8)
     assert kept.dtypes == documents.dtypes

@@ -19,8 +19,8 @@ def table(spark, vectors: np.ndarray):
 def recall(spark, vectors: np.ndarray, search: Search) -> float:
     """Search for every tenth vector, check all that must be exact, and give the share found."""
     rows = table(spark, vectors)
-    answers = defaultdict(list)
-    for row in sorted(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 10, search).collect()):
+    queries, answers = rows.where("vec_id % 10 = 0"), defaultdict(list)
+    for row in sorted(nearest_neighbours(rows, queries, 10, search).collect()):
         answers[row.query_id].append(row)
     assert list(answers) == list(range(0, len(vectors), 10))
     hits = 0

@@ -61,7 +61,8 @@ def test_every_row_is_scored_by_its_text_alone(spark, rows, chance, words):
     training = frame(spark, [row[:2] for row in corpus] * 2)
     model = train_quality_classifier(training, labels_of(spark, corpus), sample_passages=600)
     twins = [(5000, "the same text"), (5001, "the same text"), (5002, None), (5003, "")]
-    scored = score_quality(frame(spark, rows + twins).withColumn("score", F.lit("x")), model).collect()
+    documents = frame(spark, rows + twins).withColumn("score", F.lit("clash"))
+    scored = score_quality(documents, model).collect()
     assert len(scored) == len(rows) + 4
     assert all(0 <= row.score <= 1 and sum(row.attention) == pytest.approx(1) for row in scored)
     scores = {row.doc_id: row.score for row in scored}

@@ -57,7 +57,8 @@ def test_patterns_give_the_spans_of_a_plain_search(spark, model, leaky):
 
 def test_the_ratio_is_that_of_two_counted_chains(spark):
     samples = [("ab", False), ("ab", False), ("ba", True), (None, True), ("zz", None)]
-    fitted = train_randomness_model(spark.createDataFrame(samples, "sample string, random boolean"), 0)
+    table = spark.createDataFrame(samples, "sample string, random boolean")
+    fitted = train_randomness_model(table, smoothing=0)
     prior = STATES / 2
     ordinary, unusual = (2.5 / (2 + prior)) ** 2, 0.5 / (1 + prior) * 0.5 / prior
     ratio = spark.range(1).select(fitted.log_likelihood_ratio(F.lit("ab"))).first()[0]
