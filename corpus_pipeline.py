@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes a session, the documents that the stage before kept, and the corpus folder. All but the
-last return the columns they were given. How each treats null, empty and repeated rows is stated by
-the operator that it calls.
+A stage takes a session, the documents that the stage before kept, and the corpus folder. All but
+the last return the columns they were given. How each treats null, empty and repeated rows is stated
+by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from playledger.runtime import scratch_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules, or rules learned from the folder's labels, reject."""
+    """Drop what the fixed rules, or rules learned from the folder's labels, reject."""
     return keep_by_rules(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
