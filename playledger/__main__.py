@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     run.add_argument("--files-per-batch", type=int, help="limit the size of a stream's batches")
 
-    landing = commands.add_parser("import", help="import the new JSON-lines files of landing folders")
+    landing = commands.add_parser("import", help="import the new files of landing folders")
     landing.add_argument("landing", help="the folder that has one subfolder per feed")
     landing.add_argument("location", help="the folder that jobs can then read the feeds from")
 

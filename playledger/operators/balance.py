@@ -92,7 +92,8 @@ def in_blocks(
     """Partition two sets of distinct rows by ``key`` and ``BLOCKS``. Reads both twice.
 
     The rows of a crowded key are cut into blocks on either side, and each block is copied once per
-    block of the other side. Any two rows of a key then meet exactly once, in a group of bounded size.
+    block of the other side. Any two rows of a key then meet exactly once, in a group of bounded
+    size.
     """
     sides = stack(
         rows.select(*key, F.lit(1).alias(name))

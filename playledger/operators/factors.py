@@ -130,7 +130,8 @@ def _solve(terms: DataFrame, gram: np.ndarray) -> DataFrame:
             vectors = best[:, :, 0].astype(np.float32).astype(float)
             yield {"id": ids, "entries": entries[:, 0].astype(np.int64), "vector": _lists(vectors)}
 
-    partial = map_batches(terms.sortWithinPartitions("id"), add_up, "id long, equations array<double>")
+    in_order = terms.sortWithinPartitions("id")
+    partial = map_batches(in_order, add_up, "id long, equations array<double>")
     gathered = partial.repartition("id").sortWithinPartitions("id")
     return map_batches(gathered, solve, "id long, entries long, vector array<double>")
 

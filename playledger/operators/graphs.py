@@ -123,7 +123,7 @@ def shortest_hops(
     cliques = laned.limit(0)
     with cached(by_node, by_clique):
         for hops in count(1):
-            # A clique that is not new was entered in the last hop, and so was any node of a new one.
+            # Whatever is not new here was entered in the last hop.
             touched = cross(frontier.withColumn("via", F.col("node")), by_node, "node", "clique")
             cliques = materialize(touched.join(cliques, "clique", "left_anti"))
             reached = cross(cliques, by_clique, "clique", "node")

@@ -1,8 +1,8 @@
 """All pairs of similar sets, found through their rarest elements and then verified.
 
 With elements ordered rarest first, two sets that overlap enough must share elements near the start
-of both. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). An element
-that everyone holds comes last, and so brings together only sets that hold little else.
+of both. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). An
+element that everyone holds comes last, and so brings together only sets that hold little else.
 """
 
 from pyspark.sql import Column, DataFrame

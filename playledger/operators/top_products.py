@@ -5,6 +5,8 @@ first scores as many leading boxes as must hold enough candidates. The last plac
 bar, and the row then visits only boxes whose bounds on length and on each axis could clear it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def best_unseen(
         return top_per_group(scores, ["row"], [F.desc("score"), "column"], places)
 
     leading = F.explode(F.sequence(F.lit(0), F.col("leading") - 1))
-    first = materialize(best(scored(rows.withColumns({"box": leading, "bar": F.lit(-float("inf"))}))))
+    first = materialize(best(scored(rows.withColumns({"box": leading, "bar": F.lit(-math.inf)}))))
     bars = first.where(F.col("place") == places).selectExpr("row", "score AS bar")
     later = scored(_promising_boxes(rows.join(bars, "row"), columns, rank))
     return best(first.drop("place").unionByName(later))
@@ -83,7 +85,7 @@ def _boxed(columns: DataFrame, rank: int, columns_per_box: int) -> DataFrame:
 def _promising_boxes(rows: DataFrame, columns: DataFrame, rank: int) -> DataFrame:
     """Each row with each ``box`` after its leading ones that might reach its ``bar``."""
     # The range of floating-point numbers bounds the number of levels.
-    extents = columns.groupBy("level").agg(F.max("length").alias("length"), F.max("box").alias("box"))
+    extents = columns.groupBy("level").agg(*(F.max(name).alias(name) for name in ("length", "box")))
     levels = [level.asDict() for level in extents.drop("level").collect()]
     boxes = columns.groupBy("box").agg(
         F.max("length").alias("length"),

@@ -71,8 +71,8 @@ def approx_feature_quantiles(
 ) -> DataFrame:
     """Estimated monthly percentiles of the tempo, energy, loudness and valence of all plays.
 
-    Plays are counted per track before they meet the catalog, so the log itself is never shuffled.
-    A count is a sum of powers of two. Each power has a quantile sketch, in which its tracks weigh the
+    Plays are counted per track before they meet the catalog, so the log itself is never shuffled. A
+    count is a sum of powers of two. Each power has a quantile sketch, in which its tracks weigh the
     same, and the sketches of a month are then merged by their weights.
     """
     inputs = Inputs(spark, location)

@@ -67,9 +67,9 @@ class Run:
     ) -> None:
         """Commit the steps ``tracks``, ``artists_and_albums`` and ``facts``, and report each.
 
-        So no fact is visible before its dimensions. The first step also quarantines bad input, which
-        never stops a run, and stages the top lists. Artists and albums follow from all named tracks,
-        not just the newly stored ones, so a run that stopped is simply started again.
+        So no fact is visible before its dimensions. The first step also quarantines bad input,
+        which never stops a run, and stages the top lists. Artists and albums follow from all named
+        tracks, not just the newly stored ones, so a run that stopped is simply started again.
         """
         steps = {
             "tracks": [dimensions.tracks, self.quarantine, self.stage_lists],
@@ -171,8 +171,8 @@ def warehouse_sync_from_service(
 ) -> DataFrame:
     """Load top lists and plays, after asking the catalog service for all that they name in vain.
 
-    Returns each named track with its ``origin``: ``stored`` before, ``fetched`` now, or ``unknown``.
-    Without a ``service``, the landed catalog responses answer in its place.
+    Returns each named track with its ``origin``: ``stored`` before, ``fetched`` now, or
+    ``unknown``. Without a ``service``, the landed catalog responses answer in its place.
     """
     landed = Inputs(spark, location)
     warehouse = loading.open_target(landed, target)

@@ -1,4 +1,4 @@
-"""The top-50 report, the wide table of all plays, and summaries of how the current top lists sound."""
+"""The top-50 report, the wide table of all plays, and summaries of how top lists sound."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

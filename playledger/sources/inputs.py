@@ -74,7 +74,11 @@ class Inputs:
 
     def files(self, feed: Feed) -> FeedFiles:
         """Where a feed's responses lie."""
-        kinds = {RAW_TABLE: ImportedFeed, f"{feed.name}.parquet": FeedFiles, feed.name: LandingFolder}
+        kinds = {
+            RAW_TABLE: ImportedFeed,
+            f"{feed.name}.parquet": FeedFiles,
+            feed.name: LandingFolder,
+        }
         folder, name = self._find(*kinds)
         return kinds[name](self.spark, feed, f"{folder.path}/{name}")
 

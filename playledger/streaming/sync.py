@@ -54,8 +54,8 @@ def stream_warehouse_sync(
 ) -> DataFrame:
     """Load top lists and polls as they land, catalog rows first, and return the facts added.
 
-    Unknown tracks with their audio features, first artists and albums come from ``service``. Without
-    one, they come from the catalog responses that had landed when the stream was started.
+    Unknown tracks with their audio features, first artists and albums come from ``service``.
+    Without one, they come from the catalog responses that had landed when the stream was started.
     """
     landed = Inputs(spark, location)
     before = loading.open_target(landed, target)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -39,7 +40,7 @@ def land(folder: Path, number: int, wave: dict) -> None:
         path = folder / feed.name / f"{number}.json"
         path.parent.mkdir(parents=True, exist_ok=True)
         rows = (response(feed, *one) for one in responses)
-        path.write_text("\n".join(json.dumps(row, default=lambda at: at.isoformat()) for row in rows))
+        path.write_text("\n".join(json.dumps(row, default=datetime.isoformat) for row in rows))
         os.utime(path, (0, at(days=-30 * number).timestamp()))
 
 

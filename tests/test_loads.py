@@ -84,7 +84,7 @@ def test_creating_twice_declares_the_tables_without_doubling_rows(spark, awkward
     assert spark.table("staging.fact_top_50_stage").isEmpty()
 
 
-def test_sql_names_follow_their_own_warehouse_through_a_load(spark, awkward, small_sample, tmp_path):
+def test_sql_names_follow_their_warehouse_through_a_load(spark, awkward, small_sample, tmp_path):
     former, target = str(tmp_path / "former"), str(tmp_path / "it's here")
     declare_for_sql(open_target(Inputs(spark, small_sample), former))
     loads.warehouse_create(spark, awkward, target=target)

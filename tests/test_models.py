@@ -190,7 +190,7 @@ def test_the_best_unseen_columns_are_those_of_scoring_all(spark):
     columns = dict(enumerate([*matrix.tolist(), [0.0] * 4]))
     rows = dict(enumerate([*generator.normal(size=(60, 4)).tolist(), [0.0] * 4, [-1.0, 0, 0, 0]]))
     sizes = {row: {0: 3001, 1: 2998}.get(row, row) for row in rows}
-    seen = {(row, one) for row in rows for one in generator.permutation(3001)[: sizes[row]].tolist()}
+    seen = {(row, int(one)) for row in rows for one in generator.permutation(3001)[: sizes[row]]}
     model = Factors(
         *(
             spark.createDataFrame(

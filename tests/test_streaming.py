@@ -91,7 +91,7 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, target, mon
 
 @pytest.fixture(scope="module")
 def imported(spark, sample, tmp_path_factory) -> str:
-    """The sample's feeds as a raw table, whose files overlap in time and are written in no order."""
+    """The sample's feeds as a raw table, whose files overlap in time and have any age."""
     folder = tmp_path_factory.mktemp("imported")
     for feed in feeds.ALL_FEEDS:
         responses = Inputs(spark, sample).responses(feed).repartition(2)
@@ -125,10 +125,11 @@ def test_a_small_batch_moves_few_rows_and_spares_partitions(spark, tmp_path, tar
         tracks, lists, polls = [f"t{number}{place}" for place in range(5)], [], []
         for listener in range(listeners):
             whose = {"listener_id": listener, "fetched_at": at(days=40 + number)}
+            serial = 9999 * number + listener
             times = [at(days=7 * week, hours=listener % 150) for week in range(5 - 4 * number)]
             entries = [polled(f"own{listener}", time + timedelta(minutes=number)) for time in times]
-            lists.append(response(feeds.TOP_LIST_FEED, 9999 * number + listener, ids(*tracks), **whose))
-            polls.append(response(feeds.PLAY_FEED, 9999 * number + listener, entries, **whose))
+            lists.append(response(feeds.TOP_LIST_FEED, serial, ids(*tracks), **whose))
+            polls.append(response(feeds.PLAY_FEED, serial, entries, **whose))
         land(location, feeds.TOP_LIST_FEED, number, lists)
         land(location, feeds.PLAY_FEED, number, polls)
 
