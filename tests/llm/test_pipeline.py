@@ -15,7 +15,7 @@ def test_each_decision_shows_in_the_packed_tokens(spark, tmp_path, chance, words
     planted = {
         500: (f"{body}\n{footer}", f"{body}\n{footer}"),
         501: (f"{body}\n{footer}", None),
-        502: (f"{body} and three more", None),
+        502: (f"{body} and {footer}", None),
         503: (f"{other}\n{footer}!", other),
         # A password made up for this test.
         504: (f"{leaky} password = hunter22", f"{leaky} [SECRET]"),
