@@ -6,8 +6,8 @@
    rarest first.
 3. Two sets that link share an atom near the start of both. Each set goes to the *cell* of each of
    its leading atoms. Atoms that lead the same central set share a cell, so a set goes to few.
-4. The sets of a cell are joined through their prefix tree (``prefix_tree``), which yields a spanning
-   forest instead of pairs. Connected components of these forests are the groups.
+4. The sets of a cell are joined through their prefix tree (``prefix_tree``), which yields a
+   spanning forest instead of pairs. Connected components of these forests are the groups.
 
 Shingles and sets are compared by 64-bit hashes. Apart from that, no link is missed or made up.
 """
@@ -41,7 +41,7 @@ class TaskSizes:
 
     # The holders of about this many shingles are counted together.
     bucket_shingles: int = 2_500_000
-    # A shingle seen this often is ordered by that count, and its holders are never brought together.
+    # A shingle seen this often is ordered by that count, and its holders are never gathered.
     # The list of such shingles is broadcast; any beyond its bound are counted like the rest.
     common_from: int = 20_000
     most_common: int = 1_000_000
@@ -100,9 +100,9 @@ def _members(documents: DataFrame, width: int, threshold: float, sizes: TaskSize
     buckets = max(buckets, documents.sparkSession.sparkContext.defaultParallelism)
 
     atoms = _shared_atoms(_postings(texts.select("text"), width, buckets, common), buckets, common)
-    sets = materialize(_ordered_sets(atoms, rows, similarity))
+    sets = materialize(_ordered_sets(atoms, rows, buckets, similarity))
     components = connected_components(_forests(sets, similarity, sizes))
-    labelled = join_summary(rows, components.withColumnRenamed("node", "set_id"), ["set_id"], "left")
+    labelled = join_summary(rows, components.toDF("set_id", "component"), ["set_id"], "left")
     component = F.coalesce("component", "set_id").alias("component")
     return materialize(labelled.select("key", "doc_id", "n_shingles", component))
 
@@ -178,16 +178,29 @@ def _postings(texts: DataFrame, width: int, buckets: int, common: Broadcast) ->
     return map_batches(texts, deal, "bucket int, sets binary, lengths binary, shingles binary")
 
 
+def _by_bucket(parcels: DataFrame, buckets: int) -> DataFrame:
+    tasks = min(buckets, full_width(parcels.sparkSession))
+    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+
+
 def _shared_atoms(postings: DataFrame, buckets: int, common: Broadcast) -> DataFrame:
-    """Per bucket and ``set_id``, the packed ``atoms`` of the shingles that other sets hold too."""
+    """Packed ``atoms`` of shingles with several holders, by the ``bucket`` of their ``owners``."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         for _, slices in groups(batches, ["bucket"]):
-            yield _atoms_of_bucket(*_distinct_sets(pa.concat_batches(slices)), common)
+            set_ids, sets = _distinct_sets(pa.concat_batches(slices))
+            owners, atoms = _atoms_of_bucket(set_ids, sets, common)
+            order = np.argsort(owners % buckets)
+            owners, atoms = owners[order], atoms.take(order)
+            parcels = run_bounds(owners % buckets)
+            yield {
+                "bucket": (owners[parcels[:-1]] % buckets).astype(np.int32),
+                "owners": Ragged(owners[atoms.owners()], atoms.offsets[parcels]).to_binary(),
+                "atoms": atoms.joined(parcels).to_binary(),
+            }
 
-    tasks = min(buckets, full_width(postings.sparkSession))
-    dealt = postings.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    return map_batches(dealt, count, "set_id long, weight long, atoms binary")
+    schema = "bucket int, owners binary, atoms binary"
+    return map_batches(_by_bucket(postings, buckets), count, schema)
 
 
 def _distinct_sets(postings: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
@@ -200,7 +213,10 @@ def _distinct_sets(postings: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
     return set_ids, Ragged(shingles, offsets_of(lengths)).take(firsts)
 
 
-def _atoms_of_bucket(set_ids: np.ndarray, sets: Ragged, common: Broadcast) -> Columns:
+def _atoms_of_bucket(
+    set_ids: np.ndarray, sets: Ragged, common: Broadcast
+) -> tuple[np.ndarray, Ragged]:
+    """The sets that share any of a bucket's shingles, and the atoms of each."""
     order = np.argsort(sets.values)
     bounds = run_bounds(sets.values[order])
     shingles = sets.values[order[bounds[:-1]]]
@@ -214,8 +230,7 @@ def _atoms_of_bucket(set_ids: np.ndarray, sets: Ragged, common: Broadcast) -> Co
     rarity = (6 * np.log2(np.where(seen > 0, seen, holders.lengths))).astype(np.uint64)
     atoms = np.repeat(rarity << 56 | np.where(seen > 0, shingles, company) >> 8, holders.lengths)
     owners, merged = _merge_atoms(holders.values, atoms, np.ones(len(atoms), np.uint32))
-    weight = Ragged(merged.values["weight"].astype(np.int64), merged.offsets).sums()
-    return {"set_id": set_ids[owners], "weight": weight, "atoms": merged.to_binary()}
+    return set_ids[owners], merged
 
 
 def _merge_atoms(
@@ -231,7 +246,9 @@ def _merge_atoms(
     return owners[bounds[per_owner[:-1]]], Ragged(merged, per_owner)
 
 
-def _ordered_sets(atoms: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _ordered_sets(
+    atoms: DataFrame, rows: DataFrame, buckets: int, threshold: Fraction
+) -> DataFrame:
     """The sets that share enough to link at all, with their ``atoms`` and their ``leading`` ones.
 
     The first atom that two linked sets share is a leading atom of both, and one of the first
@@ -240,47 +257,48 @@ def _ordered_sets(atoms: DataFrame, rows: DataFrame, threshold: Fraction) -> Dat
     part, whole = threshold.numerator, threshold.denominator
 
     def order(batches: Batches) -> Iterator[Columns]:
-        for batch in bounded_slices(batches, "atoms"):
-            parts = Ragged.from_bytes(batch["atoms"], ATOM)
-            _, sets = _merge_atoms(parts.owners(), parts.values["atom"], parts.values["weight"])
+        for _, slices in groups(batches, ["bucket"]):
+            set_ids, size, sets = _assemble(pa.concat_batches(slices))
+            shared = np.diff(offsets_of(sets.values["weight"])[sets.offsets])
+            able = np.flatnonzero(whole * shared >= part * size)
+            set_ids, size, shared, sets = set_ids[able], size[able], shared[able], sets.take(able)
+
             owners, before = sets.owners(), offsets_of(sets.values["weight"])
-            size = batch["n_shingles"].to_numpy()
             remaining = before[sets.offsets[1:]][owners] - before[:-1]
             names = Ragged(sets.values["atom"].astype(np.int64), sets.offsets)
             leading = names.where(whole * remaining >= part * size[owners])
             foremost = names.where((whole + part) * remaining >= 2 * part * size[owners])
-            own_share = 1023 * (size - batch["weight"].to_numpy()) // size
             yield {
-                "set_id": batch["set_id"],
+                "set_id": set_ids,
                 "n_shingles": size,
                 "atoms": sets.to_binary(),
                 "leading": pa.ListArray.from_arrays(leading.offsets, leading.values),
                 "n_foremost": foremost.lengths,
-                "centrality": own_share << 53 | batch["set_id"].to_numpy() & (1 << 53) - 1,
+                "centrality": 1023 * (size - shared) // size << 53 | set_ids & (1 << 53) - 1,
             }
 
-    # Joined as text, the packed values keep their bytes and are copied only once.
-    packed = F.concat_ws("", F.collect_list(F.col("atoms").cast("string"))).cast("binary")
-    gathered = (
-        stack([atoms, rows.select("set_id", "n_shingles").distinct()])
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.sum("weight").alias("weight"),
-            packed.alias("atoms"),
-        )
-        .where(whole * F.col("weight") >= part * F.col("n_shingles"))
-    )
+    sizes = rows.select("set_id", "n_shingles").distinct()
+    both = stack([atoms, sizes.withColumn("bucket", F.pmod("set_id", F.lit(buckets)).cast("int"))])
     schema = (
         "set_id long, n_shingles long, atoms binary, leading array<long>, n_foremost long, "
         "centrality long"
     )
-    return map_batches(gathered, order, schema)
+    return map_batches(_by_bucket(both, buckets), order, schema)
+
+
+def _assemble(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """From parcels of atoms and rows of sizes, each set that has atoms with its size and atoms."""
+    parcels = rows.select(["owners", "atoms"]).drop_null()
+    sizes = rows.select(["set_id", "n_shingles"]).drop_null().sort_by("set_id")
+    owners = Ragged.from_bytes(parcels["owners"], "<i8").values
+    atoms = Ragged.from_bytes(parcels["atoms"], ATOM).values
+    set_ids, sets = _merge_atoms(owners, atoms["atom"], atoms["weight"])
+    own_row = sizes["set_id"].to_numpy().searchsorted(set_ids)
+    return set_ids, sizes["n_shingles"].to_numpy()[own_row], sets
 
 
 def _cells(sets: DataFrame, sizes: TaskSizes) -> DataFrame:
-    """Each ``cell`` with each ``set_id`` in it, its number of ``blocks`` and its central ``pivot``."""
+    """Each ``cell`` with each ``set_id`` in it, its number of ``blocks`` and its ``pivot``."""
     n_atoms = (F.octet_length("atoms") / ATOM.itemsize).alias("n_atoms")
     leads = sets.select("set_id", "centrality", "n_foremost", n_atoms, "leading").select(
         "*", F.posexplode("leading").alias("position", "atom")
@@ -308,9 +326,9 @@ def _block_count(sizes: TaskSizes) -> Column:
 def _forests(sets: DataFrame, threshold: Fraction, sizes: TaskSizes) -> DataFrame:
     """Distinct rows of a set, as ``node``, and a ``clique`` of sets that it is connected with.
 
-    First each block of a cell is joined with itself and the cell's pivot. Sets that reach the pivot
-    need not meet again, so a huge group of near copies takes linear work. Only the *strays* that do
-    not reach it go on to probe all blocks of their cell.
+    First each block of a cell is joined with itself and the cell's most central set, the pivot.
+    Sets that reach it need not meet again, so a huge group of near copies takes linear work. Only
+    the *strays* that do not reach it go on to probe all blocks of their cell.
     """
     members = _cells(sets, sizes)
 
