@@ -96,7 +96,8 @@ def not_stored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame
 
     The table is filtered where it lies, so about as many of its rows move as the batch has.
     """
-    return absent_rows(rows, warehouse.read(table).where(like_any(rows, *table.key)), table.key)
+    key = (F.col(name).cast(table.columns[name]) for name in table.key)
+    return absent_rows(rows, warehouse.read(table).where(like_any(rows, *key)), table.key)
 
 
 def unlogged(warehouse: Warehouse, log: Table, events: DataFrame, time: str) -> DataFrame:
@@ -143,9 +144,11 @@ def flag_stale_lists(warehouse: Warehouse, lists: DataFrame, owners: Listeners)
     return joined.select(*lists.columns, is_stale.alias("is_stale"))
 
 
-def fresh_lists(warehouse: Warehouse, lists: DataFrame) -> DataFrame:
+def fresh_lists(
+    warehouse: Warehouse, lists: DataFrame, owners: Listeners | None = None
+) -> DataFrame:
     """The readable top lists that are not stale."""
-    flagged = flag_stale_lists(warehouse, lists, Listeners.everyone())
+    flagged = flag_stale_lists(warehouse, lists, owners or Listeners.everyone())
     return flagged.where(~F.col("is_stale")).drop("is_stale")
 
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import feeds, loading
-from playledger.enrichment import from_descriptions
+from playledger.enrichment import DimensionSteps, from_catalog, from_descriptions
 from playledger.functions.times import LISTENING_ZONE
 from playledger.operators.dimensions import earliest_entries
 from playledger.operators.flatten import find_faults
@@ -13,6 +13,7 @@ from playledger.operators.history import Reentry
 from playledger.plans.loads.sync import Run, change_report
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import import_landing_folders, raw_responses
+from playledger.sources.service import CallPolicy, Catalog, Service, open_catalog
 from playledger.sources.warehouse import Change, Warehouse, replace
 from playledger.streaming.runner import Pace, Stream, run_streams
 from playledger.tables import ALBUMS, ARTISTS, AUDIO_FEATURES, TRACK_DETAILS, Table
@@ -36,13 +37,22 @@ DESCRIPTIONS = {
 
 
 def load_arrivals(
-    warehouse: Warehouse, *parsed: DataFrame, zone: str, reentry: Reentry
+    warehouse: Warehouse, *parsed: DataFrame, catalog: Catalog | None, zone: str, reentry: Reentry
 ) -> list[Change]:
     """Make a whole run over new responses of all feeds. Making it again changes nothing."""
     checked = {
         feed: find_faults(rows, feed) for feed, rows in zip(feeds.ALL_FEEDS, parsed, strict=True)
     }
-    run = Run(warehouse, checked, zone, reentry)
+    run = Run(warehouse, checked, zone, reentry, loading.Listeners.of(checked[feeds.TOP_LIST_FEED]))
+    if catalog:
+        run.load(from_catalog(warehouse, run.wanted_tracks(), catalog))
+    else:
+        run.load(_from_all_imports(warehouse, run))
+    return []
+
+
+def _from_all_imports(warehouse: Warehouse, run: Run) -> DimensionSteps:
+    """Add a run's tracks and descriptions to those kept, and load the dimensions from them all."""
 
     def remember(feed: feeds.Feed, table: Table) -> Change:
         known = warehouse.read(table).union(table.conform(run.entries(feed)))
@@ -51,8 +61,7 @@ def load_arrivals(
     named = loading.insert_absent(warehouse, NAMED_TRACKS, run.wanted_tracks())
     warehouse.commit(named, *(remember(feed, table) for feed, table in DESCRIPTIONS.items()))
     described = {feed: warehouse.read(table) for feed, table in DESCRIPTIONS.items()}
-    run.load(from_descriptions(warehouse, warehouse.read(NAMED_TRACKS), described.get))
-    return []
+    return from_descriptions(warehouse, warehouse.read(NAMED_TRACKS), described.get)
 
 
 def landing_sync(
@@ -60,6 +69,8 @@ def landing_sync(
     location: str,
     *,
     target: str | None = None,
+    service: Service | None = None,
+    policy: CallPolicy = CallPolicy(),
     zone: str = LISTENING_ZONE,
     reentry: Reentry = Reentry.DROP,
 ) -> DataFrame:
@@ -67,13 +78,15 @@ def landing_sync(
 
     The location's first folder has one subfolder of JSON lines per feed. The raw table is kept in
     the warehouse. Importing and loading each save their own progress, so a run that broke off
-    anywhere is finished by the next one.
+    anywhere is finished by the next one. Given a ``service``, the catalog rows that are missing are
+    fetched from it instead of being taken from landed responses.
     """
     before = loading.open_target(Inputs(spark, location), target)
     raw_before = raw_responses(spark, before.root)
     raw_after = import_landing_folders(spark, str(location).split(",")[0], before.root)
     imported = Inputs(spark, before.root)
     sources = [imported.files(feed) for feed in feeds.ALL_FEEDS]
-    step = partial(load_arrivals, zone=zone, reentry=reentry)
+    catalog = open_catalog(imported, service, policy) if service else None
+    step = partial(load_arrivals, catalog=catalog, zone=zone, reentry=reentry)
     run_streams(Stream("arrivals", sources, before.root, step, Pace()))
     return change_report(before, Warehouse(spark, before.root), raw=(raw_before, raw_after))

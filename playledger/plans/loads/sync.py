@@ -54,13 +54,21 @@ def sync(
 
 
 class Run:
-    """The changes that one set of parsed and checked responses makes to a warehouse."""
+    """The changes that one set of parsed and checked responses makes to a warehouse.
+
+    Given the ``owners`` of its top lists, it leaves the history of all other listeners where it is.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, responses: Mapping[Feed, DataFrame], zone: str, reentry: Reentry
+        self,
+        warehouse: Warehouse,
+        responses: Mapping[Feed, DataFrame],
+        zone: str,
+        reentry: Reentry,
+        owners: loading.Listeners | None = None,
     ):
         self._warehouse, self._responses = warehouse, responses
-        self._zone, self._reentry = zone, reentry
+        self._zone, self._reentry, self._owners = zone, reentry, owners
 
     def load(
         self, dimensions: DimensionSteps, after_step: Callable[[str], None] = lambda step: None
@@ -96,7 +104,7 @@ class Run:
         if feeds.TOP_LIST_FEED not in self._responses:
             return []
         lists = once(readable(self._responses[feeds.TOP_LIST_FEED]))
-        fresh = loading.fresh_lists(self._warehouse, lists)
+        fresh = loading.fresh_lists(self._warehouse, lists, self._owners)
         return [replace(RANKING_STAGE, loading.staged_rows(fresh))]
 
     def merge_lists(self) -> list[Change]:
@@ -105,7 +113,7 @@ class Run:
         lists = readable(self._responses[feeds.TOP_LIST_FEED])
         staged = colocate(self._warehouse.read(RANKING_STAGE), LIST_KEY)
         stays = materialize(find_stays(staged))
-        return loading.merge_rankings(self._warehouse, stays, lists, self._reentry)
+        return loading.merge_rankings(self._warehouse, stays, lists, self._reentry, self._owners)
 
     def append_plays(self) -> list[Change]:
         if feeds.PLAY_FEED not in self._responses:
@@ -148,14 +156,20 @@ def warehouse_sync(
     location: str,
     *,
     target: str | None = None,
+    service: Service | None = None,
+    policy: CallPolicy = CallPolicy(),
     zone: str = LISTENING_ZONE,
     reentry: Reentry = Reentry.DROP,
 ) -> DataFrame:
-    """Load everything landed at ``location`` into the warehouse ``target``; report what changed."""
+    """Load everything landed at ``location`` into the warehouse ``target``; report what changed.
+
+    Given a ``service``, the catalog rows that are missing are fetched from it instead.
+    """
     landed = Inputs(spark, location)
     warehouse = loading.open_target(landed, target)
     before = Warehouse(spark, warehouse.root)
-    sync(landed, warehouse, zone=zone, reentry=reentry)
+    catalog = open_catalog(landed, service, policy) if service else None
+    sync(landed, warehouse, catalog=catalog, zone=zone, reentry=reentry)
     return change_report(before, warehouse)
 
 

@@ -46,6 +46,7 @@ class FeedFiles:
     path: str
 
     may_misfit = False
+    streams_subfolders = True
 
     def read(self, files: Sequence[str] | None = None) -> DataFrame:
         """The responses, repeats included; with ``files``, only those in some streamed ``file``."""
@@ -58,7 +59,8 @@ class FeedFiles:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of new files with their ``feed`` and ``file``; a good row has no ``misfit``."""
-        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+        options = {"maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": self.streams_subfolders}
+        reader = self.spark.readStream.options(**options)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._load(reader).select(
@@ -104,7 +106,9 @@ class LandingFolder(FeedFiles):
 
 
 class ImportedFeed(FeedFiles):
-    """A feed's part of a raw table."""
+    """A feed's part of a raw table, whose files are listed by the log of its imports."""
+
+    streams_subfolders = False
 
     def _load(self, reader) -> DataFrame:
         lines = reader.schema(_IMPORTED_LINES.schema).parquet(self.path)

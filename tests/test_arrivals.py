@@ -93,3 +93,17 @@ def test_runs_that_break_off_are_finished_by_the_next(spark, tmp_path, target, m
     report = landing_sync(spark, str(landing), target=target)
     assert rows_of(report.where("table_name = 'raw'"), "rows_added", "rows_after") == [(0, 11)]
     assert_both_waves_loaded(Warehouse(spark, target))
+
+
+def test_a_run_with_a_service_fetches_its_own_catalog_rows(spark, tmp_path, target):
+    def service(kind: str, asked: list[str]) -> str:
+        # Made-up answers, with one id that nobody asked for.
+        details = {"artists": [{"id": "singer"}], "tempo": 120.0}
+        entries = [{"id": one, "name": one.upper(), **details} for one in [*asked, "unasked"]]
+        return json.dumps(entries if kind == "features" else {f"{kind}s": entries})
+
+    land(tmp_path / "landing", 1, FIRST_WAVE)
+    landing_sync(spark, str(tmp_path / "landing"), target=target, service=service)
+    warehouse = Warehouse(spark, target)
+    assert rows_of(warehouse.read(TRACKS), "name", "tempo") == [("A", 120.0), ("B", 120.0)]
+    assert rows_of(warehouse.read(ARTISTS), "name") == [("SINGER",)]
