@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from playledger.operators.keys import first_per_key
 
+KEY_TYPE = "struct<anonymous: boolean, id: bigint, digest: bigint>"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -30,7 +32,7 @@ def document_key() -> Column:
         doc_id().isNull().alias("anonymous"),
         F.coalesce(doc_id(), F.lit(0)).alias("id"),
         F.xxhash64(whole_text()).alias("digest"),
-    )
+    ).cast(KEY_TYPE)
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ Everything is DataFrame code. Large groups are only ever aggregated, or joined t
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,12 @@ def dedupe_lines(documents: DataFrame, max_edits: int = 1, shortest_near: int =
 
     A line goes if any earlier line is within ``max_edits`` (0 or 1) insertions, deletions or
     substitutions of a character, even one that goes itself. Lines shorter than ``shortest_near``
-    match only exactly. Lines without a word always stay. ``exact_lines`` and ``near_lines`` hold the
-    numbers, from 0, of the lines removed for either reason.
+    match only exactly. Lines without a word always stay. ``exact_lines`` and ``near_lines`` hold
+    the numbers, from 0, of the lines removed for either reason.
 
-    Earlier means a smaller ``doc_id``, then a smaller line number. Null ids come last, and different
-    texts with one id are ordered by a hash. Repeated rows count as one document, and each gets its
-    result. A null text stays null.
+    Earlier means a smaller ``doc_id``, then a smaller line number. Null ids come last, and
+    different texts with one id are ordered by a hash. Repeated rows count as one document, and each
+    gets its result. A null text stays null.
     """
     outcomes = _outcomes(documents.select("doc_id", "text"), max_edits, shortest_near)
     return outcomes.select("row.doc_id", "text", "n_lines", "exact_lines", "near_lines")
@@ -95,14 +96,16 @@ def _first_occurrences(documents: DataFrame, shortest_near: int) -> DataFrame:
 
 def _near_repeats(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """The ``place`` of each first occurrence that has an earlier line one edit away."""
-    halves = _in_shared_context(firsts.select("place", F.explode("contexts").alias("context")))
-    blocks = _fetch(rows, halves)
+    halves = firsts.select("place", F.explode("contexts").alias("context"))
+    blocks = _fetch(rows, _in_shared_context(halves, F.count("*") > 1)).repartition("place")
+    # This test reads every column, so that both uses of the blocks share one computation of them.
+    whole = F.xxhash64("place", "block")
     for _ in range(_NARROWINGS):
         finer = _blocks(F.col("context"), F.col("block"), _square_root)
-        blocks = _in_shared_context(blocks.select("place", F.inline(finer)))
+        blocks = _in_shared_context(_unfold(blocks, finer, "place"), F.min(whole) < F.max(whole))
 
     key = ["context", "variant"]
-    variants = blocks.withColumn("variant", F.explode(_variants(F.col("block"))))
+    variants = _unfold(blocks, _variants(F.col("block")), "place", "context", "block")
     earliest = variants.groupBy(*key).agg(F.min(F.struct("place", "block")).alias("earliest"))
     # Lines with one context are as far apart as their blocks.
     verified = F.levenshtein("block", "earliest.block", 1) >= 0
@@ -110,9 +113,23 @@ def _near_repeats(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     return join_summary(variants, earliest, key).where(later & verified).select("place")
 
 
-def _in_shared_context(blocks: DataFrame) -> DataFrame:
-    """The blocks whose context occurs in more than one line."""
-    shared = blocks.groupBy("context").count().where(F.col("count") > 1).select("context")
+def _unfold(rows: DataFrame, parts: Column, *carried: str) -> DataFrame:
+    """One row per struct of ``parts``, with some columns of the row it came from.
+
+    Those travel inside the structs. So the null checks that Spark derives for one use of the result
+    cannot sink into ``rows``, which would keep other uses from sharing its shuffles.
+    """
+
+    def complete(part: Column) -> Column:
+        return reduce(lambda struct, name: struct.withField(name, F.col(name)), carried, part)
+
+    return rows.select(F.inline(F.transform(parts, complete)))
+
+
+def _in_shared_context(blocks: DataFrame, are_several: Column) -> DataFrame:
+    """The blocks whose context occurs in more than one line, as the given aggregate tells."""
+    contexts = blocks.groupBy("context").agg(are_several.alias("is_shared"))
+    shared = contexts.where("is_shared").select("context")
     return join_summary(blocks, shared, ["context"], "left_semi")
 
 
@@ -176,7 +193,8 @@ def _variants(text: Column) -> Column:
         shortened = F.overlay(text, F.lit(""), position, 1)
         return F.array(F.xxhash64(position, text), F.xxhash64(position, shortened))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), at)))
+    hashes = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), at)))
+    return F.transform(hashes, lambda one: F.struct(one.alias("variant")))
 
 
 def _apply_verdicts(lines: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from playledger.llm.line_dedup import dedupe_lines, drop_repeated_lines
 from tests.llm.brute_force import deduped_lines
 from tests.llm.corpora import frame, noise
+from tests.support import plan_of
 
 
 def edited(chance, line: str, edits: int) -> str:
@@ -59,3 +60,11 @@ def test_emptied_documents_go_and_other_columns_stay(spark):
         (4, None, None, "k", "r", "n"),
         (5, " ", 1, "k", "r", "n"),
     ]
+
+
+def test_the_texts_are_shuffled_only_once(spark, small_sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = drop_repeated_lines(session.read.parquet(f"{small_sample}/documents.parquet"))
+    kept.collect()
+    assert plan_of(kept).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
