@@ -105,16 +105,18 @@ def in_blocks(
     )
     is_crowded = (F.least(*BLOCKS) > 0) & (F.greatest(*BLOCKS) > 1)
     crowded = materialize(sides.groupBy(*key).agg(*counts).where(is_crowded))
-    crowded = broadcast_if_small(crowded, crowded.count())
+    crowded_keys = crowded.count()
 
     def cut(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, list(key), "left")
-            .fillna(1, list(BLOCKS))
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(full_width(rows.sparkSession), *key, *BLOCKS)
-        )
+        blocked = rows.withColumns(dict.fromkeys(BLOCKS, F.lit(0)))
+        if crowded_keys:
+            blocked = (
+                rows.join(broadcast_if_small(crowded, crowded_keys), list(key), "left")
+                .fillna(1, list(BLOCKS))
+                .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            )
+        return blocked.repartition(full_width(rows.sparkSession), *key, *BLOCKS)
 
     return cut(left, *BLOCKS), cut(right, *reversed(BLOCKS))
 
