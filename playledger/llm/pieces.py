@@ -3,9 +3,11 @@
 The distinct words of a batch lie in one flat array of symbols. In each round every word finds its
 best pair by a segmented minimum, all words merge their leftmost such pair at once, and the array is
 compacted. The ids and decoded texts equal those of the SentencePiece library.
+
+A word takes one round per merge, which is quadratic in its length. So words enter the rounds in
+stretches of bounded length, and the text around each seam is then merged again.
 """
 
-import heapq
 import re
 import sys
 from collections.abc import Iterator
@@ -22,13 +24,14 @@ from pyspark.sql import functions as F
 from playledger.batches import Batches, Columns, map_batches
 from playledger.llm.documents import doc_id, ids_and_texts
 from playledger.llm.piece_model import BLANK_MARK, PieceKind, PieceModel
-from playledger.llm.ragged import Ragged, offsets_of
+from playledger.llm.ragged import Ragged, offsets_of, spans
 from playledger.llm.slicing import bounded_slices
 from playledger.llm.tokenizing import ID_TYPE, WordMemo
 
-# A word takes one round per merge, which is quadratic in its length. Longer words than this make
-# the same merges in the same order from a priority queue.
-LONGEST_WORD_IN_ROUNDS = 512
+# The most characters in a stretch, and how many on either side of a seam are merged again at
+# first. No result depends on them.
+STRETCH = 128
+_SEAM_REACH = 8
 
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
@@ -142,10 +145,12 @@ class PieceCodec:
     def _encode_words(self, words: list[str]) -> Ragged:
         points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         lengths = np.fromiter(map(len, words), np.int64)
-        symbols = Ragged(self._character_symbols[points], offsets_of(lengths))
-        self._merge_in_rounds(symbols, lengths <= LONGEST_WORD_IN_ROUNDS)
-        for word in np.flatnonzero(lengths > LONGEST_WORD_IN_ROUNDS):
-            self._merge_from_queue(symbols[word])
+        characters = Ragged(self._character_symbols[points], offsets_of(lengths))
+        cuts = np.flatnonzero(spans(np.zeros_like(lengths), lengths) % STRETCH == 0)
+        merged = self._merge_in_rounds(characters.values, np.diff(cuts, append=len(points)))
+        symbols = Ragged(merged, characters.offsets)
+        for word in np.flatnonzero(lengths > STRETCH):
+            self._mend_seams(characters[word], symbols[word])
         return self._fall_back_to_bytes(symbols.where(symbols.values >= 0))
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,11 +159,9 @@ class PieceCodec:
         at = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[at] == pairs, self._ranks[at], _NO_MERGE), self._merged[at]
 
-    def _merge_in_rounds(self, words: Ragged, chosen: np.ndarray) -> None:
-        """Merge the chosen words in place, leaving -1 where a symbol joined its left neighbour."""
-        symbols = words.values
-        lengths = words.lengths[chosen]
-        places = np.flatnonzero(np.repeat(chosen, words.lengths))
+    def _merge_in_rounds(self, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Merge consecutive stretches. A symbol stands at its first character, -1 at the others."""
+        symbols, places = characters.copy(), np.arange(len(characters))
         while len(lengths):
             bounds = offsets_of(lengths)
             current = symbols[places]
@@ -171,29 +174,40 @@ class PieceCodec:
             stays = np.repeat(merging, lengths)
             stays[left + 1] = False
             places, lengths = places[stays], lengths[merging] - 1
-
-    def _merge_from_queue(self, symbols: np.ndarray) -> None:
-        """Merge one word in place, as the rounds would."""
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        ranks, merged = (part.tolist() for part in self._look_up(symbols, np.roll(symbols, -1)))
-        ranks[-1] = _NO_MERGE
-        queue = [(rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE]
-        heapq.heapify(queue)
-        look_up = lru_cache(None)(lambda *pair: tuple(map(int, self._look_up(*pair))))
-        while queue:
-            rank, at = heapq.heappop(queue)
-            if rank != ranks[at]:
-                continue
-            gone = after[at]
-            symbols[at], symbols[gone] = merged[at], -1
-            ranks[at] = ranks[gone] = _NO_MERGE
-            after[at], before[after[gone]] = after[gone], at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < end:
-                    ranks[left], merged[left] = look_up(symbols[left], symbols[after[left]])
-                    if ranks[left] != _NO_MERGE:
-                        heapq.heappush(queue, (ranks[left], left))
+        return symbols
+
+    def _mend_seams(self, characters: np.ndarray, symbols: np.ndarray) -> None:
+        """Turn the merged stretches of one word, in place, into the symbols of the whole word.
+
+        Symbols are those of the whole word exactly if each two neighbours, merged on their own,
+        stay as they are. That holds inside anything merged in one go. So a window over a seam fits
+        in on the left if its first symbol is unchanged, and is widened until it does. If its last
+        symbol changed, the seam moves on to its end.
+        """
+
+        # In a run such as "=====" a seam moves all the way, through the same few windows.
+        @lru_cache(maxsize=256)
+        def merge(window: bytes) -> np.ndarray:
+            content = np.frombuffer(window, characters.dtype)
+            return self._merge_in_rounds(content, np.array([len(content)]))
+
+        def boundary(at: int, step: int) -> int:
+            at = min(max(at, 0), len(symbols))
+            while at < len(symbols) and symbols[at] < 0:
+                at += step
+            return at
+
+        seam = STRETCH
+        while seam < len(symbols):
+            start, end = boundary(seam - _SEAM_REACH, -1), boundary(seam + _SEAM_REACH, 1)
+            window = merge(characters[start:end].tobytes())
+            while start > 0 and window[0] != symbols[start]:
+                start = boundary(2 * start - seam, -1)
+                window = merge(characters[start:end].tobytes())
+            last = boundary(end - 1, -1)
+            fits = window[last - start] == symbols[last]
+            symbols[start:end] = window
+            seam = -(-end // STRETCH) * STRETCH if fits else end
 
     def _fall_back_to_bytes(self, words: Ragged) -> Ragged:
         """Spell each character that has no piece with the pieces of its UTF-8 bytes."""

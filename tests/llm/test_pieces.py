@@ -27,9 +27,9 @@ def codec() -> PieceCodec:
     return PieceCodec(PieceModel.parse(Path(vocabulary_path(PIECE_MODEL)).read_bytes()))
 
 
-@pytest.mark.parametrize("longest_in_rounds", [0, pieces.LONGEST_WORD_IN_ROUNDS, 10_000])
-def test_ids_are_those_of_the_library(library, codec, chance, monkeypatch, longest_in_rounds):
-    monkeypatch.setattr(pieces, "LONGEST_WORD_IN_ROUNDS", longest_in_rounds)
+@pytest.mark.parametrize("stretch", [5, pieces.STRETCH, 10_000])
+def test_ids_are_those_of_the_library(library, codec, chance, monkeypatch, stretch):
+    monkeypatch.setattr(pieces, "STRETCH", stretch)
     texts = [
         *ODD_TEXTS[1:],
         *("".join(chance.choices(FRAGMENTS, k=chance.randint(0, 25))) for _ in range(4000)),
@@ -46,6 +46,19 @@ def test_very_long_words_are_encoded_whole(library, codec, chance):
     assert [encoded[index].tolist() for index in range(3)] == library.encode(texts)
 
 
+@pytest.mark.parametrize("stretch, reach", [(1, 1), (7, 1), (32, 8)])
+def test_seams_in_repeating_text_change_no_id(library, codec, chance, monkeypatch, stretch, reach):
+    monkeypatch.setattr(pieces, "STRETCH", stretch)
+    monkeypatch.setattr(pieces, "_SEAM_REACH", reach)
+
+    def run() -> str:
+        return "".join(chance.choices(FRAGMENTS, k=chance.randint(1, 2))) * chance.randint(1, 40)
+
+    texts = [run() + run() + run() for _ in range(200)]
+    encoded = codec.encode(pa.array(texts))
+    assert [encoded[index].tolist() for index in range(len(texts))] == library.encode(texts)
+
+
 def test_any_ids_decode_as_in_the_library(library, codec, chance):
     choices = [0, 1, 2, 35, *range(3, 259, 5), *range(259, 300), library.piece_to_id("▁")]
     lists = [chance.choices(choices, k=chance.randint(0, 8)) for _ in range(8000)]
