@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant
 from playledger.llm.documents import whole_text, with_fields
-from playledger.llm.expressions import count_up, let
+from playledger.llm.expressions import count_up, let, lines_of
 from playledger.llm.license_templates import COMMON_TEMPLATES, Template
 
 # Spellings that count as another, after lower-casing.
@@ -34,6 +34,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Every row with its ``matches``, best first, and the sorted ``licenses`` among them.
 
+    The passages of a text are itself, its paragraphs, lines and sentences, and its runs of lines in
+    the templates' wording, which find a licence of many paragraphs or a header that touches code.
+
     Each distinct passage is matched with the template closest to it, if their Dice coefficient is
     at least ``threshold``. Ties go to the first licence in alphabetical order. A match has its
     ``license`` and ``dice``, and the ``start`` and ``end`` of the passage's first occurrence in
@@ -47,6 +50,8 @@ def scan_licenses(
     least_share = Fraction(str(threshold)) / (2 - Fraction(str(threshold)))
     known = _template_bigrams(documents.sparkSession, templates)
     telltales = sorted({one for its in known for one in _telltales(its["bigrams"], least_share)})
+    bigrams = {one for its in known for one in its["bigrams"]}
+    wording = sorted(bigrams.union(*map(str.split, bigrams)))
 
     def is_suspect(text: Column) -> Column:
         return let(normal_words(text), lambda words: _has_any_bigram(words, telltales))
@@ -61,7 +66,7 @@ def scan_licenses(
             F.transform(ranked, lambda found: found.dropFields("order")).alias("matches"),
         )
 
-    found = F.transform(F.filter(_passages(whole_text()), is_suspect), match)
+    found = F.transform(F.filter(_passages(whole_text(), wording), is_suspect), match)
     matches = F.sort_array(F.filter(found, lambda one: one.isNotNull()))
     ranked = F.when(is_suspect(whole_text()), matches).otherwise(F.array())
     return with_fields(documents, let(ranked, report))
@@ -77,11 +82,11 @@ def normal_words(text: Column) -> Column:
 
 def bigram_set(text: Column) -> Column:
     """The distinct pairs of neighbouring normal words."""
+    return F.array_distinct(let(normal_words(text), _bigrams))
 
-    def pairs(words: Column) -> Column:
-        return F.transform(count_up(F.size(words) - 1), lambda at: _bigram(words, at))
 
-    return F.array_distinct(let(normal_words(text), pairs))
+def _bigrams(words: Column) -> Column:
+    return F.transform(count_up(F.size(words) - 1), lambda at: _bigram(words, at))
 
 
 def _bigram(words: Column, at: Column) -> Column:
@@ -108,12 +113,33 @@ def _has_any_bigram(words: Column, bigrams: list[str]) -> Column:
     return F.size(found) > 0
 
 
-def _passages(text: Column) -> Column:
-    parts = (F.split(text, separator) for separator in PASSAGE_SEPARATORS.values())
+def _passages(text: Column, wording: list[str]) -> Column:
+    parts = [F.split(text, separator) for separator in PASSAGE_SEPARATORS.values()]
+    parts.append(let(lines_of(text), lambda lines: _familiar_runs(lines, wording)))
     trimmed = F.transform(F.concat(F.array(text), *parts), lambda one: F.btrim(one, F.lit(" \r\n")))
     return F.array_distinct(trimmed)
 
 
+def _familiar_runs(lines: Column, wording: list[str]) -> Column:
+    """The texts between foreign lines: those whose bigrams, or one word, are mostly not known."""
+
+    def is_foreign(words: Column) -> Column:
+        terms = F.when(F.size(words) > 1, _bigrams(words)).otherwise(words)
+        known = F.size(F.filter(terms, lambda term: term.isin(wording)))
+        return 2 * known < F.size(terms)
+
+    def between(breaks: Column) -> Column:
+        def run(end: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(breaks, index - 1) + 1, F.lit(0))
+            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+
+        return F.transform(breaks, run)
+
+    numbers = count_up(F.size(lines))
+    foreign = F.filter(numbers, lambda at: let(normal_words(F.get(lines, at)), is_foreign))
+    return let(F.array_append(foreign, F.size(lines)), between)
+
+
 def _closest(bigrams: Column, templates: Column, least_share: Fraction) -> Column:
     """The best template among those whose size allows a match; null if there is none."""
 

@@ -37,6 +37,26 @@ def test_notices_and_wrapped_headers_are_found_among_other_text(spark, rows, cha
     assert (inline.text[best.start : best.end], best.dice) == ("Released under the MIT Licence.", 1)
 
 
+def test_a_header_that_touches_code_is_found(spark):
+    code = "\n".join(f"total_{number} = add(left, right, {number})" for number in range(40))
+    header = textwrap.indent(textwrap.fill(" ".join(GRANTS["MIT"].split()), 50), "# ")
+    text = f"{code}\n{header}\n{code}"
+    (match,) = scan_licenses(frame(spark, [(1, text)])).first().matches
+    assert (match.license, match.dice, text[match.start : match.end]) == ("MIT", 1, header)
+
+
+def test_a_licence_of_many_paragraphs_is_found_inside_a_longer_text(spark, chance, words):
+    # A licence made up for this test.
+    clauses = [f"Clause {n}: hummer {n} may hum tune {n}\non day {n}\nonly." for n in range(9)]
+    wording = "\n\n".join(clauses)
+    quoted = wording.replace("hum tune 4", "whistle tune 4")
+    text = f"{prose(chance, words, 400)}\n{quoted}\nmenu\nhome\n{prose(chance, words, 400)}"
+    scanned = scan_licenses(frame(spark, [(1, text)]), [Template("Hum-2.0", wording)])
+    (match,) = scanned.first().matches
+    assert text[match.start : match.end] == quoted
+    assert 0.9 < match.dice < 1
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, chance, threshold):
     plain = [" ".join(re.findall(r"[^\W_]+", template.text)) for template in COMMON_TEMPLATES]
