@@ -22,6 +22,7 @@ from playledger.plans.loads.history import (
 from playledger.plans.loads.maintenance import (
     live_report_view,
     play_log_compaction,
+    warehouse_compaction,
     warehouse_create,
 )
 from playledger.plans.loads.sync import (
@@ -50,6 +51,7 @@ __all__ = [
     "top_tracks_load",
     "track_dimension_load",
     "track_dimension_upsert",
+    "warehouse_compaction",
     "warehouse_create",
     "warehouse_sync",
     "warehouse_sync_from_service",

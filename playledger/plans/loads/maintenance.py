@@ -1,6 +1,6 @@
-"""Setting a warehouse up, and keeping its play log tidy."""
+"""Setting a warehouse up, and keeping its files and its play log tidy."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +14,21 @@ from playledger.plans.rankings.report import LIVE_REPORT, LIVE_REPORT_QUERY
 from playledger.runtime import in_parallel, scratch_path
 from playledger.sources.inputs import Inputs
 from playledger.sources.metastore import NAMES_LOCK, define_view
-from playledger.sources.warehouse import Warehouse, append, replace
+from playledger.sources.warehouse import MIXED, Warehouse, append, replace
 from playledger.tables import (
     APPLIED_LISTS,
     CORE_TABLES,
     PLAYS,
+    QUARANTINE,
     RANKING_STAGE,
     SONG_KEYS,
     UNTRACKED_PLAYS,
     Table,
 )
 
+# The tables that gain a folder with every load or micro-batch.
+GROWING_TABLES = (*CORE_TABLES.values(), UNTRACKED_PLAYS, APPLIED_LISTS, QUARANTINE)
+
 
 def fill_tables(warehouse: Warehouse, rows: Mapping[Table, DataFrame]) -> None:
     """Replace tables with the given rows, matched by column name and cast to the declared types.
@@ -150,3 +154,57 @@ def play_log_compaction(
             total("listeners").alias("listeners"),
         )
     )
+
+
+def compact_tables(
+    warehouse: Warehouse, tables: Iterable[Table], most_folders: int = 4
+) -> dict[Table, list[str] | None]:
+    """Rewrite each partition that lies in more than ``most_folders`` folders, in one commit.
+
+    A table with adopted files is rewritten whole, which gives it its partitions. No row changes.
+    Returns each table's rewritten partitions, with ``None`` for all of them.
+    """
+    chosen, changes = {}, []
+    for table in tables:
+        layout = warehouse.layout(table)
+        scattered = [name for name, folders in layout.items() if len(folders) > most_folders]
+        chosen[table] = partitions = None if MIXED in layout else scattered
+        if partitions != []:
+            rows = warehouse.read(table, partitions)
+            # A commit gathers the rows of finely partitioned tables by itself.
+            gathered = rows if table.partitioned_by.is_fine else rows.hint("rebalance")
+            changes.append(replace(table, gathered, partitions))
+    if changes:
+        warehouse.commit(*changes)
+    return chosen
+
+
+def warehouse_compaction(
+    spark: SparkSession, location: str, *, target: str | None = None, most_folders: int = 4
+) -> DataFrame:
+    """Merge the small files that loads leave behind, and account for each rewritten partition.
+
+    Partitions in at most ``most_folders`` folders are neither read nor written, so the job can run
+    often. Every row stays as it is, repeated ones too. It belongs between loads: of two jobs that
+    change one partition at the same time, the later to commit fails and has to be repeated.
+    """
+    warehouse = open_target(Inputs(spark, location), target)
+    states = {"before": Warehouse(spark, warehouse.root), "after": warehouse}
+    rewritten = compact_tables(warehouse, GROWING_TABLES, most_folders)
+    rows = stack(
+        state.read(table, partitions).select(
+            F.lit(table.name).alias("table_name"),
+            table.partition.alias("partition"),
+            F.input_file_name().alias(moment),
+        )
+        for table, partitions in rewritten.items()
+        for moment, state in states.items()
+    )
+    files = rows.groupBy("table_name", "partition", *states).count()
+    return files.groupBy("table_name", "partition").agg(
+        *(F.count(moment).alias(f"files_{moment}") for moment in states),
+        *(
+            total(F.when(F.col(moment).isNotNull(), F.col("count"))).alias(f"rows_{moment}")
+            for moment in states
+        ),
+    )

@@ -17,11 +17,11 @@ from playledger.plans.rankings import top_50_report
 from playledger.plans.steps import pending_plays
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import LandingFolder, import_landing_folders, misfit_lines
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.warehouse import Warehouse, append
 from playledger.streaming import stream_listening_sessions, stream_rankings
 from playledger.streaming.runner import MISFIT_LINES
 from playledger.tables import ALBUMS, ARTISTS, CORE_TABLES, PLAYS, RANKINGS, TRACKS, UNTRACKED_PLAYS
-from tests.support import assert_matches_sql, play, rows_of, write_inputs
+from tests.support import assert_matches_sql, frame, play, rows_of, write_inputs
 
 LOADED_STATE = {
     TRACKS: "track_dimension_load",
@@ -144,6 +144,28 @@ def test_compacting_one_month_leaves_the_others_untouched(spark, tmp_path, targe
     assert rows_of(after_all.read(UNTRACKED_PLAYS)) == [(1, march), (1, april)]
 
 
+def test_compaction_merges_only_scattered_partitions_and_changes_no_row(spark, awkward, target):
+    def compact() -> list:
+        return loads.warehouse_compaction(spark, awkward, target=target, most_folders=2).collect()
+
+    def content(warehouse: Warehouse) -> list:
+        return [rows_of(warehouse.read(table)) for table in CORE_TABLES.values()]
+
+    adopted = open_target(Inputs(spark, awkward), target)
+    report = compact()
+    assert {row.table_name for row in report} == {table.name for table in CORE_TABLES.values()}
+    assert all(row.rows_before == row.rows_after and row.files_after == 1 for row in report)
+    warehouse = Warehouse(spark, target)
+    assert content(warehouse) == content(adopted)
+
+    repeated = frame(spark, PLAYS, [play(1, None, datetime(2031, 5, 2))])
+    for _ in range(3):
+        warehouse.commit(append(PLAYS, repeated))
+    assert compact() == [(PLAYS.name, "2031-05-01", 3, 1, 3, 3)]
+    assert Warehouse(spark, target).appended_since(warehouse, PLAYS).count() == 3
+    assert compact() == []
+
+
 def test_imported_landing_folders_feed_the_jobs_and_misfits_are_set_aside(spark, awkward, tmp_path):
     landing, imported = tmp_path / "landing", str(tmp_path / "imported")
     for feed in ALL_FEEDS:
