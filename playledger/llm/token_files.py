@@ -18,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.batches import Batches, Columns, map_batches
@@ -145,7 +145,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def read_token_span(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
     """The ids from position ``start`` up to ``end``, as runs with a ``start`` and packed ``ids``.
 
-    Only the blocks that hold them are decoded.
+    The frames that hold them are found from the small columns alone, so the scan of the streams
+    skips all other row groups. Of those frames, only the blocks that hold them are decoded.
     """
     code = _read_code(spark, path)
 
@@ -159,7 +160,20 @@ def read_token_span(spark: SparkSession, path: str, start: int, end: int) -> Dat
     frame_end = F.col("start") + F.col("n_tokens")
     overlaps = F.greatest("start", F.lit(start)) < F.least(frame_end, F.lit(end))
     frames = _placed_frames(spark, path).where(overlaps).drop("doc_ids", "lengths")
-    return map_batches(frames, stretches, "start long, ids binary")
+    return map_batches(frames.where(_extent(frames)), stretches, "start long, ids binary")
+
+
+def _extent(frames: DataFrame) -> Column:
+    """That a frame lies from the first to the last of these, in a form that a scan can test."""
+    part, before = F.col("part"), F.col("before")
+    first, last = frames.agg(F.min(F.struct(part, before)), F.max(F.struct(part, before))).first()
+    if first is None:
+        return F.lit(False)
+    return (
+        part.between(first.part, last.part)
+        & ((part > first.part) | (before >= first.before))
+        & ((part < last.part) | (before <= last.before))
+    )
 
 
 def _decode_span(code: CanonicalCode, frame: dict, low: int, high: int) -> np.ndarray:

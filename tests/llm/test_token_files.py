@@ -16,6 +16,7 @@ from playledger.llm.jobs import BYTE_VOCABULARY, WORD_VOCABULARY
 from playledger.llm.token_files import read_token_files, read_token_span, write_token_files
 from playledger.llm.tokenizing import TextEncoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, frame, unpack
+from tests.support import plan_of
 
 FRAGMENTS = [*"ab'sA1.,<é  \t\n\r\x0b\x1c\u0085\u00a0\u0301\u1680\u2003\u3000日🙂Σ", "<|endoftext|>"]
 
@@ -105,8 +106,10 @@ def test_files_give_back_every_row_in_order(spark, rows, tmp_path):
     code = spark.read.parquet(f"{path}/code").collect()
     assert {row.id: row["count"] for row in code} == Counter(stream)
     assert max(row.length for row in code) == 12
-    span = read_token_span(spark, path, 777, 20_001).orderBy("start").collect()
-    assert [token for run in span for token in unpack(run.ids)] == stream[777:20_001]
+    for start, end in (777, 20_001), (0, len(stream) + 9), (len(stream) - 1, len(stream)), (5, 5):
+        span = read_token_span(spark, path, start, end).orderBy("start").collect()
+        assert [token for run in span for token in unpack(run.ids)] == stream[start:end]
+    assert "LessThanOrEqual(part,0)" in plan_of(read_token_span(spark, path, 0, 1))
 
 
 def test_many_repeats_of_one_row_fill_several_parts(spark, tmp_path):
