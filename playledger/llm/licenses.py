@@ -6,13 +6,14 @@ The templates are constants of the query, so a scan is one pass without a shuffl
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant
 from playledger.llm.documents import whole_text, with_fields
-from playledger.llm.expressions import count_up, let, lines_of
+from playledger.llm.expressions import count_up, let, running
 from playledger.llm.license_templates import COMMON_TEMPLATES, Template
 
 # Spellings that count as another, after lower-casing.
@@ -37,12 +38,11 @@ def scan_licenses(
     The passages of a text are itself, its paragraphs, lines and sentences, and its runs of lines in
     the templates' wording, which find a licence of many paragraphs or a header that touches code.
 
-    Each distinct passage is matched with the template closest to it, if their Dice coefficient is
-    at least ``threshold``. Ties go to the first licence in alphabetical order. A match has its
-    ``license`` and ``dice``, and the ``start`` and ``end`` of the passage's first occurrence in
-    code points. Case, punctuation and line wrapping do not matter. Null and empty texts have no
-    matches, nor have templates of fewer than two words. Rows are scanned independently, repeated
-    ones too.
+    Each passage is matched with the template closest to it, if their Dice coefficient is at least
+    ``threshold``. Ties go to the first licence in alphabetical order. A match has its ``license``
+    and ``dice``, and the passage's ``start`` and ``end`` in code points. Case, punctuation and line
+    wrapping do not matter. Null and empty texts have no matches, nor have templates of fewer than
+    two words. Rows are scanned independently, repeated ones too.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -57,7 +57,7 @@ def scan_licenses(
         return let(normal_words(text), lambda words: _has_any_bigram(words, telltales))
 
     def match(passage: Column) -> Column:
-        closest = _closest(bigram_set(passage), constant(known, _TEMPLATES), least_share)
+        closest = _closest(bigram_set(passage["text"]), constant(known, _TEMPLATES), least_share)
         return let(closest, lambda best: F.when(best["dice"] >= threshold, _placed(best, passage)))
 
     def report(ranked: Column) -> Column:
@@ -66,7 +66,8 @@ def scan_licenses(
             F.transform(ranked, lambda found: found.dropFields("order")).alias("matches"),
         )
 
-    found = F.transform(F.filter(_passages(whole_text(), wording), is_suspect), match)
+    suspects = F.filter(_passages(whole_text(), wording), lambda one: is_suspect(one["text"]))
+    found = F.transform(suspects, match)
     matches = F.sort_array(F.filter(found, lambda one: one.isNotNull()))
     ranked = F.when(is_suspect(whole_text()), matches).otherwise(F.array())
     return with_fields(documents, let(ranked, report))
@@ -113,15 +114,42 @@ def _has_any_bigram(words: Column, bigrams: list[str]) -> Column:
     return F.size(found) > 0
 
 
+def _passage(start: Column, text: Column) -> Column:
+    return F.struct(start.alias("start"), text.alias("text"))
+
+
 def _passages(text: Column, wording: list[str]) -> Column:
-    parts = [F.split(text, separator) for separator in PASSAGE_SEPARATORS.values()]
-    parts.append(let(lines_of(text), lambda lines: _familiar_runs(lines, wording)))
-    trimmed = F.transform(F.concat(F.array(text), *parts), lambda one: F.btrim(one, F.lit(" \r\n")))
-    return F.array_distinct(trimmed)
+    """The passages without outer blanks. One that is of several kinds is listed once."""
+
+    def trimmed(passage: Column) -> Column:
+        blanks = F.lit(" \r\n")
+        indent = F.length(passage["text"]) - F.length(F.ltrim(passage["text"], blanks))
+        return _passage(passage["start"] + indent, F.btrim(passage["text"], blanks))
+
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda passage, at: ~passage.eqNullSafe(F.get(ordered, at - 1)))
+
+    kinds = [
+        F.array(_passage(F.lit(0), text)),
+        *(_parts(text, separator) for separator in PASSAGE_SEPARATORS.values()),
+        let(_parts(text, PASSAGE_SEPARATORS["line"]), lambda lines: _familiar_runs(lines, wording)),
+    ]
+    return let(F.sort_array(F.transform(F.concat(*kinds), trimmed)), distinct)
+
+
+def _parts(text: Column, separator: str) -> Column:
+    """The passages between separators. Positions are sums of the lengths of both."""
+
+    def placed(parts: Column) -> Column:
+        gaps = F.array_prepend(F.regexp_extract_all(text, F.lit(separator), 0), "")
+        ends = running(F.zip_with(gaps, parts, lambda gap, one: F.length(gap) + F.length(one)), add)
+        return F.zip_with(parts, ends, lambda part, end: _passage(end - F.length(part), part))
+
+    return let(F.split(text, separator, -1), placed)
 
 
 def _familiar_runs(lines: Column, wording: list[str]) -> Column:
-    """The texts between foreign lines: those whose bigrams, or one word, are mostly not known."""
+    """The passages between foreign lines: those whose bigrams, or one word, are mostly unknown."""
 
     def is_foreign(words: Column) -> Column:
         terms = F.when(F.size(words) > 1, _bigrams(words)).otherwise(words)
@@ -130,13 +158,15 @@ def _familiar_runs(lines: Column, wording: list[str]) -> Column:
 
     def between(breaks: Column) -> Column:
         def run(end: Column, index: Column) -> Column:
-            start = F.coalesce(F.get(breaks, index - 1) + 1, F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+            first = F.coalesce(F.get(breaks, index - 1) + 1, F.lit(0))
+            texts = F.transform(count_up(end - first), lambda at: F.get(lines, first + at)["text"])
+            passage = _passage(F.get(lines, first)["start"], F.array_join(texts, "\n"))
+            return F.when(first < end, passage)
 
-        return F.transform(breaks, run)
+        return F.array_compact(F.transform(breaks, run))
 
     numbers = count_up(F.size(lines))
-    foreign = F.filter(numbers, lambda at: let(normal_words(F.get(lines, at)), is_foreign))
+    foreign = F.filter(numbers, lambda at: let(normal_words(F.get(lines, at)["text"]), is_foreign))
     return let(F.array_append(foreign, F.size(lines)), between)
 
 
@@ -164,5 +194,5 @@ def _closest(bigrams: Column, templates: Column, least_share: Fraction) -> Colum
 
 
 def _placed(match: Column, passage: Column) -> Column:
-    start = F.instr(whole_text(), passage) - 1
-    return match.withField("start", start).withField("end", start + F.length(passage))
+    end = passage["start"] + F.length(passage["text"])
+    return match.withField("start", passage["start"]).withField("end", end)

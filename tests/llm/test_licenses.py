@@ -57,6 +57,14 @@ def test_a_licence_of_many_paragraphs_is_found_inside_a_longer_text(spark, chanc
     assert 0.9 < match.dice < 1
 
 
+def test_every_notice_of_a_long_text_is_placed_once(spark):
+    notice = "Released under the MIT License."
+    text = "".join(f"é🙂 entry {number}.\r\n  {notice} \r\n\n" for number in range(300))
+    matches = scan_licenses(frame(spark, [(1, text)])).first().matches
+    expected = [found.span() for found in re.finditer(notice, text)]
+    assert [(match.start, match.end) for match in matches] == expected
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, chance, threshold):
     plain = [" ".join(re.findall(r"[^\W_]+", template.text)) for template in COMMON_TEMPLATES]
