@@ -25,6 +25,9 @@ from playledger.runtime import materialize
 # How often the blocks in play are cut down to about the square root of their length.
 _NARROWINGS = 2
 
+# Each block costs a pass over the text it is cut from, so a huge text gets wider blocks, not more.
+_MOST_BLOCKS = 128
+
 
 def dedupe_lines(documents: DataFrame, max_edits: int = 1, shortest_near: int = 20) -> DataFrame:
     """Each row's ``doc_id`` and remaining ``text``, with its ``n_lines`` and the removed ones.
@@ -155,7 +158,7 @@ def _halves(length: Column) -> Column:
 
 
 def _square_root(length: Column) -> Column:
-    width = F.greatest(F.sqrt(length).cast("int"), F.lit(3))
+    width = F.greatest(F.sqrt(length), length / _MOST_BLOCKS, F.lit(3)).cast("int")
     count = F.greatest((length / width).cast("int"), F.lit(1))
     return F.struct(width.alias("width"), count.alias("count"))
 

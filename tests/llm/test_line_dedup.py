@@ -50,6 +50,13 @@ def test_removed_lines_are_listed_by_reason(spark):
     ]
 
 
+def test_one_edit_in_a_huge_line_is_found_and_two_are_not(spark, chance):
+    line = noise(chance, 256_000)
+    texts = [line, line[:70_000] + line[70_001:], f"{line}é", f"é{line[:99]}é{line[99:]}"]
+    result = dedupe_lines(frame(spark, [*enumerate(texts)])).select("doc_id", "near_lines")
+    assert dict(result.collect()) == {0: [], 1: [0], 2: [0], 3: []}
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     rows = [(1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, None), (5, " ")]
     extra = {"n_chars": F.lit(0), "key": F.lit("k"), "row": F.lit("r"), "n_lines": F.lit("n")}
