@@ -5,6 +5,7 @@ is encoded by one layer. Gated attention weighs the encodings within a bag, and
 is scored. Only bags have labels.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +23,20 @@ class Training:
     attention_size: int = 16
     steps: int = 1200
     bags_per_step: int = 48
+    # Bags are always read whole. Where they are huge, fewer steps keep the vectors read to this.
+    vector_budget: int = 2_000_000
     learning_rate: float = 0.01
     weight_decay: float = 0.1
     seed: int = 0
 
+    def schedule(self, bags: Ragged) -> tuple[int, int]:
+        """The number of steps, and of distinct bags in each. No step outgrows the sample."""
+        if not len(bags):
+            return 0, 0
+        per_step = min(self.bags_per_step, len(bags))
+        affordable = math.ceil(self.vector_budget / (per_step * bags.lengths.mean()))
+        return min(self.steps, affordable), per_step
+
 
 @dataclass(frozen=True)
 class _Activations:
@@ -63,9 +74,10 @@ class AttentionModel:
         }
         model = cls(parameters, bags.values.sum(axis=0, dtype=float) / max(len(bags.values), 1))
         drift, spread = dict.fromkeys(parameters, 0.0), dict.fromkeys(parameters, 0.0)
-        for step in range(1, how.steps + 1 if len(bags) else 0):
-            some = chance.integers(len(bags), size=how.bags_per_step)
-            rate = how.learning_rate * (1 - (step - 1) / how.steps)
+        steps, per_step = how.schedule(bags)
+        for step in range(1, steps + 1):
+            some = chance.choice(len(bags), per_step, replace=False)
+            rate = how.learning_rate * (1 - (step - 1) / steps)
             for name, slope in model.gradients(bags.take(some), labels[some]).items():
                 drift[name] = 0.9 * drift[name] + 0.1 * slope
                 spread[name] = 0.999 * spread[name] + 0.001 * slope**2

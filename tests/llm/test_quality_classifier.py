@@ -31,6 +31,21 @@ def test_gradients_equal_differences_of_the_loss():
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[at], abs=1e-5)
 
 
+def test_a_huge_bag_keeps_the_training_within_its_budget(monkeypatch):
+    gradients, read = AttentionModel.gradients, []
+
+    def counted(model: AttentionModel, bags: Ragged, labels: np.ndarray) -> dict:
+        read.append(len(bags.values))
+        return gradients(model, bags, labels)
+
+    monkeypatch.setattr(AttentionModel, "gradients", counted)
+    lengths, labels = [4990, 4, 3, 3], np.array([1, 0, 1, 0])
+    bags = Ragged(np.repeat(np.eye(2)[labels], lengths, axis=0), offsets_of(lengths))
+    model = AttentionModel.fit(bags, labels, Training(vector_budget=200_000))
+    assert read == [5000] * 40
+    assert np.array_equal(model.predict(bags)[0] >= 0.5, labels)
+
+
 def test_passages_cover_a_text_whatever_else_is_in_the_batch(chance, words):
     texts = [*ODD_TEXTS[1:], *(prose(chance, words, count) for count in (32, 33, 1000))]
     together = describe_passages(pa.array(texts))
