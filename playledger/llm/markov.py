@@ -104,10 +104,13 @@ def _pick(choices: Column, draw: Column) -> Column:
 
 
 def _triples(words: Column) -> Column:
-    def triple(number: Column) -> Column:
-        return F.array(*(F.lower(F.get(words, 3 * number + step)) for step in range(3)))
+    """The distinct groups of three words. As texts they are told apart by hash, not in pairs."""
 
-    return F.array_distinct(F.transform(count_up((F.size(words) / 3).cast("int")), triple))
+    def phrase(number: Column) -> Column:
+        return F.lower(F.concat_ws(" ", *(F.get(words, 3 * number + step) for step in range(3))))
+
+    phrases = F.array_distinct(F.transform(count_up((F.size(words) / 3).cast("int")), phrase))
+    return F.transform(phrases, lambda one: F.split(one, " "))
 
 
 def _names(words: Column) -> Column:

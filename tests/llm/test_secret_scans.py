@@ -93,3 +93,11 @@ def test_redaction_replaces_exactly_the_spans(spark, model, leaky):
         text = row.text and re.sub("\x01+", "[SECRET]", "".join(characters))
         expected[row.doc_id, text, None if text is None else len(text)] += 1
     assert Counter(map(tuple, redact_secrets(documents, model).collect())) == expected
+
+
+def test_a_very_long_text_gives_two_samples_per_distinct_triple(spark, chance):
+    words = [noise(chance, 3, string.ascii_lowercase) for _ in range(150_000)]
+    triples = set(zip(words[::3], words[1::3], words[2::3]))
+    samples = labelled_strings(frame(spark, [(1, " ".join(words * 2))]))
+    from_code_words = labelled_strings(frame(spark, [(1, "")]))
+    assert samples.count() - from_code_words.count() == 2 * len(triples)
