@@ -33,6 +33,9 @@ from playledger.llm.tokenizing import ID_TYPE, WordMemo
 STRETCH = 128
 _SEAM_REACH = 8
 
+# Encoding and decoding take several numbers per byte, and often run side by side in one task.
+_SLICE_BYTES = 1 << 20
+
 # What the unknown piece decodes to.
 _UNKNOWN_TEXT = " ⁇ "
 
@@ -52,7 +55,7 @@ def encode_pieces(
 
     def encode(batches: Batches) -> Iterator[Columns]:
         codec = _codec(model.value)
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, "text", _SLICE_BYTES):
             ids = codec.encode(batch["text"])
             ids = ids.prepend(codec.model.begin_id) if add_begin else ids
             ids = ids.append(codec.model.end_id) if add_end else ids
@@ -70,7 +73,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Batches) -> Iterator[Columns]:
         codec = _codec(model.value)
-        for batch in bounded_slices(batches, "ids"):
+        for batch in bounded_slices(batches, "ids", _SLICE_BYTES):
             texts = codec.decode(Ragged.from_bytes(batch["ids"], ID_TYPE))
             yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
