@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -54,6 +54,23 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def map_groups(
+    frames: Sequence[DataFrame], key: str, work: Callable[..., Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows of each ``key`` in one or two frames, given as a table each."""
+    _supply_library(frames[0].sparkSession)
+    fields = StructType.fromDDL(schema)
+    layout = to_arrow_schema(fields)
+
+    def run(*tables: pa.Table) -> pa.Table:
+        return pa.Table.from_batches((_as_batch(part, layout) for part in work(*tables)), layout)
+
+    groups, *others = (frame.groupBy(key) for frame in frames)
+    if others:
+        return groups.cogroup(*others).applyInArrow(lambda left, right: run(left, right), fields)
+    return groups.applyInArrow(lambda table: run(table), fields)
+
+
 def _as_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     count = len(next(iter(columns.values())))
     nulls = {one.name: pa.nulls(count, one.type) for one in layout if one.name not in columns}

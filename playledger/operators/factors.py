@@ -1,20 +1,35 @@
-"""Low-rank factors of a sparse table of counts, by alternating least squares."""
+"""Low-rank factors of a sparse table of counts, by alternating least squares.
 
+The counts of each side are packed into blocks of keys once, and stay there. An iteration only moves
+vectors: one copy to each block that needs it, however many of the block's counts name it.
+"""
+
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.batches import Batches, Columns, map_batches
 from playledger.functions.vectors import dot, matrix_times
-from playledger.runtime import in_parallel, materialize, width_for
+from playledger.operators.keys import broadcast_if_small
+from playledger.operators.numbering import as_numbers, count_keys, number_keys
+from playledger.parcels import PARCELS, Contents, deliver, parcel, per_block, positions_by
+from playledger.runtime import cached, in_parallel, materialize, width_for
 
 # The counts of one row or column are summed up in lanes of this many. No result depends on it.
 COUNTS_PER_LANE = 500_000
 
+# A block holds at most about this many packed counts and vectors: some 500 MB of each.
+COUNTS_PER_BLOCK = 128_000_000
+VECTORS_PER_BLOCK = 8_000_000
+
 # How much each unit of a count's logarithm adds to its weight, and the penalty per count.
 CONFIDENCE = 2.0
 REGULARISATION = 0.1
@@ -34,42 +49,64 @@ class Factors:
 
 
 def factorize(
-    counts: DataFrame, rank: int, iterations: int = 5, counts_per_lane: int = COUNTS_PER_LANE
+    counts: DataFrame,
+    rank: int,
+    iterations: int = 5,
+    counts_per_lane: int = COUNTS_PER_LANE,
+    symmetric_over: DataFrame | None = None,
 ) -> Factors:
     """Factor a table of ``row``, ``column`` and ``count``, reading counts as implicit feedback.
 
     The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
     Datasets" (2008). Keys may be of any type. The normal equations of a key with very many counts
     are summed in several tasks, then added up and solved once. Reads ``counts`` several times.
+
+    A table that is ``symmetric_over`` some keys is read and packed only once. It names each ``key``
+    by its ``number``, and ``uses`` estimates how many counts the key has.
     """
     spark = counts.sparkSession
-    lanes = F.ceil(F.col("entries") / counts_per_lane)
-
-    def number(side: str) -> DataFrame:
-        keys = counts.groupBy(F.col(side).alias("key")).agg(F.count("*").alias("entries"))
-        return materialize(keys.withColumn("id", F.monotonically_increasing_id()))
-
-    keys = dict(zip(_OTHER_SIDE, in_parallel(spark, number, _OTHER_SIDE), strict=True))
-    cells = counts.withColumn("weight", CONFIDENCE * F.log1p("count"))
-    for side, numbered in keys.items():
-        lane = F.pmod(F.xxhash64(*_OTHER_SIDE), lanes).alias(f"{side}_lane")
-        joined = cells.join(numbered.withColumnRenamed("key", side), side)
-        cells = joined.select(*cells.columns, F.col("id").alias(f"{side}_id"), lane)
-    cells = materialize(cells.drop(*counts.columns))
-    width = width_for(spark, cells.count())
-
-    vectors = {"row": keys["row"].select("id", "entries", _arbitrary_vector(rank).alias("vector"))}
-    for side, other in list(_OTHER_SIDE.items()) * iterations:
-        lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias(f"{other}_lane")
-        fixed = vectors[other].select(F.col("id").alias(f"{other}_id"), lane, "vector")
-        terms = (
-            cells.join(fixed, [f"{other}_id", f"{other}_lane"])
-            .repartition(width, f"{side}_id", f"{side}_lane")
-            .select(F.col(f"{side}_id").alias("id"), "weight", "vector")
-        )
-        vectors[side] = materialize(_solve(terms, _gram(vectors[other], rank)))
-    named = (keys[side].join(vectors[side].drop("entries"), "id") for side in ("row", "column"))
-    return Factors(*(side.drop("id") for side in named))
+    if symmetric_over is None:
+        sides = list(_OTHER_SIDE)
+        numbered = in_parallel(spark, lambda side: number_keys(count_keys(counts, side)), sides)
+        for side, numbers in zip(sides, numbered, strict=True):
+            counts = materialize(as_numbers(counts, side, numbers))
+    else:
+        sides, numbered = ["row"], [symmetric_over]
+    sizes = [numbers.agg(F.count("*"), F.sum("uses")).first() for numbers in numbered]
+    total = sizes[0][1] or 0
+    blocks = _block_count(spark.sparkContext.defaultParallelism, max(sizes)[0], total)
+
+    def prepare(side: str, numbers: DataFrame) -> DataFrame:
+        laned = _laned(counts, side, numbers, counts_per_lane)
+        together = laned.repartition(width_for(spark, total), "number", "lane")
+        return deliver(map_batches(together, partial(_pack, blocks), PARCELS), blocks)
+
+    def requests_of(own: DataFrame) -> DataFrame:
+        return deliver(materialize(per_block(partial(_request, blocks), own)), blocks)
+
+    def by_side(frames: list[DataFrame]) -> dict[str, DataFrame]:
+        return {"column": frames[0], "row": frames[-1]}
+
+    start = numbered[-1].select("number", "uses", _arbitrary_vector(rank).alias("vector"))
+    solved = {"row": map_batches(start, partial(_start, blocks), PARCELS)}
+    packed = list(map(prepare, sides, numbered))
+    with cached(*packed):
+        requests = in_parallel(spark, requests_of, packed)
+        with cached(*requests):
+            for side, other in list(_OTHER_SIDE.items()) * iterations:
+                homes = deliver(solved[other], blocks)
+                fixed = per_block(partial(_send, blocks, rank), by_side(requests)[side], homes)
+                work = partial(_improve, blocks, rank)
+                improved = per_block(work, by_side(packed)[side], deliver(fixed, blocks))
+                solved[side] = materialize(improved)
+
+    def named(side: str) -> DataFrame:
+        schema = "number int, entries long, vector array<double>"
+        vectors = per_block(partial(_as_rows, rank), deliver(solved[side], blocks), schema=schema)
+        joined = by_side(numbered)[side].join(vectors, "number")
+        return joined.select("key", "entries", "vector")
+
+    return Factors(named("row"), named("column"))
 
 
 def row_directions(factors: Factors, rank: int) -> DataFrame:
@@ -107,49 +144,125 @@ def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
     return gram
 
 
-def _solve(terms: DataFrame, gram: np.ndarray) -> DataFrame:
-    """The best vector for each ``id``, given a ``weight`` and a fixed ``vector`` per count."""
-    rank = len(gram)
-
-    def equations_of(batch: pa.RecordBatch) -> np.ndarray:
-        """Per count, its share of the left and the right side of the equations, and a 1."""
-        vector, weight = _matrix(batch["vector"]), batch["weight"].to_numpy()[:, None]
-        left = (weight * vector)[:, :, None] * vector[:, None, :]
-        return np.hstack([left.reshape(len(left), -1), (1 + weight) * vector, np.ones_like(weight)])
-
-    def add_up(batches: Batches) -> Iterator[Columns]:
-        for ids, sums in _summed((batch["id"], equations_of(batch)) for batch in batches):
-            yield {"id": ids, "equations": _lists(sums)}
-
-    def solve(batches: Batches) -> Iterator[Columns]:
-        for ids, sums in _summed((batch["id"], _matrix(batch["equations"])) for batch in batches):
-            left, right, entries = np.hsplit(sums, [rank * rank, rank * rank + rank])
-            penalty = REGULARISATION * entries[:, :, None] * np.eye(rank)
-            best = np.linalg.solve(gram + left.reshape(-1, rank, rank) + penalty, right[:, :, None])
-            # Single precision hides the order in which the sums were taken.
-            vectors = best[:, :, 0].astype(np.float32).astype(float)
-            yield {"id": ids, "entries": entries[:, 0].astype(np.int64), "vector": _lists(vectors)}
-
-    in_order = terms.sortWithinPartitions("id")
-    partial = map_batches(in_order, add_up, "id long, equations array<double>")
-    gathered = partial.repartition("id").sortWithinPartitions("id")
-    return map_batches(gathered, solve, "id long, entries long, vector array<double>")
-
-
-def _summed(parts: Iterator[tuple[pa.Array, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Add up the rows of each id, which come sorted but may run on from one part to the next."""
-    open_id = open_sum = None
-    for column, rows in parts:
-        ids, starts = np.unique(column.to_numpy(), return_index=True)
-        sums = np.add.reduceat(rows, starts)
-        if open_id is not None and open_id[0] == ids[0]:
-            sums[:1] += open_sum
-        elif open_id is not None:
-            yield open_id, open_sum
-        yield ids[:-1], sums[:-1]
-        open_id, open_sum = ids[-1:], sums[-1:]
-    if open_id is not None:
-        yield open_id, open_sum
+def _block_count(cores: int, keys: int, counts: int) -> int:
+    """As few blocks as fit in memory and keep half the cores busy.
+
+    Each further block costs up to one more copy of every vector in every iteration.
+    """
+    room = COUNTS_PER_BLOCK if keys <= VECTORS_PER_BLOCK else VECTORS_PER_BLOCK
+    return max(2, cores // 2, math.ceil(counts / room))
+
+
+def _laned(counts: DataFrame, side: str, numbers: DataFrame, counts_per_lane: int) -> DataFrame:
+    """The counts by own ``number`` and ``other``, in a ``lane`` from 1 if their key is split."""
+    lanes = F.ceil(F.col("uses") / counts_per_lane).alias("lanes")
+    crowded = numbers.select("number", lanes).where("lanes > 1")
+    own = counts.withColumnsRenamed({side: "number", _OTHER_SIDE[side]: "other"})
+    return own.join(broadcast_if_small(crowded, crowded.count()), "number", "left").select(
+        "number",
+        F.zeroifnull(F.pmod(F.hash("other"), "lanes") + 1).alias("lane"),
+        "other",
+        F.col("count").cast("double"),
+    )
+
+
+def _pack(blocks: int, batches: Batches) -> Iterator[Columns]:
+    """A partition's counts as a parcel per block. Lane 0 lies in the *home* block of its key."""
+    parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    if not parts:
+        return
+    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+    order = np.argsort(columns[0].astype(np.int64) << 32 | columns[2])
+    numbers, lanes, others, counts = (column[order] for column in columns)
+    for block, at in positions_by((numbers + lanes) % blocks):
+        own, starts = np.unique(numbers[at], return_index=True)
+        yield parcel(block, own, lanes[at][starts], starts, others[at], counts[at])
+
+
+def _request(blocks: int, packed: Contents) -> Iterator[Columns]:
+    """Tell each home block which of its vectors this block needs."""
+    needed = []
+    for numbers, lanes, _, others, _ in packed:
+        block = (numbers[:1] + lanes[:1]) % blocks
+        needed.append(others)
+        if sum(map(len, needed)) > 2 * len(needed[0]):
+            needed = [pd.unique(np.concatenate(needed))]
+    wanted = np.sort(pd.unique(np.concatenate(needed)))
+    for home, at in positions_by(wanted % blocks):
+        yield parcel(home, block, wanted[at])
+
+
+def _start(blocks: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        numbers, uses = batch["number"].to_numpy(), batch["uses"].to_numpy()
+        for home, at in positions_by(numbers % blocks):
+            yield parcel(home, numbers[at], uses[at], _matrix(batch["vector"])[at])
+
+
+def _send(blocks: int, rank: int, requests: Contents, solved: Contents) -> Iterator[Columns]:
+    """Send every block this home's share of the Gram matrix, and the vectors it asked for."""
+    numbers, _, vectors = map(np.concatenate, zip(*_gathered(rank, solved), strict=True))
+    index, exact = pd.Index(numbers), vectors.astype(float)
+    gram = exact.T @ exact
+    asked = {block.item(): wanted for block, wanted in requests}
+    for block in range(blocks):
+        wanted = asked.get(block, numbers[:0])
+        yield parcel(block, gram, wanted, vectors[index.get_indexer(wanted)])
+
+
+def _improve(blocks: int, rank: int, packed: Contents, fixed: Contents) -> Iterator[Columns]:
+    """Solve a block's whole keys, and send the sums of the split ones to their homes."""
+    grams, known, vectors = map(np.concatenate, zip(*fixed, strict=True))
+    gram, vectors = grams.reshape(-1, rank, rank).sum(axis=0), vectors.reshape(-1, rank)
+    index = pd.Index(known)
+    for numbers, lanes, starts, others, counts in packed:
+        bounds = np.append(starts, len(others))
+        met = vectors.take(index.get_indexer(others), axis=0).astype(float)
+        sums, entries = _equations(met, CONFIDENCE * np.log1p(counts), bounds), np.diff(bounds)
+        for label, at in positions_by(2 * (numbers % blocks) + (lanes > 0)):
+            home, is_split = divmod(label, 2)
+            results = (sums[at], gram) if is_split else (_solve(sums[at], entries[at], gram),)
+            yield parcel(home, numbers[at], entries[at], *results)
+
+
+def _equations(vectors: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per run of counts, the left side of its normal equations and, as a last row, the right."""
+    rank = vectors.shape[1]
+    weighted = np.empty((len(vectors), rank + 1))
+    np.multiply(vectors, weights[:, None], out=weighted[:, :rank])
+    weighted[:, rank] = 1 + weights
+    sums = np.empty((len(bounds) - 1, rank + 1, rank))
+    for own, (start, end) in zip(sums, pairwise(bounds.tolist()), strict=True):
+        np.dot(weighted[start:end].T, vectors[start:end], out=own)
+    return sums
+
+
+def _solve(sums: np.ndarray, entries: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    penalty = REGULARISATION * entries[:, None, None] * np.eye(len(gram))
+    best = np.linalg.solve(gram + sums[:, :-1] + penalty, sums[:, -1, :, None])
+    # Single precision hides the order in which the sums were taken.
+    return best[:, :, 0].astype(np.float32)
+
+
+def _gathered(rank: int, solved: Contents) -> Iterator[tuple[np.ndarray, ...]]:
+    """The numbers, entries and vectors of a home block. Split keys are added up and solved here."""
+    shares = []
+    for numbers, entries, values, *gram in solved:
+        if gram:
+            shares.append((numbers, entries, values.reshape(-1, rank + 1, rank), *gram))
+        else:
+            yield numbers, entries, values.reshape(-1, rank)
+    if shares:
+        numbers, entries, sums, grams = map(np.concatenate, zip(*shares, strict=True))
+        order = np.argsort(numbers)
+        numbers, starts = np.unique(numbers[order], return_index=True)
+        entries, sums = (np.add.reduceat(values[order], starts) for values in (entries, sums))
+        yield numbers, entries, _solve(sums, entries, grams.reshape(-1, rank, rank)[0])
+
+
+def _as_rows(rank: int, solved: Contents) -> Iterator[Columns]:
+    for numbers, entries, vectors in _gathered(rank, solved):
+        yield {"number": numbers, "entries": entries, "vector": _lists(vectors.astype(float))}
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.loading import open_target, publish
+from playledger.operators.balance import colocate
 from playledger.operators.factors import Factors, factorize, row_directions
 from playledger.operators.keys import flag_matches
+from playledger.operators.numbering import as_numbers, count_keys, number_keys
 from playledger.operators.sessions import with_next_plays
 from playledger.operators.top_products import best_unseen
 from playledger.runtime import materialize
@@ -102,24 +104,30 @@ def track_session_embeddings(
     machine. ``companions`` counts the other tracks that a vector was learned from.
     """
     inputs = Inputs(spark, location)
+    plays = inputs.track_plays()
+    tracks = number_keys(count_keys(plays, "track_id"))
+    numbered = colocate(as_numbers(plays, "track_id", tracks), ["listener_id"], like=plays)
     # A track also meets itself, so that one which is only ever played alone still gets a vector.
     following = (f"next_{step}.track_id" for step in range(1, window + 1))
     met = F.posexplode(F.array("track_id", *following)).alias("steps", "other")
     pair = ("track_id", "other")
     meetings = (
-        with_next_plays(inputs.track_plays(), window)
+        with_next_plays(numbered, window)
         .select("track_id", met)
         .dropna()
         .groupBy(F.least(*pair).alias("a"), F.greatest(*pair).alias("b"))
         .agg(F.sum(1 / F.greatest("steps", F.lit(1))).alias("count"))
     )
     row = F.col("row")
-    counts = materialize(
+    counts = (
         meetings.withColumn("row", F.explode(F.array_distinct(F.array("a", "b"))))
         .withColumn("column", F.when(row == F.col("a"), F.col("b")).otherwise(F.col("a")))
         .select(row, "column", "count")
     )
-    embeddings = row_directions(factorize(counts, dimensions), dimensions).selectExpr(
+    # A play meets up to ``window`` others on either side, but many meetings recur.
+    keys = tracks.withColumn("uses", F.col("uses") * max(window, 1))
+    factors = factorize(counts, dimensions, symmetric_over=keys)
+    embeddings = row_directions(factors, dimensions).selectExpr(
         "key AS track_id", "entries - 1 AS companions", "direction AS embedding"
     )
     return publish(inputs, target, TRACK_EMBEDDINGS, embeddings)

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.feeds import ALL_FEEDS, Feed
+from playledger.jobs import JOBS
 from playledger.runtime import scratch_path
 from playledger.sql import statement
 from playledger.tables import CORE_TABLES, SONG_KEYS, Table
@@ -68,8 +69,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
-    """After the block, for each of its stages, the rows that each task read from a shuffle."""
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the metrics of each of its tasks, with their ``Stage ID``."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     folder = Path(urlparse(scratch_path(spark, "events")).path)
     folder.mkdir(parents=True)
@@ -82,21 +83,44 @@ def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
     context.listenerBus().waitUntilEmpty()
     log.start()
     context.addSparkListener(log)
-    stages: list[list[int]] = []
+    tasks: list[dict] = []
     try:
-        yield stages
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    by_stage = defaultdict(list)
     for event in map(json.loads, (folder / "log").read_text().splitlines()):
-        if event["Event"] == "SparkListenerTaskEnd":
-            read = event["Task Metrics"]["Shuffle Read Metrics"]
-            by_stage[event["Stage ID"]].append(read["Total Records Read"])
+        if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            tasks.append(event["Task Metrics"] | {"Stage ID": event["Stage ID"]})
+
+
+@contextmanager
+def shuffle_reads(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """After the block, for each of its stages, the rows that each task read from a shuffle."""
+    stages: list[list[int]] = []
+    with task_metrics(spark) as tasks:
+        yield stages
+    by_stage = defaultdict(list)
+    for task in tasks:
+        by_stage[task["Stage ID"]].append(task["Shuffle Read Metrics"]["Total Records Read"])
     stages += by_stage.values()
 
 
+def shuffled(tasks: list[dict], unit: str = "Records") -> int:
+    """How many ``Records`` or ``Bytes`` some tasks wrote to shuffles."""
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
+
+
+def tasks_of_job(spark: SparkSession, name: str, location: str, **options) -> list[dict]:
+    """Run a job as on tables too large to broadcast, and return the metrics of its tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics(session) as tasks:
+        JOBS[name](session, location, **options).write.format("noop").mode("append").save()
+    return tasks
+
+
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows of the input table ``name`` to a Parquet file. Missing columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
