@@ -1,25 +1,38 @@
 """Exact counts of the items that occur together in baskets of any size.
 
 Only exact bounds prune: a rare item is in no frequent pair, and a rare pair in no frequent triple.
-What is left of a basket is cut into blocks, and each task combines two blocks and adds up its own
-counts before they move. No basket is ever gathered in one place.
+Each item of a basket is sent, with the array of commoner items beside it, to the task that counts
+its sets. So sets are spelled out only where they are counted, and rare ones never move. A basket
+too large for one array is cut into blocks, of which each task combines two.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.aggregates import total
 from playledger.operators.balance import BLOCK_ROWS, blocked_join
-from playledger.runtime import materialize
+from playledger.operators.keys import broadcast_if_small, stack
+from playledger.operators.numbering import as_numbers, count_keys, number_keys
+from playledger.runtime import full_width, materialize, width_for
+
+# The sets that start with an item are counted in one task per this many of its baskets.
+BASKETS_PER_LANE = 100_000
+
+# A task counts about this many occurrences of sets.
+SETS_PER_TASK = 750_000
 
 
 class Baskets:
-    """The baskets formed by the ``basket`` columns of ``rows``, each a set of non-null ``item``.
+    """The baskets formed by the ``basket`` columns of ``rows``, each a set of non-null labels.
 
-    ``items`` lists those found in at least ``min_baskets`` baskets, with their ``label`` (the value
-    of ``item``), ``support`` and a numeric ``code`` that rises with the support. Sets are given as
-    codes ``a < b < c`` with the number of ``baskets`` that hold them.
+    A row's label is its ``item``, or what the two columns of ``labels`` map that to, such as a
+    track's artist. ``items`` lists those found in at least ``min_baskets`` baskets, with their
+    ``label``, ``support`` and a numeric ``code`` that rises with their number of rows. Sets are
+    given as codes ``a < b < c`` with the number of ``baskets`` that hold them. Reads ``rows``
+    several times.
     """
 
     def __init__(
@@ -29,34 +42,61 @@ class Baskets:
         item: str,
         min_baskets: int,
         block_rows: int = BLOCK_ROWS,
+        labels: DataFrame | None = None,
     ):
         self._basket = list(basket)
         self._min_baskets, self._block_rows = min_baskets, block_rows
-        labelled = rows.select(*basket, F.col(item).alias("label"))
-        self._members = materialize(labelled.dropna().distinct())
+        rows = rows.select(*basket, F.col(item).alias("a")).dropna()
+        codes, by_item = _codes(count_keys(rows, "a"), labels)
+
+        sizes = rows.groupBy(*basket).count()
+        large = materialize(sizes.where(F.col("count") > block_rows).drop("count"))
+        self._loose: list[DataFrame] = []
+        if large_baskets := large.count():
+            large = broadcast_if_small(large, large_baskets)
+            members = materialize(rows.join(large, self._basket, "left_semi").distinct())
+            self._loose.append(materialize(as_numbers(members, "a", by_item).distinct()))
+            rows = rows.join(large, self._basket, "left_anti")
+        self._arrays = _gather(as_numbers(rows, "a", by_item).repartition(*basket), basket, "a")
+
+        found = stack([self._arrays.select(F.explode("members").alias("a")), *self._loose])
         self.items = materialize(
-            self._members.groupBy("label")
+            found.groupBy(F.col("a").alias("code"))
             .agg(F.count("*").alias("support"))
             .where(F.col("support") >= min_baskets)
-            .orderBy("support", "label")
-            .withColumn("code", F.monotonically_increasing_id())
+            .join(codes.selectExpr("key AS label", "number AS code"), "code")
         )
-        coded = self._members.join(self.items, "label").select(*basket, F.col("code").alias("a"))
-        self._meetings = self._combine(coded, "a", "b")
+        lanes = F.ceil(F.col("support") / BASKETS_PER_LANE).cast("int").alias("lanes")
+        common = self.items.select(F.col("code").alias("a"), lanes).where("lanes > 1")
+        self._common = broadcast_if_small(common, common.count())
 
     def count(self) -> int:
         """The number of baskets, those with only rare items included."""
-        return self._members.select(*self._basket).distinct().count()
+        large = (members.select(*self._basket).distinct().count() for members in self._loose)
+        return self._arrays.count() + sum(large)
 
     def frequent_pairs(self) -> DataFrame:
         """The pairs found together in enough baskets."""
-        return self._frequent(self._meetings, "a", "b")
+        return self._frequent(self._arrays, self._loose_pairs, "a", "b")
 
     def frequent_triples(self, pairs: DataFrame) -> DataFrame:
         """The triples found together in enough baskets, given all the frequent ``pairs``."""
+        width = _width(self._arrays)
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        partners = self._deal(pairs, ["a"], width, every_lane).hint("shuffle_hash")
         # Within a basket, only items that are frequent with ``a`` can extend it.
-        extensions = self._meetings.join(pairs, ["a", "b"], "left_semi")
-        return self._frequent(self._combine(extensions, "b", "c"), "a", "b", "c")
+        extensions = (
+            self._deal(_tails(self._arrays, "a", at_least=2), ["a"], width, _any_lane())
+            .withColumn("tail", F.monotonically_increasing_id())
+            .withColumn("b", F.explode("later"))
+            .join(partners, ["shard", "a", "b"], "left_semi")
+        )
+        arrays = _gather(extensions, ["shard", "tail"], "b", kept=["a"], at_least=2)
+        loose = [
+            self._combine(met.join(pairs, ["a", "b"], "left_semi"), "b", "c")
+            for met in self._loose_pairs
+        ]
+        return self._frequent(arrays, loose, "a", "b", "c")
 
     def describe(self, sets: DataFrame, *codes: str) -> DataFrame:
         """Add ``<code>_label`` and ``<code>_support`` for each of the named code columns."""
@@ -65,12 +105,84 @@ class Baskets:
             sets = sets.join(self.items.withColumnsRenamed(names), code, "left")
         return sets
 
+    @cached_property
+    def _loose_pairs(self) -> list[DataFrame]:
+        frequent = self.items.select(F.col("code").alias("a"))
+        pruned = (members.join(frequent, "a", "left_semi") for members in self._loose)
+        return [self._combine(members, "a", "b") for members in pruned]
+
     def _combine(self, rows: DataFrame, first: str, second: str) -> DataFrame:
         """Each choice of two values of ``first`` among rows that agree in all other columns."""
         rows = materialize(rows)
         group, others = rows.drop(first).columns, rows.withColumnRenamed(first, second)
         return blocked_join(rows, others, group, self._block_rows).where(f"{first} < {second}")
 
-    def _frequent(self, seen: DataFrame, *codes: str) -> DataFrame:
-        counts = seen.groupBy(*codes).agg(F.count("*").alias("baskets"))
-        return counts.where(F.col("baskets") >= self._min_baskets)
+    def _deal(self, rows: DataFrame, prefix: Sequence[str], width: int, lane: Column) -> DataFrame:
+        """Partition by ``shard``: that of a prefix, and of a ``lane`` among those of its ``a``."""
+        return (
+            rows.join(self._common, "a", "left")
+            .fillna(1, ["lanes"])
+            .withColumn("shard", lane)
+            .withColumn("shard", F.pmod(F.hash(*prefix, "shard"), width))
+            .repartitionById(width, "shard")
+        )
+
+    def _frequent(self, arrays: DataFrame, loose: list[DataFrame], *codes: str) -> DataFrame:
+        """Count the sets that end in two members of ``arrays``, and those spelled out ``loose``."""
+        *prefix, last = codes
+        singly = (sets.select(*prefix, F.array(last).alias("later")) for sets in loose)
+        tails = stack([_tails(arrays, prefix[-1]), *singly])
+        is_frequent = F.col("baskets") >= self._min_baskets
+        return (
+            self._deal(tails, prefix, _width(arrays), _any_lane())
+            .withColumn(last, F.explode("later"))
+            .groupBy("shard", *codes)
+            .agg(F.count("*").alias("baskets"), F.max("lanes").alias("lanes"))
+            .where(is_frequent | (F.col("lanes") > 1))
+            .groupBy(*codes)
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(is_frequent)
+        )
+
+
+def _codes(items: DataFrame, labels: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The ``number`` of each label, rarest first, and that of each item's label."""
+    if labels is None:
+        codes = number_keys(items, "uses")
+        return codes, codes
+    labelled = items.withColumnRenamed("key", "item").join(labels.toDF("item", "key"), "item")
+    uses = materialize(labelled.groupBy("key").agg(F.sum("uses").alias("uses")))
+    codes = number_keys(uses, "uses")
+    return codes, labelled.join(codes, "key").selectExpr("item AS key", "number")
+
+
+def _gather(
+    rows: DataFrame, group: Sequence[str], code: str, kept: Sequence[str] = (), at_least: int = 1
+) -> DataFrame:
+    """The distinct codes of each group as sorted ``members``, beside the ``kept`` columns."""
+    members = F.sort_array(F.collect_set(code)).alias("members")
+    arrays = rows.groupBy(*group, *kept).agg(members).drop(*group)
+    return materialize(arrays.where(F.size("members") >= at_least))
+
+
+def _tails(arrays: DataFrame, code: str, at_least: int = 1) -> DataFrame:
+    """Each member as ``code``, with the ``later`` ones of its array."""
+    kept = arrays.drop("members").columns
+    later = F.slice("members", F.col("at") + 2, F.size("members") - F.col("at") - 1)
+    return (
+        arrays.select("*", F.posexplode("members").alias("at", code))
+        .where(F.col("at") + at_least < F.size("members"))
+        .select(*kept, code, later.alias("later"))
+    )
+
+
+def _width(arrays: DataFrame) -> int:
+    size = F.size("members").cast("bigint")
+    sets = arrays.agg(total(size * (size - 1))).first()[0] // 2
+    spark = arrays.sparkSession
+    return max(full_width(spark), width_for(spark, sets, SETS_PER_TASK))
+
+
+def _any_lane() -> Column:
+    """Many tails of a common item are alike in all but where they lie, so that picks their lane."""
+    return F.spark_partition_id() % F.col("lanes")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
-from playledger.operators.balance import BLOCK_ROWS, salted_left_join
+from playledger.operators.balance import BLOCK_ROWS
 from playledger.operators.baskets import Baskets
 from playledger.operators.keys import stack, top_per_group
 from playledger.operators.set_similarity import similar_sets
@@ -71,9 +71,8 @@ def artist_association_rules(
     ``confidence`` is how often the rule holds, and ``lift`` how much more often than chance.
     """
     inputs = Inputs(spark, location)
-    heard = _daily_plays(inputs).select(*_LISTENING_DAY, "track_id").distinct()
-    plays = salted_left_join(heard, inputs.table(TRACKS), ["track_id"], like=inputs.track_plays())
-    baskets = Baskets(plays, _LISTENING_DAY, "artist_id", min_baskets, block_rows)
+    plays, artists = _daily_plays(inputs), inputs.table(TRACKS).select("track_id", "artist_id")
+    baskets = Baskets(plays, _LISTENING_DAY, "track_id", min_baskets, block_rows, labels=artists)
     pairs = materialize(baskets.frequent_pairs())
 
     # In every rule ``a`` follows from ``b``, or from ``b`` and ``c``.

@@ -8,6 +8,8 @@ from functools import cache
 
 import pytest
 
+from playledger.jobs import JOBS
+from tests import support
 from tests.support import at, play, shuffled, tasks_of_job, write_inputs
 
 PLAY_COUNT = 10_000
@@ -35,3 +37,14 @@ def scattered(tmp_path_factory) -> str:
 
 def test_embeddings_do_not_move_their_counts_in_every_iteration(spark, scattered):
     assert shuffled(tasks_of_job(spark, "track_session_embeddings", scattered)) < 12 * PLAY_COUNT
+
+
+def test_rules_do_not_move_rare_sets_of_artists(spark, scattered):
+    tasks = tasks_of_job(spark, "artist_association_rules", scattered, min_baskets=7)
+    assert shuffled(tasks) < 8 * PLAY_COUNT
+
+
+def test_sets_of_common_artists_are_added_up_across_lanes(spark, small_sample, monkeypatch):
+    monkeypatch.setattr("playledger.operators.baskets.BASKETS_PER_LANE", 25)
+    rules = JOBS["artist_association_rules"](spark, small_sample)
+    support.assert_matches_sql(rules, "artist_association_rules", small_sample)
