@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import epoch_seconds, seconds_between
-from playledger.operators.balance import is_balanced
+from playledger.operators.balance import is_balanced, salted_left_join
 from playledger.operators.sequences import cell_of, with_chain_number, with_lookahead_slices
+from playledger.runtime import ROWS_PER_SORT, width_for
 from playledger.tables import PLAYS
 
 SESSION_GAP_SECONDS = 1800
@@ -36,21 +37,33 @@ def session_cells(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     )
 
 
-def session_tracks(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One span per ``track_id`` and ``session_number``, which counts a listener's from 1."""
+def session_tracks(
+    plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, details: DataFrame | None = None
+) -> DataFrame:
+    """One span per ``track_id`` and ``session_number``, which counts a listener's from 1.
+
+    The columns of ``details``, a row per ``track_id``, are added before the sessions are formed.
+    That leaves the spans where they can be rolled up by session without moving again.
+    """
+    described, track = plays, ["track_id"]
+    if details is not None:
+        described = salted_left_join(plays, details.hint("shuffle_hash"), track)
+        track = details.columns
     if is_balanced(plays, ["listener_id"]):
         in_order = Window.partitionBy("listener_id").orderBy("played_at")
         reached = F.lag("played_at").over(in_order) + F.make_dt_interval(secs=F.lit(gap_seconds))
-        flagged = plays.withColumn("after_pause", F.col("played_at") > reached)
+        width = width_for(plays.sparkSession, plays.count(), ROWS_PER_SORT)
+        by_listener = described.repartition(width, "listener_id")
+        flagged = by_listener.withColumn("after_pause", F.col("played_at") > reached)
         number = F.count_if("after_pause").over(in_order) + 1
         spans = as_spans(flagged.withColumn("session_number", number), "played_at")
     else:
-        spans = as_spans(plays, "played_at")
         key = ["listener_id", "cell"]
-        numbers = session_cells(spans, gap_seconds).select(*key, "session_number")
+        cells = session_cells(as_spans(plays, "played_at"), gap_seconds)
         cell = cell_of(epoch_seconds(F.col("first")), gap_seconds)
-        spans = merge_spans(spans, cell, "track_id").join(numbers, key)
-    return merge_spans(spans, "session_number", "track_id")
+        spans = merge_spans(as_spans(described, "played_at"), cell, *track)
+        spans = spans.join(cells.select(*key, "session_number"), key)
+    return merge_spans(spans, "session_number", *track)
 
 
 def with_next_plays(

@@ -25,10 +25,10 @@ def listening_sessions(
     """
     inputs = Inputs(spark, location)
     session = ["listener_id", "session_number"]
+    details = inputs.table(TRACKS).select("track_id", "artist_id", "energy")
     by_artist = (
-        session_tracks(inputs.track_plays(), gap_seconds)
+        session_tracks(inputs.track_plays(), gap_seconds, details)
         .withColumn("session_number", F.col("session_number").cast("int"))
-        .join(inputs.table(TRACKS), "track_id", "left")
         .groupBy(*session, "artist_id")
         .agg(
             F.min(F.struct("first", "track_id")).alias("opening"),

@@ -18,6 +18,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A task costs about as much to start as this many rows cost to process.
 _LEAST_ROWS_PER_TASK = 5000
 
+# The most narrow rows that a task is usually given.
+ROWS_PER_TASK = 1_000_000
+
+# A task can sort this many rows several times over in some 200 MB.
+ROWS_PER_SORT = 250_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -89,7 +95,7 @@ def full_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def width_for(spark: SparkSession, rows: int, rows_per_task: int = 1_000_000) -> int:
+def width_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many partitions to give ``rows`` ahead of a step that multiplies them or is heavy on CPU.
 
     Adaptive execution sizes partitions by their bytes alone, and would give such a step too few.

@@ -48,3 +48,7 @@ def test_sets_of_common_artists_are_added_up_across_lanes(spark, small_sample, m
     monkeypatch.setattr("playledger.operators.baskets.BASKETS_PER_LANE", 25)
     rules = JOBS["artist_association_rules"](spark, small_sample)
     support.assert_matches_sql(rules, "artist_association_rules", small_sample)
+
+
+def test_sessions_move_each_play_only_twice(spark, scattered):
+    assert shuffled(tasks_of_job(spark, "listening_sessions", scattered)) < 2.5 * PLAY_COUNT
