@@ -4,18 +4,19 @@ The changes are meant for ``Warehouse.commit``. Computed again after that commit
 nothing, which is what makes every load safe to repeat.
 """
 
+import dataclasses
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.feeds import PLAY_FEED, TOP_LIST_FEED
 from playledger.functions.times import LISTENING_ZONE, day_of, utc_to_local
+from playledger.operators.balance import balanced_width, colocate
 from playledger.operators.flatten import flatten
-from playledger.operators.history import Reentry, merge_changes, stamp_validity
+from playledger.operators.history import Reentry, find_stays, merge_changes, stamp_validity
 from playledger.operators.keys import absent_rows, join_summary, like_any, stack
-from playledger.runtime import materialize, scratch_path
+from playledger.runtime import ROWS_PER_SORT, materialize, scratch_path
 from playledger.sources.inputs import Inputs
 from playledger.sources.warehouse import Change, Warehouse, append, partitions_of, replace
 from playledger.tables import (
@@ -23,6 +24,7 @@ from playledger.tables import (
     CLOSED_PARTITION,
     CORE_TABLES,
     LIST_KEY,
+    LIST_LENGTH,
     LISTENER_BUCKET,
     LISTENER_BUCKETS,
     PLAYS,
@@ -38,7 +40,7 @@ from playledger.tables import (
 LISTED_LISTENERS = 500
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Listeners:
     """Some listeners: a ``condition`` that all their rows meet, and the buckets they are in.
 
@@ -118,7 +120,13 @@ def unlogged(warehouse: Warehouse, log: Table, events: DataFrame, time: str) ->
 
 def quarantine(warehouse: Warehouse, rejected: Iterable[DataFrame]) -> Change:
     """Set aside the rejects of any number of feeds."""
-    return append(QUARANTINE, not_stored(warehouse, QUARANTINE, stack(rejected)))
+    faults = stack(rejected)
+    if warehouse.layout(QUARANTINE):
+        # Keys are compared first, so that a repeated run moves no payloads that are stored already.
+        unknown = materialize(not_stored(warehouse, QUARANTINE, faults.select(*QUARANTINE.key)))
+        faults = faults.where(like_any(unknown, "feed", "response_id"))
+        return append(QUARANTINE, faults.join(unknown, list(QUARANTINE.key), "left_semi"))
+    return append(QUARANTINE, faults)
 
 
 def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_ZONE) -> Change:
@@ -132,6 +140,11 @@ def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_Z
     return append(PLAYS, unlogged(warehouse, PLAYS, localised, "played_at"))
 
 
+def by_owner(lists: DataFrame) -> DataFrame:
+    """Parsed top lists, partitioned so that dropping repeats and stale lists moves them once."""
+    return colocate(lists, LIST_KEY, rows_per_task=ROWS_PER_SORT // LIST_LENGTH)
+
+
 def flag_stale_lists(warehouse: Warehouse, lists: DataFrame, owners: Listeners) -> DataFrame:
     """Add ``is_stale``: the history already reflects a list of that listener and range as new.
 
@@ -157,28 +170,59 @@ def staged_rows(lists: DataFrame) -> DataFrame:
     return RANKING_STAGE.conform(stamp_validity(flatten(lists, TOP_LIST_FEED)))
 
 
+def merge_staged(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    lists: DataFrame,
+    reentry: Reentry = Reentry.DROP,
+    owners: Listeners | None = None,
+) -> list[Change]:
+    """Find the stays in the ``staged`` rows of ``lists``, and merge them into the history.
+
+    Unless a listener is too large for that, staged and stored rows are shuffled just once, by
+    listener, and then merged and written by the same task.
+    """
+    history = _history_of(warehouse, owners or Listeners.everyone())
+    listeners = stack(rows.select("listener_id") for rows in (history, staged))
+    if width := balanced_width(listeners, ["listener_id"], ROWS_PER_SORT):
+        stays = find_stays(staged.repartition(width, "listener_id"))
+    else:
+        stays = materialize(find_stays(colocate(staged, LIST_KEY)))
+    return merge_rankings(warehouse, stays, lists, reentry, owners, width)
+
+
 def merge_rankings(
     warehouse: Warehouse,
     stays: DataFrame,
     lists: DataFrame,
     reentry: Reentry = Reentry.DROP,
     owners: Listeners | None = None,
+    width: int | None = None,
 ) -> list[Change]:
     """Close and open history rows for the ``stays`` found in ``lists``, and mark those applied.
 
     Given the lists' ``owners``, only their rows are merged and only their buckets are rewritten.
+    Stays that lie in ``width`` partitions by listener are not moved again.
     """
     owners = owners or Listeners.everyone()
-    current = owners.partitions(["current"])
-    history = warehouse.read(RANKINGS, [*current, CLOSED_PARTITION]).where(owners.condition)
-    changed = merge_changes(history, stays, reentry)
+    history = _history_of(warehouse, owners)
+    if width:
+        history = history.repartition(width, "listener_id")
+    changed = merge_changes(history, stays, reentry, whole_slots=bool(width))
+    merge = warehouse.rewrite(RANKINGS, owners.partitions(["current"]), owners.condition, changed)
     marked = warehouse.read(APPLIED_LISTS).where(owners.condition)
     return [
-        warehouse.rewrite(RANKINGS, current, owners.condition, changed),
+        # Partitions and buckets come from the same hash, so a task has only a bucket or two.
+        dataclasses.replace(merge, is_clustered=bool(width)),
         append(APPLIED_LISTS, absent_rows(applied_marks(lists), marked, APPLIED_LISTS.key)),
     ]
 
 
+def _history_of(warehouse: Warehouse, owners: Listeners) -> DataFrame:
+    partitions = [*owners.partitions(["current"]), CLOSED_PARTITION]
+    return warehouse.read(RANKINGS, partitions).where(owners.condition)
+
+
 def applied_marks(lists: DataFrame) -> DataFrame:
     """The record that the history reflects ``lists``, empty and unchanged ones too."""
     fetched = lists.withColumnRenamed("fetched_at", "applied_until")

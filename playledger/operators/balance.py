@@ -9,12 +9,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.constants import constant_map
 from playledger.operators.keys import broadcast_if_small, stack
-from playledger.runtime import full_width, materialize, width_for
+from playledger.runtime import ROWS_PER_SORT, ROWS_PER_TASK, full_width, materialize, width_for
 
 # How many times its fair share of the rows a partition may get.
 TOLERATED_EXCESS = 2
@@ -37,7 +37,7 @@ class _Spread:
     shares: dict[int, int]
 
 
-def _measure(rows: DataFrame, key: Sequence[str]) -> _Spread:
+def _measure(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> _Spread:
     def power_of_two(least: int) -> int:
         return 2 ** math.ceil(math.log2(max(least, _LEAST_PARTITIONS)))
 
@@ -45,7 +45,7 @@ def _measure(rows: DataFrame, key: Sequence[str]) -> _Spread:
     buckets = power_of_two(full_width(rows.sparkSession))
     counts = rows.groupBy(F.pmod(F.hash(*key), buckets)).count().collect()
     total = sum(count for _, count in counts)
-    width = min(buckets, power_of_two(width_for(rows.sparkSession, total)))
+    width = min(buckets, power_of_two(width_for(rows.sparkSession, total, rows_per_task)))
     sizes = Counter()
     for bucket, count in counts:
         sizes[bucket % width] += count * width / total
@@ -58,13 +58,29 @@ def is_balanced(rows: DataFrame, group: Sequence[str]) -> bool:
     return not _measure(rows, group).shares
 
 
-def colocate(rows: DataFrame, group: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def balanced_width(rows: DataFrame, group: Sequence[str], rows_per_task: int) -> int | None:
+    """A fitting power of two of partitions for a shuffle by ``group``; none if it is uneven."""
+    spread = _measure(rows, group, rows_per_task)
+    return None if spread.shares else spread.width
+
+
+def colocate(
+    rows: DataFrame,
+    group: Sequence[str],
+    like: DataFrame | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Partition by ``group`` if that is balanced, so that no finer grouping shuffles again.
 
     ``like`` is measured in the place of rows that are costly to compute twice.
     """
-    spread = _measure(rows if like is None else like, group)
-    return rows if spread.shares else rows.repartition(spread.width, *group)
+    width = balanced_width(rows if like is None else like, group, rows_per_task)
+    return rows.repartition(width, *group) if width else rows
+
+
+def _lanes(spread: _Spread, key: Sequence[str]) -> Column:
+    partition = F.pmod(F.hash(*key), spread.width)
+    return F.coalesce(constant_map(spread.shares, "int")[partition], F.lit(1))
 
 
 def salted_left_join(
@@ -79,8 +95,7 @@ def salted_left_join(
     spread = _measure(rows if like is None else like, key)
     if not spread.shares:
         return rows.join(other, list(key), "left")
-    partition = F.pmod(F.hash(*key), spread.width)
-    lanes = F.coalesce(constant_map(spread.shares, "int")[partition], F.lit(1))
+    lanes = _lanes(spread, key)
     laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return laned.join(copied, [*key, "_lane"], "left").drop("_lane")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import OPEN_END, day_of, wall_clock
-from playledger.operators.keys import absent_rows, first_per_key
+from playledger.operators.keys import absent_rows, first_per_key, stack
 from playledger.operators.sequences import with_total_before
 from playledger.tables import SLOT
 
@@ -127,16 +127,49 @@ def merge_changes(
     reentry: Reentry = Reentry.DROP,
     slot: Sequence[str] = SLOT,
     value: str = "track_id",
+    whole_slots: bool = False,
 ) -> DataFrame:
     """What takes the place of the current rows of ``history`` once ``stays`` are merged in.
 
     These are the formerly current rows, closed where they were replaced, and the new versions.
-    Rows that were closed before never change and are left out. Reads ``stays`` twice.
+    Rows that were closed before never change and are left out. Reads ``stays`` twice, unless both
+    frames are partitioned alike, into ``whole_slots``: those are merged where they lie.
     """
+    if whole_slots:
+        return _merge_in_place(history, stays, Reentry(reentry), slot, value)
     kept = close_replaced(history.where("is_current"), stays, slot, value)
     return kept.unionByName(new_versions(history, stays, reentry, slot, value))
 
 
+def _merge_in_place(
+    history: DataFrame, stays: DataFrame, reentry: Reentry, slot: Sequence[str], value: str
+) -> DataFrame:
+    """``close_replaced`` and ``new_versions`` in one sort, which puts a value's rows together."""
+    is_stored, is_current, is_first = F.col("is_stored"), F.col("is_current"), F.col("is_first")
+    if reentry is Reentry.DROP:
+        stored, is_known = history, F.col("recurs")
+    else:
+        stored, is_known = history.where(is_current), F.col("recurs") & is_first
+    incoming = stays.select(*history.columns, "response_id", F.isnull("previous").alias("is_first"))
+    by_value = Window.partitionBy(*slot).orderBy(value, is_stored.desc(), *SNAPSHOT_ORDER)
+    whole_slot = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_stay = F.when(is_first, F.struct(value, "valid_from", "valid_to", is_current))
+    neighbours = {
+        "stay": F.first(first_stay, ignorenulls=True).over(whole_slot),
+        "recurs": F.coalesce(F.lag(value).over(by_value) == F.col(value), F.lit(False)),
+    }
+    closed_at = F.when(is_stored, _replaced_at(F.col(value), F.col("stay"), value))
+    return (
+        stack([stored, incoming])
+        .withColumn("is_stored", is_first.isNull())
+        .withColumns(neighbours)
+        .where(F.when(is_stored, is_current).otherwise(~is_known))
+        .withColumn("is_current", is_current & closed_at.isNull())
+        .withColumn("valid_to", F.coalesce(closed_at, "valid_to"))
+        .select(*history.columns)
+    )
+
+
 def with_version(stays: DataFrame, slot: Sequence[str] = SLOT) -> DataFrame:
     """Number each slot's stays from 1 in the column ``version``. Reads ``stays`` twice."""
     day = day_of(F.col("valid_from"))

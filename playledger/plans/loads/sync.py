@@ -11,14 +11,14 @@ from playledger import feeds, loading
 from playledger.enrichment import DimensionSteps, from_catalog, from_descriptions
 from playledger.feeds import Feed
 from playledger.functions.times import LISTENING_ZONE
-from playledger.operators.balance import colocate
 from playledger.operators.dimensions import named_tracks
 from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
-from playledger.operators.history import Reentry, find_stays
+from playledger.operators.history import Reentry
 from playledger.operators.keys import flag_matches, stack
 from playledger.plans.loads.dimensions import wanted_tracks
 from playledger.plans.rankings.report import TRACK_SUMMARY, publish_top_50, track_details
-from playledger.runtime import cached, in_parallel, materialize
+from playledger.runtime import in_parallel
+from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
 from playledger.sources.service import CallPolicy, Catalog, Service, archive_service, open_catalog
 from playledger.sources.warehouse import Change, Warehouse, replace
@@ -45,8 +45,8 @@ def sync(
     """
     used = fact_feeds if catalog else (*fact_feeds, *feeds.CATALOG_FEEDS)
     checked = in_parallel(landed.spark, lambda feed: find_faults(landed.parsed(feed), feed), used)
-    with cached(*checked):
-        run = Run(warehouse, dict(zip(used, checked, strict=True)), zone, reentry)
+    with spooled(*checked) as responses:
+        run = Run(warehouse, dict(zip(used, responses, strict=True)), zone, reentry)
         if catalog:
             run.load(from_catalog(warehouse, run.wanted_tracks(), catalog), after_step)
         else:
@@ -103,7 +103,7 @@ class Run:
     def stage_lists(self) -> list[Change]:
         if feeds.TOP_LIST_FEED not in self._responses:
             return []
-        lists = once(readable(self._responses[feeds.TOP_LIST_FEED]))
+        lists = once(loading.by_owner(readable(self._responses[feeds.TOP_LIST_FEED])))
         fresh = loading.fresh_lists(self._warehouse, lists, self._owners)
         return [replace(RANKING_STAGE, loading.staged_rows(fresh))]
 
@@ -111,9 +111,8 @@ class Run:
         if feeds.TOP_LIST_FEED not in self._responses:
             return []
         lists = readable(self._responses[feeds.TOP_LIST_FEED])
-        staged = colocate(self._warehouse.read(RANKING_STAGE), LIST_KEY)
-        stays = materialize(find_stays(staged))
-        return loading.merge_rankings(self._warehouse, stays, lists, self._reentry, self._owners)
+        staged = self._warehouse.read(RANKING_STAGE)
+        return loading.merge_staged(self._warehouse, staged, lists, self._reentry, self._owners)
 
     def append_plays(self) -> list[Change]:
         if feeds.PLAY_FEED not in self._responses:
@@ -132,10 +131,16 @@ def change_report(
     def count(name: str, figure: str, rows: DataFrame) -> DataFrame:
         return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(figure))
 
-    was_current = before.read(RANKINGS).where("is_current")
-    now_closed = after.appended_since(before, RANKINGS).where("NOT is_current")
-    closed = was_current.join(now_closed, [*RANKINGS.key, "valid_from"], "left_semi")
-    counts = [count("rankings", "rows_closed", closed)]
+    def current_by_list(state: Warehouse, name: str) -> DataFrame:
+        current = state.read(RANKINGS).where("is_current")
+        return current.groupBy(*opened_by).agg(F.count("*").alias(name))
+
+    # A load only opens rows from lists newer than all stored ones, and removes none. So the rows it
+    # closed are those that the stored lists have lost among their current ones.
+    opened_by = [*LIST_KEY, "valid_from"]
+    lists = current_by_list(before, "was").join(current_by_list(after, "still"), opened_by, "left")
+    closed = F.sum(F.col("was") - F.zeroifnull("still")).alias("rows_closed")
+    counts = [lists.agg(F.lit("rankings").alias("table_name"), closed)]
     states = {name: (before.read(table), after.read(table)) for name, table in CORE_TABLES.items()}
     for name, (old, new) in (states | others).items():
         counts += [count(name, "rows_before", old), count(name, "rows_after", new)]

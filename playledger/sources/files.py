@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from playledger.runtime import in_parallel, scratch_path
+
+# Small row groups let all cores share the reading, however few tasks wrote the files.
+_SPOOL_FORMAT = {"compression": "zstd", "parquet.block.size": 4 * 1024 * 1024}
 
 
 class Folder:
@@ -48,3 +55,23 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+@contextmanager
+def spooled(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """Compute frames once, into a new scratch folder that is removed again after the block.
+
+    Unlike a cache, its Parquet files compress text and arrays, and are read column by column.
+    """
+    spark = frames[0].sparkSession
+    scratch = Folder(spark, scratch_path(spark, "spool"))
+
+    def spool(number: int) -> DataFrame:
+        rows, path = frames[number], f"{scratch.path}/{number}"
+        rows.write.options(**_SPOOL_FORMAT).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield in_parallel(spark, spool, range(len(frames)))
+    finally:
+        scratch._system.delete(scratch._new_path(scratch.path), True)

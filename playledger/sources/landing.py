@@ -32,7 +32,10 @@ _IMPORTED_LINES = Table(
 # A stream would otherwise pass over files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
-# A feed is spread over all cores if it is larger than trivial, yet less than a split per core.
+# A compressed file is read by one task, so landed files are kept short.
+_LANDED_FORMAT = {"compression": "gzip", "maxRecordsPerFile": 20_000}
+
+# A feed in few files is spread over all cores if larger than trivial, yet under a split per core.
 _TRIVIAL_BYTES = 768 * 1024
 _SPLIT_BYTES = 64 * 1024 * 1024
 
@@ -91,10 +94,11 @@ class LandingFolder(FeedFiles):
     may_misfit = True
 
     def add(self, responses: DataFrame) -> None:
-        """Land responses as new files."""
+        """Land responses as new, compressed files."""
         # Spark's default would keep only milliseconds.
         times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        responses.select(*self.feed.columns).write.options(**times).mode("append").json(self.path)
+        writer = responses.select(*self.feed.columns).write.options(**times, **_LANDED_FORMAT)
+        writer.mode("append").json(self.path)
 
     def _declare(self, reader):
         reader = reader.format("json").schema(as_ddl({**self.feed.columns, "misfit": "string"}))
@@ -123,7 +127,7 @@ def needs_spreading(responses: DataFrame) -> bool:
     scan = responses._jdf.queryExecution().analyzed().collectLeaves().head()
     size = int(str(scan.stats().sizeInBytes()))
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    return _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES
+    return _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES and 2 * len(responses.inputFiles()) <= cores
 
 
 def import_landing_folders(spark: SparkSession, landing: str, target: str) -> DataFrame:
@@ -142,8 +146,8 @@ def import_landing_folders(spark: SparkSession, landing: str, target: str) -> Da
         {"fits": F.col("misfit").isNull(), "landed_date": day_of(F.col("landed_at"))}
     )
     writer = lines.writeStream.partitionBy(*_RAW_LAYOUT).trigger(availableNow=True)
-    progress = {"checkpointLocation": f"{target}/{IMPORT_PROGRESS}"}
-    writer.start(f"{target}/{RAW_TABLE}", "parquet", **progress).awaitTermination()
+    options = {"checkpointLocation": f"{target}/{IMPORT_PROGRESS}", "compression": "zstd"}
+    writer.start(f"{target}/{RAW_TABLE}", "parquet", **options).awaitTermination()
     return raw_responses(spark, target)
 
 

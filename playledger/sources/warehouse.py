@@ -46,13 +46,15 @@ class WriteConflict(RuntimeError):
 class Change:
     """Rows to add to a table, and the partitions they replace (``None`` for all of them).
 
-    ``kept`` rows of those partitions are copied from file to file, without a shuffle.
+    ``kept`` rows of those partitions are copied from file to file, without a shuffle. Nor are
+    the others shuffled if the change ``is_clustered``: each task has rows of few partitions.
     """
 
     table: Table
     rows: DataFrame
     replaces: Collection[str] | None
     kept: DataFrame | None = None
+    is_clustered: bool = False
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -159,13 +161,16 @@ class Warehouse:
         rows = rows.withColumn(PARTITION_COLUMN, table.partition)
         if table.partitioned_by.is_fine:
             # Otherwise every task would write a small file to every partition. Large ones split.
+            if not change.is_clustered:
+                rows = rows.hint("rebalance", PARTITION_COLUMN)
             # Sorted files let a reader skip to the pages of a few listeners.
-            rows = rows.hint("rebalance", PARTITION_COLUMN)
             rows = rows.sortWithinPartitions(PARTITION_COLUMN, *table.key[:1])
         if change.kept is not None:
             kept = table.conform(change.kept)
             rows = rows.union(kept.withColumn(PARTITION_COLUMN, table.partition))
-        rows.write.partitionBy(PARTITION_COLUMN).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(PARTITION_COLUMN).parquet(
+            f"{self.root}/{folder}", compression="zstd"
+        )
 
         layout = {name: paths for name, paths in stored.items() if name not in dropped}
         for name in self._folder.names_in(folder):

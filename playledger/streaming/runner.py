@@ -16,6 +16,7 @@ from playledger.loading import insert_absent
 from playledger.operators.flatten import parse
 from playledger.operators.keys import stack
 from playledger.runtime import cached
+from playledger.sources.files import spooled
 from playledger.sources.landing import FeedFiles, needs_spreading
 from playledger.sources.warehouse import Change, Warehouse
 from playledger.tables import Partitioning, Table
@@ -97,8 +98,7 @@ class Stream:
                 progress = {whole: batch_id, partly: 0}
                 if end < datetime.max:
                     progress = {partly: (end - datetime.min) // _MICROSECOND}
-                parsed = self._parse(responses)
-                with cached(*parsed):
+                with spooled(*self._parse(responses)) as parsed:
                     warehouse.commit(*self.step(warehouse, *parsed), batches=progress)
 
     def _parts(self, batch: DataFrame, start: datetime) -> Iterator[tuple[datetime, list]]:

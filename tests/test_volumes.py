@@ -5,10 +5,18 @@ All ids, names and payloads here are made up for the tests.
 
 import random
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from playledger.feeds import TOP_LIST_FEED
 from playledger.jobs import JOBS
+from playledger.loading import open_target
+from playledger.plans.loads.sync import change_report
+from playledger.sources.files import spooled
+from playledger.sources.inputs import Inputs
+from playledger.sources.landing import LandingFolder
 from tests import support
 from tests.support import at, play, shuffled, tasks_of_job, write_inputs
 
@@ -52,3 +60,57 @@ def test_sets_of_common_artists_are_added_up_across_lanes(spark, small_sample, m
 
 def test_sessions_move_each_play_only_twice(spark, scattered):
     assert shuffled(tasks_of_job(spark, "listening_sessions", scattered)) < 2.5 * PLAY_COUNT
+
+
+ENTRY_COUNT = 30_000
+
+
+@pytest.fixture(scope="module")
+def reshuffled(tmp_path_factory) -> str:
+    """Three hundred stored top lists, each followed by two that change every rank."""
+    listeners = range(ENTRY_COUNT // 100)
+    stored = [
+        support.ranking(f"t{(listener + rank) % 200}", rank, at(), listener_id=listener)
+        for listener in listeners
+        for rank in range(1, 51)
+    ]
+    lists = [
+        support.response(
+            TOP_LIST_FEED,
+            2 * listener + day,
+            support.ids(*(f"t{(listener + rank + day) % 200}" for rank in range(1, 51))),
+            listener_id=listener,
+            fetched_at=at(days=day),
+        )
+        for listener in listeners
+        for day in (1, 2)
+    ]
+    tracks = [{"track_id": f"t{track}", "name": long_text(track, 2000)} for track in range(200)]
+    tables = {"stored_rankings": stored, "top_list_responses": lists, "stored_tracks": tracks}
+    return write_inputs(tmp_path_factory.mktemp("reshuffled"), **tables)
+
+
+def test_the_report_of_a_run_moves_no_rankings(spark, reshuffled, target):
+    before = open_target(Inputs(spark, reshuffled), target)
+    JOBS["top_tracks_load"](spark, reshuffled, target=target)
+    with support.task_metrics(spark) as tasks:
+        report = change_report(before, open_target(Inputs(spark, reshuffled), target))
+        assert ("rankings", 15_000, 30_000, 15_000, 45_000) in support.rows_of(report)
+    assert shuffled(tasks) < ENTRY_COUNT / 10
+    assert "track_id" not in support.plan_of(report)
+
+
+def test_landed_files_are_compressed(spark, reshuffled, tmp_path):
+    responses = Inputs(spark, reshuffled).responses(TOP_LIST_FEED)
+    folder = LandingFolder(spark, TOP_LIST_FEED, str(tmp_path / TOP_LIST_FEED.name))
+    folder.add(responses)
+    assert support.rows_of(folder.read()) == support.rows_of(responses)
+    text = sum(len(payload) for (payload,) in support.rows_of(responses, "payload"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < text / 3
+
+
+def test_spooled_rows_are_removed_after_their_block(spark):
+    with spooled(spark.range(3)) as (rows,):
+        assert support.rows_of(rows) == [(0,), (1,), (2,)]
+        (folder,) = {Path(urlparse(file).path).parents[1] for file in rows.inputFiles()}
+    assert folder.parent.exists() and not folder.exists()
