@@ -13,6 +13,7 @@ import pytest
 from playledger.feeds import TOP_LIST_FEED
 from playledger.jobs import JOBS
 from playledger.loading import open_target
+from playledger.operators.factors import factorize
 from playledger.plans.loads.sync import change_report
 from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
@@ -62,6 +63,14 @@ def test_sessions_move_each_play_only_twice(spark, scattered):
     assert shuffled(tasks_of_job(spark, "listening_sessions", scattered)) < 2.5 * PLAY_COUNT
 
 
+def test_further_iterations_move_vectors_but_no_counts(spark):
+    counts = spark.range(10_000).selectExpr("id div 100 AS row", "id % 100 AS column", "2 AS count")
+    with support.task_metrics(spark) as tasks:
+        factors = factorize(counts, 4)
+    assert shuffled(tasks) < 5 * 10_000
+    assert set(support.rows_of(factors.rows.union(factors.columns), "entries")) == {(100,)}
+
+
 ENTRY_COUNT = 30_000
 
 
