@@ -1,14 +1,18 @@
 """Looking ids up in the catalog service from Spark tasks, within the service's limits."""
 
 import json
+import math
 import re
 import time
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pandas as pd
-import pyarrow.dataset as arrow
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +47,24 @@ ENDPOINTS = (TRACK_ENDPOINT, FEATURE_ENDPOINT, ARTIST_ENDPOINT, ALBUM_ENDPOINT)
 
 _ANSWER_ARRAYS = {endpoint.kind: endpoint.feed.array for endpoint in ENDPOINTS}
 
+# An archive of descriptions is kept in files of this many, of which a call reads one or two.
+ARCHIVE_FILE_ROWS = 5000
+
 # Takes rows with the ids to ask each of some endpoints for, and returns a typed entry per id found.
 Catalog = Callable[[Mapping[Endpoint, DataFrame]], dict[Endpoint, DataFrame]]
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the service may be pressed. The pause doubles after each failed attempt."""
+    """How hard the service may be pressed. The pause doubles after each failed attempt.
+
+    A task saves its answers after about ``calls_per_task`` calls, so a lost one repeats no more.
+    """
 
     max_concurrent: int = 8
     attempts: int = 4
     pause_seconds: float = 0.5
+    calls_per_task: int = 2000
 
 
 def plan_calls(wanted: Mapping[Endpoint, DataFrame]) -> DataFrame:
@@ -119,8 +130,19 @@ def call_service(calls: DataFrame, service: Service, policy: CallPolicy) -> Data
         "kind string, response_id bigint, ids array<string>, "
         "fetched_at timestamp_ntz, landed_at timestamp_ntz, payload string"
     )
-    # Each task makes one call at a time, so the number of partitions caps the concurrency.
-    return materialize(calls.repartition(policy.max_concurrent).mapInPandas(answer, schema))
+    calls = materialize(calls)
+    most_per_wave = policy.max_concurrent * policy.calls_per_task
+    waves = max(1, math.ceil(calls.count() / most_per_wave))
+    # Runs of neighbouring calls stay together, as their ids lie close in the service's index.
+    wave_of_call = F.floor(F.col("response_id") / math.ceil(policy.calls_per_task / 10)) % waves
+
+    def make(wave: int) -> DataFrame:
+        # Each task makes one call at a time, so the number of partitions caps the concurrency.
+        order = ("kind", "response_id")
+        dealt = calls.where(wave_of_call == wave).repartitionByRange(policy.max_concurrent, *order)
+        return materialize(dealt.sortWithinPartitions(*order).mapInPandas(answer, schema))
+
+    return stack(map(make, range(waves)))
 
 
 def answers_to(calls: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -156,8 +178,8 @@ def _landed_catalog(landed: Inputs) -> Catalog:
 def archive_service(landed: Inputs) -> Service:
     """A service that answers each id with its earliest landed description, for offline runs.
 
-    The descriptions are written to the shared folder in checksum order and in small row groups, so
-    a call reads only the few that can hold its ids.
+    The descriptions are written to the shared folder in checksum order and in small files. A call
+    finds those that can hold its ids by bisection, so its cost does not grow with the catalog.
     """
     entries = stack(
         explode_entries(landed.parsed(endpoint.feed), endpoint.feed).select(
@@ -171,21 +193,37 @@ def archive_service(landed: Inputs) -> Service:
     )
     path = scratch_path(landed.spark, "archive")
     earliest = first_per_key(entries, ["kind", "id"], FETCH_ORDER).drop(*FETCH_ORDER)
-    writer = earliest.orderBy("kind", "checksum").write
-    writer.option("parquet.block.size", 256 * 1024).parquet(path)
+    in_order = earliest.orderBy("kind", "checksum")
+    in_order.write.options(maxRecordsPerFile=ARCHIVE_FILE_ROWS, compression="zstd").parquet(path)
+    extents = (
+        landed.spark.read.schema(earliest.schema)
+        .parquet(path)
+        .groupBy("kind", "_metadata.file_name")
+        .agg(F.min("checksum").alias("low"), F.max("checksum").alias("high"))
+        .collect()
+    )
     # Hadoop has names of its own for the S3 scheme.
-    archive = arrow.dataset(re.sub(r"^s3[an]:", "s3:", path), format="parquet")
+    folder = re.sub(r"^s3[an]:", "s3:", path)
+    index = {endpoint.kind: [] for endpoint in ENDPOINTS}
+    for kind, name, low, high in sorted(extents, key=lambda file: (file.low, file.high)):
+        index[kind].append((low, high, f"{folder}/{name}"))
+    last_read: dict[str, pa.Table] = {}
+
+    def descriptions(file: str, ids: list[str]) -> dict[str, str]:
+        if (rows := last_read.get(file)) is None:
+            last_read.clear()
+            rows = pq.read_table(file, columns=["id", "description"], use_threads=False)
+            last_read[file] = rows
+        asked = rows.filter(pc.is_in(rows["id"], pa.array(ids)))
+        return {row["id"]: row["description"] for row in asked.to_pylist()}
 
     def answer(kind: str, ids: list[str]) -> str:
-        checksums = [zlib.crc32(id_.encode()) for id_ in ids]
-        is_asked = (
-            (arrow.field("kind") == kind)
-            & (arrow.field("checksum") >= min(checksums))
-            & (arrow.field("checksum") <= max(checksums))
-            & arrow.field("id").isin(ids)
-        )
-        rows = archive.to_table(["id", "description"], filter=is_asked, use_threads=False)
-        known = {row["id"]: row["description"] for row in rows.to_pylist()}
+        files, needed, known = index[kind], set(), {}
+        for checksum in (zlib.crc32(id_.encode()) for id_ in ids):
+            first = bisect_left(files, checksum, key=lambda file: file[1])
+            needed.update(files[first : bisect_right(files, checksum, key=lambda file: file[0])])
+        for _, _, file in sorted(needed):
+            known |= descriptions(file, ids)
         entries = f"[{','.join(known.get(id_, 'null') for id_ in ids)}]"
         array = _ANSWER_ARRAYS[kind]
         return f'{{"{array}":{entries}}}' if array else entries

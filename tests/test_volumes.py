@@ -10,11 +10,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from playledger.feeds import TOP_LIST_FEED
+from playledger.feeds import TOP_LIST_FEED, TRACK_FEED
 from playledger.jobs import JOBS
 from playledger.loading import open_target
 from playledger.operators.factors import factorize
 from playledger.plans.loads.sync import change_report
+from playledger.sources import service
 from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import LandingFolder
@@ -71,6 +72,23 @@ def test_further_iterations_move_vectors_but_no_counts(spark):
     assert set(support.rows_of(factors.rows.union(factors.columns), "entries")) == {(100,)}
 
 
+def test_lookups_go_in_short_tasks_through_an_archive_of_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(service, "ARCHIVE_FILE_ROWS", 70)
+    known = [f"t{number}" for number in range(0, 900, 2)]
+    described = [support.response(TRACK_FEED, 1, support.ids(*known))]
+    location = write_inputs(tmp_path, track_responses=described)
+    wanted = spark.range(900).selectExpr("concat('t', id) AS track_id")
+    calls = service.call_service(
+        service.plan_calls({service.TRACK_ENDPOINT: wanted}),
+        service.archive_service(Inputs(spark, location)),
+        service.CallPolicy(2, calls_per_task=3),
+    )
+    per_task = calls.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert support.rows_of(per_task, "count") == [(3,)] * 6
+    found = support.rows_of(service.answers_to(calls, service.TRACK_ENDPOINT), "track_id")
+    assert [track for (track,) in found] == sorted(known)
+
+
 ENTRY_COUNT = 30_000
 
 
