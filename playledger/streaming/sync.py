@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from playledger import loading
 from playledger.enrichment import from_catalog
 from playledger.feeds import FACT_FEEDS, PLAY_FEED, TOP_LIST_FEED
-from playledger.functions.times import LISTENING_ZONE
+from playledger.functions.times import LISTENING_ZONE, day_of
 from playledger.operators.balance import salted_left_join
 from playledger.operators.dimensions import named_tracks
 from playledger.operators.flatten import flatten
 from playledger.operators.history import Reentry
-from playledger.operators.keys import absent_rows, stack
+from playledger.operators.keys import absent_rows, broadcast_if_small, like_any, stack
 from playledger.plans.rankings.report import TRACK_SUMMARY, track_details
+from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
 from playledger.sources.service import CallPolicy, Catalog, Service, open_catalog
 from playledger.sources.warehouse import Change, Warehouse
@@ -68,13 +69,23 @@ def stream_warehouse_sync(
 
 def added_facts(before: Warehouse, after: Warehouse) -> DataFrame:
     """The plays and rankings added between two states, with a few details of their tracks."""
-    key = [*RANKINGS.key, "valid_from"]
-    added = {
-        "play": after.appended_since(before, PLAYS),
-        "ranking": absent_rows(after.appended_since(before, RANKINGS), before.read(RANKINGS), key),
-    }
+    added = {"play": after.appended_since(before, PLAYS), "ranking": _added_rankings(before, after)}
     facts = stack(rows.withColumn("fact", F.lit(fact)) for fact, rows in added.items())
     details = track_details(Inputs(after.spark, after.root)).select("track_id", *TRACK_SUMMARY)
     ranking = ("time_range", "rank", "is_current", "valid_from", "valid_to")
     described = salted_left_join(facts, details, ["track_id"], like=added["play"])
     return described.select("fact", *PLAYS.columns, *ranking, *TRACK_SUMMARY)
+
+
+def _added_rankings(before: Warehouse, after: Warehouse) -> DataFrame:
+    """The rows in new files that are no copies of those in the files they replaced.
+
+    A load never removes a row, so only those are compared that start on a day which gained some.
+    """
+    new, old = after.appended_since(before, RANKINGS), before.appended_since(after, RANKINGS)
+    day = day_of(F.col("valid_from"))
+    new_days, old_days = (rows.groupBy(day.alias("valid_from")).count() for rows in (new, old))
+    has_grown = like_any(materialize(new_days.subtract(old_days)), day)
+    key = [*RANKINGS.key, "valid_from"]
+    held = old.where(has_grown).select(*key)
+    return absent_rows(new.where(has_grown), broadcast_if_small(held, held.count()), key)

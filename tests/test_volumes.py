@@ -117,6 +117,10 @@ def reshuffled(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("reshuffled"), **tables)
 
 
+def test_a_stream_moves_rankings_once_to_merge_and_once_to_report(spark, reshuffled):
+    assert shuffled(tasks_of_job(spark, "stream_warehouse_sync", reshuffled)) < 3 * ENTRY_COUNT
+
+
 def test_the_report_of_a_run_moves_no_rankings(spark, reshuffled, target):
     before = open_target(Inputs(spark, reshuffled), target)
     JOBS["top_tracks_load"](spark, reshuffled, target=target)
