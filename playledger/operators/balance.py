@@ -78,6 +78,16 @@ def colocate(
     return rows.repartition(width, *group) if width else rows
 
 
+def colocate_in_lanes(rows: DataFrame, group: Sequence[str], split_by: Sequence[str]) -> DataFrame:
+    """Partition by ``group`` and a new ``lane``, which cuts overfull partitions by ``split_by``.
+
+    Wide rows that are mostly alike within a group compress well when they travel together.
+    """
+    spread = _measure(rows, group, ROWS_PER_SORT)
+    laned = rows.withColumn("lane", F.pmod(F.hash(*split_by), _lanes(spread, group)))
+    return laned.repartition(spread.width, *group, "lane")
+
+
 def _lanes(spread: _Spread, key: Sequence[str]) -> Column:
     partition = F.pmod(F.hash(*key), spread.width)
     return F.coalesce(constant_map(spread.shares, "int")[partition], F.lit(1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.aggregates import total
 from playledger.functions.times import month_of
 from playledger.loading import open_target
+from playledger.operators.balance import colocate_in_lanes
 from playledger.operators.keys import absent_rows, require_unique_key, stack
 from playledger.plans.loads.sync import sync
 from playledger.plans.rankings.report import LIVE_REPORT, LIVE_REPORT_QUERY
@@ -21,6 +22,7 @@ from playledger.tables import (
     PLAYS,
     QUARANTINE,
     RANKING_STAGE,
+    SLOT,
     SONG_KEYS,
     UNTRACKED_PLAYS,
     Table,
@@ -73,7 +75,9 @@ def live_report_view(spark: SparkSession, location: str, *, target: str | None =
     columns = after.columns[:-1]
     change = F.when(F.col("surplus") > 0, "added").otherwise("removed")
     changes = F.explode(F.array_repeat(change, F.abs("surplus").cast("int"))).alias("change")
-    balance = before.union(after).groupBy(*columns).agg(F.sum("surplus").alias("surplus"))
+    # The report has no track id, but these two columns keep the rows of a track together.
+    readings = colocate_in_lanes(before.union(after), ["track_name", "tempo"], SLOT)
+    balance = readings.groupBy(*columns, "lane").agg(F.sum("surplus").alias("surplus"))
     return balance.select(changes, *columns)
 
 

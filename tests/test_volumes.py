@@ -140,6 +140,15 @@ def test_landed_files_are_compressed(spark, reshuffled, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < text / 3
 
 
+def test_the_live_view_moves_the_details_of_a_track_together(spark, reshuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    with support.task_metrics(session) as tasks:
+        JOBS["live_report_view"](session, reshuffled).write.format("noop").mode("append").save()
+    assert shuffled(tasks, "Bytes") < ENTRY_COUNT * 2000 / 5
+
+
 def test_spooled_rows_are_removed_after_their_block(spark):
     with spooled(spark.range(3)) as (rows,):
         assert support.rows_of(rows) == [(0,), (1,), (2,)]
