@@ -10,15 +10,17 @@ from urllib.parse import urlparse
 
 import pytest
 
-from playledger.feeds import TOP_LIST_FEED, TRACK_FEED
+from playledger.feeds import PLAY_FEED, TOP_LIST_FEED, TRACK_FEED
 from playledger.jobs import JOBS
-from playledger.loading import open_target
+from playledger.loading import open_target, quarantine
 from playledger.operators.factors import factorize
+from playledger.operators.flatten import find_faults, rejects
 from playledger.plans.loads.sync import change_report
 from playledger.sources import service
 from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import LandingFolder
+from playledger.tables import QUARANTINE
 from tests import support
 from tests.support import at, play, shuffled, tasks_of_job, write_inputs
 
@@ -154,3 +156,17 @@ def test_spooled_rows_are_removed_after_their_block(spark):
         assert support.rows_of(rows) == [(0,), (1,), (2,)]
         (folder,) = {Path(urlparse(file).path).parents[1] for file in rows.inputFiles()}
     assert folder.parent.exists() and not folder.exists()
+
+
+def test_a_repeated_run_moves_no_payloads_that_are_quarantined(spark, tmp_path, target):
+    # Deliberately unreadable payloads, made up for this test.
+    polls = [support.response(PLAY_FEED, one, long_text(one, 20_000)) for one in range(20)]
+    landed = Inputs(spark, write_inputs(tmp_path / "landed", play_responses=polls))
+    warehouse = open_target(landed, target)
+    rejected = rejects(find_faults(landed.parsed(PLAY_FEED), PLAY_FEED), PLAY_FEED)
+    warehouse.commit(quarantine(warehouse, [rejected.where("response_id > 0")]))
+    with support.task_metrics(spark) as tasks:
+        warehouse.commit(quarantine(warehouse, [rejected]))
+    assert shuffled(tasks, "Bytes") < 5 * 20_000
+    stored = support.rows_of(warehouse.read(QUARANTINE), "response_id", "payload")
+    assert sorted(stored) == [(poll["response_id"], poll["payload"]) for poll in polls]
