@@ -119,6 +119,11 @@ def reshuffled(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("reshuffled"), **tables)
 
 
+def test_a_run_with_a_service_moves_staged_and_stored_rankings_once(spark, reshuffled):
+    tasks = tasks_of_job(spark, "warehouse_sync_from_service", reshuffled)
+    assert shuffled(tasks) < 2 * ENTRY_COUNT
+
+
 def test_a_stream_moves_rankings_once_to_merge_and_once_to_report(spark, reshuffled):
     assert shuffled(tasks_of_job(spark, "stream_warehouse_sync", reshuffled)) < 3 * ENTRY_COUNT
 
