@@ -1,6 +1,6 @@
 """What goes together: tracks and artists played on the same day, and listeners with like tastes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import day_of
@@ -44,16 +44,25 @@ def co_played_tracks(
     """
     plays = _daily_plays(Inputs(spark, location))
     baskets = Baskets(plays, _LISTENING_DAY, "track_id", min_baskets, block_rows)
-    pairs = baskets.describe(_rotations(baskets.frequent_pairs(), "a", "b"), "a", "b")
-    either = F.col("a_support") + F.col("b_support") - F.col("baskets")
+    pairs = _rotations(baskets.frequent_pairs(), "a", "b")
+    for code in "ab":
+        supports = baskets.items.selectExpr(f"code AS {code}", f"support AS {code}_baskets")
+        pairs = pairs.join(supports.hint("shuffle_hash"), code)
+    either = F.col("a_baskets") + F.col("b_baskets") - F.col("baskets")
     scored = pairs.select(
-        F.col("a_label").alias("track_id"),
-        F.col("b_label").alias("other_track_id"),
+        "a",
+        "b",
         F.col("baskets").alias("shared_baskets"),
         (F.col("baskets") / either).alias("similarity"),
     )
-    best_first = [F.desc("similarity"), F.desc("shared_baskets"), "other_track_id"]
-    return top_per_group(scored, ["track_id"], best_first, places).select(
+    # Ids are long and only break ties, so they are looked up for the contenders alone.
+    best_first = [F.desc("similarity"), F.desc("shared_baskets")]
+    standing = F.rank().over(Window.partitionBy("b").orderBy(*best_first))
+    contenders = scored.withColumn("standing", standing).where(F.col("standing") <= places)
+    named = baskets.describe(contenders, "a", "b").withColumnsRenamed(
+        {"b_label": "track_id", "a_label": "other_track_id"}
+    )
+    return top_per_group(named, ["b"], [*best_first, "other_track_id"], places).select(
         "track_id", "place", "other_track_id", "shared_baskets", "similarity"
     )
 

@@ -91,6 +91,11 @@ def test_lookups_go_in_short_tasks_through_an_archive_of_many_files(spark, tmp_p
     assert [track for (track,) in found] == sorted(known)
 
 
+def test_companions_do_not_move_rare_pairs_of_tracks(spark, scattered):
+    tasks = tasks_of_job(spark, "co_played_tracks", scattered, min_baskets=7)
+    assert shuffled(tasks) < 8 * PLAY_COUNT
+
+
 ENTRY_COUNT = 30_000
 
 
