@@ -124,6 +124,10 @@ def reshuffled(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("reshuffled"), **tables)
 
 
+def test_a_run_moves_staged_and_stored_rankings_once(spark, reshuffled):
+    assert shuffled(tasks_of_job(spark, "warehouse_sync", reshuffled)) < 2 * ENTRY_COUNT
+
+
 def test_a_run_with_a_service_moves_staged_and_stored_rankings_once(spark, reshuffled):
     tasks = tasks_of_job(spark, "warehouse_sync_from_service", reshuffled)
     assert shuffled(tasks) < 2 * ENTRY_COUNT
