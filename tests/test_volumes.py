@@ -3,6 +3,7 @@
 All ids, names and payloads here are made up for the tests.
 """
 
+import json
 import random
 from functools import cache
 from pathlib import Path
@@ -165,6 +166,27 @@ def test_the_live_view_moves_the_details_of_a_track_together(spark, reshuffled):
     assert shuffled(tasks, "Bytes") < ENTRY_COUNT * 2000 / 5
 
 
+PADDING = 2_000_000
+
+
+@pytest.fixture(scope="module")
+def wordy(tmp_path_factory) -> str:
+    """A hundred polls with a play and a bad entry each, and much text that no job needs."""
+    note = {"note": long_text(0, 400) * (PADDING // 100 // 400)}
+    entries = ([support.polled("t", at(hours=hour)), None] for hour in range(100))
+    payloads = (json.dumps({"items": items} | note) for items in entries)
+    polls = [support.response(PLAY_FEED, *numbered) for numbered in enumerate(payloads)]
+    return write_inputs(tmp_path_factory.mktemp("wordy"), play_responses=polls)
+
+
+def largest_read(tasks: list[dict]) -> int:
+    return max(task["Input Metrics"]["Bytes Read"] for task in tasks)
+
+
+def test_hourly_counts_do_not_read_payloads_back(spark, wordy):
+    assert largest_read(tasks_of_job(spark, "stream_hourly_artist_plays", wordy)) < PADDING / 4
+
+
 def test_spooled_rows_are_removed_after_their_block(spark):
     with spooled(spark.range(3)) as (rows,):
         assert support.rows_of(rows) == [(0,), (1,), (2,)]
