@@ -198,6 +198,10 @@ def test_streamed_sessions_do_not_read_payloads_back(spark, wordy):
     assert largest_read(tasks_of_job(spark, "stream_listening_sessions", wordy)) < PADDING / 4
 
 
+def test_the_play_stream_reads_payloads_back_only_compressed(spark, wordy):
+    assert largest_read(tasks_of_job(spark, "stream_plays", wordy)) < PADDING / 4
+
+
 def test_a_repeated_run_moves_no_payloads_that_are_quarantined(spark, tmp_path, target):
     # Deliberately unreadable payloads, made up for this test.
     polls = [support.response(PLAY_FEED, one, long_text(one, 20_000)) for one in range(20)]
