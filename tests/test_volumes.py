@@ -129,6 +129,10 @@ def test_a_run_moves_staged_and_stored_rankings_once(spark, reshuffled):
     assert shuffled(tasks_of_job(spark, "warehouse_sync", reshuffled)) < 2 * ENTRY_COUNT
 
 
+def test_a_load_of_lists_moves_staged_and_stored_rankings_once(spark, reshuffled):
+    assert shuffled(tasks_of_job(spark, "top_tracks_load", reshuffled)) < 2 * ENTRY_COUNT
+
+
 def test_a_run_with_a_service_moves_staged_and_stored_rankings_once(spark, reshuffled):
     tasks = tasks_of_job(spark, "warehouse_sync_from_service", reshuffled)
     assert shuffled(tasks) < 2 * ENTRY_COUNT
