@@ -5,9 +5,10 @@ a clique are linked to each other, like the artists credited on one track. Worki
 keeps a clique of n nodes at n rows instead of n² edges.
 """
 
+import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.balance import BLOCK_ROWS, blocked_join
@@ -17,6 +18,12 @@ from playledger.runtime import cached, materialize, width_for
 # A node or clique with more edges than this has them spread over several tasks.
 EDGES_PER_LANE = 50_000
 
+# PageRank cuts all nodes into lanes of at most this many, which bounds a hub's edges in each.
+NODES_PER_LANE = 1_500_000
+
+# The edges between two lanes are only streamed through their task, so they may be many.
+_EDGES_PER_TILE = 20_000_000
+
 # Finished levels of a search are written together once this many have piled up in the plan.
 _LEVELS_PER_CHECKPOINT = 32
 
@@ -140,34 +147,43 @@ def page_rank(
     edges: DataFrame,
     iterations: int,
     damping: float = 0.85,
-    edges_per_lane: int = EDGES_PER_LANE,
+    edges_per_lane: int = NODES_PER_LANE,
 ) -> DataFrame:
-    """Weighted PageRank: each ``node`` with its ``score``. Reads ``edges`` three times.
+    """Weighted PageRank: each ``node`` with its ``score``. Reads ``edges`` several times.
 
     An edge is a ``node``, a ``target`` and a ``weight``. A node without out-edges shares its score
     among all nodes. So each iteration hands every node the same *base* amount, and a final score is
     the sum of what reaches the node of each base after the remaining steps. The loop only follows a
     unit amount along the edges; the bases are worked out afterwards, from the totals per step.
+
+    The edges stay put, in *tiles* from one lane of nodes to another. So an iteration moves at most
+    two amounts per node and lane, however many edges there are.
     """
-    outgoing = materialize(
-        stack([nodes, edges])
-        .groupBy("node")
-        .agg(
-            F.sum("weight").alias("out_weight"),
-            (F.count("target") / edges_per_lane + 1).cast("int").alias("lanes"),
-        )
-        .withColumn("number", F.monotonically_increasing_id())
+    spark = edges.sparkSession
+    degrees = materialize(
+        stack([nodes, edges]).groupBy("node").agg(F.sum("weight").alias("out_weight"))
     )
-    links = _laned_links(edges, outgoing, damping)
-    flows = [outgoing.select("number", "lanes", F.lit(1.0).alias("amount"))]
-    lane = F.explode(F.sequence(F.lit(1), "lanes"))
-    target = F.col("target").alias("number"), F.col("target_lanes").alias("lanes")
-    amount = F.sum(F.col("amount") * F.col("share")).alias("amount")
+    for_cores = math.ceil(math.sqrt(width_for(spark, edges.count(), _EDGES_PER_TILE)))
+    lanes = max(for_cores, math.ceil(degrees.count() / edges_per_lane))
+
+    def lane(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), lanes).cast("int")
+
+    tiled = edges.withColumn("tile", lane("node") * lanes + lane("target"))
+    links = tiled.repartitionById(lanes**2, "tile")
+    share = (damping * F.col("amount") / F.col("out_weight")).alias("share")
+    amount = F.sum(F.col("share") * F.col("weight")).alias("amount")
     with cached(links):
+        routes = links.select("node", "tile").distinct()
+        tiles = routes.groupBy("node").agg(F.sort_array(F.collect_list("tile")).alias("tiles"))
+        outgoing = materialize(degrees.join(tiles, "node", "left"))
+        flows = [outgoing.withColumn("amount", F.lit(1.0))]
         for _ in range(iterations):
-            senders = flows[-1].withColumn("lane", lane).hint("shuffle_hash")
-            received = links.join(senders, ["number", "lane"]).groupBy(*target).agg(amount)
-            flows.append(materialize(received))
+            shares = flows[-1].select("node", share, F.explode("tiles").alias("tile"))
+            senders = shares.repartitionById(lanes**2, "tile")
+            sent = links.join(senders.hint("shuffle_hash"), ["tile", "node"])
+            received = sent.groupBy(F.col("target").alias("node")).agg(amount)
+            flows.append(materialize(received.join(outgoing.hint("shuffle_hash"), "node")))
 
     steps = stack(flow.withColumn("step", F.lit(step)) for step, flow in enumerate(flows))
     totals = dict(steps.groupBy("step").sum("amount").collect())
@@ -177,27 +193,4 @@ def page_rank(
         in_flight = sum(base * totals.get(step, 0) for step, base in enumerate(bases, start=1))
         bases.insert(0, (1 - in_flight) / totals.get(0, 1))
     score = F.sum(F.col("amount") * F.lit(bases)[F.col("step")])
-    scores = steps.groupBy("number").agg(score.alias("score"))
-    return outgoing.join(scores, "number").select("node", "score")
-
-
-def _laned_links(edges: DataFrame, outgoing: DataFrame, damping: float) -> DataFrame:
-    """The edges with their damped ``share``, partitioned once so that only amounts have to move.
-
-    The edges of a hub are cut into lanes, and its amount is sent to each of them.
-    """
-    targets = outgoing.selectExpr(
-        "node AS target", "number AS target_number", "lanes AS target_lanes"
-    )
-    return (
-        edges.join(outgoing, "node")
-        .join(targets, "target")
-        .select(
-            "number",
-            (F.pmod(F.hash("target"), "lanes") + 1).alias("lane"),
-            F.col("target_number").alias("target"),
-            "target_lanes",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .repartition(width_for(edges.sparkSession, edges.count()), "number", "lane")
-    )
+    return steps.groupBy("node").agg(score.alias("score"))

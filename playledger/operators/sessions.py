@@ -85,15 +85,20 @@ def with_next_plays(
     return sliced.withColumns(following).where(~F.col("is_copy")).drop("slice", "is_copy")
 
 
-def successions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Rows saying that ``plays`` of ``track_id`` had ``next_track_id`` follow after ``seconds``."""
+def successions(
+    plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, like: DataFrame | None = None
+) -> DataFrame:
+    """Rows saying that ``plays`` of ``track_id`` had ``next_track_id`` follow after ``seconds``.
+
+    The listeners of ``like`` are measured in the place of plays that are costly to compute twice.
+    """
 
     def succession(track: Column, seconds: Column, count: Column) -> Column:
         return F.struct(
             track.alias("next_track_id"), seconds.alias("seconds"), count.alias("plays")
         )
 
-    if is_balanced(plays, ["listener_id"]):
+    if is_balanced(plays if like is None else like, ["listener_id"]):
         in_order = Window.partitionBy("listener_id").orderBy("played_at", "track_id")
         seconds = seconds_between(F.col("played_at"), F.lead("played_at").over(in_order))
         outcomes = [succession(F.lead("track_id").over(in_order), seconds, F.lit(1))]
@@ -111,10 +116,12 @@ def successions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     )
 
 
-def count_transitions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def count_transitions(
+    plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, like: DataFrame | None = None
+) -> DataFrame:
     """How often each ``track_id`` is directly followed by a different ``next_track_id``."""
     return (
-        successions(plays, gap_seconds)
+        successions(plays, gap_seconds, like)
         .where(F.col("track_id") != F.col("next_track_id"))
         .groupBy("track_id", "next_track_id")
         .agg(F.sum("plays").alias("transitions"))

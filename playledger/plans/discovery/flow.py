@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.graphs import page_rank
 from playledger.operators.keys import top_per_group
+from playledger.operators.numbering import as_numbers, count_keys, number_keys
 from playledger.operators.sessions import count_transitions
 from playledger.runtime import materialize
 from playledger.sources.inputs import Inputs
@@ -25,9 +26,12 @@ def next_track_transitions(spark: SparkSession, location: str, *, places: int =
 def track_flow_rank(spark: SparkSession, location: str, *, iterations: int = 20) -> DataFrame:
     """Score played tracks by how strongly listening flows towards them: PageRank on transitions."""
     plays = Inputs(spark, location).track_plays()
-    edges = materialize(count_transitions(plays).toDF("node", "target", "weight"))
-    scores = page_rank(plays.select(F.col("track_id").alias("node")), edges, iterations)
+    tracks = number_keys(count_keys(plays, "track_id"))
+    transitions = count_transitions(as_numbers(plays, "track_id", tracks), like=plays)
+    edges = materialize(transitions.toDF("node", "target", "weight"))
+    nodes = tracks.selectExpr("number AS node", "key AS track_id")
+    scores = nodes.join(page_rank(nodes.select("node"), edges, iterations), "node")
     arriving = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arriving"))
     return scores.join(arriving, "node", "left").select(
-        F.col("node").alias("track_id"), "score", F.zeroifnull("arriving").alias("transitions_in")
+        "track_id", "score", F.zeroifnull("arriving").alias("transitions_in")
     )

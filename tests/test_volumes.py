@@ -97,6 +97,11 @@ def test_companions_do_not_move_rare_pairs_of_tracks(spark, scattered):
     assert shuffled(tasks) < 8 * PLAY_COUNT
 
 
+def test_flow_rank_moves_the_ids_of_the_plays_only_once(spark, scattered):
+    tasks = tasks_of_job(spark, "track_flow_rank", scattered, iterations=2)
+    assert shuffled(tasks, "Bytes") < 2 * PLAY_COUNT * len(long_text(0))
+
+
 ENTRY_COUNT = 30_000
 
 
