@@ -7,6 +7,7 @@ from playledger.functions.arrays import distinct_elements, position_in
 from playledger.functions.times import day_of, epoch_micros, wall_clock
 from playledger.operators.keys import stack
 from playledger.operators.sequences import rows_before, with_max_before, with_previous
+from playledger.runtime import ROWS_PER_SORT, width_for
 from playledger.sources.inputs import Inputs
 from playledger.tables import ARTISTS, LIST_KEY, RANK_COLUMNS, RANKINGS, SLOT, TRACKS
 
@@ -133,8 +134,11 @@ def chart_tenure(spark: SparkSession, location: str) -> DataFrame:
     reached = F.max("until").over(rows_before(LISTED_TRACK, order))
     enters = F.when(reached.isNull() | (F.col("valid_from") > reached), F.col("valid_from"))
     so_far = Window.partitionBy(*LISTED_TRACK).orderBy(*order)
+    # The rows take far more room in a sort than in a shuffle, so tasks are sized by their number.
+    width = width_for(spark, rankings.count(), ROWS_PER_SORT)
     stays = (
-        intervals.withColumn("entered", enters)
+        intervals.repartition(width, *LISTED_TRACK)
+        .withColumn("entered", enters)
         .withColumn("entered", F.max("entered").over(so_far))
         .groupBy(*LISTED_TRACK, "entered")
         .agg(F.min("rank").alias("rank"), F.max("until").alias("left"))

@@ -175,6 +175,12 @@ def test_the_live_view_moves_the_details_of_a_track_together(spark, reshuffled):
     assert shuffled(tasks, "Bytes") < ENTRY_COUNT * 2000 / 5
 
 
+def test_tenure_is_sorted_in_tasks_sized_by_rows(spark, reshuffled):
+    tasks = tasks_of_job(spark, "chart_tenure", reshuffled)
+    largest = max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    assert 0 < largest < ENTRY_COUNT / 5
+
+
 PADDING = 2_000_000
 
 
