@@ -209,13 +209,13 @@ def archive_service(landed: Inputs) -> Service:
         index[kind].append((low, high, f"{folder}/{name}"))
     last_read: dict[str, pa.Table] = {}
 
-    def descriptions(file: str, ids: list[str]) -> dict[str, str]:
+    def descriptions(file: str, kind: str, ids: list[str]) -> dict[str, str]:
         if (rows := last_read.get(file)) is None:
             last_read.clear()
-            rows = pq.read_table(file, columns=["id", "description"], use_threads=False)
+            rows = pq.read_table(file, columns=["kind", "id", "description"], use_threads=False)
             last_read[file] = rows
-        asked = rows.filter(pc.is_in(rows["id"], pa.array(ids)))
-        return {row["id"]: row["description"] for row in asked.to_pylist()}
+        is_asked = pc.and_(pc.equal(rows["kind"], kind), pc.is_in(rows["id"], pa.array(ids)))
+        return {row["id"]: row["description"] for row in rows.filter(is_asked).to_pylist()}
 
     def answer(kind: str, ids: list[str]) -> str:
         files, needed, known = index[kind], set(), {}
@@ -223,7 +223,7 @@ def archive_service(landed: Inputs) -> Service:
             first = bisect_left(files, checksum, key=lambda file: file[1])
             needed.update(files[first : bisect_right(files, checksum, key=lambda file: file[0])])
         for _, _, file in sorted(needed):
-            known |= descriptions(file, ids)
+            known |= descriptions(file, kind, ids)
         entries = f"[{','.join(known.get(id_, 'null') for id_ in ids)}]"
         array = _ANSWER_ARRAYS[kind]
         return f'{{"{array}":{entries}}}' if array else entries

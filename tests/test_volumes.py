@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from playledger.feeds import PLAY_FEED, TOP_LIST_FEED, TRACK_FEED
+from playledger.feeds import FEATURE_FEED, PLAY_FEED, TOP_LIST_FEED, TRACK_FEED
 from playledger.jobs import JOBS
 from playledger.loading import open_target, quarantine
 from playledger.operators.factors import factorize
@@ -92,6 +92,17 @@ def test_lookups_go_in_short_tasks_through_an_archive_of_many_files(spark, tmp_p
     assert [track for (track,) in found] == sorted(known)
 
 
+def test_kinds_that_share_an_archive_file_are_kept_apart(spark, tmp_path):
+    location = write_inputs(
+        tmp_path,
+        track_responses=[support.response(TRACK_FEED, 1, support.ids("a", "b"))],
+        feature_responses=[support.response(FEATURE_FEED, 1, support.ids("b", "c"))],
+    )
+    answer = service.archive_service(Inputs(spark, location))
+    assert json.loads(answer("track", list("abc"))) == {"tracks": support.ids("a", "b", None)}
+    assert json.loads(answer("features", list("abc"))) == support.ids(None, "b", "c")
+
+
 def test_companions_do_not_move_rare_pairs_of_tracks(spark, scattered):
     tasks = tasks_of_job(spark, "co_played_tracks", scattered, min_baskets=7)
     assert shuffled(tasks) < 8 * PLAY_COUNT
