@@ -55,7 +55,10 @@ def map_batches(
 
 
 def map_groups(
-    frames: Sequence[DataFrame], key: str, work: Callable[..., Iterable[Columns]], schema: str
+    frames: Sequence[DataFrame],
+    key: str | list[str],
+    work: Callable[..., Iterable[Columns]],
+    schema: str,
 ) -> DataFrame:
     """Apply ``work`` to the rows of each ``key`` in one or two frames, given as a table each."""
     _supply_library(frames[0].sparkSession)

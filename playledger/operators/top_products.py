@@ -1,26 +1,36 @@
 """Each row's best columns under a factor model: exactly, but without scoring every pair.
 
-Columns are put in boxes, longest vectors first and by direction among those of like length. A row
-first scores as many leading boxes as must hold enough candidates. The last place among those sets a
-bar, and the row then visits only boxes whose bounds on length and on each axis could clear it.
+Columns are put in boxes, longest vectors first and by direction among those of like length, and the
+boxes on shelves. A row searches the first shelf, whose last place sets a bar, and then only shelves
+with vectors long enough to clear it. On a shelf it skips the boxes whose bounds on length and on
+each axis stay below the bar, which rises as it goes.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.batches import Columns, map_groups
 from playledger.functions.constants import constant
 from playledger.functions.vectors import dot
-from playledger.operators.balance import blocked_join
+from playledger.operators.balance import BLOCKS, in_blocks
 from playledger.operators.factors import Factors
-from playledger.operators.keys import broadcast_if_small, top_per_group
+from playledger.operators.keys import top_per_group
+from playledger.operators.numbering import as_numbers
 from playledger.operators.sequences import with_offsets
+from playledger.parcels import positions_by
 from playledger.runtime import materialize
 
 COLUMNS_PER_BOX = 128
+BOXES_PER_SHELF = 512
 
-# The most rows that visit a box in one task.
+# The most rows that visit a shelf at once.
 ROWS_PER_VISIT = 20_000
 
 # Vectors are of like length if they differ by less than this factor.
@@ -29,6 +39,9 @@ _LENGTH_STEP = 1.25
 # Bounds are widened by this share, far more than rounding can move a score.
 _SLACK = 1e-9
 
+# A visit cuts its contenders down to the best whenever it has more than this many.
+_MOST_CONTENDERS = 2_000_000
+
 
 def best_unseen(
     factors: Factors,
@@ -37,38 +50,46 @@ def best_unseen(
     places: int,
     columns_per_box: int = COLUMNS_PER_BOX,
     rows_per_visit: int = ROWS_PER_VISIT,
+    boxes_per_shelf: int = BOXES_PER_SHELF,
 ) -> DataFrame:
     """For each ``row``, the best ``column`` outside ``seen`` at each ``place``, with its ``score``.
 
-    ``seen`` has a row's ``entries`` pairs of ``row`` and ``column``. Ties go to the smaller column.
+    ``seen`` has pairs of ``row`` and ``column``. Ties go to the smaller column.
     """
-    columns = _boxed(factors.columns, rank, columns_per_box)
-    rows = factors.rows.selectExpr("key AS row", "entries", "vector AS taste").withColumn(
-        "leading", F.ceil((F.col("entries") + places) / columns_per_box)
-    )
-
-    def scored(visits: DataFrame) -> DataFrame:
-        guests = materialize(visits.select("row", "taste", "bar", "box"))
-        hosts = columns.select("column", "vector", "box")
-        return (
-            blocked_join(guests, hosts, ["box"], rows_per_visit, columns_per_box)
-            .withColumn("score", dot(F.col("taste"), F.col("vector"), rank))
-            .where(F.col("score") >= F.col("bar"))
-            .select("row", "column", "score")
-            .join(seen, ["row", "column"], "left_anti")
-        )
+    shelf_size = columns_per_box * boxes_per_shelf
+
+    def shelved(numbered: DataFrame, number: str) -> DataFrame:
+        shelf, seat = F.floor(F.col(number) / shelf_size), F.col(number) % shelf_size
+        return numbered.withColumns({"shelf": shelf.cast("int"), "seat": seat.cast("int")})
+
+    columns = shelved(_in_order(factors.columns, rank), "number")
+    rows = factors.rows.selectExpr("key AS row", "vector AS taste")
+    rows = rows.withColumn("reach", _length(F.col("taste"), rank))
+    numbered = as_numbers(seen, "column", columns.withColumnRenamed("column", "key"))
+    by_shelf = shelved(numbered, "column").groupBy("row", "shelf")
+    seen_seats = materialize(by_shelf.agg(F.collect_list("seat").alias("seen")))
+    types = dict(rows.dtypes + columns.dtypes)
+    schema = f"row {types['row']}, column {types['column']}, score double"
+
+    def search(visits: DataFrame, shelves: str) -> DataFrame:
+        guests = visits.join(seen_seats, ["row", "shelf"], "left")
+        hosts = columns.where(shelves).select("shelf", "seat", "column", "vector", "length")
+        parties = in_blocks(guests, hosts, ["shelf"], rows_per_visit, shelf_size)
+        work = partial(_search_shelf, places, columns_per_box)
+        return map_groups(parties, ["shelf", *BLOCKS], work, schema)
 
     def best(scores: DataFrame) -> DataFrame:
         return top_per_group(scores, ["row"], [F.desc("score"), "column"], places)
 
-    leading = F.explode(F.sequence(F.lit(0), F.col("leading") - 1))
-    first = materialize(best(scored(rows.withColumns({"box": leading, "bar": F.lit(-math.inf)}))))
+    newcomers = materialize(rows.withColumns({"shelf": F.lit(0), "bar": F.lit(-math.inf)}))
+    first = materialize(best(search(newcomers, "shelf = 0")))
     bars = first.where(F.col("place") == places).selectExpr("row", "score AS bar")
-    later = scored(_promising_boxes(rows.join(bars, "row"), columns, rank))
+    barred = rows.join(bars, "row", "left").fillna(-math.inf, ["bar"])
+    later = search(_promising_shelves(materialize(barred), columns), "shelf > 0")
     return best(first.drop("place").unionByName(later))
 
 
-def _boxed(columns: DataFrame, rank: int, columns_per_box: int) -> DataFrame:
+def _in_order(columns: DataFrame, rank: int) -> DataFrame:
     vector = F.col("vector")
     signed = F.concat(vector, F.transform(vector, lambda value: -value))
     described = columns.select(
@@ -78,43 +99,95 @@ def _boxed(columns: DataFrame, rank: int, columns_per_box: int) -> DataFrame:
         F.array_position(signed, F.array_max(signed)).alias("direction"),
     ).withColumn("level", F.floor(F.log(_LENGTH_STEP, "length")))
     order = [F.desc("level"), "direction", "column"]
-    numbered = with_offsets(materialize(described), order, number=F.lit(1))
-    return materialize(numbered.withColumn("box", F.floor(F.col("number") / columns_per_box)))
+    return materialize(with_offsets(materialize(described), order, number=F.lit(1)))
 
 
-def _promising_boxes(rows: DataFrame, columns: DataFrame, rank: int) -> DataFrame:
-    """Each row with each ``box`` after its leading ones that might reach its ``bar``."""
+def _promising_shelves(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each row with each ``shelf`` after the first that might reach its ``bar``."""
     # The range of floating-point numbers bounds the number of levels.
-    extents = columns.groupBy("level").agg(*(F.max(name).alias(name) for name in ("length", "box")))
-    levels = [level.asDict() for level in extents.drop("level").collect()]
-    boxes = columns.groupBy("box").agg(
-        F.max("length").alias("length"),
-        *(
-            F.array(*(end(F.col("vector")[axis]) for axis in range(rank))).alias(name)
-            for name, end in (("low", F.min), ("high", F.max))
-        ),
-    )
-    box_count = 1 + max((level["box"] for level in levels), default=0)
-
-    reach, bar = F.col("reach"), F.col("bar")
+    ends = (F.max(name).alias(name) for name in ("length", "shelf"))
+    extents = columns.groupBy("level").agg(*ends).drop("level")
+    levels = [level.asDict() for level in extents.collect()]
     long_enough = F.filter(
-        constant(levels, "array<struct<length: double, box: bigint>>"),
-        lambda level: (1 + _SLACK) * reach * level["length"] >= bar,
+        constant(levels, "array<struct<length: double, shelf: int>>"),
+        lambda level: (1 + _SLACK) * F.col("reach") * level["length"] >= F.col("bar"),
     )
-    corners = (
-        F.greatest(*(F.col("taste")[axis] * F.col(end)[axis] for end in ("low", "high")))
-        for axis in range(rank)
-    )
-    by_length = reach * F.col("length")
     return (
-        rows.withColumn("reach", _length(F.col("taste"), rank))
-        .withColumn("last", F.array_max(long_enough["box"]))
-        .where(F.col("last") >= F.col("leading"))
-        .withColumn("box", F.explode(F.sequence("leading", "last")))
-        .join(broadcast_if_small(boxes, box_count * rank // 4), "box")
-        .where(F.least(sum(corners), by_length) + _SLACK * by_length >= bar)
+        rows.withColumn("last", F.array_max(long_enough["shelf"]))
+        .where("last > 0")
+        .select(*rows.columns, F.explode(F.sequence(F.lit(1), "last")).alias("shelf"))
     )
 
 
+def _search_shelf(
+    places: int, box_size: int, guests: pa.Table, hosts: pa.Table
+) -> Iterator[Columns]:
+    """The best unseen ``hosts`` of each of ``guests``, as far as they might reach its ``bar``."""
+    if not (guests.num_rows and hosts.num_rows):
+        return
+    hosts = hosts.sort_by("seat")
+    tastes, vectors = _matrix(guests["taste"]), _matrix(hosts["vector"])
+    precedence = pc.rank(hosts["column"].combine_chunks()).to_numpy()
+
+    def best(contenders: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        guest, host = pairs = np.hstack(contenders)
+        # Unlike a matrix product, a sum axis by axis rounds alike wherever a pair is scored.
+        scores = sum(tastes[guest, axis] * vectors[host, axis] for axis in range(tastes.shape[1]))
+        order = np.lexsort((precedence[host], -scores, guest))
+        kept = order[np.arange(len(order)) - np.searchsorted(guest[order], guest[order]) < places]
+        return pairs[:, kept], scores[kept]
+
+    held, count = [np.empty((2, 0), int)], 0
+    for pairs in _contenders(places, box_size, guests, tastes, vectors, hosts["length"].to_numpy()):
+        held.append(pairs)
+        count += pairs.shape[1]
+        if count > _MOST_CONTENDERS:
+            held, count = [best(held)[0]], 0
+    (guest, host), scores = best(held)
+    yield {
+        "row": guests["row"].take(guest).combine_chunks(),
+        "column": hosts["column"].take(host).combine_chunks(),
+        "score": scores,
+    }
+
+
+def _contenders(
+    places: int,
+    box_size: int,
+    guests: pa.Table,
+    tastes: np.ndarray,
+    vectors: np.ndarray,
+    lengths: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """Box by box, the positions of guests and of unseen vectors that are among their best yet."""
+    reach, seen = guests["reach"].to_numpy(), guests["seen"].combine_chunks()
+    viewers, seats = pc.list_parent_indices(seen).to_numpy(), seen.flatten().to_numpy()
+    seen_by_box = dict(positions_by(seats // box_size))
+    signed = np.hstack([tastes.clip(min=0), tastes.clip(max=0)])
+    slack = _SLACK * reach * lengths.max()
+    leading = np.repeat(guests["bar"].to_numpy()[:, None], places, axis=1)
+    bars = leading[:, 0] - slack
+    for box, start in enumerate(range(0, len(vectors), box_size)):
+        own = vectors[start : start + box_size]
+        by_length = reach * lengths[start : start + box_size].max()
+        by_corner = signed @ np.concatenate([own.max(axis=0), own.min(axis=0)])
+        is_near = np.minimum(by_length, by_corner) >= bars
+        near = np.flatnonzero(is_near)
+        scores = tastes[near] @ own.T
+        if (at := seen_by_box.get(box)) is not None:
+            at = at[is_near[viewers[at]]]
+            scores[np.searchsorted(near, viewers[at]), seats[at] - start] = -np.inf
+        gains = scores.max(axis=1) >= bars[near]
+        near, scores = near[gains], scores[gains]
+        leading[near] = np.partition(np.hstack([leading[near], scores]), -places)[:, -places:]
+        bars[near] = leading[near, 0] - slack[near]
+        guest, host = np.nonzero((scores >= bars[near, None]) & (scores > -np.inf))
+        yield np.stack([near[guest], start + host])
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
 def _length(vector: Column, rank: int) -> Column:
     return F.sqrt(dot(vector, vector, rank))

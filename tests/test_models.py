@@ -207,6 +207,22 @@ def test_the_best_unseen_columns_are_those_of_scoring_all(spark):
     assert sorted(rows_of(found, "row", "place", "column")) == expected
 
 
+def test_ties_and_seen_columns_are_respected_across_shelves(spark):
+    generator = np.random.default_rng(1)
+    matrix = generator.integers(-2, 3, (300, 3)) * 2.0 ** generator.integers(0, 3, (300, 1))
+    columns = {f"c{number}": vector for number, vector in enumerate(matrix.tolist())}
+    rows = dict(enumerate([*(generator.integers(-2, 3, (30, 3)) * 1.0).tolist(), [0.0] * 3]))
+    seen = {(row, f"c{one}") for row in rows for one in generator.permutation(300)[3 * row :]}
+    tastes, appeal = (
+        spark.createDataFrame(list(side.items()), ["key", "vector"]) for side in (rows, columns)
+    )
+    pairs = spark.createDataFrame(sorted(seen), ["row", "column"])
+    sizes = {"columns_per_box": 8, "rows_per_visit": 10, "boxes_per_shelf": 4}
+    found = best_unseen(Factors(tastes, appeal), pairs, 3, 5, **sizes)
+    expected = best_by_scoring_all(rows, columns, seen, 5)
+    assert sorted(rows_of(found, "row", "place", "column")) == expected
+
+
 def test_all_unheard_tracks_are_offered_whatever_was_held_out(spark, tmp_path):
     heard = {1: "abcde", 2: "abc", 3: "e"}
     training = [play(listener, track, at()) for listener in heard for track in heard[listener]]

@@ -14,8 +14,9 @@ import pytest
 from playledger.feeds import FEATURE_FEED, PLAY_FEED, TOP_LIST_FEED, TRACK_FEED
 from playledger.jobs import JOBS
 from playledger.loading import open_target, quarantine
-from playledger.operators.factors import factorize
+from playledger.operators.factors import Factors, factorize
 from playledger.operators.flatten import find_faults, rejects
+from playledger.operators.top_products import best_unseen
 from playledger.plans.loads.sync import change_report
 from playledger.sources import service
 from playledger.sources.files import spooled
@@ -240,3 +241,14 @@ def test_a_repeated_run_moves_no_payloads_that_are_quarantined(spark, tmp_path,
     assert shuffled(tasks, "Bytes") < 5 * 20_000
     stored = support.rows_of(warehouse.read(QUARANTINE), "response_id", "payload")
     assert sorted(stored) == [(poll["response_id"], poll["payload"]) for poll in polls]
+
+
+def test_a_search_moves_few_scores_though_the_longest_vectors_fit_badly(spark):
+    rows = spark.range(200).selectExpr("id AS key", "1L AS entries", "array(0D, 1D) AS vector")
+    vector = "IF(id < 500, array(100D, 0D), array(0D, id / 3000)) AS vector"
+    columns = spark.range(3000).selectExpr("id AS key", "1L AS entries", vector)
+    seen = spark.range(200).selectExpr("id AS row", "2999L AS column")
+    with support.task_metrics(spark) as tasks:
+        found = support.rows_of(best_unseen(Factors(rows, columns), seen, 2, 2), "place", "column")
+    assert found == [(1, 2998)] * 200 + [(2, 2997)] * 200
+    assert shuffled(tasks) < 200 * 3000 / 20
