@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.feeds import TRACK_FEED, Feed
 from playledger.loading import insert_absent, not_stored
 from playledger.operators.dimensions import attach_features, look_up, offered_rows
-from playledger.operators.keys import distinct_keys, like_any
+from playledger.operators.keys import distinct_keys, flag_matches, like_any
 from playledger.runtime import materialize
 from playledger.sources.service import (
     ALBUM_ENDPOINT,
@@ -19,7 +20,7 @@ from playledger.sources.service import (
     Catalog,
 )
 from playledger.sources.warehouse import Change, Warehouse, append
-from playledger.tables import ALBUMS, ARTISTS, TRACKS, Table
+from playledger.tables import ALBUMS, ARTISTS, TRACK_DETAILS, TRACKS, Table
 
 _ENDPOINTS = {ARTISTS: ARTIST_ENDPOINT, ALBUMS: ALBUM_ENDPOINT}
 
@@ -39,13 +40,21 @@ def from_descriptions(
 
     @cache
     def described() -> DataFrame:
-        return materialize(look_up(wanted, entries_of(TRACK_FEED), "track_id"))
-
-    def insert(*tables: Table) -> list[Change]:
-        offers = {table: offered_rows(table, described(), entries_of) for table in tables}
+        found = look_up(wanted, entries_of(TRACK_FEED), "track_id")
+        held = distinct_keys(warehouse.read(TRACKS), "track_id")
+        # Of a track that is stored already, only the artist and the album still matter.
+        new = F.when(~F.col("is_held"), F.struct("track_id", *TRACK_DETAILS)).alias("new")
+        flagged = flag_matches(found, held, ["track_id"], "is_held")
+        return materialize(flagged.select("artist_id", "album_id", new))
+
+    def insert(tracks: DataFrame, *tables: Table) -> list[Change]:
+        offers = {table: offered_rows(table, tracks, entries_of) for table in tables}
         return [insert_absent(warehouse, table, rows) for table, rows in offers.items()]
 
-    return DimensionSteps(lambda: insert(TRACKS), lambda: insert(ARTISTS, ALBUMS))
+    return DimensionSteps(
+        lambda: insert(described().where("new IS NOT NULL").select("new.*"), TRACKS),
+        lambda: insert(described(), ARTISTS, ALBUMS),
+    )
 
 
 def from_catalog(warehouse: Warehouse, wanted: DataFrame, catalog: Catalog) -> DimensionSteps:

@@ -76,12 +76,13 @@ class Run:
         """Commit the steps ``tracks``, ``artists_and_albums`` and ``facts``, and report each.
 
         So no fact is visible before its dimensions. The first step also quarantines bad input,
-        which never stops a run, and stages the top lists. Artists and albums follow from all named
-        tracks, not just the newly stored ones, so a run that stopped is simply started again.
+        which never stops a run. Artists and albums follow from all named tracks, not just the newly
+        stored ones, so a run that stopped is simply started again. Every start stages the top lists
+        anew, so that waits for the last step before their merge.
         """
         steps = {
-            "tracks": [dimensions.tracks, self.quarantine, self.stage_lists],
-            "artists_and_albums": [dimensions.artists_and_albums],
+            "tracks": [dimensions.tracks, self.quarantine],
+            "artists_and_albums": [dimensions.artists_and_albums, self.stage_lists],
             "facts": [self.merge_lists, self.append_plays],
         }
         for step, parts in steps.items():

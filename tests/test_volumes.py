@@ -252,3 +252,29 @@ def test_a_search_moves_few_scores_though_the_longest_vectors_fit_badly(spark):
         found = support.rows_of(best_unseen(Factors(rows, columns), seen, 2, 2), "place", "column")
     assert found == [(1, 2998)] * 200 + [(2, 2997)] * 200
     assert shuffled(tasks) < 200 * 3000 / 20
+
+
+def test_a_restart_after_the_tracks_stages_the_lists_only_once(spark, reshuffled):
+    tasks = tasks_of_job(spark, "warehouse_sync_restart", reshuffled)
+    # The stage has a row per entry, and the history those and half as many stored ones.
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 3 * ENTRY_COUNT
+
+
+NAME_BYTES = 500_000
+
+
+@pytest.fixture(scope="module")
+def long_names(tmp_path_factory) -> str:
+    """A top list of fifty tracks with very long names, which are both stored and described."""
+    names = {f"t{track}": long_text(track, NAME_BYTES // 50) for track in range(50)}
+    described = [{"id": track, "name": name} for track, name in names.items()]
+    return write_inputs(
+        tmp_path_factory.mktemp("long_names"),
+        top_list_responses=[support.response(TOP_LIST_FEED, 1, support.ids(*names))],
+        track_responses=[support.response(TRACK_FEED, 1, described)],
+        stored_tracks=[{"track_id": track, "name": name} for track, name in names.items()],
+    )
+
+
+def test_descriptions_of_stored_tracks_move_only_once(spark, long_names):
+    assert shuffled(tasks_of_job(spark, "warehouse_sync", long_names), "Bytes") < 1.5 * NAME_BYTES
