@@ -66,7 +66,8 @@ def from_catalog(warehouse: Warehouse, wanted: DataFrame, catalog: Catalog) -> D
 
     def artists_and_albums() -> list[Change]:
         nearby = warehouse.read(TRACKS).where(like_any(wanted, "track_id"))
-        named = materialize(nearby.join(wanted, "track_id", "left_semi"))
+        held = nearby.join(wanted, "track_id", "left_semi")
+        named = materialize(held.select("artist_id", "album_id"))
         ids = {table: distinct_keys(named, *table.key) for table in _ENDPOINTS}
         missing = {table: not_stored(warehouse, table, rows) for table, rows in ids.items()}
         return fetched_rows(catalog, missing)

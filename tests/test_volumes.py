@@ -278,3 +278,9 @@ def long_names(tmp_path_factory) -> str:
 
 def test_descriptions_of_stored_tracks_move_only_once(spark, long_names):
     assert shuffled(tasks_of_job(spark, "warehouse_sync", long_names), "Bytes") < 1.5 * NAME_BYTES
+
+
+def test_asking_for_artists_and_albums_moves_no_details_of_stored_tracks(spark, long_names):
+    answer = service.archive_service(Inputs(spark, long_names))
+    tasks = tasks_of_job(spark, "warehouse_sync", long_names, service=answer)
+    assert shuffled(tasks, "Bytes") < NAME_BYTES / 4
