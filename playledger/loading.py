@@ -107,13 +107,14 @@ def unlogged(warehouse: Warehouse, log: Table, events: DataFrame, time: str) ->
 
     Only the partitions that the events fall into are read, however long the log has grown, and of
     those only rows with the same owner and day as an event move. The owner is the first column of
-    the key. Repeats on either side collapse before any shuffle.
+    the key. Repeats on either side collapse before any shuffle. Reads ``events`` twice.
     """
-    events = materialize(log.conform(events).distinct())
-    logged = warehouse.read(log, partitions_of(log, events))
-    if log.key[0] == "listener_id":
-        logged = logged.where(Listeners.of(events).condition)
-    logged = logged.where(like_any(events, log.key[0], day_of(F.col(time))))
+    events, owner, day = log.conform(events), log.key[0], day_of(F.col(time))
+    days = materialize(events.groupBy(owner, day.alias("day")).agg(F.min(time).alias(time)))
+    logged = warehouse.read(log, partitions_of(log, days))
+    if owner == "listener_id":
+        logged = logged.where(Listeners.of(days).condition)
+    logged = logged.where(like_any(days, owner, day))
     both = stack([events, logged.withColumn("is_logged", F.lit(True))]).groupBy(*log.columns)
     return both.agg(F.count("is_logged").alias("copies")).where("copies = 0").drop("copies")
 

@@ -13,7 +13,7 @@ import pytest
 
 from playledger.feeds import FEATURE_FEED, PLAY_FEED, TOP_LIST_FEED, TRACK_FEED
 from playledger.jobs import JOBS
-from playledger.loading import open_target, quarantine
+from playledger.loading import append_plays, open_target, quarantine
 from playledger.operators.factors import Factors, factorize
 from playledger.operators.flatten import find_faults, rejects
 from playledger.operators.top_products import best_unseen
@@ -22,7 +22,7 @@ from playledger.sources import service
 from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
 from playledger.sources.landing import LandingFolder
-from playledger.tables import QUARANTINE
+from playledger.tables import PLAYS, QUARANTINE
 from tests import support
 from tests.support import at, play, shuffled, tasks_of_job, write_inputs
 
@@ -284,3 +284,25 @@ def test_asking_for_artists_and_albums_moves_no_details_of_stored_tracks(spark,
     answer = service.archive_service(Inputs(spark, long_names))
     tasks = tasks_of_job(spark, "warehouse_sync", long_names, service=answer)
     assert shuffled(tasks, "Bytes") < NAME_BYTES / 4
+
+
+@pytest.fixture(scope="module")
+def busy_week(tmp_path_factory) -> str:
+    """Polls of fifty plays each, all within one week and all of tracks by different artists."""
+    entries = [support.polled(long_text(one), at(hours=one % 50)) for one in range(PLAY_COUNT)]
+    polls = [
+        support.response(PLAY_FEED, start, entries[start : start + 50], listener_id=start)
+        for start in range(0, PLAY_COUNT, 50)
+    ]
+    tracks = [{"track_id": long_text(one), "artist_id": f"a{one}"} for one in range(PLAY_COUNT)]
+    folder = tmp_path_factory.mktemp("busy_week")
+    return write_inputs(folder, play_responses=polls, stored_tracks=tracks)
+
+
+def test_new_plays_move_once_to_be_compared_and_once_to_be_written(spark, busy_week, target):
+    landed = Inputs(spark, busy_week)
+    warehouse = open_target(landed, target)
+    with support.task_metrics(spark) as tasks:
+        warehouse.commit(append_plays(warehouse, landed.parsed(PLAY_FEED)))
+    assert warehouse.read(PLAYS).count() == PLAY_COUNT
+    assert shuffled(tasks) < 2.5 * PLAY_COUNT
