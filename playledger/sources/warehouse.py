@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.runtime import in_parallel
 from playledger.sources.files import Folder
@@ -31,6 +32,9 @@ PARTITION_COLUMN = "part"
 # Stands in for a partition name where adopted files hold rows of any partition.
 MIXED = "mixed"
 
+# Into how many shares the rows for one partition are cut where a change is spread.
+WRITE_LANES = 16
+
 Layout = dict[str, list[str]]
 
 _PUBLISHING = threading.Lock()
@@ -48,6 +52,7 @@ class Change:
 
     ``kept`` rows of those partitions are copied from file to file, without a shuffle. Nor are
     the others shuffled if the change ``is_clustered``: each task has rows of few partitions.
+    Rows that crowd into few partitions are shared among tasks by the column ``spread_by``.
     """
 
     table: Table
@@ -55,11 +60,12 @@ class Change:
     replaces: Collection[str] | None
     kept: DataFrame | None = None
     is_clustered: bool = False
+    spread_by: str | None = None
 
 
-def append(table: Table, rows: DataFrame) -> Change:
+def append(table: Table, rows: DataFrame, spread_by: str | None = None) -> Change:
     """Add ``rows`` and keep everything stored."""
-    return Change(table, rows, replaces=())
+    return Change(table, rows, replaces=(), spread_by=spread_by)
 
 
 def replace(table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Change:
@@ -130,7 +136,7 @@ class Warehouse:
             if other := by_table.get(change.table):
                 if change.replaces != () or other.replaces != ():
                     raise ValueError("a commit takes one change per table")
-                change = append(change.table, other.rows.unionByName(change.rows))
+                change = append(change.table, other.rows.unionByName(change.rows), change.spread_by)
             by_table[change.table] = change
         layouts = in_parallel(self.spark, self._write, by_table.values())
         self._publish(dict(zip(by_table, layouts, strict=True)), batches or {})
@@ -161,7 +167,10 @@ class Warehouse:
         rows = rows.withColumn(PARTITION_COLUMN, table.partition)
         if table.partitioned_by.is_fine:
             # Otherwise every task would write a small file to every partition. Large ones split.
-            if not change.is_clustered:
+            if change.spread_by:
+                laned = rows.withColumn("_lane", F.pmod(F.hash(change.spread_by), WRITE_LANES))
+                rows = laned.hint("rebalance", PARTITION_COLUMN, "_lane").drop("_lane")
+            elif not change.is_clustered:
                 rows = rows.hint("rebalance", PARTITION_COLUMN)
             # Sorted files let a reader skip to the pages of a few listeners.
             rows = rows.sortWithinPartitions(PARTITION_COLUMN, *table.key[:1])

@@ -5,6 +5,7 @@ been seen is therefore kept in time-partitioned tables, of which a batch reads o
 rather than in a state store that would grow without end.
 """
 
+import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,9 +92,10 @@ def count_artist_plays(warehouse: Warehouse, polls: DataFrame) -> list[Change]:
         .groupBy(*HOURLY_ARTIST_PLAYS.key)
         .agg(F.sum("plays").alias("plays"), total("duration_ms").alias("duration_ms"))
     )
+    recounted = warehouse.rewrite(HOURLY_ARTIST_PLAYS, weeks, touched, counts)
     return [
-        append(COUNTED_PLAYS, plays),
-        warehouse.rewrite(HOURLY_ARTIST_PLAYS, weeks, touched, counts),
+        append(COUNTED_PLAYS, plays, spread_by="listener_id"),
+        dataclasses.replace(recounted, spread_by="hour_start"),
     ]
 
 

@@ -306,3 +306,17 @@ def test_new_plays_move_once_to_be_compared_and_once_to_be_written(spark, busy_w
         warehouse.commit(append_plays(warehouse, landed.parsed(PLAY_FEED)))
     assert warehouse.read(PLAYS).count() == PLAY_COUNT
     assert shuffled(tasks) < 2.5 * PLAY_COUNT
+
+
+def most_rows_in_a_task(spark, name: str, location: str) -> int:
+    """Run a job as on shuffles too large to coalesce, and return the most rows that a task got."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with support.shuffle_reads(session) as stages:
+        JOBS[name](session, location)
+    return max(map(max, stages))
+
+
+def test_no_task_writes_the_plays_or_hourly_counts_of_a_whole_week(spark, busy_week):
+    assert 0 < most_rows_in_a_task(spark, "stream_hourly_artist_plays", busy_week) < PLAY_COUNT / 2
