@@ -124,7 +124,7 @@ def extend_sessions(
     changed = partitions_of(SESSIONS, differing)
     rows = sessions.where(SESSIONS.partition.isin(changed))
     return [
-        append(SESSION_PLAYS, plays),
+        append(SESSION_PLAYS, plays, spread_by="listener_id"),
         warehouse.rewrite(SESSIONS, changed, owners.condition, rows),
     ]
 
