@@ -138,7 +138,8 @@ def append_plays(warehouse: Warehouse, polls: DataFrame, zone: str = LISTENING_Z
     """
     plays = flatten(polls, PLAY_FEED)
     localised = plays.withColumn("played_at", utc_to_local(F.col("played_utc"), zone))
-    return append(PLAYS, unlogged(warehouse, PLAYS, localised, "played_at"))
+    new = unlogged(warehouse, PLAYS, localised, "played_at")
+    return append(PLAYS, new, spread_by="listener_id")
 
 
 def by_owner(lists: DataFrame) -> DataFrame:

@@ -324,3 +324,7 @@ def test_no_task_writes_the_plays_or_hourly_counts_of_a_whole_week(spark, busy_w
 
 def test_no_task_records_the_session_plays_of_a_whole_month(spark, busy_week):
     assert 0 < most_rows_in_a_task(spark, "stream_listening_sessions", busy_week) < PLAY_COUNT / 2
+
+
+def test_no_task_logs_the_new_plays_of_a_whole_month(spark, busy_week):
+    assert 0 < most_rows_in_a_task(spark, "stream_plays", busy_week) < PLAY_COUNT / 2
