@@ -112,8 +112,12 @@ def find_faults(parsed: DataFrame, feed: Feed) -> DataFrame:
 def rejects(checked: DataFrame, feed: Feed) -> DataFrame:
     """Quarantine rows for the result of ``find_faults``: each fault once, with its payload."""
     faulty = checked.where(F.size("faults") > 0)
-    responses = once(faulty.select("response_id", "fetched_at", "payload", "faults"))
-    return responses.select(
+    return fault_rows(once(faulty.select("response_id", "fetched_at", "payload", "faults")), feed)
+
+
+def fault_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+    """Like ``rejects``, but without a shuffle: the faults of a repeated response are repeated."""
+    return checked.select(
         F.lit(feed.name).alias("feed"), "response_id", "fetched_at", "payload", F.inline("faults")
     )
 

@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.runtime import materialize
+
 # The most rows of keys that are ever broadcast: some 30 MB.
 BROADCAST_ROWS = 500_000
 
@@ -75,6 +77,15 @@ def like_any(rows: DataFrame, *key: Column | str) -> Column:
     return cell.isin(F.broadcast(rows.select(cell).distinct()))
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, of wide rows that are cheap to read again and seldom repeated.
+
+    Keys are counted first, so that only the rows which may have a copy are shuffled whole.
+    """
+    may_repeat = like_any(materialize(rows.groupBy(*key).count().where("count > 1")), *key)
+    return stack([rows.where(~may_repeat), rows.where(may_repeat).dropDuplicates(list(key))])
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,9 +12,9 @@ from playledger.enrichment import DimensionSteps, from_catalog, from_description
 from playledger.feeds import Feed
 from playledger.functions.times import LISTENING_ZONE
 from playledger.operators.dimensions import named_tracks
-from playledger.operators.flatten import find_faults, flatten, once, readable, rejects
+from playledger.operators.flatten import fault_rows, find_faults, flatten, once, readable
 from playledger.operators.history import Reentry
-from playledger.operators.keys import flag_matches, stack
+from playledger.operators.keys import drop_copies, flag_matches, stack
 from playledger.plans.loads.dimensions import wanted_tracks
 from playledger.plans.rankings.report import TRACK_SUMMARY, publish_top_50, track_details
 from playledger.runtime import in_parallel
@@ -22,7 +22,15 @@ from playledger.sources.files import spooled
 from playledger.sources.inputs import Inputs
 from playledger.sources.service import CallPolicy, Catalog, Service, archive_service, open_catalog
 from playledger.sources.warehouse import Change, Warehouse, replace
-from playledger.tables import CORE_TABLES, LIST_KEY, PLAYS, RANKING_STAGE, RANKINGS, TRACKS
+from playledger.tables import (
+    CORE_TABLES,
+    LIST_KEY,
+    PLAYS,
+    QUARANTINE,
+    RANKING_STAGE,
+    RANKINGS,
+    TRACKS,
+)
 
 
 class RunStopped(Exception):
@@ -98,8 +106,8 @@ class Run:
         return named_tracks(map(self.entries, used))
 
     def quarantine(self) -> list[Change]:
-        rejected = (rejects(responses, feed) for feed, responses in self._responses.items())
-        return [loading.quarantine(self._warehouse, rejected)]
+        faults = stack(fault_rows(responses, feed) for feed, responses in self._responses.items())
+        return [loading.quarantine(self._warehouse, [drop_copies(faults, QUARANTINE.key)])]
 
     def stage_lists(self) -> list[Change]:
         if feeds.TOP_LIST_FEED not in self._responses:

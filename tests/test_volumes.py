@@ -328,3 +328,13 @@ def test_no_task_records_the_session_plays_of_a_whole_month(spark, busy_week):
 
 def test_no_task_logs_the_new_plays_of_a_whole_month(spark, busy_week):
     assert 0 < most_rows_in_a_task(spark, "stream_plays", busy_week) < PLAY_COUNT / 2
+
+
+def test_a_first_load_moves_only_the_faulty_payloads_that_are_repeated(spark, tmp_path, target):
+    # Deliberately unreadable payloads, made up for this test.
+    lists = [support.response(TOP_LIST_FEED, one, long_text(one, 20_000)) for one in range(20)]
+    location = write_inputs(tmp_path / "landed", top_list_responses=[*lists, lists[0]])
+    tasks = tasks_of_job(spark, "top_tracks_load", location, target=target)
+    assert shuffled(tasks, "Bytes") < 5 * 20_000
+    stored = support.rows_of(Inputs(spark, target).table(QUARANTINE), "response_id", "payload")
+    assert sorted(stored) == [(one["response_id"], one["payload"]) for one in lists]
